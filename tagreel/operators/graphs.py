@@ -5,6 +5,7 @@ and a lost executor costs one step at most.
 """
 
 import math
+from collections.abc import Sequence
 from itertools import count
 
 from pyspark.sql import DataFrame, Window
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from tagreel.operators.joins import join_lookup
 from tagreel.sources.storage import materialize
 
+MOVING_PERCENT = 60
+
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Each edge in both directions."""
@@ -39,80 +42,91 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return labels
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, steps_per_check: int = 10) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8, steps_per_check: int = 9) -> DataFrame:
     """Give every ``node`` its number of ``neighbours`` and its weighted PageRank ``score``. Scores sum to 1.
 
-    An undirected graph has real eigenvalues, which lets each step add momentum from the one before
-    (Golub and Varga, 1961). That needs under a third of the steps of plain power iteration.
+    Steps go on until no score changes by more than ``tolerance`` of itself. An undirected graph has real
+    eigenvalues, which lets each step add momentum from the one before (Golub and Varga, 1961). That
+    needs under a third of the steps of plain power iteration.
     """
     boost = 2 / (1 + math.sqrt(1 - damping**2))
-    share = F.col("weight") / F.sum("weight").over(Window.partitionBy("src"))
-    links = materialize(both_ways(edges).select(F.col("src").alias("node"), "dst", share.alias("share")))
-    nodes = materialize(links.groupBy("node").agg(F.count("*").alias("neighbours")))
-    # A link without a share from each node to itself carries the node's own scores into the next step.
-    links = links.unionByName(nodes.select("node", F.col("node").alias("dst")), allowMissingColumns=True)
-
-    is_own = F.isnull("share")
-    inflow = F.when(is_own, (1 - boost) * F.col("previous")).otherwise(boost * damping * F.col("share") * F.col("score"))
+    nodes = materialize(_neighbour_lists(both_ways(edges)))
+    is_own = F.col("dst") == F.col("node")
+    passed_on = boost * damping * F.col("score") * F.col("weight") / F.col("degree")
     scores = (
-        (F.sum(inflow) + boost * (1 - damping)).alias("score"),
+        (F.sum(F.when(is_own, (1 - boost) * F.col("previous")).otherwise(passed_on)) + boost * (1 - damping)).alias("score"),
         F.max(F.when(is_own, F.col("score"))).alias("previous"),
     )
     state = nodes.select("node", F.lit(1.0).alias("score"), F.lit(1.0).alias("previous"))
     while True:
         for _ in range(steps_per_check):
-            state = state.join(links, "node").groupBy(F.col("dst").alias("node")).agg(*scores)
+            state = _messages(state, nodes).groupBy(F.col("dst").alias("node")).agg(*scores)
         state = materialize(state)
         if state.where(F.abs(F.col("score") - F.col("previous")) > tolerance * F.col("score")).isEmpty():
-            total = state.select(F.sum("score")).scalar()
-            return nodes.join(state, "node").select("node", "neighbours", (F.col("score") / total).alias("score"))
+            neighbours = (F.array_size("links") - 1).cast("bigint").alias("neighbours")
+            score = (F.col("score") / state.select(F.sum("score")).scalar()).alias("score")
+            return nodes.join(state, "node").select("node", neighbours, score)
 
 
-def communities(edges: DataFrame, moves_per_level: int = 4, levels: int = 3) -> DataFrame:
+def communities(edges: DataFrame, moves_by_level: Sequence[int] = (6, 5, 4)) -> DataFrame:
     """Give every ``node`` the ``label`` of a community, so that much weight lies within communities.
 
     This is the Louvain method (Blondel et al., 2008) with simultaneous moves: nodes go where modularity
     gains most, then each community is contracted to a node and the moves start again.
     """
-    links = materialize(both_ways(edges))
+    links, labels, chosen = both_ways(edges), None, None
     total = links.select(F.sum("weight")).first()[0] or 1
-    labels = None
-    for level in range(levels):
-        state = links.groupBy(F.col("src").alias("node")).agg((F.sum("weight") / total).alias("degree"))
-        state = materialize(_with_community_totals(state.withColumn("label", F.col("node"))))
-        for move in range(moves_per_level):
-            state = materialize(_with_community_totals(_move_nodes(links, state, total, move)))
-        chosen = state.select("node", "label")
-        labels = chosen if labels is None else _follow(labels, chosen)
-        if level + 1 < levels:
+    for moves in moves_by_level:
+        if chosen is not None:
             links = materialize(_relabel(links, chosen).groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
+        nodes = materialize(_neighbour_lists(links))
+        state = nodes.select("node", F.col("node").alias("label"), F.xxhash64("node").alias("dice"))
+        for _ in range(moves):
+            state = _move_nodes(state, nodes, total)
+        chosen = materialize(state.select("node", "label"))
+        labels = chosen if labels is None else _follow(labels, chosen)
     return labels
 
 
-def _with_community_totals(state: DataFrame) -> DataFrame:
-    community = Window.partitionBy("label")
-    return state.withColumns({"volume": F.sum("degree").over(community), "alone": F.count("*").over(community) == 1})
+def _move_nodes(state: DataFrame, nodes: DataFrame, total: float) -> DataFrame:
+    """Move nodes to the neighbouring community that raises modularity most, if any does."""
+    is_own = F.col("dst") == F.col("node")
+    offers = (
+        nodes.join(state, "node")
+        .withColumn("volume", F.sum("degree").over(Window.partitionBy("label")))
+        .select("*", F.inline("links"))
+        .groupBy("dst", "label")
+        .agg(
+            F.sum("weight").alias("weight"),
+            F.max("volume").alias("volume"),
+            F.max(F.when(is_own, F.col("degree"))).alias("own_degree"),
+            F.max(F.when(is_own, F.col("dice"))).alias("dice"),
+        )
+    )
+    degree = F.max("own_degree").over(Window.partitionBy("dst"))
+    gain = F.col("weight") - degree / total * (F.col("volume") - F.zeroifnull("own_degree"))
+    # If all moved at once, neighbours would keep swapping places. So some sit each move out.
+    rests = F.pmod("dice", 100) >= MOVING_PERCENT
+    return (
+        offers.withColumn("gain", F.when(rests, math.inf).otherwise(gain))
+        .groupBy(F.col("dst").alias("node"))
+        .agg(F.max_by("label", F.struct("gain", "label")).alias("label"), F.xxhash64(F.max("dice")).alias("dice"))
+    )
 
 
-def _move_nodes(links: DataFrame, state: DataFrame, total: float, move: int) -> DataFrame:
-    """Move each node to the neighbouring community that raises modularity most, if any does."""
+def _neighbour_lists(links: DataFrame) -> DataFrame:
+    """One row per ``node`` with its weighted ``degree`` and its ``links``.
 
-    def at(end: str, name: str) -> DataFrame:
-        return state.select(F.col("node").alias(end), F.struct("label", "degree", "volume", "alone").alias(name))
+    A weightless link to the node itself is among them, to carry its own state into the next step.
+    """
+    others = F.collect_list(F.when(F.col("dst") != F.col("src"), F.struct("dst", "weight")))
+    itself = F.array(F.struct(F.col("src").alias("dst"), F.lit(0).alias("weight")))
+    nodes = links.repartition("src").groupBy("src").agg(F.sum("weight").alias("degree"), F.concat(others, itself).alias("links"))
+    return nodes.withColumnRenamed("src", "node")
 
-    staying = state.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0).alias("weight"))
-    options = links.where(F.col("src") != F.col("dst")).unionByName(staying)
-    options = join_lookup(join_lookup(options, at("src", "own"), "src"), at("dst", "other"), "dst")
 
-    stays = F.col("own.label") == F.col("other.label")
-    # Two lone nodes that choose each other would only swap places, so just one of them may go.
-    has_way = F.xxhash64(F.lit(move), "other.label") < F.xxhash64(F.lit(move), "own.label")
-    options = options.where(stays | has_way | ~(F.col("own.alone") & F.col("other.alone")))
-    expected = F.col("own.degree") * (F.col("other.volume") - F.when(stays, F.col("own.degree")).otherwise(0))
-    gains = options.groupBy(F.col("src").alias("node"), "own.degree", "other.label").agg(
-        (F.sum("weight") / total - F.max(expected)).alias("gain")
-    )
-    return gains.groupBy("node", "degree").agg(F.max_by("label", F.struct("gain", "label")).alias("label"))
+def _messages(state: DataFrame, nodes: DataFrame) -> DataFrame:
+    return nodes.join(state, "node").select("*", F.inline("links"))
 
 
 def _relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
