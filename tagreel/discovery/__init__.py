@@ -1,6 +1,6 @@
 """Finding structure in the archive: related tags, shared footage and cheap running estimates."""
 
-from tagreel.discovery.footage import near_duplicate_videos, shared_footage_groups
+from tagreel.discovery.footage import near_duplicate_videos, shared_footage_groups, shared_footage_spans
 from tagreel.discovery.sketches import approx_length_quantiles, approx_placeholder_images, approx_tag_reach
 from tagreel.discovery.tag_graph import tag_centrality, tag_communities
 from tagreel.discovery.targeting import frequent_tag_sets, tag_genre_lift, video_keywords
@@ -12,6 +12,7 @@ __all__ = [
     "frequent_tag_sets",
     "near_duplicate_videos",
     "shared_footage_groups",
+    "shared_footage_spans",
     "tag_centrality",
     "tag_communities",
     "tag_genre_lift",

@@ -4,41 +4,78 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagreel.operators.graphs import both_ways, connected_components
-from tagreel.operators.joins import join_lookup
+from tagreel.operators.joins import FEW_SALTS, join_lookup
 from tagreel.operators.ordered import top_rows
 from tagreel.operators.sets import similar_sets
-from tagreel.plans.detections import has_image, video_classes
+from tagreel.plans.detections import has_image, has_sound_times, video_classes
 from tagreel.sources.storage import materialize
-from tagreel.sources.tables import Source, open_tables
+from tagreel.sources.tables import Source, Tables, open_tables
 
+# An image in more videos than this is a placeholder, and says nothing about their footage.
+MAX_VIDEOS_PER_IMAGE = 10
 
-def near_duplicate_videos(spark: SparkSession, source: Source, threshold: float = 0.8, min_classes: int = 10) -> DataFrame:
+
+def near_duplicate_videos(
+    spark: SparkSession, source: Source, threshold: float = 0.8, min_classes: int = 10
+) -> DataFrame:
     """Find re-uploads: pairs of videos whose sets of detected classes are nearly equal."""
     sets = video_classes(open_tables(spark, source)).where(F.array_size("class_ids") >= min_classes)
     pairs = similar_sets(sets.toDF("id", "items"), threshold)
     return pairs.toDF("video_a", "video_b", "shared_classes", "similarity")
 
 
-def shared_footage_groups(spark: SparkSession, source: Source, max_videos_per_image: int = 10) -> DataFrame:
+def shared_footage_groups(
+    spark: SparkSession, source: Source, max_videos_per_image: int = MAX_VIDEOS_PER_IMAGE
+) -> DataFrame:
     """Group the videos that share still images, directly or through a chain of other videos.
 
-    An image in more than ``max_videos_per_image`` videos is a placeholder and links nothing. A group
-    is named after its smallest video id.
+    Placeholder images link nothing. A group is named after its smallest video id.
     """
-    detections = open_tables(spark, source).detections
-    uses = detections.where(F.isnotnull("video_id") & has_image()).select("object_img", "video_id").distinct()
-    # One video more than the limit is all it takes to know a placeholder.
-    sharers = (
-        top_rows(uses, ["object_img"], ["video_id"], max_videos_per_image + 1)
-        .groupBy("object_img")
-        .agg(F.collect_list("video_id").alias("videos"))
-        .where(F.array_size("videos").between(2, max_videos_per_image))
-    )
-    links = sharers.select(F.explode("videos").alias("src"), "videos").select("src", F.explode("videos").alias("dst"))
-    links = materialize(links.where(F.col("src") < F.col("dst")).distinct())
+    stills = _shared_stills(open_tables(spark, source), max_videos_per_image)
+    links = materialize(stills.select(F.col("a.video_id").alias("src"), F.col("b.video_id").alias("dst")).distinct())
 
     members = materialize(connected_components(links))
     groups = members.groupBy("label").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     neighbours = both_ways(links).groupBy(F.col("src").alias("node")).agg(F.count("*").alias("neighbours"))
-    grouped = join_lookup(members, groups, "label").join(neighbours, "node")
+    grouped = join_lookup(members, groups, "label", salts=FEW_SALTS).join(neighbours, "node")
     return grouped.select(F.col("node").alias("video_id"), "group_id", "group_size", "neighbours")
+
+
+def shared_footage_spans(
+    spark: SparkSession, source: Source, min_stills: int = 3, max_videos_per_image: int = MAX_VIDEOS_PER_IMAGE
+) -> DataFrame:
+    """Find where in two videos their shared footage lies, so that its slots can be sold in only one of them.
+
+    Footage keeps its timing when it is reused, so its stills lie the same ``shift_ms`` later in ``video_b``
+    than in ``video_a``. One row per shift that ``min_stills`` of them agree on; ``begin_ms`` and ``end_ms``
+    bound these stills in ``video_a``. A re-upload spans the whole video, and a preview a short stretch.
+    """
+    shift = F.col("b.begin_ms") - F.col("a.begin_ms")
+    return (
+        _shared_stills(open_tables(spark, source), max_videos_per_image)
+        .where(shift.isNotNull())
+        .groupBy(F.col("a.video_id").alias("video_a"), F.col("b.video_id").alias("video_b"), shift.alias("shift_ms"))
+        .agg(F.min("a.begin_ms").alias("begin_ms"), F.max("a.begin_ms").alias("end_ms"), F.count("*").alias("stills"))
+        .where(F.col("stills") >= min_stills)
+    )
+
+
+def _shared_stills(tables: Tables, max_videos: int) -> DataFrame:
+    """One row per image and two of its at most ``max_videos`` videos, as structs ``a`` and ``b``.
+
+    Each holds the ``video_id`` and the ``begin_ms`` at which the image first shows there, if that is known.
+    """
+    uses = (
+        tables.detections.where(F.isnotnull("video_id") & has_image())
+        .groupBy("object_img", "video_id")
+        .agg(F.min(F.when(has_sound_times(), F.col("time_start"))).alias("begin_ms"))
+    )
+    # One video more than the limit is all it takes to know a placeholder.
+    sharers = (
+        top_rows(uses, ["object_img"], ["video_id"], max_videos + 1)
+        .groupBy("object_img")
+        .agg(F.collect_list(F.struct("video_id", "begin_ms")).alias("videos"))
+        .where(F.array_size("videos").between(2, max_videos))
+    )
+    pairs = sharers.select(F.explode("videos").alias("a"), "videos").select("a", F.explode("videos").alias("b"))
+    return pairs.where(F.col("a.video_id") < F.col("b.video_id"))

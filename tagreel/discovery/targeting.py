@@ -5,19 +5,19 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagreel.functions.times import MINUTE_MS, length_ms
+from tagreel.functions.times import MINUTE_MS
 from tagreel.operators.joins import join_lookup
 from tagreel.operators.ordered import top_rows
 from tagreel.operators.sets import frequent_sets
 from tagreel.plans.detections import tagged_detections
-from tagreel.plans.islands import VIDEO_TAG, islands
+from tagreel.plans.islands import VIDEO_TAG, island_totals
 from tagreel.sources.storage import materialize
 from tagreel.sources.tables import Source, open_tables
 
 
 def video_keywords(spark: SparkSession, source: Source, places: int = 5) -> DataFrame:
     """Describe each video by its best tags: their share of its screen time, weighted by rarity (TF-IDF)."""
-    times = materialize(islands(open_tables(spark, source)).groupBy(*VIDEO_TAG).agg(F.sum(length_ms()).alias("tag_ms")))
+    times = materialize(island_totals(open_tables(spark, source)).withColumnRenamed("total_ms", "tag_ms"))
     all_videos = times.select(F.count_distinct("video_id")).scalar()
     tag_videos = times.groupBy("tag").agg(F.count("*").alias("tag_videos"))
     share = F.col("tag_ms") / F.sum("tag_ms").over(Window.partitionBy("video_id"))
@@ -57,8 +57,8 @@ def frequent_tag_sets(
     A basket is one such minute. A set must lie in ``min_baskets`` of them, and in one of every ``one_basket_in``.
     """
     basket = ["video_id", "minute_no"]
-    detections = tagged_detections(open_tables(spark, source)).withColumn("minute_no", F.floor(F.col("begin_ms") / MINUTE_MS))
-    contents = materialize(detections.select(*basket, "tag").distinct())
+    minute_no = F.floor(F.col("begin_ms") / MINUTE_MS).alias("minute_no")
+    contents = materialize(tagged_detections(open_tables(spark, source)).select("video_id", minute_no, "tag").distinct())
     baskets = contents.select(*basket).distinct().count()
     found = frequent_sets(contents, basket, "tag", max(min_baskets, math.ceil(baskets / one_basket_in)), max_size)
     return found.select(

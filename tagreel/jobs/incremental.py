@@ -65,7 +65,7 @@ class IncrementalCuts:
             return
         cuts = tag_cuts(only_videos(tables, changed), self.rules).withColumn("recut", F.lit(True))
         label = f"{_PROGRESS}{newest + 1}" if newest >= micros(mark - EPOCH) else ""
-        self.table.replace(cuts, label, also_remove=changed)
+        self.table.replace(cuts, label, keys=changed)
 
 
 def recut_changed_videos(

@@ -8,15 +8,15 @@ meet in a second step. Results never depend on the width of the blocks.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagreel.functions.times import HOUR_MS
+from tagreel.functions.times import MINUTE_MS
 
 BLOCK = "block"
-BLOCK_MS = HOUR_MS
+BLOCK_MS = 10 * MINUTE_MS
 SEAM = -1
 
 # Blocks beyond this many grow with their position, so that even a corrupt end time aeons away
 # spans a bounded number of them.
-EVEN_BLOCKS = 2**16
+EVEN_BLOCKS = 2**18
 
 
 def block_of(position: Column | str, block_ms: int = BLOCK_MS) -> Column:

@@ -38,15 +38,41 @@ def merge_intervals(
     Each block merges what touches it. At most two of its islands stick out, and only those can
     continue elsewhere, so they alone are merged across blocks.
     """
+    sticks_out = block_of("begin_ms", block_ms) != block_of("end_ms", block_ms)
+    islands = move_to_seam(merge_in_blocks(intervals, keys, carry, block_ms), sticks_out)
+    return _merge_sessions(islands, keys, carry or {}).drop(BLOCK)
+
+
+def merge_in_blocks(
+    intervals: DataFrame,
+    keys: Sequence[str],
+    carry: Mapping[str, Combine] | None = None,
+    block_ms: int = BLOCK_MS,
+) -> DataFrame:
+    """The first of the two shuffles of ``merge_intervals``: the islands as each block sees them.
+
+    A bound that lies inside the block is the whole island's. That is all that a sweep needs.
+    """
     carry = carry or {}
     copies = spread_over_blocks(intervals, block_ms)
     copies = copies.withColumns({name: F.when(is_first_copy(block_ms), F.col(name)) for name in carry})
-    sticks_out = block_of("begin_ms", block_ms) != block_of("end_ms", block_ms)
-    islands = move_to_seam(_merge_within_blocks(copies, keys, carry), sticks_out)
-    return _merge_within_blocks(islands, keys, carry).drop(BLOCK)
+    return _merge_sessions(copies, keys, carry)
+
+
+def island_count(block_ms: int = BLOCK_MS) -> Column:
+    """An aggregate of ``merge_in_blocks``: the number of whole islands."""
+    return F.count_if(is_first_copy(block_ms))
+
+
+def island_time(block_ms: int = BLOCK_MS) -> Column:
+    """An aggregate of ``merge_in_blocks``: the whole islands' total length, as their ends less their begins."""
+    begin, end = (
+        F.when(block_of(bound, block_ms) == F.col(BLOCK), F.col(bound)).otherwise(0) for bound in ("begin_ms", "end_ms")
+    )
+    return F.sum(end - begin)
 
 
-def _merge_within_blocks(intervals: DataFrame, keys: Sequence[str], carry: Mapping[str, Combine]) -> DataFrame:
+def _merge_sessions(intervals: DataFrame, keys: Sequence[str], carry: Mapping[str, Combine]) -> DataFrame:
     """Merge with session windows, which fold repeated intervals together before the shuffle.
 
     Sessions must have a positive length. Laying ``[b, e]`` on the clock as ``[2b, 2e + 1]``

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tagreel.functions.times import MINUTE_MS
 from tagreel.operators.blocks import BLOCK, block_of, spread_over_blocks
 
-SALTS = 16
+# Into how many parts a key is split. The lookup is copied as often, so one that is about as large as the
+# rows themselves takes few.
+SALTS, FEW_SALTS = 16, 2
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -17,7 +19,9 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", salts: int = SALTS
+) -> DataFrame:
     """Join rows with skewed keys to a lookup table. ``how`` is inner, left, left_semi or left_anti.
 
     A lookup of checked, small size is broadcast. A larger one is joined on the key and a salt, which
@@ -28,8 +32,8 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    salted = rows.withColumn("salt", F.spark_partition_id() % SALTS)
-    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = rows.withColumn("salt", F.spark_partition_id() % salts)
+    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies, [*keys, "salt"], how).drop("salt")
 
 

@@ -13,6 +13,9 @@ from tagreel.sources.tables import Tables
 
 DETAILS = tuple(DETAIL_MEMBERS)
 
+# Up to this many video ids become a filter that reaches the scans; more are joined.
+MAX_LISTED_IDS = 200
+
 VideoIds = int | Iterable[int] | DataFrame
 
 
@@ -64,10 +67,12 @@ def only_playable(rows: DataFrame, tables: Tables) -> DataFrame:
 def only_videos(tables: Tables, video_ids: VideoIds) -> Tables:
     """The tables narrowed to the detections of one video, a few, or those in a ``video_id`` column.
 
-    Ids given as numbers become a filter that reaches the scans.
+    For a few videos, Parquet skips the other videos' row groups and a database can use its index.
     """
     if isinstance(video_ids, DataFrame):
-        wanted = video_ids.select("video_id").distinct()
-        return tables.with_detections(join_lookup(tables.detections, wanted, "video_id", "left_semi"))
+        wanted = video_ids.select("video_id").dropna().distinct()
+        video_ids = [row.video_id for row in wanted.take(MAX_LISTED_IDS + 1)]
+        if len(video_ids) > MAX_LISTED_IDS:
+            return tables.with_detections(join_lookup(tables.detections, wanted, "video_id", "left_semi"))
     listed = [video_ids] if isinstance(video_ids, int) else list(video_ids)
     return tables.with_detections(tables.detections.where(F.col("video_id").isin(listed)))

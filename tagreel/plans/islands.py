@@ -4,8 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagreel.functions.times import length_ms
-from tagreel.operators.intervals import chain_intervals, merge_intervals, widen
+from tagreel.operators.blocks import spread_over_blocks
+from tagreel.operators.intervals import (
+    chain_intervals,
+    island_count,
+    island_time,
+    merge_in_blocks,
+    merge_intervals,
+    widen,
+)
 from tagreel.operators.joins import join_overlapping
+from tagreel.operators.sweep import sweep_points
 from tagreel.plans.detections import tagged_detections
 from tagreel.plans.rules import MAX_END, CutRules
 from tagreel.sources.tables import Tables
@@ -24,6 +33,22 @@ def islands(tables: Tables, rules: CutRules = MAX_END) -> DataFrame:
     return merge(sightings(tables, rules), VIDEO_TAG)
 
 
+def island_totals(tables: Tables, rules: CutRules = MAX_END) -> DataFrame:
+    """Per video and tag, the number of ``islands`` and their summed length ``total_ms``."""
+    if rules.end_rule == "max":
+        pieces, count, time = merge_in_blocks(sightings(tables, rules), VIDEO_TAG), island_count(), island_time()
+    else:
+        pieces, count, time = islands(tables, rules), F.count("*"), F.sum(length_ms())
+    return pieces.groupBy(*VIDEO_TAG).agg(count.alias("islands"), time.alias("total_ms"))
+
+
+def island_points(tables: Tables, rules: CutRules = MAX_END) -> DataFrame:
+    """The positions in each video at which an island begins or ends, as ``sweep_points`` gives them."""
+    if rules.end_rule == "max":
+        return sweep_points(merge_in_blocks(sightings(tables, rules), VIDEO_TAG), ["video_id"])
+    return sweep_points(spread_over_blocks(islands(tables, rules)), ["video_id"])
+
+
 def tag_meetings(tables: Tables) -> DataFrame:
     """One row per two islands of a video that overlap: video_id, tag_a before tag_b, and shared_ms."""
     merged = islands(tables)

@@ -3,8 +3,8 @@
 from dataclasses import dataclass
 from typing import Literal
 
-# The dictionary's class types for face, object, scene and behavior. All others are custom classes.
-STANDARD_CLASS_TYPES = ("1", "2", "3", "4")
+# The dictionary's standard class types, each with the detector that reports it. All others are custom classes.
+STANDARD_CLASS_TYPES = {"1": "face", "2": "object", "3": "scene", "4": "behavior"}
 # The ending of media addresses that the player can't open.
 UNPLAYABLE_SUFFIX = ".ts"
 

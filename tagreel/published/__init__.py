@@ -1,7 +1,8 @@
-"""Upkeep of the documents that earlier runs published: reading, auditing, compacting and updating them."""
+"""Upkeep of the documents that earlier runs published: reading, searching, auditing, compacting and updating them."""
 
 from tagreel.published.audit import audit_stored_cuts, index_field_census
 from tagreel.published.reading import parse_stored_cuts, stored_tag_postings
+from tagreel.published.searching import search_stored_cuts
 from tagreel.published.upkeep import compact_stored_cuts, merge_into_stored_cuts, sync_stored_cuts
 
 __all__ = [
@@ -10,6 +11,7 @@ __all__ = [
     "index_field_census",
     "merge_into_stored_cuts",
     "parse_stored_cuts",
+    "search_stored_cuts",
     "stored_tag_postings",
     "sync_stored_cuts",
 ]

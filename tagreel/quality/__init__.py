@@ -1,6 +1,11 @@
 """Data quality: what the cut loses and why, and how well the detectors and lookups behave."""
 
-from tagreel.quality.detectors import detection_length_outliers, detector_agreement, detector_completeness
+from tagreel.quality.detectors import (
+    detection_length_outliers,
+    detector_agreement,
+    detector_class_mismatches,
+    detector_completeness,
+)
 from tagreel.quality.freshness import request_freshness
 from tagreel.quality.lookups import orphan_references, repeated_lookup_keys, tag_spelling_variants
 from tagreel.quality.losses import cut_run_accounting, excluded_ts_videos, quarantine_annotations
@@ -10,6 +15,7 @@ __all__ = [
     "cut_run_accounting",
     "detection_length_outliers",
     "detector_agreement",
+    "detector_class_mismatches",
     "detector_completeness",
     "excluded_ts_videos",
     "orphan_references",

@@ -5,13 +5,17 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagreel.functions.rows import first_label
+from tagreel.functions.times import length_ms
 from tagreel.operators.blocks import BLOCK, is_first_copy, spread_over_blocks
 from tagreel.operators.intervals import length_beyond, reach
 from tagreel.operators.joins import join_lookup
 from tagreel.operators.ordered import exact_percentiles
-from tagreel.plans.detections import FINDING, tagged_detections, valid_detections
+from tagreel.plans.detections import FINDING, is_standard_class, tagged_detections, valid_detections
 from tagreel.plans.islands import VIDEO_TAG
+from tagreel.plans.rules import STANDARD_CLASS_TYPES
 from tagreel.sources.schemas import DETECTORS
+from tagreel.sources.storage import materialize
 from tagreel.sources.tables import Source, open_tables
 
 
@@ -33,6 +37,27 @@ def detector_completeness(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def detector_class_mismatches(spark: SparkSession, source: Source) -> DataFrame:
+    """Find the standard classes that a detector reports although their type belongs to other detectors.
+
+    The cut trusts the dictionary alone, so a detector with an outdated class list publishes wrong tags unnoticed.
+    """
+    tables = open_tables(spark, source)
+    owner = first_label({detector: F.col("class_type") == kind for kind, detector in STANDARD_CLASS_TYPES.items()})
+    owners = tables.classes.where(is_standard_class()).groupBy("class_id")
+    owners = owners.agg(F.sort_array(F.collect_set(owner)).alias("owners"))
+    return (
+        join_lookup(valid_detections(tables), owners, "class_id")
+        .where(~F.array_contains("owners", F.col("detector")))
+        .groupBy("detector", "class_id", F.array_join("owners", ",").alias("expected_detectors"))
+        .agg(
+            F.count("*").alias("detections"),
+            F.count_distinct("video_id").alias("videos"),
+            F.max("detected_at").alias("last_detected_at"),
+        )
+    )
+
+
 def detector_agreement(spark: SparkSession, source: Source) -> DataFrame:
     """Per tag and pair of detectors, the time both cover over the time either covers.
 
@@ -49,7 +74,8 @@ def detector_agreement(spark: SparkSession, source: Source) -> DataFrame:
     def comparison(a: str, b: str) -> Column:
         either = F.col(f"{a}_or_{b}")
         both = F.col(a) + F.col(b) - either
-        return F.struct(F.lit(a).alias("detector_a"), F.lit(b).alias("detector_b"), both.alias("both"), either.alias("either"))
+        names = F.lit(a).alias("detector_a"), F.lit(b).alias("detector_b")
+        return F.struct(*names, both.alias("both"), either.alias("either"))
 
     detections = tagged_detections(open_tables(spark, source))
     starts = detections.groupBy(*VIDEO_TAG, "detector", "begin_ms").agg(F.max("end_ms").alias("end_ms"))
@@ -74,12 +100,11 @@ def detection_length_outliers(spark: SparkSession, source: Source, min_findings:
     The quartiles are exact, per detector and class. Classes with fewer than ``min_findings`` aren't judged.
     """
     group = ["detector", "class_id"]
-    findings = valid_detections(open_tables(spark, source)).select(*FINDING).distinct()
-    findings = findings.withColumn("length_ms", F.col("time_end") - F.col("time_start"))
-    limits = (
-        exact_percentiles(findings, group, "length_ms", {"q1": 25, "q3": 75})
+    reports = valid_detections(open_tables(spark, source)).select(*FINDING, length_ms().alias("length_ms"))
+    limits = materialize(
+        exact_percentiles(reports.distinct(), group, "length_ms", {"q1": 25, "q3": 75})
         .where(F.col("n") >= min_findings)
         .select(*group, (F.col("q3") + 3 * (F.col("q3") - F.col("q1"))).alias("limit_ms"))
     )
-    judged = join_lookup(findings, limits, group)
-    return judged.where(F.col("length_ms") > F.col("limit_ms")).select(*FINDING, "length_ms", "limit_ms")
+    stuck = join_lookup(reports, limits, group).where(F.col("length_ms") > F.col("limit_ms"))
+    return stuck.select(*FINDING, "length_ms", "limit_ms").distinct()

@@ -7,7 +7,7 @@ from tagreel.functions.rows import nulls_last
 from tagreel.functions.times import length_ms
 from tagreel.operators.ordered import top_rows
 from tagreel.plans.catalogue import only_playable, playable_entries
-from tagreel.plans.islands import VIDEO_TAG, islands
+from tagreel.plans.islands import VIDEO_TAG, island_totals, islands
 from tagreel.sources.tables import Source, open_tables
 
 FACETS = ("category", "area", "release_year")
@@ -39,13 +39,12 @@ def slot_inventory_cube(spark: SparkSession, source: Source) -> DataFrame:
     stands_for_video = F.row_number().over(Window.partitionBy("video_id").orderBy("tag")) == 1
     sums = [F.sum(name).alias(name) for name in ("islands", "total_ms", "videos")]
     cells = (
-        islands(tables)
-        .groupBy(*VIDEO_TAG)
-        .agg(F.count("*").alias("islands"), F.sum(length_ms()).alias("total_ms"))
+        island_totals(tables)
         .withColumn("videos", stands_for_video.cast("int"))
         .join(facets, "video_id")
         .groupBy(*FACETS, "tag")
         .agg(*sums)
     )
-    cube = cells.cube(*FACETS).agg(F.grouping_id().cast("int").alias("rolled_up"), *sums, F.count_distinct("tag").alias("tags"))
+    rolled_up = F.grouping_id().cast("int").alias("rolled_up")
+    cube = cells.cube(*FACETS).agg(rolled_up, *sums, F.count_distinct("tag").alias("tags"))
     return cube.select("rolled_up", *FACETS, "islands", "total_ms", "videos", "tags")

@@ -1,58 +1,32 @@
 """Matching the advertisers' saved searches against video timelines."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagreel.functions.rows import first_label
 from tagreel.functions.times import length_ms
-from tagreel.operators.intervals import at_least, merge_intervals
+from tagreel.operators.intervals import at_least, merge_in_blocks
 from tagreel.operators.joins import join_lookup, join_overlapping
-from tagreel.operators.sweep import slice_intervals
+from tagreel.operators.sweep import stretches_where, sweep_points, time_where
 from tagreel.plans.catalogue import playable_entries
 from tagreel.plans.islands import VIDEO_TAG, sightings
+from tagreel.plans.searches import has_all_wanted, satisfies_search, search_terms, suits_search
 from tagreel.sources.storage import materialize
 from tagreel.sources.tables import Source, Tables, open_tables
 
 SLOT = ("search_id", "video_id", "begin_ms", "end_ms")
-
-
-def search_terms(tables: Tables) -> DataFrame:
-    """One row per search and distinct tag in one of its lists, with ``weight`` 1 if wanted and -1 if not.
-
-    ``wanted_tags`` is the search's number of wanted tags; searches without any are left out.
-    """
-    wanted, unwanted = (F.array_distinct(F.array_compact(F.coalesce(tags, F.array()))) for tags in ("all_tags", "none_tags"))
-
-    def terms(tags: Column, weight: int) -> Column:
-        return F.transform(tags, lambda tag: F.struct(tag.alias("tag"), F.lit(weight).alias("weight")))
-
-    return tables.searches.where(F.array_size(wanted) > 0).select(
-        "search_id",
-        "category",
-        "area",
-        F.zeroifnull("min_length_ms").alias("min_length_ms"),
-        F.array_size(wanted).alias("wanted_tags"),
-        F.inline(F.concat(terms(wanted, 1), terms(unwanted, -1))),
-    )
+# A search has one timeline in each video. Its two settings ride along with its id.
+_TIMELINE = ("search_id", "video_id", "wanted_tags", "min_length_ms")
 
 
 def match_saved_searches(spark: SparkSession, source: Source) -> DataFrame:
     """Find every search's slots: the stretches where all its wanted tags show and no unwanted one does.
 
-    Islands of wanted tags weigh 1 and the others -1, so a slot is where the active weight equals the
-    number of wanted tags. All searches share one sweep, and only tags that some search names are merged.
+    Only playable videos count, and only those with a catalogue row of the search's category and area.
+    All searches share one sweep, and only tags that some search names are merged.
     """
-    tables = open_tables(spark, source)
-    terms = search_terms(tables)
-    named = merge_intervals(join_lookup(sightings(tables), terms.select("tag"), "tag", "left_semi"), VIDEO_TAG)
-    listings = playable_entries(tables).groupBy("video_id").agg(F.collect_set(F.struct("category", "area")).alias("listings"))
-
-    def suits_search(listing: Column) -> Column:
-        category, area = (F.isnull(name) | (listing[name] == F.col(name)) for name in ("category", "area"))
-        return category & area
-
-    weighted = join_lookup(join_lookup(named, listings, "video_id"), terms, "tag").where(F.exists("listings", suits_search))
-    stretches = slice_intervals(weighted, ["search_id", "video_id", "wanted_tags", "min_length_ms"], F.col("weight"))
-    return at_least(stretches.where(F.col("active") == F.col("wanted_tags")), F.col("min_length_ms")).select(*SLOT)
+    islands = _weighted_islands(open_tables(spark, source)).where("listed")
+    return _slots(sweep_points(islands, _TIMELINE, F.col("weight")))
 
 
 def search_competition(spark: SparkSession, source: Source) -> DataFrame:
@@ -64,8 +38,52 @@ def search_competition(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy(F.col("left.search_id").alias("search_a"), F.col("right.search_id").alias("search_b"))
         .agg(F.sum(length_ms()).alias("shared_ms"), F.count_distinct("video_id").alias("videos"))
     )
+    totals = slots.groupBy("search_id").agg(F.sum(length_ms()))
     for side in "ab":
-        totals = slots.groupBy(F.col("search_id").alias(f"search_{side}")).agg(F.sum(length_ms()).alias("total_ms"))
-        contested = join_lookup(contested, totals, f"search_{side}")
+        contested = join_lookup(contested, totals.toDF(f"search_{side}", "total_ms"), f"search_{side}")
         contested = contested.withColumn(f"share_{side}", F.col("shared_ms") / F.col("total_ms")).drop("total_ms")
     return contested.select("search_a", "search_b", "shared_ms", "videos", "share_a", "share_b")
+
+
+def search_funnel(spark: SparkSession, source: Source) -> DataFrame:
+    """Show how much screen time each condition of a search leaves, to tell an advertiser which one to relax.
+
+    together_ms: the time in playable videos in which all wanted tags show.
+    clear_ms: the part of that without an unwanted tag.
+    listed_ms: the part of that in videos of the search's category and area.
+    sellable_ms, slots: the part of that in slots that are long enough, and their number.
+    costliest: the condition that takes most away, the earlier one on ties; null if none takes anything.
+    """
+    tables = open_tables(spark, source)
+    points = materialize(sweep_points(_weighted_islands(tables), [*_TIMELINE, "listed"], F.col("weight")))
+    times = points.groupBy("search_id").agg(
+        time_where(has_all_wanted).alias("together_ms"),
+        time_where(satisfies_search).alias("clear_ms"),
+        time_where(lambda weight: satisfies_search(weight) & F.col("listed")).alias("listed_ms"),
+    )
+    slots = _slots(points.where("listed")).groupBy("search_id")
+    slots = slots.agg(F.sum(length_ms()).alias("sellable_ms"), F.count("*").alias("slots"))
+    funnel = tables.searches.select("search_id").join(times, "search_id", "left").join(slots, "search_id", "left")
+
+    losses = {
+        "unwanted_tags": F.col("together_ms") - F.col("clear_ms"),
+        "category_or_area": F.col("clear_ms") - F.col("listed_ms"),
+        "min_length": F.col("listed_ms") - F.col("sellable_ms"),
+    }
+    is_largest = {name: (loss > 0) & (loss == F.greatest(*losses.values())) for name, loss in losses.items()}
+    costliest = first_label({"wanted_tags": F.col("together_ms") == 0, **is_largest})
+    return funnel.fillna(0).withColumn("costliest", costliest)
+
+
+def _weighted_islands(tables: Tables) -> DataFrame:
+    """Each island once per search term of its tag. ``listed`` says whether its video suits that search."""
+    terms = search_terms(tables)
+    named = merge_in_blocks(join_lookup(sightings(tables), terms.select("tag"), "tag", "left_semi"), VIDEO_TAG)
+    listings = playable_entries(tables).groupBy("video_id")
+    listings = listings.agg(F.collect_set(F.struct("category", "area")).alias("listings"))
+    weighted = join_lookup(join_lookup(named, listings, "video_id"), terms, "tag")
+    return weighted.withColumn("listed", F.exists("listings", suits_search))
+
+
+def _slots(points: DataFrame) -> DataFrame:
+    return at_least(stretches_where(points, _TIMELINE, satisfies_search), F.col("min_length_ms")).select(*SLOT)

@@ -10,6 +10,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    TimestampNTZType,
     TimestampType,
 )
 
@@ -61,7 +62,7 @@ SCHEMAS = {
 def check_schema(table: str, found: StructType) -> None:
     """Raise ``SchemaError`` naming every declared column that is missing or mistyped.
 
-    Further columns are allowed, and so are integers narrower than the declared ones.
+    Further columns are allowed, and so are narrower integers and timestamps without a zone, which are taken as UTC.
     """
     types = {field.name.lower(): field.dataType for field in found}
     problems = []
@@ -77,4 +78,6 @@ def check_schema(table: str, found: StructType) -> None:
 def _widens_to(found: DataType, declared: DataType) -> bool:
     if found in _INTEGERS_BY_WIDTH and declared in _INTEGERS_BY_WIDTH:
         return _INTEGERS_BY_WIDTH.index(found) <= _INTEGERS_BY_WIDTH.index(declared)
+    if found == TimestampNTZType():
+        return declared == TIMESTAMP
     return found.simpleString() == declared.simpleString()

@@ -1,9 +1,9 @@
 """A Parquet table whose rows can be replaced by key, all or nothing.
 
 Plain Parquet can only be appended to or overwritten, and neither is safe if a job stops half way.
-Here each change is an ordinary Spark write to a new folder, which counts only once an empty marker
-file names it. Nothing is changed in place or deleted, so a change costs what it writes and readers
-are never disturbed. A table has one writer at a time.
+Here a change is two ordinary Spark writes to new folders, the rows that it adds and the keys that it
+removes, and counts only once an empty marker file names it. Nothing is changed in place or deleted,
+so a change costs what it writes and readers are never disturbed. A table has one writer at a time.
 """
 
 import uuid
@@ -18,6 +18,7 @@ from tagreel.operators.joins import join_lookup
 from tagreel.sources.storage import create_file, list_names, no_rows
 
 APPEND, REPLACE, REWRITE = "append", "replace", "rewrite"
+ADDED, REMOVED, COMMITS = "rows", "removed_keys", "_commits"
 
 
 @dataclass(frozen=True, order=True)
@@ -31,21 +32,19 @@ class Revision:
 
     @property
     def marker(self) -> str:
+        """The name of the file that commits the change."""
         return f"{self.number}.{self.attempt}.{self.kind}.{self.label}"
 
-    @property
-    def folder(self) -> str:
-        return f"revision={self.number}/attempt={self.attempt}"
-
     @classmethod
     def from_marker(cls, marker: str) -> "Revision":
+        """The change that a marker file commits."""
         number, attempt, kind, label = marker.split(".", 3)
         return cls(int(number), attempt, kind, label)
 
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table at ``path`` with the columns of the DDL string ``schema``.
+    """A table at ``path`` with the columns of the DDL string ``schema``. Rows with a null key are never replaced.
 
     A change may carry a label, such as the number of a stream's batch. If the table already has a
     revision with that label, the change is skipped and that revision returned, so replays are harmless.
@@ -59,77 +58,80 @@ class VersionedTable:
 
     def revisions(self) -> list[Revision]:
         """The committed changes, oldest first."""
-        return sorted(map(Revision.from_marker, list_names(self.spark, f"{self.path}/_commits")))
+        return sorted(map(Revision.from_marker, list_names(self.spark, f"{self.path}/{COMMITS}")))
+
+    def live_revisions(self) -> list[Revision]:
+        """The changes since the table was last rewritten. The folders of all others may be expired."""
+        revisions = self.revisions()
+        start = max((place for place, revision in enumerate(revisions) if revision.kind == REWRITE), default=0)
+        return revisions[start:]
 
     def read(self) -> DataFrame:
         """The table as it is now. Later changes don't affect the returned DataFrame."""
-        revisions = self.revisions()
-        if not revisions:
+        live = self.live_revisions()
+        if not live:
             return no_rows(self.spark, self.schema)
-        start = max((place for place, revision in enumerate(revisions) if revision.kind == REWRITE), default=0)
-        rows = self._scan(revisions[start:])
-        replacing = [revision for revision in revisions[start + 1 :] if revision.kind == REPLACE]
-        if replacing:
-            newest = self._scan(replacing).groupBy(*self.key).agg(F.max("revision").alias("replaced_in"))
-            rows = join_lookup(rows, newest, self.key, "left")
-            rows = rows.where(F.isnull("replaced_in") | (F.col("revision") >= F.col("replaced_in")))
-        return self._visible(rows)
+        rows = self._scan(ADDED, live)
+        if replacing := [revision for revision in live if revision.kind == REPLACE]:
+            removed = self._scan(REMOVED, replacing).groupBy(*self.key).agg(F.max("revision").alias("removed_in"))
+            rows = join_lookup(rows, removed, self.key, "left").where(F.col("revision") >= F.zeroifnull("removed_in"))
+        return rows.select(*self._columns())
 
     def rows_of(self, revision: Revision) -> DataFrame:
-        """The rows that one change wrote."""
-        return self._visible(self._scan([revision]))
+        """The rows that one change added."""
+        return self._scan(ADDED, [revision]).select(*self._columns())
+
+    def folder_of(self, revision: Revision, part: str = ADDED) -> str:
+        """Where a change keeps its added rows or its removed keys."""
+        return f"{self.path}/{part}/revision={revision.number}/attempt={revision.attempt}"
 
     def append(self, rows: DataFrame, label: str = "") -> Revision:
         """Add rows."""
-        return self._change(rows, APPEND, label)
+        return self._labelled(label) or self.commit(self.stage(rows, APPEND, label))
 
-    def replace(self, rows: DataFrame, label: str = "", also_remove: DataFrame | None = None) -> Revision:
-        """Put rows in the place of all earlier rows with their keys.
-
-        The keys in ``also_remove`` lose their earlier rows even if no new row has them.
-        """
-        if also_remove is not None:
-            tombstones = also_remove.select(*self.key, F.lit(True).alias("tombstone"))
-            rows = rows.unionByName(tombstones, allowMissingColumns=True)
-        return self._change(rows, REPLACE, label)
+    def replace(self, rows: DataFrame, label: str = "", keys: DataFrame | None = None) -> Revision:
+        """Add rows in the place of all earlier rows with the given keys, by default the new rows' own."""
+        if self._labelled(label) or not self.revisions():
+            return self.append(rows, label)
+        staged = self.stage(rows, REPLACE, label)
+        keys = self.rows_of(staged) if keys is None else keys
+        keys.select(*self.key).distinct().write.parquet(self.folder_of(staged, REMOVED))
+        return self.commit(staged)
 
     def rewrite(self, rows: DataFrame, label: str = "") -> Revision:
         """Put rows in the place of the whole table."""
-        return self._change(rows, REWRITE, label)
+        return self._labelled(label) or self.commit(self.stage(rows, REWRITE, label))
 
-    def compact(self) -> Revision:
-        """Fold all changes into one. Older revision folders are not read again and may be expired."""
-        return self.rewrite(self.read())
+    def compact(self, after_replacements: int = 1) -> None:
+        """Fold all changes into one, once enough replacements have piled up to slow down reading."""
+        if sum(revision.kind == REPLACE for revision in self.live_revisions()) >= after_replacements:
+            self.rewrite(self.read())
 
     def stage(self, rows: DataFrame, kind: str = APPEND, label: str = "") -> Revision:
-        """Write a change without making it visible."""
+        """Write a change's rows without making them visible."""
         number = max((revision.number for revision in self.revisions()), default=0) + 1
         revision = Revision(number, uuid.uuid4().hex, kind, label)
-        columns = [*self._columns(), *(["tombstone"] if "tombstone" in rows.columns else [])]
-        rows = rows.select(*columns)
+        rows = rows.select(*self._columns())
         if self.partition_by:
             # One file for a small partition, several tasks for a large one.
             rows = rows.hint("rebalance", *self.partition_by)
-        rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{revision.folder}")
+        rows.write.partitionBy(*self.partition_by).parquet(self.folder_of(revision))
         return revision
 
     def commit(self, staged: Revision) -> Revision:
         """Make a staged change visible."""
         if any(revision.number >= staged.number for revision in self.revisions()):
             raise RuntimeError(f"{self.path} was changed by another writer after revision {staged.number} was staged.")
-        create_file(self.spark, f"{self.path}/_commits/{staged.marker}")
+        create_file(self.spark, f"{self.path}/{COMMITS}/{staged.marker}")
         return staged
 
-    def _change(self, rows: DataFrame, kind: str, label: str) -> Revision:
-        done = [revision for revision in self.revisions() if label and revision.label == label]
-        return done[0] if done else self.commit(self.stage(rows, kind, label))
-
-    def _scan(self, revisions: Sequence[Revision]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, tombstone boolean, revision int, attempt string")
-        return reader.option("basePath", self.path).parquet(*(f"{self.path}/{each.folder}" for each in revisions))
+    def _labelled(self, label: str) -> Revision | None:
+        return next((revision for revision in self.revisions() if label and revision.label == label), None)
 
-    def _visible(self, rows: DataFrame) -> DataFrame:
-        return rows.where(F.isnull("tombstone")).select(*self._columns())
+    def _scan(self, part: str, revisions: Sequence[Revision]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, revision int, attempt string")
+        folders = (self.folder_of(revision, part) for revision in revisions)
+        return reader.option("basePath", f"{self.path}/{part}").parquet(*folders)
 
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names

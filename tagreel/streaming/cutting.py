@@ -13,6 +13,7 @@ from tagreel.plans.rules import LAST_END, CutRules
 from tagreel.session import run_together
 from tagreel.sources.storage import materialize
 from tagreel.streaming.runtime import CATCH_UP, Pace, StreamJob
+from tagreel.streaming.spans import beginning_in, spans_of, touching
 
 
 def stream_cut_upsert(
@@ -21,22 +22,32 @@ def stream_cut_upsert(
     """Keep ``<output>/cuts`` equal to the per-tag cut of all detections so far.
 
     Under the last-end rule a late detection can shorten or split a cut, so cuts can't be updated from
-    cuts. The job keeps every sighting, and recuts just the videos' tags that a batch touches.
+    cuts. The job keeps every sighting, and makes anew just the cuts that a batch's spans touch.
     """
+    if rules.min_length_ms > rules.widen_ms + rules.pad_ms:
+        raise ValueError("A stream can't drop short cuts, which later rows may lengthen. Lower min_length_ms.")
     job = StreamJob(spark, source, output, pace)
     history = job.table("sightings", SIGHTING_TABLE)
     quarantine = job.table("quarantine", REJECT_TABLE)
-    cuts = job.table("cuts", CUT_TABLE, key=VIDEO_TAG)
+    cuts = job.table("cuts", f"{CUT_TABLE}, unpadded struct<begin_ms bigint, end_ms bigint>", key=["cut_key"])
 
     def recut(arrived: DataFrame, label: str) -> None:
-        touched = history.rows_of(history.append(arrived, label)).select(*VIDEO_TAG).distinct()
-        merged = appearances(join_lookup(history.read(), touched, VIDEO_TAG, "left_semi"), rules)
-        cuts.replace(cut_each_appearance(merged, job.tables, rules), label, also_remove=touched)
+        affected, stale = history.rows_of(history.append(arrived, label)), None
+        if cuts.revisions():
+            stored = cuts.read().select("cut_key", *VIDEO_TAG, "unpadded.*")
+            stale = materialize(touching(stored, spans_of(affected, VIDEO_TAG), VIDEO_TAG))
+            # Every sighting begins inside its cut, so these spans hold all that the stale cuts were made of.
+            spans = spans_of(affected.unionByName(stale, allowMissingColumns=True), VIDEO_TAG)
+            affected = beginning_in(history.read(), spans, VIDEO_TAG)
+        merged = appearances(affected, rules).withColumn("unpadded", F.struct("begin_ms", "end_ms"))
+        cuts.replace(cut_each_appearance(merged, job.tables, rules, keep=["unpadded"]), label, keys=stale)
 
     def absorb(batch: DataFrame, label: str) -> None:
         tables = job.tables.with_detections(batch)
         run_together(
-            spark, lambda: recut(sightings(tables, rules), label), lambda: quarantine.append(rejected_rows(tables), label)
+            spark,
+            lambda: recut(sightings(tables, rules), label),
+            lambda: quarantine.append(rejected_rows(tables), label),
         )
 
     job.for_each_batch(job.detections(), absorb)
@@ -65,7 +76,8 @@ def stream_requested_cuts(
     )
 
     def serve(batch: DataFrame, label: str) -> None:
-        new_videos = materialize(batch.select("video_id").dropna().distinct().join(served.read(), "video_id", "left_anti"))
+        asked_for = batch.select("video_id").dropna().distinct()
+        new_videos = materialize(asked_for.join(served.read(), "video_id", "left_anti"))
         if not new_videos.isEmpty():
             written = cuts.rows_of(cuts.append(tag_cuts(only_videos(job.tables, new_videos), rules), label))
             counts = written.groupBy("video_id").agg(F.count("*").alias("cuts"))

@@ -1,38 +1,46 @@
 """Tables of merged intervals that stay current while rows arrive in any order.
 
 Merging is associative, so the table itself is all the state that is needed: a batch's intervals are
-merged with the stored ones of the keys that it touches, and replace them.
+merged with the stored ones near them, and replace those.
 """
 
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagreel.functions.times import micros
-from tagreel.operators.intervals import merge_intervals
-from tagreel.operators.joins import join_lookup
+from tagreel.operators.blocks import BLOCK_MS
+from tagreel.operators.intervals import Combine, merge_intervals
 from tagreel.plans.detections import detector_bit
 from tagreel.plans.islands import VIDEO_TAG, sightings
 from tagreel.sources.storage import materialize
 from tagreel.sources.versioned import VersionedTable
 from tagreel.streaming.runtime import CATCH_UP, Pace, StreamJob
+from tagreel.streaming.spans import spans_of, touching
 
-ISLAND_TABLE = "video_id bigint, tag string, begin_ms bigint, end_ms bigint, detections bigint, last_detected_at timestamp"
-RUN_TABLE = "video_id bigint, first_at timestamp, last_at timestamp, detections bigint, detector_bits int"
+ISLAND_TABLE = (
+    "video_id bigint, tag string, begin_ms bigint, end_ms bigint, detections bigint, last_detected_at timestamp"
+)
+RUN_TABLE = "video_id bigint, begin_ms bigint, end_ms bigint, detections bigint, detector_bits int"
+RUN_BLOCK = timedelta(hours=6)
 
 
 def stream_tag_islands(spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep each video's merged appearances current in ``<output>/islands``. A late row can bridge two of them."""
     job = StreamJob(spark, source, output, pace)
-    table = job.table("islands", ISLAND_TABLE, key=VIDEO_TAG)
+    table = job.table("islands", ISLAND_TABLE, key=[*VIDEO_TAG, "begin_ms"])
 
     def absorb(batch: DataFrame, label: str) -> None:
         arrived = sightings(job.tables.with_detections(batch)).select(
-            *VIDEO_TAG, "begin_ms", "end_ms", F.lit(1).alias("detections"), F.col("detected_at").alias("last_detected_at")
+            *VIDEO_TAG,
+            "begin_ms",
+            "end_ms",
+            F.lit(1).alias("detections"),
+            F.col("detected_at").alias("last_detected_at"),
         )
-        merged = merge_intervals(_with_stored(arrived, table), VIDEO_TAG, {"detections": F.sum, "last_detected_at": F.max})
-        table.replace(merged, label)
+        _merge_into(table, arrived, VIDEO_TAG, {"detections": F.sum, "last_detected_at": F.max}, label)
 
     job.for_each_batch(job.detections(), absorb)
     return table.read()
@@ -45,31 +53,44 @@ def stream_recognition_runs(
     pace: Pace = CATCH_UP,
     quiet: timedelta = timedelta(minutes=30),
 ) -> DataFrame:
-    """Keep the detectors' runs on each video in ``<output>/runs``. A pause longer than ``quiet`` ends a run."""
+    """Follow the detectors' runs on each video. A pause longer than ``quiet`` ends one: the moment to cut.
+
+    In ``<output>/runs`` a run is an interval on the clock, in microseconds, that reaches as far as it
+    would still go on.
+    """
     job = StreamJob(spark, source, output, pace)
-    table = job.table("runs", RUN_TABLE, key=["video_id"])
-    carry = {"first_at": F.min, "last_at": F.max, "detections": F.sum, "detector_bits": F.bit_or}
-    # Here the timeline is the clock, in microseconds, and a run reaches as far as it would still go on.
-    bounds = {"begin_ms": F.unix_micros("first_at"), "end_ms": F.unix_micros("last_at") + micros(quiet)}
+    table = job.table("runs", RUN_TABLE, key=["video_id", "begin_ms"])
+    carry = {"detections": F.sum, "detector_bits": F.bit_or}
 
     def absorb(batch: DataFrame, label: str) -> None:
         arrived = batch.where(F.isnotnull("video_id")).select(
             "video_id",
-            F.col("detected_at").alias("first_at"),
-            F.col("detected_at").alias("last_at"),
+            F.unix_micros("detected_at").alias("begin_ms"),
+            (F.unix_micros("detected_at") + micros(quiet)).alias("end_ms"),
             F.lit(1).alias("detections"),
             detector_bit().alias("detector_bits"),
         )
-        runs = _with_stored(arrived, table).withColumns(bounds)
-        table.replace(merge_intervals(runs, ["video_id"], carry, block_ms=micros(timedelta(hours=12))), label)
+        _merge_into(table, arrived, ["video_id"], carry, label, micros(RUN_BLOCK))
 
     job.for_each_batch(job.detections(), absorb)
-    return table.read().withColumn("detectors", F.bit_count("detector_bits")).drop("detector_bits")
+    return table.read().select(
+        "video_id",
+        F.timestamp_micros("begin_ms").alias("first_at"),
+        F.timestamp_micros(F.col("end_ms") - micros(quiet)).alias("last_at"),
+        "detections",
+        F.bit_count("detector_bits").alias("detectors"),
+    )
 
 
-def _with_stored(arrived: DataFrame, table: VersionedTable) -> DataFrame:
-    """The arrived rows, and the table's rows that share a key with any of them."""
-    if not table.revisions():
-        return arrived
-    touched = materialize(arrived.select(*table.key).distinct())
-    return arrived.unionByName(join_lookup(table.read(), touched, table.key, "left_semi"))
+def _merge_into(
+    table: VersionedTable,
+    arrived: DataFrame,
+    keys: Sequence[str],
+    carry: Mapping[str, Combine],
+    label: str,
+    block_ms: int = BLOCK_MS,
+) -> None:
+    nearby = table.read()
+    if table.revisions():
+        nearby = materialize(touching(nearby, spans_of(arrived, keys), keys))
+    table.replace(merge_intervals(nearby.unionByName(arrived), keys, carry, block_ms), label, keys=nearby)

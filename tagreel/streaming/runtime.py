@@ -1,6 +1,6 @@
 """Opening the input tables as streams, and running streaming queries to their sinks."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +23,7 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# Unless told otherwise, a batch takes a little under half of the backlog found at the start.
+# While catching up, a batch takes under half of the backlog, so that a stop never loses most of the work.
 BACKLOG_SHARE = 0.45
 EXPORT_PARTS = 3
 
@@ -33,11 +33,13 @@ class Pace:
     """How a stream takes its input.
 
     batch_bytes: the most input that one batch reads; it always takes at least one file.
-    every: an interval such as ``"5 minutes"`` to keep the job running; None stops it once it has caught up.
+    every: an interval such as ``"5 minutes"`` to keep the job running; without one it stops once caught up.
+    compact_every: a table is compacted after this many batches have replaced rows in it.
     """
 
-    batch_bytes: int | None = None
-    every: str | None = None
+    batch_bytes: int = 256 * 2**30
+    every: str = ""
+    compact_every: int = 100
 
 
 CATCH_UP = Pace()
@@ -50,6 +52,7 @@ class StreamJob:
         self.spark, self.folder, self.pace = spark, folder, pace
         self.output = output_folder(spark, output)
         self.tables = open_tables(spark, folder)
+        self._keyed_tables: list[VersionedTable] = []
 
     def detections(self) -> DataFrame:
         """The four detection tables as one stream, with the columns of ``Tables.detections``."""
@@ -69,12 +72,15 @@ class StreamJob:
         if is_file(self.spark, path):
             parts = self.table("request_parts", schema.toDDL())
             split = parts.append(self.tables.requests.repartitionByRange(EXPORT_PARTS, "requested_at"), "split")
-            path = f"{parts.path}/{split.folder}"
+            path = parts.folder_of(split)
         return self._read(path, schema, [path])
 
-    def table(self, name: str, schema: str, key: Iterable[str] = ()) -> VersionedTable:
+    def table(self, name: str, schema: str, key: Sequence[str] = ()) -> VersionedTable:
         """The job's table ``<output>/<name>``."""
-        return VersionedTable(self.spark, f"{self.output}/{name}", schema, list(key))
+        table = VersionedTable(self.spark, f"{self.output}/{name}", schema, key)
+        if key:
+            self._keyed_tables.append(table)
+        return table
 
     def append_to_files(self, **streams: DataFrame) -> list[DataFrame]:
         """Append each stream, exactly once, to the Parquet table ``<output>/<name>``, and return the tables."""
@@ -84,16 +90,19 @@ class StreamJob:
     def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, str], object]) -> None:
         """Hand the new or updated rows of each batch to a function, with a label that a replay repeats."""
 
-        def handle_in_scratch_space(batch: DataFrame, batch_no: int) -> None:
+        def handle_and_tidy(batch: DataFrame, batch_no: int) -> None:
             with scratch_space(self.spark):
                 handle(batch, f"batch-{batch_no}")
+            for table in self._keyed_tables:
+                table.compact(self.pace.compact_every)
 
-        self._run({"batches": stream.writeStream.outputMode("update").foreachBatch(handle_in_scratch_space)})
+        self._run({"batches": stream.writeStream.outputMode("update").foreachBatch(handle_and_tidy)})
 
     def _read(self, pattern: str, schema: StructType, paths: Iterable[str]) -> DataFrame:
-        reader = self.spark.readStream.schema(schema).option("maxFileAge", "36500d")
-        batch_bytes = self.pace.batch_bytes or int(BACKLOG_SHARE * sum(size_in_bytes(self.spark, path) for path in paths))
-        return (reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader).parquet(pattern)
+        backlog = 0 if self.pace.every else sum(size_in_bytes(self.spark, path) for path in paths)
+        batch_bytes = min(self.pace.batch_bytes, int(BACKLOG_SHARE * backlog) or self.pace.batch_bytes)
+        reader = self.spark.readStream.schema(schema).options(maxFileAge="36500d", maxBytesPerTrigger=batch_bytes)
+        return reader.parquet(pattern)
 
     def _run(self, writers: dict[str, DataStreamWriter]) -> None:
         trigger = {"processingTime": self.pace.every} if self.pace.every else {"availableNow": True}
@@ -101,7 +110,8 @@ class StreamJob:
         try:
             with session_settings(self.spark, STATE_ON_DISK):
                 for name, writer in writers.items():
-                    running.append(writer.trigger(**trigger).start(checkpointLocation=f"{self.output}/checkpoints/{name}"))
+                    checkpoint = f"{self.output}/checkpoints/{name}"
+                    running.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
             # Waiting in turns notices a failure of any of them.
             while not all([query.awaitTermination(1) for query in running]):
                 continue

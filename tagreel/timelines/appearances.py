@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagreel.functions.rows import nulls_last
-from tagreel.functions.times import SECOND_MS, length_ms
+from tagreel.functions.times import DAY_MS, SECOND_MS, length_ms
 from tagreel.operators.blocks import block_of
 from tagreel.operators.intervals import merge_intervals, widen
 from tagreel.operators.ordered import exact_percentiles, with_row_numbers
 from tagreel.plans.detections import detector_bit, has_image, tagged_detections
-from tagreel.plans.islands import VIDEO_TAG, islands, sightings
-from tagreel.plans.rules import LAST_END, MAX_END, CutRules
+from tagreel.plans.islands import VIDEO_TAG, island_totals, islands, sightings
+from tagreel.plans.rules import LAST_END, MAX_END
 from tagreel.sources.schemas import DETECTORS
 from tagreel.sources.storage import materialize
 from tagreel.sources.tables import Source, open_tables
@@ -50,23 +50,17 @@ def tag_islands(spark: SparkSession, source: Source) -> DataFrame:
     )
     merged = merge_intervals(widened, VIDEO_TAG, carry={"detections": F.sum, "first": F.min})
     merged = materialize(merged.withColumn("first_img", F.col("first.object_img")).drop("first"))
-    numbered = with_row_numbers(merged, VIDEO_TAG, ["begin_ms"], block_of("begin_ms"), "island_no")
+    numbered = with_row_numbers(merged, VIDEO_TAG, ["begin_ms"], block_of("begin_ms", DAY_MS), "island_no")
     return numbered.select(*VIDEO_TAG, "island_no", "begin_ms", "end_ms", "detections", "first_img")
 
 
 def end_rule_loss(spark: SparkSession, source: Source) -> DataFrame:
     """Show the videos and tags that lose screen time when a merge keeps the last end instead of the largest."""
     tables = open_tables(spark, source)
-
-    def totals(rules: CutRules) -> DataFrame:
-        grouped = islands(tables, rules).groupBy(*VIDEO_TAG)
-        return grouped.agg(
-            F.count("*").alias(f"islands_{rules.end_rule}"), F.sum(length_ms()).alias(f"covered_{rules.end_rule}_ms")
-        )
-
+    by_max = island_totals(tables, MAX_END).toDF(*VIDEO_TAG, "islands_max", "covered_max_ms")
+    by_last = island_totals(tables, LAST_END).toDF(*VIDEO_TAG, "islands_last", "covered_last_ms")
     return (
-        totals(MAX_END)
-        .join(totals(LAST_END), list(VIDEO_TAG))
+        by_max.join(by_last, list(VIDEO_TAG))
         .withColumn("lost_ms", F.col("covered_max_ms") - F.col("covered_last_ms"))
         .where(F.col("lost_ms") > 0)
         .select(*VIDEO_TAG, "islands_max", "islands_last", "covered_max_ms", "covered_last_ms", "lost_ms")
@@ -94,7 +88,7 @@ def island_length_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     lengths = islands(open_tables(spark, source)).select("tag", length_ms().alias("length"))
     mean = (F.sum(F.col("length") * F.col("frequency")) / F.sum("frequency")).alias("mean_ms")
     fits = (
-        F.sum(F.when(F.col("length") >= seconds * SECOND_MS, F.col("frequency")).otherwise(0)).alias(f"fit_{seconds}s")
+        F.sum((F.col("length") >= seconds * SECOND_MS).cast("int") * F.col("frequency")).alias(f"fit_{seconds}s")
         for seconds in (15, 30)
     )
     percents = {"p50_ms": 50, "p90_ms": 90, "p99_ms": 99}

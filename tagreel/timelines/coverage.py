@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagreel.functions.times import MINUTE_MS, length_ms
+from tagreel.functions.times import MINUTE_MS
 from tagreel.operators.blocks import BLOCK, is_first_copy, spread_over_blocks
 from tagreel.operators.intervals import at_least, length_beyond, reach
 from tagreel.operators.joins import join_lookup
-from tagreel.operators.sweep import slice_intervals
+from tagreel.operators.sweep import time_where
 from tagreel.plans.detections import standard_classes, valid_detections
-from tagreel.plans.islands import islands
+from tagreel.plans.islands import island_points
 from tagreel.sources.tables import Source, open_tables
 
 HIERARCHY = ("class_type", "parent", "tag")
@@ -17,16 +17,17 @@ HIERARCHY = ("class_type", "parent", "tag")
 
 def video_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """Measure how much of each video is tagged, how densely, and where the most tags show at once."""
-    slices = slice_intervals(islands(open_tables(spark, source)), ["video_id"])
-    covered = F.sum(length_ms())
-    return slices.groupBy("video_id").agg(
-        F.max("end_ms").alias("span_ms"),
+    points = island_points(open_tables(spark, source))
+    span, covered = F.max("point_ms"), time_where(lambda tags: tags >= 1)
+    island_time = F.sum(F.col("point_ms") * (F.col("closed") - F.col("opened")))
+    return points.groupBy("video_id").agg(
+        span.alias("span_ms"),
         covered.alias("covered_ms"),
-        F.sum(F.when(F.col("active") > 1, length_ms()).otherwise(0)).alias("multi_tag_ms"),
+        time_where(lambda tags: tags >= 2).alias("multi_tag_ms"),
         F.max("active").alias("peak_tags"),
-        F.max_by("begin_ms", F.struct("active", -F.col("begin_ms"))).alias("peak_at_ms"),
-        (covered / F.max("end_ms")).alias("coverage"),
-        (F.sum(length_ms() * F.col("active")) / covered).alias("mean_tags"),
+        F.max_by("point_ms", F.struct("active", -F.col("point_ms"))).alias("peak_at_ms"),
+        (covered / span).alias("coverage"),
+        (island_time / covered).alias("mean_tags"),
     )
 
 
@@ -71,7 +72,8 @@ def minute_heatmap(spark: SparkSession, source: Source) -> DataFrame:
     )
     per_class = (
         pieces.repartition(*cell)
-        .withColumns({"new_to_class": length_beyond(reach([*cell, "class_id"])), "new_to_cell": length_beyond(reach(cell))})
+        .withColumn("new_to_cell", length_beyond(reach(cell)))
+        .withColumn("new_to_class", length_beyond(reach([*cell, "class_id"])))
         .groupBy(*cell, "class_id")
         .agg(F.sum("new_to_class").alias("class_ms"), F.sum("new_to_cell").alias("cell_ms"))
     )

@@ -6,22 +6,22 @@ from pyspark.sql import functions as F
 from tagreel.functions.documents import time_label
 from tagreel.functions.times import length_ms
 from tagreel.operators.intervals import at_least, widen
-from tagreel.operators.sweep import slice_intervals, sweep_points
-from tagreel.plans.islands import islands
+from tagreel.operators.sweep import slices_between, with_next_point
+from tagreel.plans.islands import island_points
 from tagreel.plans.rules import LAST_END, CutRules
 from tagreel.sources.tables import Source, open_tables
 
 
 def timeline_points(spark: SparkSession, source: Source) -> DataFrame:
     """List each video's begin and end points, with the number of tags showing after each and the next point."""
-    return sweep_points(islands(open_tables(spark, source)), ["video_id"])
+    return with_next_point(island_points(open_tables(spark, source)), ["video_id"])
 
 
 def slices_min_length(spark: SparkSession, source: Source, rules: CutRules = LAST_END) -> DataFrame:
     """Slice each video and apply the minimum length before padding, which alone would always satisfy it."""
-    slices = slice_intervals(islands(open_tables(spark, source), rules), ["video_id"])
-    kept = at_least(slices, rules.min_length_ms).withColumns({"slice_begin": F.col("begin_ms"), "slice_end": F.col("end_ms")})
-    return widen(kept, rules.pad_ms).select(
+    slices = slices_between(island_points(open_tables(spark, source), rules), ["video_id"])
+    slices = slices.withColumns({"slice_begin": F.col("begin_ms"), "slice_end": F.col("end_ms")})
+    return widen(at_least(slices, rules.min_length_ms), rules.pad_ms).select(
         "video_id",
         "slice_begin",
         "slice_end",
