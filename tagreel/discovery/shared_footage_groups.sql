@@ -1,7 +1,8 @@
 -- The videos connected by shared images.
 -- uses: all_detections
 WITH RECURSIVE uses AS (
-    SELECT * FROM (SELECT DISTINCT object_img, video_id FROM all_detections WHERE video_id IS NOT NULL AND object_img <> '')
+    SELECT *
+    FROM (SELECT DISTINCT object_img, video_id FROM all_detections WHERE video_id IS NOT NULL AND object_img <> '')
     QUALIFY count(*) OVER (PARTITION BY object_img) <= 10
 ), links AS (
     SELECT DISTINCT a.video_id, b.video_id AS other FROM uses AS a JOIN uses AS b USING (object_img)

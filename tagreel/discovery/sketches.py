@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from tagreel.functions.times import length_ms, utc_date
 from tagreel.plans.detections import tagged_detections, valid_detections
-from tagreel.sources.storage import output_folder, write_table
+from tagreel.sources.storage import materialize, output_folder, write_table
 from tagreel.sources.tables import Source, open_tables
 
 # HyperLogLog sketches of 2 ** 13 registers take 8 KB at most and have a standard error near 1.2%.
 REACH_SKETCH_BITS = 13
 # Quantiles are off by at most one position in this many.
 QUANTILE_ACCURACY = 5000
-# Frequent-item sketches are merged in this many groups first, so that no task merges one per input split.
-MERGE_GROUPS = 64
+# The input splits' frequent-item sketches are merged in this many groups, so that no one task merges them all.
+SKETCH_GROUPS = 1024
 
 
 def approx_tag_reach(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -47,8 +47,8 @@ def approx_length_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate each detector's median, 90th and 99th percentile length per UTC week, to notice drift."""
     shares = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
     quantiles = F.percentile_approx(length_ms(), list(shares.values()), QUANTILE_ACCURACY)
-    weeks = valid_detections(open_tables(spark, source)).withColumn("week_start", F.trunc(utc_date("detected_at"), "week"))
-    return weeks.groupBy("detector", "week_start").agg(
+    detections = valid_detections(open_tables(spark, source))
+    return detections.groupBy("detector", F.trunc(utc_date("detected_at"), "week").alias("week_start")).agg(
         F.count("*").alias("detections"),
         *(quantiles[place].alias(name) for place, name in enumerate(shares)),
         F.max(length_ms()).alias("max_ms"),
@@ -59,16 +59,19 @@ def approx_placeholder_images(spark: SparkSession, source: Source, min_share: fl
     """Find the image values in at least ``min_share`` of the rows that have one, in a single scan.
 
     Nearly all values are unique, so counting them would shuffle the whole column. Frequent-item sketches
-    shuffle none of it. They never undercount, and overcount by under a third of ``min_share``.
+    shuffle little of it. Their summed counts are off by under a quarter of ``min_share``, so every such
+    value is found, and none that is under half as frequent.
     """
-    tracked, reported = math.ceil(10 / min_share), math.ceil(2 / min_share)
+    tracked = math.ceil(20 / min_share)
     images = open_tables(spark, source).detections.where(F.isnotnull("object_img"))
+    sketches = materialize(
+        images.select("object_img", (F.spark_partition_id() % SKETCH_GROUPS).alias("sketch_group"))
+        .groupBy("sketch_group")
+        .agg(F.count("*").alias("images"), F.expr(f"approx_top_k(object_img, {tracked}, {tracked})").alias("frequent"))
+    )
     return (
-        images.select("object_img", (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group"))
-        .groupBy("merge_group")
-        .agg(F.count("*").alias("images"), F.expr(f"approx_top_k_accumulate(object_img, {tracked})").alias("sketch"))
-        .agg(F.sum("images").alias("images"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
-        .select("images", F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})")))
-        .where(F.col("count") / F.col("images") >= min_share)
-        .select(F.col("item").alias("object_img"), F.col("count").alias("uses"))
+        sketches.select(F.inline("frequent"))
+        .groupBy(F.col("item").alias("object_img"))
+        .agg(F.sum("count").alias("uses"))
+        .where(F.col("uses") >= 0.75 * min_share * sketches.select(F.sum("images")).scalar())
     )

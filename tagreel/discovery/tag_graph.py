@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagreel.operators.graphs import both_ways, communities, page_rank
+from tagreel.operators.graphs import ENDS, both_ways, communities, page_rank
 from tagreel.operators.joins import join_lookup
+from tagreel.plans.detections import tagged_detections
 from tagreel.plans.islands import tag_meetings
-from tagreel.sources.storage import materialize
+from tagreel.sources.storage import materialize, output_folder, write_report, write_table
 from tagreel.sources.tables import Source, Tables, open_tables
 
 
@@ -21,27 +22,48 @@ def tag_centrality(spark: SparkSession, source: Source) -> DataFrame:
     return page_rank(tag_links(open_tables(spark, source))).withColumnRenamed("node", "tag")
 
 
-def tag_communities(spark: SparkSession, source: Source) -> DataFrame:
-    """Partition the tags that share screen time with others into themes, to be sold as packages.
+def tag_communities(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Partition the detected tags into themes that share much screen time, to be sold as packages.
 
-    theme: the theme's name, which is its tag with the most shared time.
+    theme: the theme's name, which is its tag with the most shared time. A tag that always shows alone is its own.
     theme_size: its number of tags.
     shared_ms: the time that this tag shares with other tags, summed over them.
-    inside_share: the part of that time that it shares within its theme.
+    inside_ms: the part of that time that it shares within its theme.
+
+    The result goes to ``<output>/themes``. The report ``themes`` gives its modularity, which is 0 for a random one.
     """
-    links = materialize(tag_links(open_tables(spark, source)))
-    labels = materialize(communities(links))
-    ends = join_lookup(both_ways(links), labels.toDF("src", "label"), "src")
-    ends = join_lookup(ends, labels.toDF("dst", "other_label"), "dst")
-    inside = F.sum(F.when(F.col("label") == F.col("other_label"), F.col("weight")).otherwise(0))
-    tags = ends.groupBy(F.col("src").alias("tag"), "label").agg(
-        F.sum("weight").alias("shared_ms"), (inside / F.sum("weight")).alias("inside_share")
-    )
-    theme = Window.partitionBy("label")
-    return tags.select(
+    output = output_folder(spark, output)
+    tables = open_tables(spark, source)
+    # Numbers are quicker to pass around than names. Two tags with one hash would merely share a theme.
+    links = materialize(tag_links(tables).withColumns({end: F.xxhash64(end) for end in ENDS}))
+    times = _shared_times(links, materialize(communities(links)))
+
+    tags = tagged_detections(tables).select("tag").distinct().withColumn("node", F.xxhash64("tag"))
+    theme = Window.partitionBy(F.coalesce("label", "node"))
+    named = tags.join(times, "node", "left").fillna(0, ["shared_ms", "inside_ms"])
+    named = named.select(
         "tag",
         F.min_by("tag", F.struct(-F.col("shared_ms"), "tag")).over(theme).alias("theme"),
         F.count("*").over(theme).alias("theme_size"),
         "shared_ms",
-        "inside_share",
+        "inside_ms",
     )
+    themes = write_table(named, f"{output}/themes")
+    write_report(spark, output, "themes", _quality(themes))
+    return themes
+
+
+def _shared_times(links: DataFrame, labels: DataFrame) -> DataFrame:
+    ends = join_lookup(both_ways(links), labels.toDF("src", "label"), "src")
+    ends = join_lookup(ends, labels.toDF("dst", "other_label"), "dst")
+    inside = F.when(F.col("label") == F.col("other_label"), F.col("weight"))
+    by_node = ends.groupBy(F.col("src").alias("node"), "label")
+    return by_node.agg(F.sum("weight").alias("shared_ms"), F.sum(inside).alias("inside_ms"))
+
+
+def _quality(themes: DataFrame) -> dict[str, float | None]:
+    totals = themes.groupBy("theme").agg(F.sum("shared_ms").alias("shared"), F.sum("inside_ms").alias("inside"))
+    inside_share = F.try_divide(F.sum("inside"), F.sum("shared"))
+    by_chance = F.try_divide(F.sum(F.col("shared") ** 2), F.sum("shared") ** 2)
+    figures = totals.select(F.count("*").alias("themes"), (inside_share - by_chance).alias("modularity"))
+    return figures.first().asDict()

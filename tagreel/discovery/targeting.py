@@ -58,7 +58,8 @@ def frequent_tag_sets(
     """
     basket = ["video_id", "minute_no"]
     minute_no = F.floor(F.col("begin_ms") / MINUTE_MS).alias("minute_no")
-    contents = materialize(tagged_detections(open_tables(spark, source)).select("video_id", minute_no, "tag").distinct())
+    detections = tagged_detections(open_tables(spark, source))
+    contents = materialize(detections.select("video_id", minute_no, "tag").distinct())
     baskets = contents.select(*basket).distinct().count()
     found = frequent_sets(contents, basket, "tag", max(min_baskets, math.ceil(baskets / one_basket_in)), max_size)
     return found.select(

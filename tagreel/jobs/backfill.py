@@ -15,6 +15,7 @@ from tagreel.sources.storage import output_folder
 from tagreel.sources.tables import Source, open_tables
 from tagreel.sources.versioned import Revision, VersionedTable
 
+DEALT_TABLE = f"{SIGHTING_TABLE}, batch int"
 _FINISHED = re.compile(r"batch-(\d+)-run-(\d+)")
 
 
@@ -30,7 +31,7 @@ class Backfill:
         self.tables = open_tables(spark, source)
         self.batches = batches
         self.rules = rules
-        self.dealt = VersionedTable(spark, f"{output}/sightings", f"{SIGHTING_TABLE}, batch int", partition_by=["batch"])
+        self.dealt = VersionedTable(spark, f"{output}/sightings", DEALT_TABLE, partition_by=["batch"])
         self.quarantine = VersionedTable(spark, f"{output}/quarantine", REJECT_TABLE)
         self.cuts = VersionedTable(spark, f"{output}/cuts", f"{CUT_TABLE}, run_no int")
         self.run_no = max(self.finished().values(), default=0) + 1

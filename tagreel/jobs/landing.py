@@ -1,28 +1,30 @@
 """Extracting the detections into one table of our own, laid out by detector and day."""
 
-from collections.abc import Iterable
-from datetime import date
+from collections.abc import Sequence
+from datetime import UTC, date, datetime, time, timedelta
+from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagreel.functions.times import utc_date
-from tagreel.sources.schemas import DETECTION, DETECTION_TABLES
-from tagreel.sources.storage import output_folder
+from tagreel.sources.schemas import DETECTION, DETECTION_TABLES, DETECTORS
+from tagreel.sources.storage import materialize, output_folder
 from tagreel.sources.tables import Source, open_tables
 from tagreel.sources.versioned import VersionedTable
 
 DETECTOR_DAY = ["detector", "detected_day"]
+_DETECTOR_DAY_TYPES = "detector string, detected_day date"
 
 
 def landed_table(spark: SparkSession, output: str) -> VersionedTable:
     """The table ``<output>/detections``. Filters on detector and day skip whole folders."""
-    schema = f"{DETECTION.toDDL()}, detector string, detected_day date"
+    schema = f"{DETECTION.toDDL()}, {_DETECTOR_DAY_TYPES}"
     return VersionedTable(spark, f"{output}/detections", schema, key=DETECTOR_DAY, partition_by=DETECTOR_DAY)
 
 
 def land_detections(
-    spark: SparkSession, source: Source, output: str | None = None, days: Iterable[date] | None = None
+    spark: SparkSession, source: Source, output: str | None = None, days: Sequence[date] = ()
 ) -> DataFrame:
     """Land all detections, or those of the given UTC days, and reconcile each day's counts with the source.
 
@@ -30,11 +32,15 @@ def land_detections(
     and leaves the other days alone.
     """
     tables = open_tables(spark, source).checked(*DETECTION_TABLES.values())
-    rows = tables.detections.withColumnRenamed("video_id", "media_id").withColumn("detected_day", utc_date("detected_at"))
-    if days is not None:
-        rows = rows.where(F.col("detected_day").isin(list(days)))
+    rows = tables.detections.withColumnRenamed("video_id", "media_id")
+    rows, replaced = rows.withColumn("detected_day", utc_date("detected_at")), None
+    if days:
+        rows = rows.where(_written_on(days))
+        replaced = spark.createDataFrame(list(product(DETECTORS, days)), _DETECTOR_DAY_TYPES)
+    if tables.live:
+        rows = materialize(rows)
     table = landed_table(spark, output_folder(spark, output))
-    landed = table.rows_of(table.replace(rows.distinct()))
+    landed = table.rows_of(table.replace(rows.distinct(), keys=replaced))
 
     read = rows.groupBy(DETECTOR_DAY).agg(F.count("*").alias("rows_read"))
     written = landed.groupBy(DETECTOR_DAY).agg(
@@ -43,3 +49,9 @@ def land_detections(
         F.count("object_img").alias("with_image"),
     )
     return read.join(written, DETECTOR_DAY, "left")
+
+
+def _written_on(days: Sequence[date]) -> Column:
+    """Whether a row is of one of the days. The plain bounds on its time are what a source can act on."""
+    first, after = (F.lit(datetime.combine(day, time(), UTC)) for day in (min(days), max(days) + timedelta(days=1)))
+    return (F.col("detected_at") >= first) & (F.col("detected_at") < after) & F.col("detected_day").isin(*days)

@@ -33,8 +33,9 @@ def cut_to_search_index(
     exported = index.read(spark)
 
     fields = count_index_fields(exported)
-    write_report(spark, output, "index_fields", {"fields": fields, "limit": field_limit, "exceeded": fields > field_limit})
-    if fields > field_limit:
+    exceeded = fields > field_limit
+    write_report(spark, output, "index_fields", {"fields": fields, "limit": field_limit, "exceeded": exceeded})
+    if exceeded:
         logger.warning("The documents need %d index fields. Raise the limit of %d before loading.", fields, field_limit)
 
     return exported.select(

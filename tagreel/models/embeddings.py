@@ -2,25 +2,22 @@
 
 import math
 
-import numpy as np
-import pandas as pd
 from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagreel.functions.times import MINUTE_MS
 from tagreel.operators.blocks import BLOCK, block_of
-from tagreel.operators.ordered import top_rows
+from tagreel.operators.neighbours import nearest_by_cosine
 from tagreel.plans.islands import islands
 from tagreel.sources.storage import materialize, no_rows, output_folder, write_table
-from tagreel.sources.tables import Source, open_tables
+from tagreel.sources.tables import Source, Tables, open_tables
 
-# The tags that appear within one such stretch of a video, in order, are a sentence.
-SENTENCE_MS = 10 * MINUTE_MS
 # Word2Vec trains a model per partition and averages them, which only works if each sees enough words.
 WORDS_PER_PARTITION = 50_000
-TAGS_PER_TILE = 2000
+# Training goes over the archive until each partition has seen this many words, so a large one is read once.
+WORDS_TO_SEE = 250_000
+MAX_EPOCHS = 10
 
 
 def related_tag_embeddings(
@@ -29,7 +26,6 @@ def related_tag_embeddings(
     output: str | None = None,
     places: int = 10,
     dimensions: int = 32,
-    epochs: int = 5,
     seed: int = 0,
 ) -> DataFrame:
     """List each tag's nearest tags by the cosine ``similarity`` of Word2Vec vectors, best ``place`` first.
@@ -37,48 +33,25 @@ def related_tag_embeddings(
     Tags get similar vectors if they appear among the same neighbours. The vectors are kept in
     ``<output>/tag_vectors``. A tag that never has a neighbour gets none.
     """
-    stretches = islands(open_tables(spark, source)).withColumn(BLOCK, block_of("begin_ms", SENTENCE_MS))
-    in_order = F.sort_array(F.collect_list(F.struct("begin_ms", "tag")))["tag"]
-    sentences = stretches.repartition("video_id", BLOCK).groupBy("video_id", BLOCK).agg(in_order.alias("tags"))
-    sentences = materialize(sentences.where(F.array_size("tags") > 1).select("tags"))
-
-    vectors = no_rows(spark, "tag string, vector array<double>")
-    if words := sentences.select(F.sum(F.array_size("tags"))).first()[0]:
-        partitions = min(math.ceil(words / WORDS_PER_PARTITION), spark.sparkContext.defaultParallelism)
-        learner = Word2Vec(
-            inputCol="tags", vectorSize=dimensions, minCount=1, maxIter=epochs, numPartitions=partitions, seed=seed
-        )
-        vectors = learner.fit(sentences).getVectors().select("word", vector_to_array("vector")).toDF("tag", "vector")
-    return nearest_tags(write_table(vectors, f"{output_folder(spark, output)}/tag_vectors"), places)
+    sentences = materialize(_sentences(open_tables(spark, source)))
+    vectors = write_table(_learn_vectors(sentences, dimensions, seed), f"{output_folder(spark, output)}/tag_vectors")
+    return nearest_by_cosine(vectors.toDF("name", "vector"), places).toDF("tag", "place", "related_tag", "similarity")
 
 
-def nearest_tags(vectors: DataFrame, places: int) -> DataFrame:
-    """The exact nearest neighbours among rows of ``tag`` and ``vector``, whose number the dictionary bounds.
-
-    Each task multiplies two tiles of vectors and passes on only its best few matches per tag.
-    """
-    tiles = max(math.ceil(vectors.count() / TAGS_PER_TILE), 1)
-    own, every = F.pmod(F.hash("tag"), tiles), F.explode(F.sequence(F.lit(0), F.lit(tiles - 1)))
-    asking = vectors.select("*", own.alias("row"), every.alias("column")).groupBy("row", "column")
-    offered = vectors.toDF("related_tag", "related_vector").withColumn("tag", F.col("related_tag"))
-    offered = offered.select("related_tag", "related_vector", every.alias("row"), own.alias("column")).groupBy("row", "column")
-
-    def best_matches(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        if left.empty or right.empty:
-            return pd.DataFrame()
-        a, b = (np.stack(column) for column in (left["vector"], right["related_vector"]))
-        cosines = a @ b.T / np.outer(np.linalg.norm(a, axis=1), np.linalg.norm(b, axis=1))
-        # One more than asked for, since a tag may meet itself.
-        kept = min(places + 1, len(right))
-        best = np.argpartition(-cosines, kept - 1, axis=1)[:, :kept]
-        return pd.DataFrame(
-            {
-                "tag": left["tag"].to_numpy().repeat(kept),
-                "related_tag": right["related_tag"].to_numpy()[best.ravel()],
-                "similarity": np.take_along_axis(cosines, best, axis=1).ravel(),
-            }
-        )
-
-    matches = asking.cogroup(offered).applyInPandas(best_matches, "tag string, related_tag string, similarity double")
-    ranked = top_rows(matches.where(F.col("tag") != F.col("related_tag")), ["tag"], [F.desc("similarity"), "related_tag"], places)
-    return ranked.select("tag", "place", "related_tag", "similarity")
+def _sentences(tables: Tables) -> DataFrame:
+    """The ``tags`` that appear within one block of a video, in their order."""
+    in_order = F.sort_array(F.collect_list(F.struct("begin_ms", "tag")))["tag"]
+    blocks = islands(tables).withColumn(BLOCK, block_of("begin_ms")).repartition("video_id", BLOCK)
+    return blocks.groupBy("video_id", BLOCK).agg(in_order.alias("tags")).where(F.array_size("tags") > 1).select("tags")
+
+
+def _learn_vectors(sentences: DataFrame, dimensions: int, seed: int) -> DataFrame:
+    spark = sentences.sparkSession
+    words = sentences.select(F.sum(F.array_size("tags"))).first()[0]
+    if not words:
+        return no_rows(spark, "tag string, vector array<double>")
+    partitions = min(math.ceil(words / WORDS_PER_PARTITION), spark.sparkContext.defaultParallelism)
+    epochs = min(math.ceil(WORDS_TO_SEE * partitions / words), MAX_EPOCHS)
+    learner = Word2Vec(vectorSize=dimensions, minCount=1, maxIter=epochs, numPartitions=partitions, seed=seed)
+    vectors = learner.setInputCol("tags").fit(sentences).getVectors()
+    return vectors.select(F.col("word").alias("tag"), vector_to_array("vector").alias("vector"))

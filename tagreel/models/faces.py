@@ -37,7 +37,7 @@ def suggest_missed_faces(
     companions, popular = run_together(
         spark, lambda: materialize(_companions(training)), lambda: materialize(_popular_unseen(seen, places))
     )
-    votes = join_lookup(seen, companions, "class_id").select("video_id", F.col("companion").alias("class_id"), "affinity")
+    votes = join_lookup(seen, companions, "class_id").drop("class_id").withColumnRenamed("companion", "class_id")
     # Popular faces stand by with no votes, so that a video with few companions still gets a full list.
     candidates = (
         votes.unionByName(popular, allowMissingColumns=True)
@@ -62,13 +62,17 @@ def _companions(entrances: DataFrame) -> DataFrame:
     """
     nearby = with_context(entrances, ["video_id"], ["begin_ms", "class_id"], "class_id", CONTEXT_WIDTH)
     together = (
-        nearby.select("class_id", (1 / (F.array_size("context") + 1)).alias("weight"), F.explode("context").alias("companion"))
+        nearby.withColumn("weight", 1 / (F.array_size("context") + 1))
+        .select("class_id", "weight", F.explode("context").alias("companion"))
         .groupBy("class_id", "companion")
         .agg(F.sum("weight").alias("together"))
     )
     counts = entrances.groupBy("class_id").count()
-    together = together.join(counts.toDF("class_id", "own"), "class_id").join(counts.toDF("companion", "other"), "companion")
-    scored = together.select("class_id", "companion", (F.col("together") / F.sqrt("own") / F.sqrt("other")).alias("affinity"))
+    scored = (
+        together.join(counts.toDF("class_id", "own"), "class_id")
+        .join(counts.toDF("companion", "other"), "companion")
+        .select("class_id", "companion", (F.col("together") / F.sqrt("own") / F.sqrt("other")).alias("affinity"))
+    )
     return top_rows(scored, ["class_id"], [F.round("affinity", 9).desc(), "companion"], COMPANIONS).drop("place")
 
 

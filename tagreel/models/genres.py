@@ -21,7 +21,9 @@ def genre_labels(tables: Tables) -> DataFrame:
     return bounds.where(F.col("genre") == F.col("last")).drop("last")
 
 
-def predict_video_genre(spark: SparkSession, source: Source, output: str | None = None, hold_out_every: int = 5) -> DataFrame:
+def predict_video_genre(
+    spark: SparkSession, source: Source, output: str | None = None, hold_out_every: int = 5
+) -> DataFrame:
     """Predict genres with naive Bayes for unlabelled videos, and for labelled ones held out as a test.
 
     Videos whose id is a multiple of ``hold_out_every`` are held out. The predictions go to
@@ -42,8 +44,8 @@ def predict_video_genre(spark: SparkSession, source: Source, output: str | None
 
     indexer = StringIndexer(inputCol="genre", outputCol="label", stringOrderType="frequencyDesc").fit(training)
     if not indexer.labels:
-        nothing = F.lit(None)
-        return others.select("video_id", "genre", nothing.cast("string").alias("predicted_genre"), F.lit(0.0).alias("confidence"))
+        unknown = F.lit(None).cast("string").alias("predicted_genre")
+        return others.select("video_id", "genre", unknown, F.lit(0.0).alias("confidence"))
     stages = [
         CountVectorizer(inputCol="classes", outputCol="features", binary=True),
         NaiveBayes(smoothing=SMOOTHING, weightCol="weight"),

@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagreel.functions.times import length_ms
-from tagreel.operators.blocks import BLOCK, block_of
-from tagreel.operators.joins import join_lookup
+from tagreel.operators.joins import FEW_SALTS, join_lookup
 from tagreel.operators.ordered import with_context
 from tagreel.plans.detections import FINDING, tagged_detections
 from tagreel.session import run_together
@@ -27,11 +26,8 @@ def score_spurious_detections(spark: SparkSession, source: Source) -> DataFrame:
 
     Each finding is taken out of the counts that judge it, so a one-off can't vouch for itself.
     """
-    findings = (
-        tagged_detections(open_tables(spark, source))
-        .select(*FINDING, "tag", F.floor(F.log2(length_ms() + 1)).alias("length_band"), block_of("begin_ms").alias(BLOCK))
-        .distinct()
-    )
+    length_band = F.floor(F.log2(length_ms() + 1)).alias("length_band")
+    findings = tagged_detections(open_tables(spark, source)).select(*FINDING, "tag", length_band).distinct()
     order = ["time_start", "time_end", "tag", "detector", "class_id"]
     findings = materialize(with_context(findings, ["video_id"], order, "tag", CONTEXT_WIDTH))
     neighbours = findings.withColumn("neighbour", F.explode_outer("context"))
@@ -43,7 +39,7 @@ def score_spurious_detections(spark: SparkSession, source: Source) -> DataFrame:
     beside_neighbour = _smoothed("tag_beside_neighbour", "beside_neighbour", tag_share)
     length_surprise = F.log(band_share / _smoothed("tag_in_band", "with_tag", band_share))
     counted = join_lookup(neighbours, length_counts, ["tag", "length_band"])
-    counted = join_lookup(counted, neighbour_counts, ["tag", "neighbour"], "left")
+    counted = join_lookup(counted, neighbour_counts, ["tag", "neighbour"], "left", FEW_SALTS)
     scored = counted.groupBy(*FINDING, "tag").agg(
         (-F.log(F.avg(F.coalesce(beside_neighbour, tag_share)))).alias("context_surprise"),
         F.max(length_surprise).alias("length_surprise"),
@@ -68,5 +64,6 @@ def _length_counts(findings: DataFrame) -> DataFrame:
 
 
 def _neighbour_counts(neighbours: DataFrame) -> DataFrame:
-    counts = neighbours.dropna(subset="neighbour").groupBy("tag", "neighbour").agg(F.count("*").alias("tag_beside_neighbour"))
+    pairs = neighbours.dropna(subset="neighbour").groupBy("tag", "neighbour")
+    counts = pairs.agg(F.count("*").alias("tag_beside_neighbour"))
     return counts.withColumn("beside_neighbour", F.sum("tag_beside_neighbour").over(Window.partitionBy("neighbour")))

@@ -89,10 +89,12 @@ def _entries(sets: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _sums(sets: pa.ListArray, assigned: np.ndarray, moved: np.ndarray) -> dict[str, np.ndarray]:
+    """The ``total`` of the sets' components per ``cluster`` and ``feature``, the two pseudo-features included."""
     features, rows, components = _entries(sets)
     features = np.concatenate([features, np.full(len(sets), MEMBERS), np.full(len(sets), MOVED)])
+    clusters = np.concatenate([assigned[rows], assigned, assigned])
     width = assigned.max() + 1
-    cells, places = np.unique(features * width + np.concatenate([assigned[rows], assigned, assigned]), return_inverse=True)
+    cells, places = np.unique(features * width + clusters, return_inverse=True)
     totals = np.bincount(places, np.concatenate([components, np.ones(len(sets)), moved]))
     return {"cluster": cells % width, "feature": cells // width, "total": totals}
 

@@ -1,27 +1,29 @@
 """Algorithms on undirected graphs, given as edges ``src``, ``dst`` and, where it matters, ``weight``.
 
-Each edge is given once. State between steps is materialized in shared storage, so plans stay short
-and a lost executor costs one step at most.
+Each edge is given once. State is materialized in shared storage every few steps, so plans stay short
+and a lost executor costs those steps at most.
+
+``connected_components`` works on single edges and takes any graph. The other two keep each node's
+links in one row, and are meant for graphs whose nodes a dictionary bounds.
 """
 
 import math
 from collections.abc import Sequence
 from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagreel.operators.joins import join_lookup
+from tagreel.operators.joins import FEW_SALTS, join_lookup
 from tagreel.sources.storage import materialize
 
-MOVING_PERCENT = 60
+ENDS = ("src", "dst")
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Each edge in both directions."""
-    forth = F.struct("src", "dst")
-    back = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    return edges.select(F.inline(F.array(forth, back)), *(name for name in edges.columns if name not in ("src", "dst")))
+    forth, back = F.struct(*ENDS), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    return edges.select(F.inline(F.array(forth, back)), *(name for name in edges.columns if name not in ENDS))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -33,85 +35,84 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     labels = None
     for step in count():
-        ends = (F.struct(F.xxhash64(F.lit(step), end).alias("turn"), F.col(end).alias("node")) for end in ("src", "dst"))
-        chosen = both_ways(edges).groupBy(F.col("src").alias("node")).agg(F.min(F.least(*ends))["node"].alias("label"))
-        chosen = materialize(chosen)
-        labels = chosen if labels is None else _follow(labels, chosen)
+        ends = (F.struct(F.xxhash64(F.lit(step), end).alias("turn"), F.col(end).alias("node")) for end in ENDS)
+        first = F.min(F.least(*ends))["node"]
+        chosen = materialize(both_ways(edges).groupBy(F.col("src").alias("node")).agg(first.alias("label")))
+        labels = _follow(labels, chosen)
         edges = materialize(_relabel(edges, chosen).where(F.col("src") != F.col("dst")).distinct())
         if edges.isEmpty():
             return labels
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8, steps_per_check: int = 9) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7, steps_per_check: int = 9) -> DataFrame:
     """Give every ``node`` its number of ``neighbours`` and its weighted PageRank ``score``. Scores sum to 1.
 
     Steps go on until no score changes by more than ``tolerance`` of itself. An undirected graph has real
-    eigenvalues, which lets each step add momentum from the one before (Golub and Varga, 1961). That
-    needs under a third of the steps of plain power iteration.
+    eigenvalues, which lets each step overshoot by a fixed factor (Golub and Varga, 1961). That needs
+    under a third of the steps of plain power iteration.
     """
-    boost = 2 / (1 + math.sqrt(1 - damping**2))
     nodes = materialize(_neighbour_lists(both_ways(edges)))
-    is_own = F.col("dst") == F.col("node")
-    passed_on = boost * damping * F.col("score") * F.col("weight") / F.col("degree")
-    scores = (
-        (F.sum(F.when(is_own, (1 - boost) * F.col("previous")).otherwise(passed_on)) + boost * (1 - damping)).alias("score"),
-        F.max(F.when(is_own, F.col("score"))).alias("previous"),
-    )
+    overshoot = 2 / (1 + math.sqrt(1 - damping**2))
+    plain_step = 1 - damping + damping * F.sum(F.col("score") * F.col("weight") / F.col("degree"))
+    next_score = overshoot * plain_step + (1 - overshoot) * _own("previous")
+    is_moving = F.abs(F.col("score") - F.col("previous")) > tolerance * F.col("score")
+
     state = nodes.select("node", F.lit(1.0).alias("score"), F.lit(1.0).alias("previous"))
     while True:
         for _ in range(steps_per_check):
-            state = _messages(state, nodes).groupBy(F.col("dst").alias("node")).agg(*scores)
+            received = _messages(state, nodes).groupBy(F.col("dst").alias("node"))
+            state = received.agg(next_score.alias("score"), _own("score").alias("previous"))
         state = materialize(state)
-        if state.where(F.abs(F.col("score") - F.col("previous")) > tolerance * F.col("score")).isEmpty():
-            neighbours = (F.array_size("links") - 1).cast("bigint").alias("neighbours")
-            score = (F.col("score") / state.select(F.sum("score")).scalar()).alias("score")
-            return nodes.join(state, "node").select("node", neighbours, score)
+        if state.where(is_moving).isEmpty():
+            break
+    return nodes.join(state, "node").select(
+        "node",
+        (F.array_size("links") - 1).cast("bigint").alias("neighbours"),
+        (F.col("score") / state.select(F.sum("score")).scalar()).alias("score"),
+    )
 
 
-def communities(edges: DataFrame, moves_by_level: Sequence[int] = (6, 5, 4)) -> DataFrame:
+def communities(edges: DataFrame, moves_by_level: Sequence[int] = (4, 3, 3), final_moves: int = 3) -> DataFrame:
     """Give every ``node`` the ``label`` of a community, so that much weight lies within communities.
 
     This is the Louvain method (Blondel et al., 2008) with simultaneous moves: nodes go where modularity
-    gains most, then each community is contracted to a node and the moves start again.
+    gains most, then each community is contracted to a node and the moves start again. The final moves
+    are those of single nodes once more.
     """
-    links, labels, chosen = both_ways(edges), None, None
-    total = links.select(F.sum("weight")).first()[0] or 1
-    for moves in moves_by_level:
-        if chosen is not None:
-            links = materialize(_relabel(links, chosen).groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
-        nodes = materialize(_neighbour_lists(links))
-        state = nodes.select("node", F.col("node").alias("label"), F.xxhash64("node").alias("dice"))
-        for _ in range(moves):
-            state = _move_nodes(state, nodes, total)
-        chosen = materialize(state.select("node", "label"))
-        labels = chosen if labels is None else _follow(labels, chosen)
-    return labels
-
-
-def _move_nodes(state: DataFrame, nodes: DataFrame, total: float) -> DataFrame:
-    """Move nodes to the neighbouring community that raises modularity most, if any does."""
-    is_own = F.col("dst") == F.col("node")
-    offers = (
-        nodes.join(state, "node")
-        .withColumn("volume", F.sum("degree").over(Window.partitionBy("label")))
-        .select("*", F.inline("links"))
-        .groupBy("dst", "label")
-        .agg(
-            F.sum("weight").alias("weight"),
-            F.max("volume").alias("volume"),
-            F.max(F.when(is_own, F.col("degree"))).alias("own_degree"),
-            F.max(F.when(is_own, F.col("dice"))).alias("dice"),
-        )
+    links, labels = both_ways(edges), None
+    single_nodes = nodes = materialize(_neighbour_lists(links))
+    total = nodes.select(F.sum("degree")).first()[0] or 1
+    for level, moves in enumerate(moves_by_level):
+        if labels is not None:
+            contracted = _relabel(links, labels).groupBy(*ENDS).agg(F.sum("weight").alias("weight"))
+            nodes = materialize(_neighbour_lists(contracted))
+        alone = nodes.select("node", F.col("node").alias("label"))
+        labels = materialize(_follow(labels, _move_nodes(alone, nodes, total, moves, seed=level)))
+    return _move_nodes(labels, single_nodes, total, final_moves, seed=len(moves_by_level))
+
+
+def _move_nodes(labels: DataFrame, nodes: DataFrame, total: float, moves: int, seed: int) -> DataFrame:
+    """Move nodes, several times over, to the neighbouring community that raises modularity most."""
+    state = labels.join(nodes, "node").select(
+        "node", "label", F.col("degree").alias("mass"), F.xxhash64(F.lit(seed), "node").alias("dice")
     )
-    degree = F.max("own_degree").over(Window.partitionBy("dst"))
-    gain = F.col("weight") - degree / total * (F.col("volume") - F.zeroifnull("own_degree"))
-    # If all moved at once, neighbours would keep swapping places. So some sit each move out.
-    rests = F.pmod("dice", 100) >= MOVING_PERCENT
-    return (
-        offers.withColumn("gain", F.when(rests, math.inf).otherwise(gain))
-        .groupBy(F.col("dst").alias("node"))
-        .agg(F.max_by("label", F.struct("gain", "label")).alias("label"), F.xxhash64(F.max("dice")).alias("dice"))
+    mass = F.max("mass").over(Window.partitionBy("dst"))
+    gain = F.col("weight") - mass / total * (F.col("volume") - F.zeroifnull("mass"))
+    option = F.struct("gain", "label", "volume")
+    best, current = F.max(option), F.max(F.when(F.isnotnull("mass"), option))
+    # If all moved at once, neighbours would keep swapping places. So a move to a smaller community needs luck.
+    goes = (best["volume"] > current["volume"]) | (F.max("dice") < 0)
+    moved = (
+        F.when(goes, best["label"]).otherwise(current["label"]).alias("label"),
+        F.max("mass").alias("mass"),
+        F.xxhash64(F.max("dice")).alias("dice"),
     )
+    for _ in range(moves):
+        sized = state.withColumn("volume", F.sum("mass").over(Window.partitionBy("label")))
+        offers = _messages(sized, nodes).groupBy("dst", "label", "volume")
+        offers = offers.agg(F.sum("weight").alias("weight"), _own("mass").alias("mass"), _own("dice").alias("dice"))
+        state = offers.withColumn("gain", gain).groupBy(F.col("dst").alias("node")).agg(*moved)
+    return state.select("node", "label")
 
 
 def _neighbour_lists(links: DataFrame) -> DataFrame:
@@ -121,23 +122,33 @@ def _neighbour_lists(links: DataFrame) -> DataFrame:
     """
     others = F.collect_list(F.when(F.col("dst") != F.col("src"), F.struct("dst", "weight")))
     itself = F.array(F.struct(F.col("src").alias("dst"), F.lit(0).alias("weight")))
-    nodes = links.repartition("src").groupBy("src").agg(F.sum("weight").alias("degree"), F.concat(others, itself).alias("links"))
+    nodes = links.repartition("src").groupBy("src")
+    nodes = nodes.agg(F.sum("weight").alias("degree"), F.concat(others, itself).alias("links"))
     return nodes.withColumnRenamed("src", "node")
 
 
 def _messages(state: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each node's state once for every link, with the link's ``dst`` and ``weight``."""
     return nodes.join(state, "node").select("*", F.inline("links"))
 
 
+def _own(name: str) -> Column:
+    """An aggregate of the messages to a node: the value that it sent to itself."""
+    return F.max(F.when(F.col("dst") == F.col("node"), F.col(name)))
+
+
 def _relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """The edges with both ends replaced by their labels."""
-    for end in ("src", "dst"):
-        labelled = join_lookup(edges, labels.withColumnRenamed("node", end), end)
+    for end in ENDS:
+        labelled = join_lookup(edges, labels.withColumnRenamed("node", end), end, salts=FEW_SALTS)
         edges = labelled.withColumn(end, F.col("label")).drop("label")
     return edges
 
 
-def _follow(labels: DataFrame, coarser: DataFrame) -> DataFrame:
+def _follow(labels: DataFrame | None, coarser: DataFrame) -> DataFrame:
     """Replace each label by the label that it got, if any, as a node of the contracted graph."""
+    if labels is None:
+        return coarser
     onward = coarser.select(F.col("node").alias("label"), F.col("label").alias("onward"))
-    return join_lookup(labels, onward, "label", "left").select("node", F.coalesce("onward", "label").alias("label"))
+    followed = join_lookup(labels, onward, "label", "left", FEW_SALTS)
+    return followed.select("node", F.coalesce("onward", "label").alias("label"))

@@ -111,8 +111,14 @@ def exact_percentiles(
     return ranked.groupBy(*keys).agg(F.sum("frequency").alias("n"), *percentiles, *more)
 
 
-def with_context(blocked: DataFrame, keys: Sequence[str], order: Sequence[str], item: str, width: int) -> DataFrame:
-    """Add the array ``context``: the items of up to ``width`` rows on either side, within the key's block."""
+def with_context(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], item: str, width: int, block_ms: int = BLOCK_MS
+) -> DataFrame:
+    """Add the array ``context``: the items of up to ``width`` rows on either side, within the same block.
+
+    ``order`` starts with a position.
+    """
     in_order = Window.partitionBy(*keys, BLOCK).orderBy(*order)
     around = (F.lead(item, step).over(in_order) for step in range(-width, width + 1) if step)
-    return blocked.withColumn("context", F.array(*around)).withColumn("context", F.array_compact("context"))
+    rows = rows.withColumn(BLOCK, block_of(order[0], block_ms)).withColumn("context", F.array(*around))
+    return rows.withColumn("context", F.array_compact("context")).drop(BLOCK)

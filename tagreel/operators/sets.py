@@ -10,7 +10,9 @@ from tagreel.operators.joins import join_lookup
 from tagreel.sources.storage import materialize
 
 
-def similar_sets(sets: DataFrame, threshold: float, bands: int = 24, rows_per_band: int = 6) -> DataFrame:
+def similar_sets(
+    sets: DataFrame, threshold: float, bands: int = 24, rows_per_band: int = 6, tile_size: int = 1000
+) -> DataFrame:
     """Pair the rows of ``id`` and ascending ``items`` whose Jaccard similarity reaches the threshold.
 
     Returns ``id_a`` below ``id_b`` with their exact ``shared`` count and ``similarity``. Equal sets are
@@ -23,7 +25,7 @@ def similar_sets(sets: DataFrame, threshold: float, bands: int = 24, rows_per_ba
     distinct = materialize(distinct.withColumn("buckets", _band_hashes(bands, rows_per_band)))
 
     bucketed = distinct.select("set_id", F.explode("buckets").alias("bucket"))
-    candidates = _bucket_mates(bucketed).unionByName(
+    candidates = _bucket_mates(bucketed, tile_size).unionByName(
         distinct.where(F.col("members") > 1).select(F.col("set_id").alias("set_a"), F.col("set_id").alias("set_b"))
     )
     for side in "ab":
@@ -52,7 +54,7 @@ def _band_hashes(bands: int, rows_per_band: int) -> Column:
     return F.transform(F.sequence(F.lit(1), F.lit(bands)), band_hash)
 
 
-def _bucket_mates(bucketed: DataFrame, tile_size: int = 1000) -> DataFrame:
+def _bucket_mates(bucketed: DataFrame, tile_size: int) -> DataFrame:
     """The distinct pairs of sets that share a bucket. A crowded bucket is split into tiles for many tasks."""
     crowded = bucketed.groupBy("bucket").count().where(F.col("count") > 1)
     tiled = bucketed.join(materialize(crowded), "bucket").withColumn("tiles", F.ceil(F.col("count") / tile_size))

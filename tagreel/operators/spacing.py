@@ -10,6 +10,7 @@ interval that reaches beyond its block. So the work takes three steps, and the r
 """
 
 import sys
+from abc import ABC, abstractmethod
 from bisect import bisect_left
 from collections.abc import Sequence
 
@@ -30,21 +31,22 @@ FREE = 0
 
 # One way through a block: its entry, its exit, the length picked and the number of intervals picked.
 Passage = tuple[int, int, int, int]
+ROUTE = f"array<struct<{BLOCK} bigint, entry bigint, leave bigint, before bigint>>"
 
 
-class Solver:
+class Solver(ABC):
     """The intervals that begin in one block, in order. ``exits`` is an interval's release if beyond the block."""
 
     def __init__(self, begins: Sequence[int], ends: Sequence[int], exits: Sequence[int], gap_ms: int):
         self.begins, self.ends, self.exits, self.gap_ms = begins, ends, exits, gap_ms
 
+    @abstractmethod
     def passages(self, entries: Sequence[int]) -> list[Passage]:
         """The ways through the block that are worth considering, for each entry."""
-        raise NotImplementedError
 
+    @abstractmethod
     def pick(self, entry: int, leave: int) -> list[int]:
         """The ascending positions of the intervals on the passage with this entry and exit."""
-        raise NotImplementedError
 
 
 class FirstFit(Solver):
@@ -84,7 +86,7 @@ class LongestTotal(Solver):
         scored = [(entry, FREE, score) for entry, score in zip(entries, best[self.inside], strict=True)]
         for row, column in zip(rows + self.inside, columns, strict=True):
             scored.append((entries[column], int(self.exits[row]), best[row + 1, column]))
-        return [(entry, leave, -(-int(score) // self.scale), -int(score) % self.scale) for entry, leave, score in scored]
+        return [(entry, leave, *self._length_and_count(score)) for entry, leave, score in scored]
 
     def pick(self, entry: int, leave: int) -> list[int]:
         best = self._best_scores([entry])[:, 0]
@@ -95,6 +97,10 @@ class LongestTotal(Solver):
             considered = self.compatible[last]
         return taken[::-1]
 
+    def _length_and_count(self, score: int) -> tuple[int, int]:
+        minus_length, count = divmod(-int(score), self.scale)
+        return -minus_length, count
+
     def _best_scores(self, entries: Sequence[int]) -> np.ndarray:
         """Weighted interval scheduling: row n holds, per entry, the best score of the n earliest-ending intervals."""
         scores = ((self.ends - self.begins) * self.scale - 1)[:, None]
@@ -150,7 +156,7 @@ def pick_spaced(
     def picks(begins, ends, exits, entry, leave):
         return solver(begins, ends, exits, gap_ms).pick(entry, leave)
 
-    route = F.udf(best_route, f"array<struct<{BLOCK} bigint, entry bigint, leave bigint, before bigint>>", useArrow=True)
+    route = F.udf(best_route, ROUTE, useArrow=True)
 
     blocks = materialize(_gather_blocks(intervals, keys, gap_ms, block_ms))
     bounds = ("intervals.begin_ms", "intervals.end_ms", "intervals.exit")
@@ -182,5 +188,8 @@ def _gather_blocks(intervals: DataFrame, keys: Sequence[str], gap_ms: int, block
         intervals.select(*keys, F.inline(parts))
         .repartition(*keys, BLOCK)
         .groupBy(*keys, BLOCK)
-        .agg(F.sort_array(F.collect_list("interval")).alias("intervals"), F.sort_array(F.collect_set("entry")).alias("entries"))
+        .agg(
+            F.sort_array(F.collect_list("interval")).alias("intervals"),
+            F.sort_array(F.collect_set("entry")).alias("entries"),
+        )
     )

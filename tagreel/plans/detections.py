@@ -60,7 +60,7 @@ def valid_detections(tables: Tables, *detectors: str) -> DataFrame:
 def standard_classes(tables: Tables) -> DataFrame:
     """The dictionary's rows of a standard type that have a tag: class_id, class_type, parent and tag."""
     rows = tables.classes.where(is_standard_class() & F.isnotnull("class2_name"))
-    return rows.select("class_id", "class_type", F.col("class1_name").alias("parent"), F.col("class2_name").alias("tag"))
+    return rows.selectExpr("class_id", "class_type", "class1_name AS parent", "class2_name AS tag")
 
 
 def tagged_detections(tables: Tables) -> DataFrame:
@@ -74,5 +74,5 @@ def video_classes(tables: Tables) -> DataFrame:
 
     An array is bounded by the classes that the detectors know, however long the video is.
     """
-    pairs = valid_detections(tables).select("video_id", "class_id").distinct()
-    return pairs.repartition("video_id").groupBy("video_id").agg(F.sort_array(F.collect_list("class_id")).alias("class_ids"))
+    pairs = valid_detections(tables).select("video_id", "class_id").distinct().repartition("video_id")
+    return pairs.groupBy("video_id").agg(F.sort_array(F.collect_list("class_id")).alias("class_ids"))

@@ -33,10 +33,9 @@ def repeated_lookup_keys(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
 
     def repeated(kind: str, key: str, lookup: DataFrame) -> DataFrame:
+        details = sorted(set(lookup.columns) - {key})
         # Inside a struct, null compares like any other value.
-        disagreements = (
-            F.when(F.min(F.struct(name)) != F.max(F.struct(name)), name) for name in sorted(lookup.columns) if name != key
-        )
+        disagreements = (F.when(F.min(F.struct(name)) != F.max(F.struct(name)), name) for name in details)
         versions = lookup.where(F.isnotnull(key)).groupBy(*lookup.columns).count()
         ids = versions.groupBy(key).agg(
             F.sum("count").alias("lookup_rows"),

@@ -53,7 +53,8 @@ def _within_demand(slots: DataFrame) -> DataFrame:
 
 def _still_open(open_slots: DataFrame, granted: DataFrame) -> DataFrame:
     served = join_lookup(open_slots, granted.groupBy("search_id").count(), "search_id", "left")
-    unsatisfied = served.select(*SLOT, (F.col("demand") - F.zeroifnull("count")).alias("demand")).where(F.col("demand") > 0)
+    remaining = F.col("demand") - F.zeroifnull("count")
+    unsatisfied = served.where(remaining > 0).select(*SLOT, remaining.alias("demand"))
     return _without(unsatisfied, join_overlapping(open_slots, granted, ["video_id"]))
 
 

@@ -29,13 +29,21 @@ def untagged_gaps(spark: SparkSession, source: Source, min_length_ms: int = SECO
 
 
 def natural_break_points(spark: SparkSession, source: Source) -> DataFrame:
-    """Find the scene ends that interrupt no face and no action, with the quiet time on either side."""
+    """Find the scene ends that interrupt no face and no action, with the quiet time on either side.
+
+    Scene ends and the starts of busy intervals are laid on one axis, so the two are never paired: a
+    point is free if nothing that started before it ends after it.
+    """
     is_scene = F.col("detector") == "scene"
     busy_end = F.when(~is_scene, F.col("end_ms"))
     positions = (
         valid_detections(open_tables(spark, source), "scene", "face", "behavior")
         .groupBy("video_id", F.when(is_scene, F.col("end_ms")).otherwise(F.col("begin_ms")).alias("point_ms"))
-        .agg(F.bool_or(is_scene).alias("ends_scene"), F.min(busy_end).alias("first_end"), F.max(busy_end).alias("last_end"))
+        .agg(
+            F.bool_or(is_scene).alias("ends_scene"),
+            F.min(busy_end).alias("first_end"),
+            F.max(busy_end).alias("last_end"),
+        )
     )
     point = F.col("point_ms")
     busy_start, single_frame = F.when(F.isnotnull("last_end"), point), F.when(F.col("first_end") == point, point)

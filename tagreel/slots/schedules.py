@@ -17,7 +17,9 @@ def spaced_ad_slots(spark: SparkSession, source: Source, gap_ms: int = MINUTE_MS
     return _as_slots(pick_spaced(only_playable(islands(tables), tables), ["video_id"], gap_ms, FirstFit))
 
 
-def best_slot_schedule(spark: SparkSession, source: Source, output: str | None = None, gap_ms: int = MINUTE_MS) -> DataFrame:
+def best_slot_schedule(
+    spark: SparkSession, source: Source, output: str | None = None, gap_ms: int = MINUTE_MS
+) -> DataFrame:
     """Find the most ad time that each playable video can carry, and the fewest slots that reach it.
 
     One such schedule per video is written to ``<output>/schedules``.

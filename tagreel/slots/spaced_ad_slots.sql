@@ -8,6 +8,7 @@ WITH RECURSIVE firsts AS (
 ), taken AS (
     SELECT *, 1::BIGINT AS slot_no FROM successors QUALIFY begin_ms = min(begin_ms) OVER (PARTITION BY video_id)
     UNION ALL
-    SELECT s.*, slot_no + 1 FROM taken AS t JOIN successors AS s ON s.video_id = t.video_id AND s.begin_ms = t.next_begin
+    SELECT s.*, slot_no + 1
+    FROM taken AS t JOIN successors AS s ON s.video_id = t.video_id AND s.begin_ms = t.next_begin
 )
 SELECT video_id, slot_no, tag, begin_ms, end_ms FROM taken

@@ -1,6 +1,7 @@
 """Parallel reads from, and appends to, a relational database."""
 
 import os
+import tomllib
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -29,8 +30,11 @@ _DERBY_DROPPED = "08006"
 class Database:
     """Connection settings for one database.
 
-    ``table_names`` maps the library's table names to the database's where they differ, and
-    ``options`` passes further JDBC options to Spark.
+    connections: how many tasks read or write one table at a time.
+    table_names: the database's names for the library's tables, where they differ. A subquery with an
+        alias will do as well, and can rename, cast or add columns.
+    split_columns: for a table, the number or time column by which to share it among the connections.
+    options: further JDBC options for Spark.
     """
 
     url: str
@@ -38,12 +42,21 @@ class Database:
     password: str | None = field(default=None, repr=False)
     connections: int = 8
     table_names: Mapping[str, str] = field(default_factory=dict)
+    split_columns: Mapping[str, str] = field(default_factory=dict)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     @classmethod
-    def from_environment(cls, url: str, prefix: str) -> "Database":
-        """Settings whose credentials come from the variables ``<prefix>_USER`` and ``<prefix>_PASSWORD``."""
-        return cls(url, os.environ.get(f"{prefix}_USER"), os.environ.get(f"{prefix}_PASSWORD"))
+    def from_file(cls, path: str | os.PathLike) -> "Database":
+        """Read the settings from a TOML file.
+
+        In place of credentials it has ``user_variable`` and ``password_variable``, which name environment variables.
+        """
+        with open(path, "rb") as file:
+            settings = tomllib.load(file)
+        for credential in ("user", "password"):
+            if variable := settings.pop(f"{credential}_variable", None):
+                settings[credential] = os.environ[variable]
+        return cls(**settings)
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """One of the declared tables, with its schema checked.
@@ -71,8 +84,8 @@ class Database:
         name, properties = self.table_names.get(table, table), self._properties()
         if table == schemas.STORED_CUTS:
             return spark.read.jdbc(self.url, name, predicates=self._key_prefixes(), properties=properties)
-        if table in SPLIT_COLUMNS:
-            properties |= self._ranges(spark, name, SPLIT_COLUMNS[table], table)
+        if column := {**SPLIT_COLUMNS, **self.split_columns}.get(table):
+            properties |= self._ranges(spark, name, column, table)
         return spark.read.jdbc(self.url, name, properties=properties)
 
     def _ranges(self, spark: SparkSession, name: str, column: str, table: str) -> dict[str, str]:
@@ -94,19 +107,21 @@ class Database:
     def _key_prefixes(self) -> list[str]:
         """Conditions that split the output table, which has only text columns, by its key's first digit."""
         key = self._quote("cut_key")
-        by_digit = [f"{key} LIKE '{digit}%'" for digit in digits]
-        return [*by_digit, f"{key} IS NULL OR NOT ({' OR '.join(by_digit)})"]
+        parts = min(self.connections, len(digits))
+        listed = [" OR ".join(f"{key} LIKE '{digit}%'" for digit in digits[part::parts]) for part in range(1, parts)]
+        return [*listed, f"{key} IS NULL OR NOT ({' OR '.join(listed) or '1 = 0'})"]
 
     def _quote(self, column: str) -> str:
         return f"`{column}`" if self.url.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else f'"{column}"'
 
     def _properties(self) -> dict[str, str]:
-        settings = {"user": self.user, "password": self.password, "fetchsize": ROWS_PER_TRIP, "batchsize": ROWS_PER_TRIP}
-        return {name: str(value) for name, value in {**settings, **self.options}.items() if value is not None}
+        settings = {"fetchsize": ROWS_PER_TRIP, "batchsize": ROWS_PER_TRIP, **self.options}
+        credentials = {"user": self.user, "password": self.password}
+        return {name: str(value) for name, value in {**credentials, **settings}.items() if value is not None}
 
 
 @contextmanager
-def embedded_database(spark: SparkSession) -> Iterator[Database]:
+def embedded_database(spark: SparkSession, connections: int = 2) -> Iterator[Database]:
     """A new in-memory Derby database for trial runs, dropped after the ``with`` block.
 
     It opens no port and lives in this application's JVM, so executors of a cluster can't reach it.
@@ -119,7 +134,7 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     url = f"jdbc:derby:memory:tagreel_{uuid.uuid4().hex}"
     java.sql.DriverManager.getConnection(f"{url};create=true").close()
     try:
-        yield Database(url)
+        yield Database(url, connections=connections)
     finally:
         try:
             java.sql.DriverManager.getConnection(f"{url};drop=true")

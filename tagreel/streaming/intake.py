@@ -1,5 +1,8 @@
 """Streams that pass detections on as they arrive, to append-only tables."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,10 +29,13 @@ def stream_annotations(spark: SparkSession, source: str, output: str | None = No
     return job.append_to_files(annotations=annotations, quarantine=faulty)[0]
 
 
-def stream_dedupe_detections(spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_dedupe_detections(
+    spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Append each finding to ``<output>/findings`` the first time it arrives, however late its repeats come."""
     job = StreamJob(spark, source, output, pace)
-    reports = valid_detections(job.tables.with_detections(job.detections())).select(*FINDING, "object_img", "detected_at")
+    tables = job.tables.with_detections(job.detections())
+    reports = valid_detections(tables).select(*FINDING, "object_img", "detected_at")
     return job.append_to_files(findings=_drop_nearby_repeats(reports).dropDuplicates(list(FINDING)))[0]
 
 
@@ -40,7 +46,7 @@ def _drop_nearby_repeats(reports: DataFrame) -> DataFrame:
     """
     key = list(FINDING)
 
-    def first_of_each(batches):
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.filter(~batch.select(key).to_pandas(strings_to_categorical=True).duplicated().to_numpy())
 

@@ -15,7 +15,9 @@ EVENT_TABLE = "video_id bigint, at timestamp, request_id bigint, detections bigi
 PREMATURE_TABLE = "request_id bigint, video_id bigint, detections bigint, last_detected_at timestamp"
 
 
-def stream_detector_health(spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_detector_health(
+    spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Keep each detector's output and error rate per UTC hour in ``<output>/health``."""
     job = StreamJob(spark, source, output, pace)
     known = job.tables.classes.select("class_id").distinct().withColumn("known", F.lit(True))
@@ -31,7 +33,7 @@ def stream_detector_health(spark: SparkSession, source: str, output: str | None
         )
     )
     health = job.table("health", hourly.schema.toNullable().toDDL(), key=["detector", "hour_start"])
-    job.for_each_batch(hourly, health.replace)
+    job.keep_current(hourly, health)
     return health.read()
 
 
@@ -47,7 +49,7 @@ def stream_trending_tags(
     daily = job.table("daily_counts", "day timestamp, tag string, count bigint", key=["day", "tag"])
     detections = tagged_detections(job.tables.with_detections(job.detections()))
     counts = detections.groupBy(period_start("detected_at", timedelta(days=1)).alias("day"), "tag").count()
-    job.for_each_batch(counts, daily.replace)
+    job.keep_current(counts, daily)
 
     weeks = daily.read().withColumn("window_start", F.window("day", "7 days", "1 day")["start"])
     weekly = weeks.groupBy("window_start", "tag").agg(F.sum("count").alias("detections"))
@@ -72,14 +74,15 @@ def stream_premature_requests(
     premature = job.table("premature", PREMATURE_TABLE, key=["request_id"])
 
     def absorb(batch: DataFrame, label: str) -> None:
-        counted = batch.groupBy("video_id", "at", "request_id").agg(F.count_if(F.isnull("request_id")).alias("detections"))
-        arrived = events.rows_of(events.append(counted, label))
+        detections = F.count_if(F.isnull("request_id")).alias("detections")
+        arrived = events.rows_of(events.append(batch.groupBy("video_id", "at", "request_id").agg(detections), label))
         touched = _by_period(arrived, within).select("video_id", "period").distinct()
         nearby = join_lookup(_by_period(events.read(), within), touched, ["video_id", "period"], "left_semi")
         premature.replace(_followed_requests(nearby, within), label)
 
     requests = job.requests().withColumnRenamed("requested_at", "at")
-    both = requests.unionByName(job.detections().select("video_id", F.col("detected_at").alias("at")), allowMissingColumns=True)
+    written = job.detections().select("video_id", F.col("detected_at").alias("at"))
+    both = requests.unionByName(written, allowMissingColumns=True)
     job.for_each_batch(both.where(F.isnotnull("video_id")), absorb)
     return premature.read()
 
@@ -87,14 +90,16 @@ def stream_premature_requests(
 def _by_period(events: DataFrame, within: timedelta) -> DataFrame:
     """Put a request in its own period, and a detection in both periods whose requests it can follow."""
     own = period_no("at", within)
-    return events.withColumn("period", F.explode(F.when(F.isnull("request_id"), F.array(own - 1, own)).otherwise(F.array(own))))
+    periods = F.when(F.isnull("request_id"), F.array(own - 1, own)).otherwise(F.array(own))
+    return events.withColumn("period", F.explode(periods))
 
 
 def _followed_requests(events: DataFrame, within: timedelta) -> DataFrame:
     """Read the running count of detections at each request's time and at its deadline, and subtract."""
     at, is_request = F.unix_micros("at"), F.isnotnull("request_id")
     readings = F.when(is_request, F.array(at, at + micros(within))).otherwise(F.array(at))
-    so_far = Window.partitionBy("video_id", "period").orderBy("reading", is_request).rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.partitionBy("video_id", "period").orderBy("reading", is_request)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     return (
         events.withColumn("reading", F.explode(readings))
         .withColumn("seen", F.sum("detections").over(so_far))

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from tagreel.functions.rows import first_label
 from tagreel.session import session_settings
 from tagreel.sources import schemas
-from tagreel.sources.storage import is_file, output_folder, scratch_space, size_in_bytes
+from tagreel.sources.storage import is_file, materialize, output_folder, scratch_space, size_in_bytes
 from tagreel.sources.tables import open_tables, table_path
 from tagreel.sources.versioned import VersionedTable
 
@@ -87,6 +87,11 @@ class StreamJob:
         self._run({name: rows.writeStream.option("path", f"{self.output}/{name}") for name, rows in streams.items()})
         return [self.spark.read.schema(rows.schema).parquet(f"{self.output}/{name}") for name, rows in streams.items()]
 
+    def keep_current(self, aggregate: DataFrame, table: VersionedTable) -> None:
+        """Put the rows that each batch changes in a streaming aggregate in the place of their earlier versions."""
+        # Computing a batch is what saves its state, so it is computed even if the table skips it as a replay.
+        self.for_each_batch(aggregate, lambda changed, label: table.replace(materialize(changed), label))
+
     def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, str], object]) -> None:
         """Hand the new or updated rows of each batch to a function, with a label that a replay repeats."""
 

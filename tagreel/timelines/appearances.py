@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tagreel.functions.rows import nulls_last
 from tagreel.functions.times import DAY_MS, SECOND_MS, length_ms
 from tagreel.operators.blocks import block_of
-from tagreel.operators.intervals import merge_intervals, widen
+from tagreel.operators.intervals import merge_in_blocks, merge_intervals, widen
 from tagreel.operators.ordered import exact_percentiles, with_row_numbers
 from tagreel.plans.detections import detector_bit, has_image, tagged_detections
 from tagreel.plans.islands import VIDEO_TAG, island_totals, islands, sightings
@@ -70,9 +70,9 @@ def end_rule_loss(spark: SparkSession, source: Source) -> DataFrame:
 def widening_sweep(spark: SparkSession, source: Source, margins_ms: Sequence[int] = TRIAL_MARGINS_MS) -> DataFrame:
     """Compare, per tag, how many appearances each widening margin leaves and how long they are.
 
-    Detections that the narrowest margin unites stay united, so they are merged once before the margins fan out.
+    Detections that touch without any margin stay united, so they are merged once before the margins fan out.
     """
-    united = merge_intervals(tagged_detections(open_tables(spark, source)), VIDEO_TAG)
+    united = merge_in_blocks(tagged_detections(open_tables(spark, source)), VIDEO_TAG)
     trials = united.withColumn("margin_ms", F.explode(F.lit(sorted(set(margins_ms)))))
     merged = merge_intervals(widen(trials, F.col("margin_ms")), ["margin_ms", *VIDEO_TAG])
     return merged.groupBy("margin_ms", "tag").agg(

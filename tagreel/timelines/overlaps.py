@@ -65,12 +65,13 @@ def scene_transitions(spark: SparkSession, source: Source, max_gap_ms: int = 8 *
     """Count which scene follows which within ``max_gap_ms``, and how likely each successor is."""
     scenes = _distinct_intervals(open_tables(spark, source), "scene")
     steps = with_previous(scenes, ["video_id"], ["begin_ms", "end_ms", "class_id"], ["class_id", "end_ms"])
+    departures = F.sum("transitions").over(Window.partitionBy("from_class_id"))
     return (
         steps.where(F.col("class_id") != F.col("previous.class_id"))
         .where(F.col("begin_ms") - F.col("previous.end_ms") <= max_gap_ms)
         .groupBy(F.col("previous.class_id").alias("from_class_id"), F.col("class_id").alias("to_class_id"))
         .agg(F.count("*").alias("transitions"), F.count_distinct("video_id").alias("videos"))
-        .withColumn("probability", F.col("transitions") / F.sum("transitions").over(Window.partitionBy("from_class_id")))
+        .withColumn("probability", F.col("transitions") / departures)
     )
 
 
