@@ -22,7 +22,14 @@ EVEN_BLOCKS = 2**18
 def block_of(position: Column | str, block_ms: int = BLOCK_MS) -> Column:
     """The number of the block that holds a position. It never falls as the position rises."""
     steps = (F.col(position) if isinstance(position, str) else position) / block_ms
-    return F.floor(F.when(steps < EVEN_BLOCKS, steps).otherwise(EVEN_BLOCKS * (1 + F.log(steps / EVEN_BLOCKS))))
+    number = F.when(steps < EVEN_BLOCKS, steps).otherwise(EVEN_BLOCKS * (1 + F.log(steps / EVEN_BLOCKS)))
+    # If the planner took blocks to be nullable, it would compute them once more to filter before every join.
+    return F.coalesce(F.floor(number), F.lit(0))
+
+
+def spans_blocks(block_ms: int = BLOCK_MS) -> Column:
+    """Whether the row's interval touches more than one block."""
+    return block_of("begin_ms", block_ms) != block_of("end_ms", block_ms)
 
 
 def spread_over_blocks(intervals: DataFrame, block_ms: int = BLOCK_MS) -> DataFrame:

@@ -7,7 +7,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagreel.functions.times import length_ms
-from tagreel.operators.blocks import BLOCK, BLOCK_MS, block_of, is_first_copy, move_to_seam, spread_over_blocks
+from tagreel.operators.blocks import (
+    BLOCK,
+    BLOCK_MS,
+    block_of,
+    is_first_copy,
+    move_to_seam,
+    spans_blocks,
+    spread_over_blocks,
+)
 
 Combine = Callable[[Column | str], Column]
 
@@ -38,8 +46,7 @@ def merge_intervals(
     Each block merges what touches it. At most two of its islands stick out, and only those can
     continue elsewhere, so they alone are merged across blocks.
     """
-    sticks_out = block_of("begin_ms", block_ms) != block_of("end_ms", block_ms)
-    islands = move_to_seam(merge_in_blocks(intervals, keys, carry, block_ms), sticks_out)
+    islands = move_to_seam(merge_in_blocks(intervals, keys, carry, block_ms), spans_blocks(block_ms))
     return _merge_sessions(islands, keys, carry or {}).drop(BLOCK)
 
 

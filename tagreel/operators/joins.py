@@ -38,12 +38,7 @@ def join_lookup(
 
 
 def join_overlapping(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    min_overlap_ms: int = 1,
-    keep_unmatched: bool = False,
-    block_ms: int = MINUTE_MS,
+    left: DataFrame, right: DataFrame, keys: Sequence[str], min_overlap_ms: int = 1, block_ms: int = MINUTE_MS
 ) -> DataFrame:
     """Pair the intervals of one key that share at least ``min_overlap_ms``; with 0, touching is enough.
 
@@ -51,27 +46,16 @@ def join_overlapping(
     ``begin_ms`` and ``end_ms``. Only intervals in the same short block are compared, and a pair is
     reported by the block in which its shared stretch begins, so the work follows the number of
     overlaps and no pair comes twice.
-
-    With ``keep_unmatched``, a left interval also gives a row with a null ``right`` and null bounds for
-    each of its blocks that reports no pair. None is then lost when the pairs are grouped by ``left``.
     """
 
     def side(intervals: DataFrame, name: str) -> DataFrame:
         row = F.struct(*(column for column in intervals.columns if column not in keys))
-        place = (F.col(column).alias(f"{name}_{column}") for column in (*keys, BLOCK))
-        return spread_over_blocks(intervals, block_ms).select(*place, row.alias(name))
+        return spread_over_blocks(intervals, block_ms).select(*keys, BLOCK, row.alias(name))
 
     begin, end = F.greatest("left.begin_ms", "right.begin_ms"), F.least("left.end_ms", "right.end_ms")
-    meet = [
-        *(F.col(f"left_{column}") == F.col(f"right_{column}") for column in (*keys, BLOCK)),
-        end - begin >= min_overlap_ms,
-        block_of(begin, block_ms) == F.col(f"left_{BLOCK}"),
-    ]
-    pairs = side(left, "left").join(side(right, "right"), meet, "left" if keep_unmatched else "inner")
-    return pairs.select(
-        *(F.col(f"left_{key}").alias(key) for key in keys),
-        "left",
-        "right",
-        F.when(F.isnotnull("right"), begin).alias("begin_ms"),
-        F.when(F.isnotnull("right"), end).alias("end_ms"),
+    return (
+        side(left, "left")
+        .join(side(right, "right"), [*keys, BLOCK])
+        .where((end - begin >= min_overlap_ms) & (block_of(begin, block_ms) == F.col(BLOCK)))
+        .select(*keys, "left", "right", begin.alias("begin_ms"), end.alias("end_ms"))
     )

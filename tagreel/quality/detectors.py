@@ -11,7 +11,7 @@ from tagreel.operators.blocks import BLOCK, is_first_copy, spread_over_blocks
 from tagreel.operators.intervals import length_beyond, reach
 from tagreel.operators.joins import join_lookup
 from tagreel.operators.ordered import exact_percentiles
-from tagreel.plans.detections import FINDING, is_standard_class, tagged_detections, valid_detections
+from tagreel.plans.detections import FINDING, detector_bit, is_standard_class, tagged_detections, valid_detections
 from tagreel.plans.islands import VIDEO_TAG
 from tagreel.plans.rules import STANDARD_CLASS_TYPES
 from tagreel.sources.schemas import DETECTORS
@@ -78,7 +78,9 @@ def detector_agreement(spark: SparkSession, source: Source) -> DataFrame:
         return F.struct(*names, both.alias("both"), either.alias("either"))
 
     detections = tagged_detections(open_tables(spark, source))
-    starts = detections.groupBy(*VIDEO_TAG, "detector", "begin_ms").agg(F.max("end_ms").alias("end_ms"))
+    reporters = detections.groupBy(*VIDEO_TAG).agg(F.bit_count(F.bit_or(detector_bit())).alias("detectors"))
+    shared = join_lookup(detections, materialize(reporters.where(F.col("detectors") > 1)), VIDEO_TAG, "left_semi")
+    starts = shared.groupBy(*VIDEO_TAG, "detector", "begin_ms").agg(F.max("end_ms").alias("end_ms"))
     covered = (
         spread_over_blocks(starts)
         .withColumns({name: newly_covered(group) for name, group in groups.items()})

@@ -1,15 +1,10 @@
 """Analyses of video timelines: when tags show, for how long, and together with what."""
 
-from tagreel.timelines.appearances import (
-    end_rule_loss,
-    island_length_percentiles,
-    tag_islands,
-    video_tag_rollup,
-    widening_sweep,
-)
+from tagreel.timelines.appearances import island_length_percentiles, tag_islands, video_tag_rollup
 from tagreel.timelines.coverage import minute_heatmap, screen_time_rollup, video_coverage
 from tagreel.timelines.overlaps import face_object_overlaps, object_scene_context, scene_transitions, tag_cooccurrence
 from tagreel.timelines.slicing import slices_min_length, timeline_points
+from tagreel.timelines.tuning import end_rule_loss, widening_sweep
 
 __all__ = [
     "end_rule_loss",

@@ -1,6 +1,4 @@
-"""A tag's appearances in a video, and how the merge rules shape them."""
-
-from collections.abc import Sequence
+"""A tag's appearances in a video."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,17 +6,14 @@ from pyspark.sql import functions as F
 from tagreel.functions.rows import nulls_last
 from tagreel.functions.times import DAY_MS, SECOND_MS, length_ms
 from tagreel.operators.blocks import block_of
-from tagreel.operators.intervals import merge_in_blocks, merge_intervals, widen
+from tagreel.operators.intervals import merge_intervals
 from tagreel.operators.ordered import exact_percentiles, with_row_numbers
 from tagreel.plans.detections import detector_bit, has_image, tagged_detections
-from tagreel.plans.islands import VIDEO_TAG, island_totals, islands, sightings
-from tagreel.plans.rules import LAST_END, MAX_END
+from tagreel.plans.islands import VIDEO_TAG, islands, sightings
 from tagreel.sources.schemas import DETECTORS
 from tagreel.sources.storage import materialize
 from tagreel.sources.tables import Source, open_tables
 
-TRIAL_MARGINS_MS = (0, 1000, 2000, 4000, 8000, 16000)
-
 
 def video_tag_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Sum up each video's unwidened detections of a tag; the longest one with an image gives the cover."""
@@ -54,35 +49,6 @@ def tag_islands(spark: SparkSession, source: Source) -> DataFrame:
     return numbered.select(*VIDEO_TAG, "island_no", "begin_ms", "end_ms", "detections", "first_img")
 
 
-def end_rule_loss(spark: SparkSession, source: Source) -> DataFrame:
-    """Show the videos and tags that lose screen time when a merge keeps the last end instead of the largest."""
-    tables = open_tables(spark, source)
-    by_max = island_totals(tables, MAX_END).toDF(*VIDEO_TAG, "islands_max", "covered_max_ms")
-    by_last = island_totals(tables, LAST_END).toDF(*VIDEO_TAG, "islands_last", "covered_last_ms")
-    return (
-        by_max.join(by_last, list(VIDEO_TAG))
-        .withColumn("lost_ms", F.col("covered_max_ms") - F.col("covered_last_ms"))
-        .where(F.col("lost_ms") > 0)
-        .select(*VIDEO_TAG, "islands_max", "islands_last", "covered_max_ms", "covered_last_ms", "lost_ms")
-    )
-
-
-def widening_sweep(spark: SparkSession, source: Source, margins_ms: Sequence[int] = TRIAL_MARGINS_MS) -> DataFrame:
-    """Compare, per tag, how many appearances each widening margin leaves and how long they are.
-
-    Detections that touch without any margin stay united, so they are merged once before the margins fan out.
-    """
-    united = merge_in_blocks(tagged_detections(open_tables(spark, source)), VIDEO_TAG)
-    trials = united.withColumn("margin_ms", F.explode(F.lit(sorted(set(margins_ms)))))
-    merged = merge_intervals(widen(trials, F.col("margin_ms")), ["margin_ms", *VIDEO_TAG])
-    return merged.groupBy("margin_ms", "tag").agg(
-        F.count("*").alias("islands"),
-        F.sum(length_ms()).alias("covered_ms"),
-        F.max(length_ms()).alias("longest_ms"),
-        F.count_if(length_ms() < SECOND_MS).alias("short_islands"),
-    )
-
-
 def island_length_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """Give each tag's exact distribution of appearance lengths, and how many fit an ad of 15 or 30 seconds."""
     lengths = islands(open_tables(spark, source)).select("tag", length_ms().alias("length"))

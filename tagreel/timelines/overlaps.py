@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagreel.functions.times import SECOND_MS, length_ms
+from tagreel.functions.times import SECOND_MS
 from tagreel.operators.intervals import at_least, merge_intervals
 from tagreel.operators.joins import join_overlapping
+from tagreel.operators.matching import with_best_overlap
 from tagreel.operators.ordered import with_previous
 from tagreel.plans.detections import valid_detections
 from tagreel.plans.islands import tag_meetings
@@ -46,18 +47,14 @@ def object_scene_context(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     objects, scenes = _distinct_intervals(tables, "object"), _distinct_intervals(tables, "scene")
-    candidates = join_overlapping(objects, scenes, ["video_id"], min_overlap_ms=0, keep_unmatched=True)
-    preference = F.struct(
-        (-length_ms()).alias("minus_overlap"), (-F.col("right.begin_ms")).alias("minus_start"), "right.class_id"
-    )
-    best = F.min(F.when(F.isnotnull("right"), preference))
-    per_object = candidates.groupBy(
-        "video_id", "left.class_id", F.col("left.begin_ms").alias("time_start"), F.col("left.end_ms").alias("time_end")
-    )
-    return per_object.agg(
-        best["class_id"].alias("scene_class_id"),
-        (-best["minus_start"]).alias("scene_start"),
-        (-best["minus_overlap"]).alias("overlap_ms"),
+    return with_best_overlap(objects, scenes, ["video_id"], "class_id").select(
+        "video_id",
+        "class_id",
+        F.col("begin_ms").alias("time_start"),
+        F.col("end_ms").alias("time_end"),
+        F.col("best.class_id").alias("scene_class_id"),
+        F.col("best.begin_ms").alias("scene_start"),
+        "best.overlap_ms",
     )
 
 

@@ -117,7 +117,8 @@ def _detection(dice: random.Random) -> Detection:
     end = start + dice.choice([0, 0, 500, 1000, 2000, 2000, 4000, 6000] * 6 + [30_000, 30_000, 60_000])
     end += 1_300_000 * (dice.random() < 0.01)
     start, end = dice.choice([(start, end)] * 40 + [(None, end), (start, None), (end + 1, start), (-1, end), (0, 0)])
-    image = dice.choice([f"stills/{dice.randrange(900)}.jpg", f"reused/{dice.randrange(7)}.jpg", None, "", "placeholder.jpg"])
+    still, reused = f"stills/{dice.randrange(900)}.jpg", f"reused/{dice.randrange(7)}.jpg"
+    image = dice.choice([still, reused, None, "", "placeholder.jpg"])
     return Detection(video_id, dice.choice([0] * 6 + [*range(17), None]), start, end, image, _moment(dice))
 
 

@@ -4,7 +4,6 @@ from collections import Counter
 from itertools import product
 
 import pytest
-from pyspark.sql import functions as F
 
 from tagreel.operators.joins import fits_broadcast, join_lookup, join_overlapping
 from tagreel.session import session_settings
@@ -35,10 +34,3 @@ def test_every_overlap_comes_once(spark, block_ms, min_overlap_ms):
     shared = ((key, max(a[0], b[0]), min(a[1], b[1])) for key in RIGHT for a, b in product(LEFT[key], RIGHT[key]))
     expected = Counter((key, begin, end) for key, begin, end in shared if end - begin >= min_overlap_ms)
     assert bag(found, "key", "begin_ms", "end_ms") == expected
-
-
-def test_unmatched_intervals_can_be_kept(spark):
-    left, right = (spark.createDataFrame(as_rows(side), INTERVAL_TABLE) for side in (LEFT, RIGHT))
-    found = join_overlapping(left, right, ["key"], keep_unmatched=True, block_ms=7)
-    assert set(bag(found.select("key", "left.*"))) == set(as_rows(LEFT))
-    assert found.where(F.isnull("right") != F.isnull("begin_ms")).isEmpty()
