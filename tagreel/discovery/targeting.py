@@ -20,6 +20,7 @@ def video_keywords(spark: SparkSession, source: Source, places: int = 5) -> Data
     times = materialize(island_totals(open_tables(spark, source)).withColumnRenamed("total_ms", "tag_ms"))
     all_videos = times.select(F.count_distinct("video_id")).scalar()
     tag_videos = times.groupBy("tag").agg(F.count("*").alias("tag_videos"))
+    # By now even the longest video has no more rows than the dictionary has tags.
     share = F.col("tag_ms") / F.sum("tag_ms").over(Window.partitionBy("video_id"))
     scored = join_lookup(times, tag_videos, "tag").withColumn("score", share * F.log(all_videos / F.col("tag_videos")))
     best = top_rows(scored, ["video_id"], [F.desc("score"), "tag"], places)

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tagreel.functions.rows import first_label
 from tagreel.functions.times import EPOCH, micros
+from tagreel.operators.joins import FEW_SALTS, join_lookup
 from tagreel.plans.catalogue import only_videos
-from tagreel.plans.cuts import CUT_COLUMNS, CUT_TABLE, tag_cuts
+from tagreel.plans.cuts import CUT_COLUMNS, CUT_TABLE, appearances, key_and_pad, tag_cuts, with_documents
+from tagreel.plans.islands import VIDEO_TAG, sightings
 from tagreel.plans.rules import LAST_END, CutRules
 from tagreel.sources.schemas import CUT_INPUTS
 from tagreel.sources.storage import materialize, output_folder, write_table
@@ -74,13 +76,14 @@ def recut_changed_videos(
     output: str | None = None,
     earlier_run: datetime = EARLIER_RUN,
     lateness: timedelta = timedelta(0),
+    rules: CutRules = LAST_END,
 ) -> DataFrame:
     """Update the cuts in ``output`` and return them; ``recut`` marks the videos that an update has replaced.
 
     A new table is first filled as of ``earlier_run``.
     """
     tables = open_tables(spark, source).checked(*CUT_INPUTS)
-    cuts = IncrementalCuts(spark, output_folder(spark, output))
+    cuts = IncrementalCuts(spark, output_folder(spark, output), rules)
     if cuts.processed_before() is None:
         cuts.fill(tables, earlier_run)
     cuts.update(tables, lateness)
@@ -88,31 +91,36 @@ def recut_changed_videos(
 
 
 def cut_change_feed(
-    spark: SparkSession, source: Source, output: str | None = None, earlier_run: datetime = EARLIER_RUN
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    earlier_run: datetime = EARLIER_RUN,
+    rules: CutRules = LAST_END,
 ) -> DataFrame:
     """List the inserts, updates and deletes that turn the cuts of ``earlier_run`` into today's.
 
-    Only videos with newer detections can differ, so only they are cut. The table ``<output>/changes``
-    also holds the new document of each insert and update.
+    Only the videos' tags that have newer detections can differ, so only they are cut. The table
+    ``<output>/changes`` also holds the new document of each insert and update.
     """
-    tables = open_tables(spark, source).checked(*CUT_INPUTS)
-    changed = only_videos(tables, changed_videos(tables, earlier_run))
-    identity = ["cut_key", "video_id", "tag", "begin_ms"]
-    content = F.struct("end_ms", "class1_name", "object_img")
-    old = tag_cuts(as_of(changed, earlier_run)).select(*identity, content.alias("old"))
-    new = tag_cuts(changed).select(*identity, content.alias("new"), "doc")
-
-    change = first_label({"insert": F.isnull("old"), "delete": F.isnull("new"), "update": F.col("old") != F.col("new")})
-    feed = old.join(new, identity, "full").select(
+    tables = open_tables(spark, source).checked(*CUT_INPUTS).snapshot()
+    seen, is_newer = sightings(tables, rules), F.col("detected_at") >= F.lit(earlier_run)
+    changed = materialize(seen.where(is_newer).select(*VIDEO_TAG).distinct())
+    affected = join_lookup(seen, changed, VIDEO_TAG, "left_semi", FEW_SALTS)
+    old, new = (key_and_pad(appearances(rows, rules), rules) for rows in (affected.where(~is_newer), affected))
+
+    identity, content = ["cut_key", "video_id", "tag", "begin_ms"], F.struct("end_ms", "class1_name", "object_img")
+    change = first_label({"insert": F.isnull("old"), "delete": F.isnull("end_ms"), "update": F.col("old") != content})
+    compared = new.join(old.select(*identity, content.alias("old")), identity, "full").withColumn("change_type", change)
+    feed = with_documents(compared.where(F.isnotnull("change_type")), tables).select(
         "cut_key",
-        change.alias("change_type"),
+        "change_type",
         "video_id",
         "tag",
         "begin_ms",
         F.col("old.end_ms").alias("old_end_ms"),
-        F.col("new.end_ms").alias("new_end_ms"),
+        F.col("end_ms").alias("new_end_ms"),
         F.col("old.object_img").alias("old_img"),
-        F.col("new.object_img").alias("new_img"),
-        "doc",
+        F.col("object_img").alias("new_img"),
+        F.when(F.col("change_type") != "delete", F.col("doc")).alias("doc"),
     )
-    return write_table(feed.where(F.isnotnull("change_type")), f"{output_folder(spark, output)}/changes").drop("doc")
+    return write_table(feed, f"{output_folder(spark, output)}/changes").drop("doc")

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagreel.operators.blocks import BLOCK, block_of
-from tagreel.operators.joins import join_lookup
-from tagreel.operators.ordered import top_rows, with_context, with_row_numbers
+from tagreel.operators.blocks import block_of
+from tagreel.operators.ordered import with_context
+from tagreel.operators.recommending import recommend
 from tagreel.plans.detections import valid_detections
 from tagreel.session import run_together
 from tagreel.sources.storage import materialize, output_folder, write_report, write_table
@@ -14,8 +14,6 @@ from tagreel.sources.tables import Source, open_tables
 PAIR = ["video_id", "class_id"]
 # A face appears with the faces that enter this many places before or after it.
 CONTEXT_WIDTH = 8
-# The model keeps this many companions per face.
-COMPANIONS = 40
 
 
 def suggest_missed_faces(
@@ -28,59 +26,45 @@ def suggest_missed_faces(
     report ``face_hits`` sets their hits beside those of suggesting the most popular faces.
     """
     output = output_folder(spark, output)
-    entrances = valid_detections(open_tables(spark, source), "face").groupBy(*PAIR, block_of("begin_ms").alias(BLOCK))
-    entrances = materialize(entrances.agg(F.min("begin_ms").alias("begin_ms")))
+    faces = valid_detections(open_tables(spark, source), "face")
+    entrances = faces.groupBy(*PAIR, block_of("begin_ms")).agg(F.min("begin_ms").alias("enters_ms"))
+    entrances = materialize(entrances.select(*PAIR, "enters_ms"))
     is_hidden = (F.col("video_id") % hide_every + F.col("class_id") % hide_every) % hide_every == 0
     training, hidden = entrances.where(~is_hidden), entrances.where(is_hidden).select(*PAIR).distinct()
-    seen = training.select(*PAIR).distinct()
 
-    companions, popular = run_together(
-        spark, lambda: materialize(_companions(training)), lambda: materialize(_popular_unseen(seen, places))
-    )
-    votes = join_lookup(seen, companions, "class_id").drop("class_id").withColumnRenamed("companion", "class_id")
-    # Popular faces stand by with no votes, so that a video with few companions still gets a full list.
-    candidates = (
-        votes.unionByName(popular, allowMissingColumns=True)
-        .groupBy(*PAIR)
-        .agg(F.round(F.zeroifnull(F.sum("affinity")), 9).alias("score"), F.min("popularity_no").alias("popularity_no"))
-        .join(seen, PAIR, "left_anti")
-    )
-    best = top_rows(candidates, ["video_id"], [F.desc("score"), F.asc_nulls_last("popularity_no"), "class_id"], places)
-    marked = best.join(hidden.withColumn("hit", F.lit(True)), PAIR, "left").fillna({"hit": False})
-    suggestions = write_table(marked.select("video_id", "place", "class_id", "score", "hit"), f"{output}/suggestions")
+    casts = training.groupBy("video_id").agg(F.sort_array(F.collect_set("class_id")).alias("items"))
+    casts, links = run_together(spark, lambda: materialize(casts), lambda: materialize(_companions(training)))
+
+    def suggested(model: DataFrame) -> DataFrame:
+        best = recommend(casts, "video_id", model, places).withColumnRenamed("item", "class_id")
+        marked = best.join(hidden.withColumn("hit", F.lit(True)), PAIR, "left").fillna({"hit": False})
+        return marked.select("video_id", "place", "class_id", "score", "hit")
 
-    counts = {"hidden": hidden, "hits": suggestions.where("hit"), "baseline_hits": popular.join(hidden, PAIR)}
-    figures = run_together(spark, *(rows.count for rows in counts.values()))
-    write_report(spark, output, "face_hits", dict(zip(counts, figures, strict=True)))
+    suggestions, baseline_hits, hidden_pairs = run_together(
+        spark,
+        lambda: write_table(suggested(links), f"{output}/suggestions"),
+        lambda: suggested(links.where(F.col("weight") == 0)).where("hit").count(),
+        hidden.count,
+    )
+    figures = {"hidden": hidden_pairs, "hits": suggestions.where("hit").count(), "baseline_hits": baseline_hits}
+    write_report(spark, output, "face_hits", figures)
     return suggestions
 
 
 def _companions(entrances: DataFrame) -> DataFrame:
-    """Each face's closest companions, by the cosine of how often they enter near one another.
+    """The model: a link from each face to every face that ever enters near it, and a weightless one to itself.
 
-    Looking along the timeline keeps the work linear, even in a recording with thousands of faces.
+    Looking along the timeline keeps the work linear, even in a recording with thousands of faces. A link
+    weighs the square root of the two faces' cosine, so that several companions outvote a single close one.
     """
-    nearby = with_context(entrances, ["video_id"], ["begin_ms", "class_id"], "class_id", CONTEXT_WIDTH)
-    together = (
-        nearby.withColumn("weight", 1 / (F.array_size("context") + 1))
-        .select("class_id", "weight", F.explode("context").alias("companion"))
-        .groupBy("class_id", "companion")
-        .agg(F.sum("weight").alias("together"))
+    nearby = with_context(entrances, ["video_id"], ["enters_ms", "class_id"], "class_id", CONTEXT_WIDTH)
+    meetings = nearby.select(F.col("class_id").alias("voter"), F.explode("context").alias("item"))
+    faces = nearby.groupBy(F.col("class_id").alias("item")).agg(
+        F.sum(F.array_size("context")).alias("item_meetings"), F.count_distinct("video_id").alias("popularity")
     )
-    counts = entrances.groupBy("class_id").count()
-    scored = (
-        together.join(counts.toDF("class_id", "own"), "class_id")
-        .join(counts.toDF("companion", "other"), "companion")
-        .select("class_id", "companion", (F.col("together") / F.sqrt("own") / F.sqrt("other")).alias("affinity"))
+    voters = faces.select(F.col("item").alias("voter"), F.col("item_meetings").alias("voter_meetings"))
+    cosine = F.col("count") / F.sqrt("voter_meetings") / F.sqrt("item_meetings")
+    others = meetings.groupBy("voter", "item").count().join(voters, "voter").join(faces, "item")
+    return others.select("voter", "item", "popularity", F.sqrt(cosine).alias("weight")).unionByName(
+        faces.select(F.col("item").alias("voter"), "item", "popularity", F.lit(0.0).alias("weight"))
     )
-    return top_rows(scored, ["class_id"], [F.round("affinity", 9).desc(), "companion"], COMPANIONS).drop("place")
-
-
-def _popular_unseen(seen: DataFrame, places: int) -> DataFrame:
-    """Each video's most popular unseen faces. With n faces of its own, they are among the first n + places."""
-    faces = seen.groupBy("class_id").agg((-F.count("*")).alias("rarity"))
-    ranking = materialize(with_row_numbers(faces, [], ["rarity", "class_id"], F.col("rarity"), "popularity_no"))
-    numbers = F.explode(F.sequence(F.lit(1), F.col("count") + places)).alias("popularity_no")
-    listed = join_lookup(seen.groupBy("video_id").count().select("video_id", numbers), ranking, "popularity_no")
-    unseen = top_rows(listed.join(seen, PAIR, "left_anti"), ["video_id"], ["popularity_no"], places)
-    return unseen.select(*PAIR, "popularity_no")

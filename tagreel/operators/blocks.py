@@ -32,10 +32,10 @@ def spans_blocks(block_ms: int = BLOCK_MS) -> Column:
     return block_of("begin_ms", block_ms) != block_of("end_ms", block_ms)
 
 
-def spread_over_blocks(intervals: DataFrame, block_ms: int = BLOCK_MS) -> DataFrame:
-    """One unclipped copy of each interval for every block that it touches."""
-    touched = F.sequence(block_of("begin_ms", block_ms), block_of("end_ms", block_ms))
-    return intervals.withColumn(BLOCK, F.explode(touched))
+def spread_over_blocks(intervals: DataFrame, block_ms: int = BLOCK_MS, margin_ms: int = 0) -> DataFrame:
+    """One unclipped copy of each interval for every block that it touches, or comes within a margin of."""
+    begin, end = F.greatest(F.col("begin_ms") - margin_ms, F.lit(0)), F.col("end_ms") + margin_ms
+    return intervals.withColumn(BLOCK, F.explode(F.sequence(block_of(begin, block_ms), block_of(end, block_ms))))
 
 
 def is_first_copy(block_ms: int = BLOCK_MS) -> Column:

@@ -47,7 +47,7 @@ def merge_intervals(
     continue elsewhere, so they alone are merged across blocks.
     """
     islands = move_to_seam(merge_in_blocks(intervals, keys, carry, block_ms), spans_blocks(block_ms))
-    return _merge_sessions(islands, keys, carry or {}).drop(BLOCK)
+    return _merge_sessions(islands, keys, carry or {}, length_ms()).drop(BLOCK)
 
 
 def merge_in_blocks(
@@ -63,7 +63,7 @@ def merge_in_blocks(
     carry = carry or {}
     copies = spread_over_blocks(intervals, block_ms)
     copies = copies.withColumns({name: F.when(is_first_copy(block_ms), F.col(name)) for name in carry})
-    return _merge_sessions(copies, keys, carry)
+    return _merge_sessions(copies, keys, carry, length_ms())
 
 
 def island_count(block_ms: int = BLOCK_MS) -> Column:
@@ -79,13 +79,25 @@ def island_time(block_ms: int = BLOCK_MS) -> Column:
     return F.sum(end - begin)
 
 
-def _merge_sessions(intervals: DataFrame, keys: Sequence[str], carry: Mapping[str, Combine]) -> DataFrame:
-    """Merge with session windows, which fold repeated intervals together before the shuffle.
+def fold_equal_begins(blocked: DataFrame, keys: Sequence[str], carry: Mapping[str, Combine] | None = None) -> DataFrame:
+    """One row per key, block and begin, with the largest end, which leaves a block one row per millisecond at most.
 
-    Sessions must have a positive length. Laying ``[b, e]`` on the clock as ``[2b, 2e + 1]``
+    Unlike a plain grouping by begin, this leaves the rows partitioned by key and block, so the window
+    that follows needs no shuffle of its own.
+    """
+    return _merge_sessions(blocked, keys, carry or {}, extent_ms=F.lit(0))
+
+
+def _merge_sessions(
+    intervals: DataFrame, keys: Sequence[str], carry: Mapping[str, Combine], extent_ms: Column
+) -> DataFrame:
+    """Unite the rows of a key and block that meet if each reaches ``extent_ms`` beyond its begin.
+
+    Spark's session windows do just that, and fold repeated intervals together before the shuffle.
+    They must have a positive length. Laying ``[b, e]`` on the clock as ``[2b, 2e + 1]``
     microseconds gives single frames one, and changes nothing about which intervals meet.
     """
-    seconds = (length_ms() * 2 + 1).cast("decimal(18, 0)") * F.lit(Decimal("0.000001"))
+    seconds = (extent_ms * 2 + 1).cast("decimal(18, 0)") * F.lit(Decimal("0.000001"))
     session = F.session_window(F.timestamp_micros(F.col("begin_ms") * 2), F.make_interval(secs=seconds))
     combined = {"begin_ms": F.min, "end_ms": F.max, **carry}
     merged = intervals.groupBy(*keys, BLOCK, session).agg(*(how(name).alias(name) for name, how in combined.items()))
@@ -101,14 +113,11 @@ def chain_intervals(
     difference from ``merge_intervals``. Each column in ``first`` keeps its smallest value among the
     intervals at the chain's begin.
 
-    Intervals with one begin always share a chain and are folded before the shuffle, which leaves a
-    block at most one row per millisecond. Only a block's first chain and one that outlasts the block
-    can link up with other blocks.
+    Intervals with one begin always share a chain, so they are folded first. Only a block's first chain
+    and one that outlasts the block can link up with other blocks.
     """
-    starts = intervals.groupBy(*keys, "begin_ms").agg(
-        F.max("end_ms").alias("end_ms"), *(F.min(name).alias(name) for name in first)
-    )
-    chains = _chain_within_blocks(starts.withColumn(BLOCK, block_of("begin_ms", block_ms)), keys)
+    blocked = intervals.withColumn(BLOCK, block_of("begin_ms", block_ms))
+    chains = _chain_within_blocks(fold_equal_begins(blocked, keys, dict.fromkeys(first, F.min)), keys)
     at_edge = F.isnull("previous_end") | (block_of("end_ms", block_ms) > F.col(BLOCK))
     return _chain_within_blocks(move_to_seam(chains, at_edge), keys).select(*keys, "begin_ms", "end_ms", *first)
 

@@ -36,6 +36,7 @@ def slot_inventory_cube(spark: SparkSession, source: Source) -> DataFrame:
         F.regexp_extract(listing["release_time"], r"\A[0-9]{4}", 0).try_cast("int").alias("release_year"),
     )
     # A video lies in one cell, so letting one of its tags stand for it makes the count of videos a sum.
+    # The window sees one row per tag, however long the video is.
     stands_for_video = F.row_number().over(Window.partitionBy("video_id").orderBy("tag")) == 1
     sums = [F.sum(name).alias(name) for name in ("islands", "total_ms", "videos")]
     cells = (

@@ -40,7 +40,7 @@ def stream_cut_upsert(
             spans = spans_of(affected.unionByName(stale, allowMissingColumns=True), VIDEO_TAG)
             affected = beginning_in(history.read(), spans, VIDEO_TAG)
         merged = appearances(affected, rules).withColumn("unpadded", F.struct("begin_ms", "end_ms"))
-        cuts.replace(cut_each_appearance(merged, job.tables, rules, keep=["unpadded"]), label, keys=stale)
+        cuts.replace(cut_each_appearance(merged, job.tables, rules), label, keys=stale)
 
     def absorb(batch: DataFrame, label: str) -> None:
         tables = job.tables.with_detections(batch)

@@ -1,5 +1,6 @@
 """Opening the input tables as streams, and running streaming queries to their sinks."""
 
+import os
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
@@ -49,6 +50,8 @@ class StreamJob:
     """The inputs, tables and checkpoints of one streaming job."""
 
     def __init__(self, spark: SparkSession, folder: str, output: str | None, pace: Pace):
+        if not isinstance(folder, str | os.PathLike):
+            raise TypeError("A stream reads a folder of Parquet tables, not a database or DataFrames.")
         self.spark, self.folder, self.pace = spark, folder, pace
         self.output = output_folder(spark, output)
         self.tables = open_tables(spark, folder)

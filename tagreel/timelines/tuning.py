@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tagreel.functions.times import SECOND_MS, length_ms
 from tagreel.operators.blocks import BLOCK, block_of, spans_blocks, spread_over_blocks
-from tagreel.operators.intervals import merge_intervals, widen
+from tagreel.operators.intervals import fold_equal_begins, merge_intervals, reach, widen
 from tagreel.plans.detections import tagged_detections
 from tagreel.plans.islands import VIDEO_TAG, island_totals
 from tagreel.plans.rules import LAST_END, MAX_END
@@ -56,29 +56,28 @@ def widening_sweep(spark: SparkSession, source: Source, margins_ms: Sequence[int
 
 def _islands_in_blocks(tables: Tables, margins_ms: Sequence[int]) -> DataFrame:
     """What ``merge_in_blocks`` would give for each ``margin_ms``, from one pass over each block's detections."""
-    in_order = Window.partitionBy(*VIDEO_TAG, BLOCK).orderBy("time_start")
+    in_order = Window.partitionBy(*VIDEO_TAG, BLOCK).orderBy("begin_ms")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    neighbours = {
+        "reach_before": reach([*VIDEO_TAG, BLOCK]),
+        "reach": F.max("end_ms").over(so_far),
+        "next_begin": F.lead("begin_ms").over(in_order),
+    }
 
     def separates(gap: Column, margin_ms: int) -> Column:
         return gap.isNull() | (gap > 2 * margin_ms)
 
     def island_so_far(margin_ms: int) -> Column:
-        opens = separates(F.col("time_start") - F.col("reach_before"), margin_ms)
+        opens = separates(F.col("begin_ms") - F.col("reach_before"), margin_ms)
         return F.struct(
             F.lit(margin_ms).alias("margin_ms"),
-            F.max(F.when(opens, F.col("time_start"))).over(so_far).alias("begin_ms"),
-            separates(F.col("next_start") - F.col("reach"), margin_ms).alias("closes"),
+            F.max(F.when(opens, F.col("begin_ms"))).over(so_far).alias("begin_ms"),
+            separates(F.col("next_begin") - F.col("reach"), margin_ms).alias("closes"),
         )
 
-    starts = tagged_detections(tables).groupBy(*VIDEO_TAG, "begin_ms").agg(F.max("end_ms").alias("end_ms"))
-    starts = starts.withColumns({"time_start": F.col("begin_ms"), "time_end": F.col("end_ms")})
-    neighbours = {
-        "reach": F.max("time_end").over(so_far),
-        "reach_before": F.max("time_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1)),
-        "next_start": F.lead("time_start").over(in_order),
-    }
+    nearby = spread_over_blocks(tagged_detections(tables), margin_ms=max(margins_ms))
     islands = (
-        spread_over_blocks(widen(starts, max(margins_ms)))
+        fold_equal_begins(nearby, VIDEO_TAG)
         .withColumns(neighbours)
         .withColumn("by_margin", F.array(*map(island_so_far, margins_ms)))
         .select(*VIDEO_TAG, BLOCK, F.inline("by_margin"), F.col("reach").alias("end_ms"))

@@ -62,7 +62,9 @@ UNREADABLE_DOCUMENTS = [
     "[]",
     '[{"string_vid":1}]',
     "{}",
-    '{"string_vid":"1"}',
+    '{"string_time":"0_9000"}',
+    '{"string_time":"0_9000","string_vid":"1"}',
+    '{"string_vid":null,"string_class3_list":["retired"]}',
     '{"string_vid":1.5}',
     '{"string_vid":9223372036854775808}',
     "{'string_vid':1}",

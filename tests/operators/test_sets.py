@@ -5,8 +5,10 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pytest
 
 from tagreel.operators.neighbours import nearest_by_cosine
+from tagreel.operators.recommending import recommend
 from tagreel.operators.sets import frequent_sets, similar_sets
 from tests.support import listed
 
@@ -33,6 +35,28 @@ def test_frequent_sets(spark):
     assert listed(found) == sorted((items, count) for items, count in counts.items() if count >= 8)
 
 
+@pytest.mark.parametrize("max_links", [25, 1000])
+def test_recommendations_whether_or_not_the_model_is_sliced(spark, max_links):
+    dice, items = random.Random(4), range(-2, 10)
+    popularity = {item: dice.randint(1, 3) for item in items}
+    weights = {(a, b): float(dice.randint(1, 3)) for a in items for b in items if a == b or dice.random() < 0.4}
+    baskets = [sorted(dice.sample(items, size)) for size in (1, 1, 2, 3, 5, 10, 12)]
+    links = [(a, b, weight, popularity[b]) for (a, b), weight in weights.items()]
+    found = recommend(
+        spark.createDataFrame(list(enumerate(baskets)), "basket int, items array<bigint>"),
+        "basket",
+        spark.createDataFrame(links, "voter bigint, item bigint, weight double, popularity bigint"),
+        places=4,
+        max_links=max_links,
+    )
+    expected = []
+    for number, own in enumerate(baskets):
+        votes = {item: sum(weights.get((voter, item), 0) for voter in own) for item in items if item not in own}
+        ranked = sorted((-score, -popularity[item], item) for item, score in votes.items())
+        expected += [(number, place, item, votes[item]) for place, (*_, item) in enumerate(ranked[:4], 1)]
+    assert listed(found, "basket", "place", "item", "score") == expected
+
+
 def test_nearest_vectors_across_tiles(spark):
     vectors = np.random.default_rng(3).normal(size=(40, 5))
     names = [f"{number:02}" for number in range(len(vectors))]

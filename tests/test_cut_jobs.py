@@ -14,7 +14,20 @@ from tagreel.jobs.incremental import IncrementalCuts
 from tagreel.jobs.landing import landed_table
 from tagreel.plans.cuts import CUT_COLUMNS
 from tagreel.sources.schemas import CUT_INPUTS, VIDEOS, SchemaError
-from tests.support import JULY, MARCH, OBJECTS, Detection, bag, listed, report, small_archive, stated, write_tables
+from tagreel.sources.sinks import ConnectorSink
+from tests.support import (
+    JULY,
+    MARCH,
+    OBJECTS,
+    Detection,
+    Request,
+    bag,
+    listed,
+    report,
+    small_archive,
+    stated,
+    write_tables,
+)
 
 ONE_EACH = [Detection(video_id, 1, 10000, 20000) for video_id in (1, 2, 3)]
 
@@ -30,6 +43,12 @@ def test_a_second_run_appends(spark, tmp_path, output, cut):
     assert bag(spark.read.parquet(f"{output}/cuts")) == bag(first.union(second), "cut_key", "doc")
 
 
+def test_any_data_source_can_be_the_target(spark, tmp_path, output):
+    target = ConnectorSink("orc", {"path": output}, columns=("doc",))
+    cuts = jobs.cut_per_tag(spark, small_archive(tmp_path, ONE_EACH), target=target)
+    assert bag(spark.read.orc(output)) == bag(cuts, "doc")
+
+
 def test_videos_can_be_chosen_by_id_by_list_or_by_table(spark, tmp_path):
     archive = small_archive(tmp_path, ONE_EACH)
     few = spark.createDataFrame([(3,), (3,), (None,), (99,)], "video_id bigint")
@@ -38,6 +57,12 @@ def test_videos_can_be_chosen_by_id_by_list_or_by_table(spark, tmp_path):
         assert listed(jobs.cut_per_tag(spark, archive, video_ids=chosen), "video_id") == expected
 
 
+def test_a_video_can_be_cut_on_demand_whether_or_not_its_call_is_logged(spark, tmp_path):
+    archive = small_archive(tmp_path, ONE_EACH, cut_requests=[Request(9, 1), Request(7, 1), Request(8, 3)])
+    cuts = jobs.cut_requested_videos(spark, archive, video_ids=[1, 2])
+    assert listed(cuts, "video_id", "request_id") == [(1, 7), (2, None)]
+
+
 def test_a_wrong_schema_stops_the_job_before_it_writes(spark, tmp_path, output):
     archive = small_archive(tmp_path, ONE_EACH)
     wrong = spark.createDataFrame([("1", "Pilot")], "video_id string, video_name string")

@@ -56,6 +56,7 @@ def test_the_cut_stays_in_the_jvm_and_pushes_its_filters_down(spark, sample_arch
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
     assert "In(class_type, [1,2,3,4])" in plan
     assert plan.count("EqualTo(media_id,42)") == 4
+    assert len(re.findall(r"hashpartitioning\(video_id#\d+L, tag#", plan)) == 2
 
 
 def test_a_report_reads_only_the_tables_and_columns_that_it_needs(spark, sample_archive, plan_of):
