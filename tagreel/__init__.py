@@ -3,6 +3,19 @@
 from tagreel.plans.rules import CutRules
 from tagreel.session import build_session
 from tagreel.sources.jdbc import Database
+from tagreel.sources.sinks import ConnectorSink, DatabaseSink, JsonLinesSink, ParquetSink
+from tagreel.sources.storage import scratch_space
 from tagreel.sources.tables import Tables, open_tables
 
-__all__ = ["CutRules", "Database", "Tables", "build_session", "open_tables"]
+__all__ = [
+    "ConnectorSink",
+    "CutRules",
+    "Database",
+    "DatabaseSink",
+    "JsonLinesSink",
+    "ParquetSink",
+    "Tables",
+    "build_session",
+    "open_tables",
+    "scratch_space",
+]

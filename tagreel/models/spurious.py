@@ -24,7 +24,7 @@ def score_spurious_detections(spark: SparkSession, source: Source) -> DataFrame:
     length_surprise: ln of how much rarer its length, in powers of two, is for this tag than for all.
     score: their sum, the naive Bayes estimate of -ln P(tag | length, tags around).
 
-    Each finding is taken out of the counts that judge it, so a one-off can't vouch for itself.
+    Each finding is taken out of the counts behind its own score, so a one-off can't vouch for itself.
     """
     length_band = F.floor(F.log2(length_ms() + 1)).alias("length_band")
     findings = tagged_detections(open_tables(spark, source)).select(*FINDING, "tag", length_band).distinct()

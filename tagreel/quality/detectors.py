@@ -11,7 +11,7 @@ from tagreel.operators.blocks import BLOCK, is_first_copy, spread_over_blocks
 from tagreel.operators.intervals import length_beyond, reach
 from tagreel.operators.joins import join_lookup
 from tagreel.operators.ordered import exact_percentiles
-from tagreel.plans.detections import FINDING, detector_bit, is_standard_class, tagged_detections, valid_detections
+from tagreel.plans.detections import FINDING, detector_bit, tagged_detections, valid_detections
 from tagreel.plans.islands import VIDEO_TAG
 from tagreel.plans.rules import STANDARD_CLASS_TYPES
 from tagreel.sources.schemas import DETECTORS
@@ -38,23 +38,29 @@ def detector_completeness(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def detector_class_mismatches(spark: SparkSession, source: Source) -> DataFrame:
-    """Find the standard classes that a detector reports although their type belongs to other detectors.
+    """Find the classes whose type doesn't fit the detector that reports them, and count the detections affected.
 
-    The cut trusts the dictionary alone, so a detector with an outdated class list publishes wrong tags unnoticed.
+    other_detector: the type is another detector's, so the cut publishes a tag that is probably wrong.
+    misspelled_type: it is a standard type but for spaces or zeros, so the cut silently takes it for a custom one.
+    no_type: it is null, so the cut quarantines the detections.
     """
     tables = open_tables(spark, source)
-    owner = first_label({detector: F.col("class_type") == kind for kind, detector in STANDARD_CLASS_TYPES.items()})
-    owners = tables.classes.where(is_standard_class()).groupBy("class_id")
-    owners = owners.agg(F.sort_array(F.collect_set(owner)).alias("owners"))
+    kind = F.col("class_type")
+    owner = first_label({detector: kind == standard for standard, detector in STANDARD_CLASS_TYPES.items()})
+    tidied = F.regexp_replace(kind, r"\A\s*0*|\s+\z", "")
+    problem = first_label(
+        {
+            "other_detector": owner != F.col("detector"),
+            "misspelled_type": (tidied != kind) & tidied.isin(*STANDARD_CLASS_TYPES),
+            "no_type": kind.isNull(),
+        }
+    )
+    reported = valid_detections(tables).groupBy("detector", "class_id")
     return (
-        join_lookup(valid_detections(tables), owners, "class_id")
-        .where(~F.array_contains("owners", F.col("detector")))
-        .groupBy("detector", "class_id", F.array_join("owners", ",").alias("expected_detectors"))
-        .agg(
-            F.count("*").alias("detections"),
-            F.count_distinct("video_id").alias("videos"),
-            F.max("detected_at").alias("last_detected_at"),
-        )
+        reported.agg(F.count("*").alias("detections"), F.count_distinct("video_id").alias("videos"))
+        .join(tables.classes.select("class_id", "class_type").distinct(), "class_id")
+        .select("detector", "class_id", "class_type", problem.alias("problem"), "detections", "videos")
+        .where(F.isnotnull("problem"))
     )
 
 

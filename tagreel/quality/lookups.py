@@ -5,7 +5,6 @@ import unicodedata
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagreel.operators.joins import join_lookup
 from tagreel.plans.detections import detector_bit
 from tagreel.sources.tables import Source, open_tables
 

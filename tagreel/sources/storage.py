@@ -27,10 +27,10 @@ def _locate(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder; none if it doesn't exist."""
-    files, located = _locate(spark, folder)
-    return [entry.getPath().getName() for entry in files.listStatus(located)] if files.exists(located) else []
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The names of the files that match a glob pattern."""
+    files, located = _locate(spark, pattern)
+    return [entry.getPath().getName() for entry in files.globStatus(located)]
 
 
 def is_file(spark: SparkSession, path: str) -> bool:

@@ -6,16 +6,19 @@ removes, and counts only once an empty marker file names it. Nothing is changed
 so a change costs what it writes and readers are never disturbed. A table has one writer at a time.
 """
 
+import logging
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tagreel.operators.joins import join_lookup
-from tagreel.sources.storage import create_file, list_names, no_rows
+from tagreel.sources.storage import create_file, matching_names, no_rows
+
+logger = logging.getLogger(__name__)
 
 APPEND, REPLACE, REWRITE = "append", "replace", "rewrite"
 ADDED, REMOVED, COMMITS = "rows", "removed_keys", "_commits"
@@ -55,17 +58,29 @@ class VersionedTable:
     schema: str
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    _seen: list[Revision] = field(default_factory=list, init=False, repr=False, compare=False)
 
     def revisions(self) -> list[Revision]:
-        """The committed changes, oldest first."""
-        return sorted(map(Revision.from_marker, list_names(self.spark, f"{self.path}/{COMMITS}")))
+        """The committed changes, oldest first. After the first call, only newer ones are looked for."""
+        while True:
+            pattern = f"{self._seen[-1].number + 1}.*" if self._seen else "[0-9]*"
+            markers = matching_names(self.spark, f"{self.path}/{COMMITS}/{pattern}")
+            if not markers:
+                return list(self._seen)
+            self._seen.extend(sorted(map(Revision.from_marker, markers)))
 
     def live_revisions(self) -> list[Revision]:
-        """The changes since the table was last rewritten. The folders of all others may be expired."""
+        """The changes since the table was last rewritten."""
         revisions = self.revisions()
         start = max((place for place, revision in enumerate(revisions) if revision.kind == REWRITE), default=0)
         return revisions[start:]
 
+    def expired_folders(self) -> list[str]:
+        """The folders of all older changes. They are never deleted here; the table's owner may do so."""
+        expired = self.revisions()[: -len(self.live_revisions())]
+        removals = [self.folder_of(revision, REMOVED) for revision in expired if revision.kind == REPLACE]
+        return [*map(self.folder_of, expired), *removals]
+
     def read(self) -> DataFrame:
         """The table as it is now. Later changes don't affect the returned DataFrame."""
         live = self.live_revisions()
@@ -102,10 +117,11 @@ class VersionedTable:
         """Put rows in the place of the whole table."""
         return self._labelled(label) or self.commit(self.stage(rows, REWRITE, label))
 
-    def compact(self, after_replacements: int = 1) -> None:
-        """Fold all changes into one, once enough replacements have piled up to slow down reading."""
-        if sum(revision.kind == REPLACE for revision in self.live_revisions()) >= after_replacements:
-            self.rewrite(self.read())
+    def compact(self, max_revisions: int = 1) -> None:
+        """Fold all changes into one, if so many have piled up that they slow down reading."""
+        if len(self.live_revisions()) > max_revisions:
+            compacted = self.rewrite(self.read())
+            logger.info("Compacted %s. Its revisions below %d have expired.", self.path, compacted.number)
 
     def stage(self, rows: DataFrame, kind: str = APPEND, label: str = "") -> Revision:
         """Write a change's rows without making them visible."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagreel.functions.rows import first_label
-from tagreel.operators.joins import join_lookup
+from tagreel.operators.joins import FEW_SALTS, join_lookup
 from tagreel.plans.catalogue import only_videos, video_summaries
 from tagreel.plans.cuts import CUT_COLUMNS, CUT_TABLE, SIGHTING_TABLE, appearances, cut_each_appearance, tag_cuts
 from tagreel.plans.islands import VIDEO_TAG, sightings
@@ -12,6 +12,7 @@ from tagreel.plans.rejects import REJECT_TABLE, rejected_rows
 from tagreel.plans.rules import LAST_END, CutRules
 from tagreel.session import run_together
 from tagreel.sources.storage import materialize
+from tagreel.sources.versioned import VersionedTable
 from tagreel.streaming.runtime import CATCH_UP, Pace, StreamJob
 from tagreel.streaming.spans import beginning_in, spans_of, touching
 
@@ -28,7 +29,7 @@ def stream_cut_upsert(
         raise ValueError("A stream can't drop short cuts, which later rows may lengthen. Lower min_length_ms.")
     job = StreamJob(spark, source, output, pace)
     history = job.table("sightings", SIGHTING_TABLE)
-    quarantine = job.table("quarantine", REJECT_TABLE)
+    quarantine = job.log("quarantine", REJECT_TABLE)
     cuts = job.table("cuts", f"{CUT_TABLE}, unpadded struct<begin_ms bigint, end_ms bigint>", key=["cut_key"])
 
     def recut(arrived: DataFrame, label: str) -> None:
@@ -62,7 +63,7 @@ def stream_requested_cuts(
     ``<output>/videos`` remembers how each video fared, so that later requests only need a receipt.
     """
     job = StreamJob(spark, source, output, pace)
-    cuts = job.table("cuts", "cut_key string, doc string, video_id bigint")
+    cuts = job.log("cuts", "cut_key string, doc string, video_id bigint")
     served = job.table("videos", "video_id bigint, status string, cuts bigint")
     receipts = job.table("receipts", "request_id bigint, video_id bigint, status string, cuts bigint")
     catalogue = video_summaries(job.tables).select("video_id", "playable")
@@ -76,16 +77,21 @@ def stream_requested_cuts(
     )
 
     def serve(batch: DataFrame, label: str) -> None:
-        asked_for = batch.select("video_id").dropna().distinct()
-        new_videos = materialize(asked_for.join(served.read(), "video_id", "left_anti"))
+        new_videos = materialize(_not_yet_in(served, batch.select("video_id").dropna(), "video_id"))
         if not new_videos.isEmpty():
             written = cuts.rows_of(cuts.append(tag_cuts(only_videos(job.tables, new_videos), rules), label))
             counts = written.groupBy("video_id").agg(F.count("*").alias("cuts"))
-            outcomes = new_videos.join(counts, "video_id", "left").join(catalogue, "video_id", "left")
+            listed = join_lookup(catalogue, new_videos, "video_id", "left_semi")
+            outcomes = new_videos.join(counts, "video_id", "left").join(listed, "video_id", "left")
             served.append(outcomes.withColumn("status", status).fillna({"cuts": 0}), label)
-        new_requests = batch.distinct().join(receipts.read().select("request_id"), "request_id", "left_anti")
-        answered = join_lookup(new_requests, served.read(), "video_id", "left")
+        answered = join_lookup(_not_yet_in(receipts, batch, "request_id"), served.read(), "video_id", "left")
         receipts.append(answered.fillna({"status": "no_id", "cuts": 0}), label)
 
     job.for_each_batch(job.requests(), serve)
     return receipts.read()
+
+
+def _not_yet_in(table: VersionedTable, rows: DataFrame, key: str) -> DataFrame:
+    """The distinct rows whose key the table lacks. The table is narrowed first, so that its history isn't shuffled."""
+    known = join_lookup(table.read().select(key), rows.select(key).distinct(), key, "left_semi", FEW_SALTS)
+    return rows.distinct().join(known, key, "left_anti")

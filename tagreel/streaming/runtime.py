@@ -35,7 +35,7 @@ class Pace:
 
     batch_bytes: the most input that one batch reads; it always takes at least one file.
     every: an interval such as ``"5 minutes"`` to keep the job running; without one it stops once caught up.
-    compact_every: a table is compacted after this many batches have replaced rows in it.
+    compact_every: the job's tables are compacted after this many batches.
     """
 
     batch_bytes: int = 256 * 2**30
@@ -55,7 +55,7 @@ class StreamJob:
         self.spark, self.folder, self.pace = spark, folder, pace
         self.output = output_folder(spark, output)
         self.tables = open_tables(spark, folder)
-        self._keyed_tables: list[VersionedTable] = []
+        self._own_tables: list[VersionedTable] = []
 
     def detections(self) -> DataFrame:
         """The four detection tables as one stream, with the columns of ``Tables.detections``."""
@@ -73,17 +73,19 @@ class StreamJob:
         """
         path, schema = table_path(self.folder, schemas.REQUESTS), schemas.SCHEMAS[schemas.REQUESTS]
         if is_file(self.spark, path):
-            parts = self.table("request_parts", schema.toDDL())
+            parts = self.log("request_parts", schema.toDDL())
             split = parts.append(self.tables.requests.repartitionByRange(EXPORT_PARTS, "requested_at"), "split")
             path = parts.folder_of(split)
         return self._read(path, schema, [path])
 
     def table(self, name: str, schema: str, key: Sequence[str] = ()) -> VersionedTable:
         """The job's table ``<output>/<name>``."""
-        table = VersionedTable(self.spark, f"{self.output}/{name}", schema, key)
-        if key:
-            self._keyed_tables.append(table)
-        return table
+        self._own_tables.append(VersionedTable(self.spark, f"{self.output}/{name}", schema, key))
+        return self._own_tables[-1]
+
+    def log(self, name: str, schema: str) -> VersionedTable:
+        """A table ``<output>/<name>`` that batches only add to and never search, so it needs no compacting."""
+        return VersionedTable(self.spark, f"{self.output}/{name}", schema)
 
     def append_to_files(self, **streams: DataFrame) -> list[DataFrame]:
         """Append each stream, exactly once, to the Parquet table ``<output>/<name>``, and return the tables."""
@@ -101,7 +103,7 @@ class StreamJob:
         def handle_and_tidy(batch: DataFrame, batch_no: int) -> None:
             with scratch_space(self.spark):
                 handle(batch, f"batch-{batch_no}")
-            for table in self._keyed_tables:
+            for table in self._own_tables:
                 table.compact(self.pace.compact_every)
 
         self._run({"batches": stream.writeStream.outputMode("update").foreachBatch(handle_and_tidy)})

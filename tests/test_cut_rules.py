@@ -1,12 +1,15 @@
 """The rules of the cut, on cases worked out by hand."""
 
 import json
+from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
 
 from tagreel import CutRules
 from tagreel.jobs import cut_per_tag, cut_per_video
-from tests.support import Detection, TagClass, Video, grouped, listed, small_archive
+from tests.odd_archive import CATALOGUE, DICTIONARY, odd_detections
+from tests.support import Detection, TagClass, Video, bag, grouped, listed, small_archive
 
 # One tag's detections, and its padded cuts under the last-end and under the largest-end rule.
 MERGES = {
@@ -42,6 +45,31 @@ def test_merging_and_padding(spark, tmp_path, end_rule, expected):
     assert found == {name: case[expected] for name, case in MERGES.items()}
 
 
+def test_the_odd_archive_is_cut_as_by_joining_sorting_and_looping(spark, odd_archive):
+    unplayable = {video.video_id for video in CATALOGUE if (video.original_url or "").endswith(".ts")}
+    videos = [video for video in CATALOGUE if video.video_id not in unplayable and video.release_time is not None]
+    classes = [kind for kind in DICTIONARY if kind.class_type in ("1", "2", "3", "4") and kind.class2_name is not None]
+    timelines = defaultdict(list)
+    for (_, row), kind, video in product(odd_detections(), classes, videos):
+        if row.is_valid and (row.class_id, row.media_id) == (kind.class_id, video.video_id):
+            widened = max(row.time_start - 4000, 0), row.time_end + 4000
+            timelines[row.media_id, kind.class2_name].append([*widened, row.object_img, kind.class1_name, *video[1:6]])
+
+    expected = Counter()
+    for (video_id, tag), rows in timelines.items():
+        cuts = []
+        for row in sorted(rows, key=lambda values: [(value is None, value) for value in values]):
+            if cuts and row[0] <= cuts[-1][1]:
+                cuts[-1][1] = row[1]
+            else:
+                cuts.append(row)
+        for begin, end, *others in cuts:
+            expected[f"{begin}-{video_id}-{tag}", max(begin - 3000, 0), end + 3000, *others] += 1
+
+    columns = ("cut_key", "begin_ms", "end_ms", "object_img", "class1_name", *Video._fields[1:6])
+    assert bag(cut_per_tag(spark, odd_archive), *columns) == expected
+
+
 def test_margins_and_minimum_length_can_be_changed(spark, tmp_path):
     archive = small_archive(tmp_path, [Detection(1, 1, 1000, 1099), Detection(1, 1, 2000, 2100)])
     cuts = cut_per_tag(spark, archive, rules=CutRules(widen_ms=50, pad_ms=25, min_length_ms=250))

@@ -6,9 +6,20 @@ import unicodedata
 from collections import Counter
 from statistics import mean
 
-from tagreel import quality
-from tests.odd_archive import DICTIONARY, odd_detections
-from tests.support import Detection, bag, grouped, listed, small_archive
+from tagreel import open_tables, quality
+from tagreel.operators.joins import fits_broadcast
+from tagreel.session import session_settings
+from tagreel.sources.schemas import VIDEOS
+from tests.odd_archive import CATALOGUE, DICTIONARY, odd_detections, odd_tables
+from tests.support import Detection, Video, bag, grouped, listed, small_archive, stated, write_tables
+
+
+def test_quarantine_with_a_large_catalogue_of_which_few_videos_are_undated(spark, tmp_path):
+    further = [Video(video_id) for video_id in range(1000, 60_000)]
+    archive = write_tables(tmp_path, odd_tables() | {VIDEOS: CATALOGUE + further})
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20KB"}):
+        assert not fits_broadcast(open_tables(spark, archive).videos.select("video_id"))
+        assert bag(quality.quarantine_annotations(spark, archive)) == bag(stated("quarantine_annotations", archive))
 
 
 def test_spelling_variants(spark, odd_archive):
