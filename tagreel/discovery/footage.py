@@ -18,7 +18,12 @@ MAX_VIDEOS_PER_IMAGE = 10
 def near_duplicate_videos(
     spark: SparkSession, source: Source, threshold: float = 0.8, min_classes: int = 10
 ) -> DataFrame:
-    """Find re-uploads: pairs of videos whose sets of detected classes are nearly equal."""
+    """Find re-uploads: pairs of videos whose sets of detected classes are nearly equal.
+
+    ``similarity`` is the shared classes' part of the classes in either video. Videos with fewer than
+    ``min_classes`` are left out, since small sets agree by chance. Reported figures are exact; see
+    ``similar_sets`` for the small chance of missing a pair.
+    """
     sets = video_classes(open_tables(spark, source)).where(F.array_size("class_ids") >= min_classes)
     pairs = similar_sets(sets.toDF("id", "items"), threshold)
     return pairs.toDF("video_a", "video_b", "shared_classes", "similarity")

@@ -44,7 +44,10 @@ def reach_from_sketches(sketches: DataFrame) -> DataFrame:
 
 
 def approx_length_quantiles(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate each detector's median, 90th and 99th percentile length per UTC week, to notice drift."""
+    """Estimate each detector's median, 90th and 99th percentile length per UTC week, to notice drift.
+
+    Weeks start on Monday. ``detections`` and ``max_ms`` are exact, and each estimate is a length that occurs.
+    """
     shares = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
     quantiles = F.percentile_approx(length_ms(), list(shares.values()), QUANTILE_ACCURACY)
     detections = valid_detections(open_tables(spark, source))

@@ -18,7 +18,10 @@ def tag_links(tables: Tables) -> DataFrame:
 
 
 def tag_centrality(spark: SparkSession, source: Source) -> DataFrame:
-    """Rank tags by weighted PageRank among the tags shown together, to choose broad targeting terms."""
+    """Rank tags by weighted PageRank among the tags shown together, to choose broad targeting terms.
+
+    Links weigh the time that two tags' islands share. A tag that always shows alone has no row.
+    """
     return page_rank(tag_links(open_tables(spark, source))).withColumnRenamed("node", "tag")
 
 

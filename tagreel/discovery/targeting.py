@@ -16,7 +16,10 @@ from tagreel.sources.tables import Source, open_tables
 
 
 def video_keywords(spark: SparkSession, source: Source, places: int = 5) -> DataFrame:
-    """Describe each video by its best tags: their share of its screen time, weighted by rarity (TF-IDF)."""
+    """Describe each video by its best tags: their share of its screen time, weighted by rarity (TF-IDF).
+
+    A tag that is in every video scores 0. Equal scores are placed by tag.
+    """
     times = materialize(island_totals(open_tables(spark, source)).withColumnRenamed("total_ms", "tag_ms"))
     all_videos = times.select(F.count_distinct("video_id")).scalar()
     tag_videos = times.groupBy("tag").agg(F.count("*").alias("tag_videos"))
@@ -28,7 +31,11 @@ def video_keywords(spark: SparkSession, source: Source, places: int = 5) -> Data
 
 
 def tag_genre_lift(spark: SparkSession, source: Source) -> DataFrame:
-    """Show how much more often a tag is found in a genre's videos than in videos at large."""
+    """Show how much more often a tag is found in a genre's videos than in videos at large.
+
+    A ``lift`` above 1 marks programmes worth buying for that tag. Genres are the comma-separated pieces of
+    ``classify``, trimmed and in lower case. Only videos with both a tag and a genre count.
+    """
     tables = open_tables(spark, source)
     genres = (
         tables.videos.select("video_id", F.explode(F.split("classify", ",")).alias("genre"))

@@ -1,7 +1,7 @@
 """The batch jobs that produce cut documents and the tables that feed them."""
 
 from tagreel.jobs.annotations import all_annotations, playable_annotations
-from tagreel.jobs.backfill import cut_backfill_restart
+from tagreel.jobs.backfill import cut_backfill, cut_backfill_restart
 from tagreel.jobs.cutting import cut_per_tag, cut_per_video, cut_requested_videos
 from tagreel.jobs.databases import cut_between_databases
 from tagreel.jobs.incremental import cut_change_feed, recut_changed_videos
@@ -10,6 +10,7 @@ from tagreel.jobs.search_index import cut_to_search_index
 
 __all__ = [
     "all_annotations",
+    "cut_backfill",
     "cut_backfill_restart",
     "cut_between_databases",
     "cut_change_feed",

@@ -72,10 +72,22 @@ class Backfill:
         self.cuts.commit(written)
 
 
+def cut_backfill(
+    spark: SparkSession, source: Source, output: str | None = None, batches: int = 8, rules: CutRules = LAST_END
+) -> DataFrame:
+    """Cut the whole archive per tag into ``<output>/cuts``, in batches of whole videos.
+
+    After a stop, run it again with the same ``output``: finished batches are skipped, and a finished backfill
+    stays as it is. Returns every cut once, with the ``run_no`` of the run that finished its batch.
+    """
+    return Backfill(spark, source, output_folder(spark, output), batches, rules).run().select(*CUT_COLUMNS, "run_no")
+
+
 def cut_backfill_restart(spark: SparkSession, source: Source, output: str | None = None, batches: int = 3) -> DataFrame:
-    """Drill a restart: one run stops between writing its second batch and recording it, another completes.
+    """Drill the restart of a backfill, to prove recovery on new storage before a long run depends on it.
 
-    Returns every cut once, with the ``run_no`` of the run that finished its batch.
+    One run stops at the worst moment, between writing its second batch and recording it. Then
+    ``cut_backfill`` completes the work from what is stored, and its result is returned.
     """
     output = output_folder(spark, output)
     stopped = Backfill(spark, source, output, batches)
@@ -83,4 +95,4 @@ def cut_backfill_restart(spark: SparkSession, source: Source, output: str | None
     if not stopped.finished():
         stopped.record(stopped.write(0))
         stopped.write(1)
-    return Backfill(spark, source, output, batches).run().select(*CUT_COLUMNS, "run_no")
+    return cut_backfill(spark, source, output, batches)

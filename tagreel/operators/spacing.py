@@ -28,6 +28,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The entry or exit of a block when nothing reaches over that edge.
 FREE = 0
+# A block is solved for this many entries side by side, which bounds the memory that a crowded one takes.
+ENTRIES_AT_ONCE = 32
 
 # One way through a block: its entry, its exit, the length picked and the number of intervals picked.
 Passage = tuple[int, int, int, int]
@@ -80,13 +82,8 @@ class LongestTotal(Solver):
         self.scale = len(begins) + 1
 
     def passages(self, entries: Sequence[int]) -> list[Passage]:
-        best = self._best_scores(entries)
-        # Leaving later is only worth it for a better score.
-        rows, columns = np.nonzero(best[self.inside + 1 :] > best[self.inside : -1])
-        scored = [(entry, FREE, score) for entry, score in zip(entries, best[self.inside], strict=True)]
-        for row, column in zip(rows + self.inside, columns, strict=True):
-            scored.append((entries[column], int(self.exits[row]), best[row + 1, column]))
-        return [(entry, leave, *self._length_and_count(score)) for entry, leave, score in scored]
+        groups = (entries[first : first + ENTRIES_AT_ONCE] for first in range(0, len(entries), ENTRIES_AT_ONCE))
+        return [passage for group in groups for passage in self._passages_from(group)]
 
     def pick(self, entry: int, leave: int) -> list[int]:
         best = self._best_scores([entry])[:, 0]
@@ -97,6 +94,15 @@ class LongestTotal(Solver):
             considered = self.compatible[last]
         return taken[::-1]
 
+    def _passages_from(self, entries: Sequence[int]) -> list[Passage]:
+        best = self._best_scores(entries)
+        # Leaving later is only worth it for a better score.
+        rows, columns = np.nonzero(best[self.inside + 1 :] > best[self.inside : -1])
+        scored = [(entry, FREE, score) for entry, score in zip(entries, best[self.inside], strict=True)]
+        for row, column in zip(rows + self.inside, columns, strict=True):
+            scored.append((entries[column], int(self.exits[row]), best[row + 1, column]))
+        return [(entry, leave, *self._length_and_count(score)) for entry, leave, score in scored]
+
     def _length_and_count(self, score: int) -> tuple[int, int]:
         minus_length, count = divmod(-int(score), self.scale)
         return -minus_length, count

@@ -20,7 +20,10 @@ from tagreel.sources.tables import Source, open_tables
 
 
 def detector_completeness(spark: SparkSession, source: Source) -> DataFrame:
-    """Count each catalogued video's valid detections by detector, and name the detectors that have none."""
+    """Count each catalogued video's valid detections by detector, and name the detectors that have none.
+
+    Videos with ``missing_detectors`` are the ones to send through recognition again.
+    """
     tables = open_tables(spark, source)
     counts = {detector: f"{detector}_rows" for detector in DETECTORS}
     reported = valid_detections(tables).groupBy("video_id")

@@ -13,6 +13,8 @@ from tagreel.sources.tables import Source, open_tables
 def request_freshness(spark: SparkSession, source: Source) -> DataFrame:
     """Per request, count its video's detections up to the call (``known``) and after it (``later``).
 
+    The ``status`` is stale if any came later, empty if the video has none at all, and otherwise fresh.
+
     Requests and per-moment detection counts are laid on one time axis per video and read off running
     totals, so a video's requests are never paired with its detections.
     """

@@ -10,7 +10,10 @@ from tagreel.sources.tables import Source, open_tables
 
 
 def orphan_references(spark: SparkSession, source: Source) -> DataFrame:
-    """Find the video and class ids that detections name but the lookups lack. The cut drops them silently."""
+    """Find the video and class ids that detections name but the lookups lack. The cut drops them silently.
+
+    A row says how many detections and detectors name the id, and since when. Null ids are not reported.
+    """
     tables = open_tables(spark, source)
 
     def missing(kind: str, key: str, lookup: DataFrame) -> DataFrame:
@@ -28,7 +31,10 @@ def orphan_references(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def repeated_lookup_keys(spark: SparkSession, source: Source) -> DataFrame:
-    """Find ids with several lookup rows, the columns they disagree on, and the rows they add to a join."""
+    """Find ids with several lookup rows, the columns they disagree on, and the rows they add to a join.
+
+    ``versions`` counts an id's distinct rows, and ``differing`` is empty if they are all alike.
+    """
     tables = open_tables(spark, source)
 
     def repeated(kind: str, key: str, lookup: DataFrame) -> DataFrame:
@@ -55,7 +61,10 @@ def repeated_lookup_keys(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def tag_spelling_variants(spark: SparkSession, source: Source) -> DataFrame:
-    """Find tags that differ only in case, spacing, width or Unicode form, and propose the most used spelling."""
+    """Find tags that differ only in case, spacing, width or Unicode form, and propose the most used spelling.
+
+    The cut compares tags exactly, so such variants split one appearance into several cuts.
+    """
     tables = open_tables(spark, source)
     spellings = tables.classes.select("class_id", F.col("class2_name").alias("tag")).dropna(subset="tag").distinct()
     uses = tables.detections.groupBy("class_id").count()

@@ -14,13 +14,21 @@ from tagreel.sources.tables import Source, open_tables
 
 
 def quarantine_annotations(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Write every joined row that would corrupt the cut to ``<output>/quarantine``, with its ``reason``."""
+    """Write every joined row that would corrupt the cut to ``<output>/quarantine``, with its ``reason``.
+
+    The reason is the first that applies of null_class_type, null_tag, null_time, end_before_start,
+    negative_time and null_release_time. These are the rows that the cut jobs set aside.
+    """
     tables = open_tables(spark, source).checked(*CUT_INPUTS)
     return write_table(rejected_rows(tables), f"{output_folder(spark, output)}/quarantine")
 
 
 def cut_run_accounting(spark: SparkSession, source: Source) -> DataFrame:
-    """Count each detector's raw rows by ``outcome``: used by the cut, or the first stage that lost them."""
+    """Count each detector's raw rows by ``outcome``: used by the cut, or the first stage that lost them.
+
+    Every row is counted once, however many lookup rows match it, so the counts add up to the tables' sizes.
+    A row is lost to a lookup only if none of its rows there will do.
+    """
     tables = open_tables(spark, source)
     classes = tables.classes.groupBy("class_id").agg(
         F.count_if(is_standard_class()).alias("standard_rows"),
@@ -54,7 +62,10 @@ def cut_run_accounting(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def excluded_ts_videos(spark: SparkSession, source: Source) -> DataFrame:
-    """List the videos left out for their format, with the detections that converting them would win back."""
+    """List the videos left out for their format, with the detections that converting them would win back.
+
+    ``has_other_url`` marks those that already have a playable address, and so need only a catalogue fix.
+    """
     tables = open_tables(spark, source)
     excluded = (
         tables.videos.groupBy("video_id")

@@ -16,7 +16,11 @@ LOT_BITS = 12
 
 
 def allocate_slots(spark: SparkSession, source: Source) -> DataFrame:
-    """Grant matched slots so that none overlap, no search gets more than it wants, and lower ids come first."""
+    """Grant matched slots so that none overlap, no search gets more than it wants, and lower ids come first.
+
+    A search that ends up short has lost each of its other slots to a lower id. Slots are granted whole, and
+    a missing or negative demand counts as none.
+    """
     tables = open_tables(spark, source)
     demand = tables.searches.select("search_id", F.col("wanted_slots").cast("bigint").alias("demand"))
     return allocate(join_lookup(match_saved_searches(spark, tables), demand, "search_id"))

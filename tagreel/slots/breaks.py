@@ -13,7 +13,11 @@ from tagreel.sources.tables import Source, open_tables
 
 
 def untagged_gaps(spark: SparkSession, source: Source, min_length_ms: int = SECOND_MS) -> DataFrame:
-    """Find the stretches that no tag covers, with the smallest tag that ends before and begins after each."""
+    """Find the stretches that no tag covers, with the smallest tag that ends before and begins after each.
+
+    They suit untargeted ads, or another recognition run. A video's length is unknown, so the time after its
+    last island is no gap, while the time before its first is.
+    """
     widened = sightings(open_tables(spark, source)).withColumns(
         {"opener": F.struct("begin_ms", "tag"), "closer": F.struct(-F.col("end_ms"), "tag")}
     )

@@ -14,7 +14,10 @@ FACETS = ("category", "area", "release_year")
 
 
 def top_slots_per_tag(spark: SparkSession, source: Source, places: int = 10) -> DataFrame:
-    """Shortlist for each tag the playable videos with its longest appearance, the earliest on ties."""
+    """Shortlist for each tag the playable videos with its longest appearance, the earliest on ties.
+
+    A video is listed once per tag. Equally long appearances are placed by video id.
+    """
     tables = open_tables(spark, source)
     longest = F.min(F.struct((-length_ms()).alias("minus_length"), "begin_ms", "end_ms"))
     per_video = only_playable(islands(tables).groupBy(*VIDEO_TAG).agg(longest.alias("longest")), tables)

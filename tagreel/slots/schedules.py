@@ -12,7 +12,11 @@ from tagreel.sources.tables import Source, open_tables
 
 
 def spaced_ad_slots(spark: SparkSession, source: Source, gap_ms: int = MINUTE_MS) -> DataFrame:
-    """Go through each playable video's appearances in playing order and take every one that keeps the gap."""
+    """Go through each playable video's appearances in playing order and take every one that keeps the gap.
+
+    Of appearances that begin together, the longest is taken, then the smallest tag. One that is skipped
+    blocks nothing. ``best_slot_schedule`` shows how much more a planned choice would carry.
+    """
     tables = open_tables(spark, source)
     return _as_slots(pick_spaced(only_playable(islands(tables), tables), ["video_id"], gap_ms, FirstFit))
 

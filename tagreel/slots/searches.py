@@ -30,7 +30,10 @@ def match_saved_searches(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def search_competition(spark: SparkSession, source: Source) -> DataFrame:
-    """Per pair of searches, the screen time that both want, also as a share of each one's slots."""
+    """Per pair of searches, the screen time that both want, also as a share of each one's slots.
+
+    Searches with large shares can't both be served in full, so sales should not promise that.
+    """
     slots = materialize(match_saved_searches(spark, source))
     contested = (
         join_overlapping(slots, slots, ["video_id"])

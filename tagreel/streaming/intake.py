@@ -26,17 +26,22 @@ def stream_annotations(spark: SparkSession, source: str, output: str | None = No
     )
     reason = first_label({"null_id": F.isnull("video_id") | F.isnull("class_id"), **time_faults()})
     faulty = tables.detections.withColumn("reason", reason).where(F.isnotnull("reason"))
-    return job.append_to_files(annotations=annotations, quarantine=faulty)[0]
+    return job.append_to_files({"annotations": annotations, "quarantine": faulty})[0]
 
 
 def stream_dedupe_detections(
     spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Append each finding to ``<output>/findings`` the first time it arrives, however late its repeats come."""
+    """Append each finding to ``<output>/findings`` the first time it arrives, however late its repeats come.
+
+    A finding is a detector's report of one class and interval in one video. It keeps the image and time of
+    writing of whichever row brought it.
+    """
     job = StreamJob(spark, source, output, pace)
     tables = job.tables.with_detections(job.detections())
     reports = valid_detections(tables).select(*FINDING, "object_img", "detected_at")
-    return job.append_to_files(findings=_drop_nearby_repeats(reports).dropDuplicates(list(FINDING)))[0]
+    findings = _drop_nearby_repeats(reports).dropDuplicates(list(FINDING))
+    return job.append_to_files({"findings": findings}, stateful=True)[0]
 
 
 def _drop_nearby_repeats(reports: DataFrame) -> DataFrame:

@@ -18,7 +18,10 @@ PREMATURE_TABLE = "request_id bigint, video_id bigint, detections bigint, last_d
 def stream_detector_health(
     spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep each detector's output and error rate per UTC hour in ``<output>/health``."""
+    """Keep each detector's output and error rate per UTC hour in ``<output>/health``.
+
+    An error is a row with bad times or a class that the dictionary lacks. A missing image is counted but is none.
+    """
     job = StreamJob(spark, source, output, pace)
     known = job.tables.classes.select("class_id").distinct().withColumn("known", F.lit(True))
     hourly = (

@@ -1,7 +1,7 @@
 """Opening the input tables as streams, and running streaming queries to their sinks."""
 
 import os
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +23,9 @@ STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+INPUT_BYTES_PER_STATE_PARTITION = 2**30
+# Counts per hour or day stay small, and every partition costs a file in every batch.
+MAX_AGGREGATE_PARTITIONS = 64
 
 # While catching up, a batch takes under half of the backlog, so that a stop never loses most of the work.
 BACKLOG_SHARE = 0.45
@@ -36,11 +39,14 @@ class Pace:
     batch_bytes: the most input that one batch reads; it always takes at least one file.
     every: an interval such as ``"5 minutes"`` to keep the job running; without one it stops once caught up.
     compact_every: the job's tables are compacted after this many batches.
+    state_partitions: the parts of Spark's own state, which are fixed for good at a job's first start. With 0 there is
+        one per core or per GB of input found then, whichever is more. Set it if the input will grow far beyond that.
     """
 
     batch_bytes: int = 256 * 2**30
     every: str = ""
     compact_every: int = 100
+    state_partitions: int = 0
 
 
 CATCH_UP = Pace()
@@ -56,6 +62,7 @@ class StreamJob:
         self.output = output_folder(spark, output)
         self.tables = open_tables(spark, folder)
         self._own_tables: list[VersionedTable] = []
+        self._input_bytes = 0
 
     def detections(self) -> DataFrame:
         """The four detection tables as one stream, with the columns of ``Tables.detections``."""
@@ -87,17 +94,21 @@ class StreamJob:
         """A table ``<output>/<name>`` that batches only add to and never search, so it needs no compacting."""
         return VersionedTable(self.spark, f"{self.output}/{name}", schema)
 
-    def append_to_files(self, **streams: DataFrame) -> list[DataFrame]:
+    def append_to_files(self, streams: Mapping[str, DataFrame], stateful: bool = False) -> list[DataFrame]:
         """Append each stream, exactly once, to the Parquet table ``<output>/<name>``, and return the tables."""
-        self._run({name: rows.writeStream.option("path", f"{self.output}/{name}") for name, rows in streams.items()})
+        writers = {name: rows.writeStream.option("path", f"{self.output}/{name}") for name, rows in streams.items()}
+        self._run(writers, _state_settings(self._state_partitions()) if stateful else {})
         return [self.spark.read.schema(rows.schema).parquet(f"{self.output}/{name}") for name, rows in streams.items()]
 
     def keep_current(self, aggregate: DataFrame, table: VersionedTable) -> None:
         """Put the rows that each batch changes in a streaming aggregate in the place of their earlier versions."""
+        settings = _state_settings(min(self._state_partitions(), MAX_AGGREGATE_PARTITIONS))
         # Computing a batch is what saves its state, so it is computed even if the table skips it as a replay.
-        self.for_each_batch(aggregate, lambda changed, label: table.replace(materialize(changed), label))
+        self.for_each_batch(aggregate, lambda changed, label: table.replace(materialize(changed), label), settings)
 
-    def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, str], object]) -> None:
+    def for_each_batch(
+        self, stream: DataFrame, handle: Callable[[DataFrame, str], object], settings: Mapping[str, str] | None = None
+    ) -> None:
         """Hand the new or updated rows of each batch to a function, with a label that a replay repeats."""
 
         def handle_and_tidy(batch: DataFrame, batch_no: int) -> None:
@@ -106,19 +117,26 @@ class StreamJob:
             for table in self._own_tables:
                 table.compact(self.pace.compact_every)
 
-        self._run({"batches": stream.writeStream.outputMode("update").foreachBatch(handle_and_tidy)})
+        self._run({"batches": stream.writeStream.outputMode("update").foreachBatch(handle_and_tidy)}, settings or {})
 
     def _read(self, pattern: str, schema: StructType, paths: Iterable[str]) -> DataFrame:
-        backlog = 0 if self.pace.every else sum(size_in_bytes(self.spark, path) for path in paths)
-        batch_bytes = min(self.pace.batch_bytes, int(BACKLOG_SHARE * backlog) or self.pace.batch_bytes)
+        found_bytes = sum(size_in_bytes(self.spark, path) for path in paths)
+        self._input_bytes += found_bytes
+        batch_bytes = self.pace.batch_bytes
+        if not self.pace.every:
+            batch_bytes = min(batch_bytes, int(BACKLOG_SHARE * found_bytes) + 1)
         reader = self.spark.readStream.schema(schema).options(maxFileAge="36500d", maxBytesPerTrigger=batch_bytes)
         return reader.parquet(pattern)
 
-    def _run(self, writers: dict[str, DataStreamWriter]) -> None:
+    def _state_partitions(self) -> int:
+        by_size = self._input_bytes // INPUT_BYTES_PER_STATE_PARTITION
+        return self.pace.state_partitions or max(self.spark.sparkContext.defaultParallelism, by_size)
+
+    def _run(self, writers: Mapping[str, DataStreamWriter], settings: Mapping[str, str]) -> None:
         trigger = {"processingTime": self.pace.every} if self.pace.every else {"availableNow": True}
         running = []
         try:
-            with session_settings(self.spark, STATE_ON_DISK):
+            with session_settings(self.spark, settings):
                 for name, writer in writers.items():
                     checkpoint = f"{self.output}/checkpoints/{name}"
                     running.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
@@ -128,3 +146,7 @@ class StreamJob:
         finally:
             for query in running:
                 query.stop()
+
+
+def _state_settings(partitions: int) -> dict[str, str]:
+    return {**STATE_ON_DISK, "spark.sql.shuffle.partitions": str(partitions)}

@@ -16,7 +16,11 @@ from tagreel.sources.tables import Source, open_tables
 
 
 def video_tag_rollup(spark: SparkSession, source: Source) -> DataFrame:
-    """Sum up each video's unwidened detections of a tag; the longest one with an image gives the cover."""
+    """Sum up each video's unwidened detections of a tag; the longest one with an image gives the cover.
+
+    ``detections`` includes repeats and ``intervals`` doesn't. Among equally long covers the earlier wins, then
+    the smaller path.
+    """
     intervals = (
         tagged_detections(open_tables(spark, source))
         .groupBy(*VIDEO_TAG, "begin_ms", "end_ms")
@@ -39,7 +43,11 @@ def video_tag_rollup(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def tag_islands(spark: SparkSession, source: Source) -> DataFrame:
-    """Merge flickering detections into numbered, continuous appearances, each with its first image."""
+    """Merge flickering detections into numbered, continuous appearances, each with its first image.
+
+    Detections up to 8 seconds apart are one island, with widened but unpadded bounds. The catalogue is not
+    consulted, so unknown and unplayable videos have islands too.
+    """
     widened = sightings(open_tables(spark, source)).withColumns(
         {"detections": F.lit(1), "first": nulls_last("begin_ms", "end_ms", "object_img")}
     )
@@ -50,7 +58,10 @@ def tag_islands(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def island_length_percentiles(spark: SparkSession, source: Source) -> DataFrame:
-    """Give each tag's exact distribution of appearance lengths, and how many fit an ad of 15 or 30 seconds."""
+    """Give each tag's exact distribution of appearance lengths, and how many fit an ad of 15 or 30 seconds.
+
+    A percentile is always a length that occurs; nothing is interpolated.
+    """
     lengths = islands(open_tables(spark, source)).select("tag", length_ms().alias("length"))
     mean = (F.sum(F.col("length") * F.col("frequency")) / F.sum("frequency")).alias("mean_ms")
     fits = (

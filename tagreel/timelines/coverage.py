@@ -16,7 +16,13 @@ HIERARCHY = ("class_type", "parent", "tag")
 
 
 def video_coverage(spark: SparkSession, source: Source) -> DataFrame:
-    """Measure how much of each video is tagged, how densely, and where the most tags show at once."""
+    """Measure how much of each video is tagged, how densely, and where the most tags show at once.
+
+    span_ms: the end of the last island, which stands in for the video's unknown length.
+    covered_ms, multi_tag_ms: the time with at least one tag, and with at least two.
+    peak_tags, peak_at_ms: the most tags at once, and where that first happens.
+    coverage, mean_tags: the covered share of the span, and the average number of tags while any shows.
+    """
     points = island_points(open_tables(spark, source))
     span, covered = F.max("point_ms"), time_where(lambda tags: tags >= 1)
     island_time = F.sum(F.col("point_ms") * (F.col("closed") - F.col("opened")))
@@ -60,7 +66,10 @@ def screen_time_rollup(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def minute_heatmap(spark: SparkSession, source: Source) -> DataFrame:
-    """Per video, minute and detector: the classes on screen, the time they cover and the one that covers most."""
+    """Per video, minute and detector: the classes on screen, the time they cover and the one that covers most.
+
+    This feeds the strip under the player. Detections are unwidened, and single frames cover nothing.
+    """
     cell = ["video_id", "minute_no", "detector"]
     minutes = F.sequence(F.floor(F.col("begin_ms") / MINUTE_MS), F.floor((F.col("end_ms") - 1) / MINUTE_MS))
     minute_start = F.col("minute_no") * MINUTE_MS

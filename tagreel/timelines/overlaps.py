@@ -14,7 +14,11 @@ from tagreel.sources.tables import Source, Tables, open_tables
 
 
 def tag_cooccurrence(spark: SparkSession, source: Source) -> DataFrame:
-    """Find which tags show at the same time: how often, for how long and in how many videos."""
+    """Find which tags show at the same time: how often, for how long and in how many videos.
+
+    A meeting is an overlap of two tags' islands in one video; islands that merely touch don't meet. Each
+    pair of tags comes once, with ``tag_a`` the smaller.
+    """
     meetings = tag_meetings(open_tables(spark, source))
     return meetings.groupBy("tag_a", "tag_b").agg(
         F.count("*").alias("meetings"),
@@ -25,7 +29,11 @@ def tag_cooccurrence(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def face_object_overlaps(spark: SparkSession, source: Source, min_length_ms: int = SECOND_MS) -> DataFrame:
-    """Find the stretches in which a given face and a given object are both on screen, for product placement."""
+    """Find the stretches in which a given face and a given object are both on screen, for product placement.
+
+    Each class's unwidened detections are united first, so a stretch is as long as it can be. What is a face
+    or an object is decided by the detector, not by the dictionary.
+    """
     tables = open_tables(spark, source)
     faces, objects = (
         at_least(merge_intervals(valid_detections(tables, detector), ["video_id", "class_id"]), min_length_ms)
@@ -59,7 +67,11 @@ def object_scene_context(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def scene_transitions(spark: SparkSession, source: Source, max_gap_ms: int = 8 * SECOND_MS) -> DataFrame:
-    """Count which scene follows which within ``max_gap_ms``, and how likely each successor is."""
+    """Count which scene follows which within ``max_gap_ms``, and how likely each successor is.
+
+    An ad can then be placed just before a wanted scene. Only neighbours in a video's order of scenes count,
+    and a scene that follows itself is no transition.
+    """
     scenes = _distinct_intervals(open_tables(spark, source), "scene")
     steps = with_previous(scenes, ["video_id"], ["begin_ms", "end_ms", "class_id"], ["class_id", "end_ms"])
     departures = F.sum("transitions").over(Window.partitionBy("from_class_id"))

@@ -13,12 +13,20 @@ from tagreel.sources.tables import Source, open_tables
 
 
 def timeline_points(spark: SparkSession, source: Source) -> DataFrame:
-    """List each video's begin and end points, with the number of tags showing after each and the next point."""
+    """List each video's begin and end points, with the number of tags showing after each and the next point.
+
+    ``opened`` and ``closed`` count the islands that begin and end at a point. This is the outline from which
+    ``cut_per_video`` slices, in a form that a player can draw.
+    """
     return with_next_point(island_points(open_tables(spark, source)), ["video_id"])
 
 
 def slices_min_length(spark: SparkSession, source: Source, rules: CutRules = LAST_END) -> DataFrame:
-    """Slice each video and apply the minimum length before padding, which alone would always satisfy it."""
+    """Slice each video and apply the minimum length before padding, which alone would always satisfy it.
+
+    Slivers between two nearly equal points are dropped, not added to a neighbour. ``slice_begin`` and ``slice_end``
+    are unpadded; ``time_label`` and ``padded_ms`` are what the slice's document would say.
+    """
     slices = slices_between(island_points(open_tables(spark, source), rules), ["video_id"])
     slices = slices.withColumns({"slice_begin": F.col("begin_ms"), "slice_end": F.col("end_ms")})
     return widen(at_least(slices, rules.min_length_ms), rules.pad_ms).select(

@@ -18,7 +18,10 @@ TRIAL_MARGINS_MS = (0, 1000, 2000, 4000, 8000, 16000)
 
 
 def end_rule_loss(spark: SparkSession, source: Source) -> DataFrame:
-    """Show the videos and tags that lose screen time when a merge keeps the last end instead of the largest."""
+    """Show the videos and tags that lose screen time when a merge keeps the last end instead of the largest.
+
+    A row has the number and total length of the islands under both rules, and the difference ``lost_ms``.
+    """
     tables = open_tables(spark, source)
     by_max = island_totals(tables, MAX_END).toDF(*VIDEO_TAG, "islands_max", "covered_max_ms")
     by_last = island_totals(tables, LAST_END).toDF(*VIDEO_TAG, "islands_last", "covered_last_ms")

@@ -8,7 +8,10 @@ from tagreel.operators.spacing import FirstFit, LongestTotal, pick_spaced
 from tests.loops import INTERVAL_TABLE, as_rows, best_schedule, first_fit, random_timelines
 from tests.support import grouped, listed
 
-TIMELINES = random_timelines(seed=6, timelines=150)
+# In the last timeline, more intervals reach into one block than are solved for at once.
+TIMELINES = random_timelines(seed=6, timelines=150) | {
+    150: [(900 + shift % 7, 1000 + shift) for shift in range(70)] + [(1000 + shift, 1090) for shift in range(0, 80, 9)]
+}
 any_gap_and_block = pytest.mark.parametrize(("gap_ms", "block_ms"), [(1, 1), (3, 7), (12, 5), (2, 30), (3, 1000)])
 
 
