@@ -40,7 +40,8 @@ def land_detections(
     if tables.live:
         rows = materialize(rows)
     table = landed_table(spark, output_folder(spark, output))
-    landed = table.rows_of(table.replace(rows.distinct(), keys=replaced))
+    # Rebalancing gives a quiet day one file, and shares a busy day among many tasks.
+    landed = table.rows_of(table.replace(rows.distinct().hint("rebalance", *DETECTOR_DAY), keys=replaced))
 
     read = rows.groupBy(DETECTOR_DAY).agg(F.count("*").alias("rows_read"))
     written = landed.groupBy(DETECTOR_DAY).agg(

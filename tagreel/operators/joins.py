@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tagreel.functions.times import MINUTE_MS
 from tagreel.operators.blocks import BLOCK, block_of, spread_over_blocks
 
-# Into how many parts a key is split. The lookup is copied as often, so one that is about as large as the
-# rows themselves takes few.
+# Into how many parts a key is split before adaptive execution splits those that are still too large. The lookup
+# is copied as often, so one that is about as large as the rows themselves takes few.
 SALTS, FEW_SALTS = 16, 2
 
 

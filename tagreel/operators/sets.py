@@ -19,7 +19,7 @@ def similar_sets(
     searched as one and always found. Other candidates come from MinHash bands: a pair of similarity s is
     missed with probability ``(1 - s ** rows_per_band) ** bands``, by default under 0.1% at 0.8.
     """
-    digest = F.unhex(F.substring(F.sha2(F.to_json("items"), 256), 1, 32))
+    digest = F.unhex(F.sha2(F.to_json("items"), 256))
     members = materialize(sets.withColumn("set_id", digest))
     distinct = members.groupBy("set_id", "items").agg(F.count("*").alias("members"))
     distinct = materialize(distinct.withColumn("buckets", _band_hashes(bands, rows_per_band)))

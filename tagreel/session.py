@@ -14,6 +14,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # The older format keeps no statistics by which a filter on time could skip files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A job compiles more classes than Spark keeps by default, and later batches and jobs need the same again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Noting the Python line behind every column expression takes longer than building the plans.

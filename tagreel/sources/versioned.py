@@ -127,11 +127,7 @@ class VersionedTable:
         """Write a change's rows without making them visible."""
         number = max((revision.number for revision in self.revisions()), default=0) + 1
         revision = Revision(number, uuid.uuid4().hex, kind, label)
-        rows = rows.select(*self._columns())
-        if self.partition_by:
-            # One file for a small partition, several tasks for a large one.
-            rows = rows.hint("rebalance", *self.partition_by)
-        rows.write.partitionBy(*self.partition_by).parquet(self.folder_of(revision))
+        rows.select(*self._columns()).write.partitionBy(*self.partition_by).parquet(self.folder_of(revision))
         return revision
 
     def commit(self, staged: Revision) -> Revision:
