@@ -3,7 +3,8 @@
 import json
 import uuid
 from collections import Counter, defaultdict
-from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, datetime
 from pathlib import Path
 from typing import NamedTuple
@@ -11,6 +12,7 @@ from typing import NamedTuple
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -131,6 +133,17 @@ def report(output: str, name: str) -> dict:
     return json.loads(path.read_text())
 
 
+def started_ahead(request: pytest.FixtureRequest, run: Callable) -> Iterator[dict[pytest.Item, Future]]:
+    """The body of a module's fixture that calls ``run`` with the parameters of each selected test, four at a time.
+
+    A job on tiny tables mostly waits for its own stages to start, so several fit on the cores at once.
+    """
+    tests = [test for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {test: pool.submit(run, **test.callspec.params) for test in tests}
+    pool.shutdown(cancel_futures=True)
+
+
 def _comparable(column: str, value: object) -> object:
     if isinstance(value, float):
         return float(f"{value:.9g}")

@@ -3,14 +3,15 @@
 import pytest
 
 from tagreel.cli import JOBS
-from tests.support import small_archive
+from tests.support import small_archive, started_ahead
 
 
 @pytest.fixture(scope="module")
-def empty_archive(tmp_path_factory):
-    return small_archive(tmp_path_factory.mktemp("empty"), recognition_class=[], original_video=[])
+def results(request, spark, tmp_path_factory):
+    archive = small_archive(tmp_path_factory.mktemp("empty"), recognition_class=[], original_video=[])
+    yield from started_ahead(request, lambda name: JOBS[name](spark.newSession(), archive).collect())
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_no_rows_in_no_rows_out(spark, empty_archive, name):
-    assert JOBS[name](spark, empty_archive).collect() == []
+def test_no_rows_in_no_rows_out(request, results, name):
+    assert results[request.node].result() == []
