@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tagreel.functions.rows import first_label
 from tagreel.functions.times import EPOCH, micros
-from tagreel.operators.joins import FEW_SALTS, join_lookup
+from tagreel.operators.joins import join_lookup
 from tagreel.plans.catalogue import only_videos
 from tagreel.plans.cuts import CUT_COLUMNS, CUT_TABLE, appearances, key_and_pad, tag_cuts, with_documents
 from tagreel.plans.islands import VIDEO_TAG, sightings
@@ -105,7 +105,7 @@ def cut_change_feed(
     tables = open_tables(spark, source).checked(*CUT_INPUTS).snapshot()
     seen, is_newer = sightings(tables, rules), F.col("detected_at") >= F.lit(earlier_run)
     changed = materialize(seen.where(is_newer).select(*VIDEO_TAG).distinct())
-    affected = join_lookup(seen, changed, VIDEO_TAG, "left_semi", FEW_SALTS)
+    affected = join_lookup(seen, changed, VIDEO_TAG, "left_semi")
     old, new = (key_and_pad(appearances(rows, rules), rules) for rows in (affected.where(~is_newer), affected))
 
     identity, content = ["cut_key", "video_id", "tag", "begin_ms"], F.struct("end_ms", "class1_name", "object_img")

@@ -14,7 +14,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagreel.operators.joins import FEW_SALTS, join_lookup
+from tagreel.operators.joins import join_lookup
 from tagreel.sources.storage import materialize
 
 ENDS = ("src", "dst")
@@ -140,7 +140,7 @@ def _own(name: str) -> Column:
 def _relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """The edges with both ends replaced by their labels."""
     for end in ENDS:
-        labelled = join_lookup(edges, labels.withColumnRenamed("node", end), end, salts=FEW_SALTS)
+        labelled = join_lookup(edges, labels.withColumnRenamed("node", end), end)
         edges = labelled.withColumn(end, F.col("label")).drop("label")
     return edges
 
@@ -150,5 +150,5 @@ def _follow(labels: DataFrame | None, coarser: DataFrame) -> DataFrame:
     if labels is None:
         return coarser
     onward = coarser.select(F.col("node").alias("label"), F.col("label").alias("onward"))
-    followed = join_lookup(labels, onward, "label", "left", FEW_SALTS)
+    followed = join_lookup(labels, onward, "label", "left")
     return followed.select("node", F.coalesce("onward", "label").alias("label"))

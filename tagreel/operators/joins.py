@@ -6,11 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagreel.functions.times import MINUTE_MS
-from tagreel.operators.blocks import BLOCK, block_of, spread_over_blocks
-
-# Into how many parts a key is split before adaptive execution splits those that are still too large. The lookup
-# is copied as often, so one that is about as large as the rows themselves takes few.
-SALTS, FEW_SALTS = 16, 2
+from tagreel.operators.blocks import BLOCK, is_first_copy, spread_over_blocks
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -19,22 +15,18 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", salts: int = SALTS
-) -> DataFrame:
+def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows with skewed keys to a lookup table. ``how`` is inner, left, left_semi or left_anti.
 
-    A lookup of checked, small size is broadcast. A larger one is joined on the key and a salt, which
-    splits every hot key, keeps later steps from inheriting a partitioning by that key, and leaves
-    adaptive execution free to split further. The salt is the row's input partition, so it spreads
-    identical rows too and is the same when a lost task runs again.
+    A lookup of checked, small size is broadcast. A larger one is shuffled, and adaptive execution splits
+    the partitions that a hot key fills, copying only their part of the lookup. It does that only for a
+    join that shares its shuffles with no step before or after it, so the key's hash is joined on as well.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    salted = rows.withColumn("salt", F.spark_partition_id() % salts)
-    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted.join(copies, [*keys, "salt"], how).drop("salt")
+    rows, lookup = (side.withColumn("key_hash", F.xxhash64(*keys)) for side in (rows, _typed_like(rows, lookup, keys)))
+    return rows.join(lookup, [*keys, "key_hash"], how).drop("key_hash")
 
 
 def join_overlapping(
@@ -43,19 +35,33 @@ def join_overlapping(
     """Pair the intervals of one key that share at least ``min_overlap_ms``; with 0, touching is enough.
 
     Returns the keys, both rows as the structs ``left`` and ``right``, and the shared stretch as
-    ``begin_ms`` and ``end_ms``. Only intervals in the same short block are compared, and a pair is
-    reported by the block in which its shared stretch begins, so the work follows the number of
-    overlaps and no pair comes twice.
+    ``begin_ms`` and ``end_ms``.
+    """
+    begin, end = F.greatest("left.begin_ms", "right.begin_ms"), F.least("left.end_ms", "right.end_ms")
+    pairs = block_mates(left, right, keys, block_ms).where(end - begin >= min_overlap_ms)
+    return pairs.select(*keys, "left", "right", begin.alias("begin_ms"), end.alias("end_ms"))
+
+
+def block_mates(left: DataFrame, right: DataFrame, keys: Sequence[str], block_ms: int = MINUTE_MS) -> DataFrame:
+    """Each pair of intervals that touch a common block, once, as the keys and the structs ``left`` and ``right``.
+
+    The first block that two intervals share is one in which at least one of them begins. The join key
+    says whose beginning a meeting is for, so two intervals that only pass through a block never meet there.
     """
+    begins, for_left, for_right = is_first_copy(block_ms), F.lit("left"), F.lit("right")
+    meetings = {
+        "left": F.when(begins, for_left).otherwise(for_right),
+        "right": F.explode(F.when(begins, F.array(for_left, for_right)).otherwise(F.array(for_left))),
+    }
 
     def side(intervals: DataFrame, name: str) -> DataFrame:
         row = F.struct(*(column for column in intervals.columns if column not in keys))
-        return spread_over_blocks(intervals, block_ms).select(*keys, BLOCK, row.alias(name))
+        copies = spread_over_blocks(intervals, block_ms)
+        return copies.select(*keys, BLOCK, meetings[name].alias("meeting"), row.alias(name))
 
-    begin, end = F.greatest("left.begin_ms", "right.begin_ms"), F.least("left.end_ms", "right.end_ms")
-    return (
-        side(left, "left")
-        .join(side(right, "right"), [*keys, BLOCK])
-        .where((end - begin >= min_overlap_ms) & (block_of(begin, block_ms) == F.col(BLOCK)))
-        .select(*keys, "left", "right", begin.alias("begin_ms"), end.alias("end_ms"))
-    )
+    return side(left, "left").join(side(right, "right"), [*keys, BLOCK, "meeting"]).select(*keys, "left", "right")
+
+
+def _typed_like(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The lookup with the rows' key types, since equal numbers of two types have different hashes."""
+    return lookup.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in keys})

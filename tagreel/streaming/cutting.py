@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagreel.functions.rows import first_label
-from tagreel.operators.joins import FEW_SALTS, join_lookup
+from tagreel.operators.joins import join_lookup
 from tagreel.plans.catalogue import only_videos, video_summaries
 from tagreel.plans.cuts import CUT_COLUMNS, CUT_TABLE, SIGHTING_TABLE, appearances, cut_each_appearance, tag_cuts
 from tagreel.plans.islands import VIDEO_TAG, sightings
@@ -93,5 +93,5 @@ def stream_requested_cuts(
 
 def _not_yet_in(table: VersionedTable, rows: DataFrame, key: str) -> DataFrame:
     """The distinct rows whose key the table lacks. The table is narrowed first, so that its history isn't shuffled."""
-    known = join_lookup(table.read().select(key), rows.select(key).distinct(), key, "left_semi", FEW_SALTS)
+    known = join_lookup(table.read().select(key), rows.select(key).distinct(), key, "left_semi")
     return rows.distinct().join(known, key, "left_anti")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagreel.functions.times import micros, period_no, period_start
-from tagreel.operators.joins import FEW_SALTS, join_lookup
+from tagreel.operators.joins import join_lookup
 from tagreel.operators.ordered import top_rows
 from tagreel.plans.detections import has_bad_times, has_image, tagged_detections
 from tagreel.streaming.runtime import CATCH_UP, Pace, StreamJob
@@ -83,7 +83,7 @@ def stream_premature_requests(
         # A plain bound on the time lets the scan skip the files of long ago.
         earliest = arrived.select(F.unix_micros(F.min("at"))).first()[0] or 0
         recent = events.read().where(F.col("at") >= F.timestamp_micros(F.lit(earliest - 2 * micros(within))))
-        nearby = join_lookup(_by_period(recent, within), touched, ["video_id", "period"], "left_semi", FEW_SALTS)
+        nearby = join_lookup(_by_period(recent, within), touched, ["video_id", "period"], "left_semi")
         premature.replace(_followed_requests(nearby, within), label)
 
     requests = job.requests().withColumnRenamed("requested_at", "at")

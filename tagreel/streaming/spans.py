@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagreel.operators.joins import FEW_SALTS, join_lookup
+from tagreel.operators.joins import join_lookup
 from tagreel.sources.storage import materialize
 
 
@@ -22,10 +22,10 @@ def spans_of(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
 def touching(stored: DataFrame, spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The intervals that overlap or touch their key's span."""
     meets = (F.col("begin_ms") <= F.col("span_end")) & (F.col("span_begin") <= F.col("end_ms"))
-    return join_lookup(stored, spans, keys, salts=FEW_SALTS).where(meets).select(*stored.columns)
+    return join_lookup(stored, spans, keys).where(meets).select(*stored.columns)
 
 
 def beginning_in(stored: DataFrame, spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The intervals that begin within their key's span."""
     inside = F.col("begin_ms").between(F.col("span_begin"), F.col("span_end"))
-    return join_lookup(stored, spans, keys, salts=FEW_SALTS).where(inside).select(*stored.columns)
+    return join_lookup(stored, spans, keys).where(inside).select(*stored.columns)
