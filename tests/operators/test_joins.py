@@ -1,11 +1,12 @@
-"""Salted and blocked joins return what the plain join returns."""
+"""Lookup and overlap joins return what the plain join returns."""
 
 from collections import Counter
 from itertools import product
 
 import pytest
 
-from tagreel.operators.joins import fits_broadcast, join_lookup, join_overlapping
+from tagreel.functions.times import DAY_MS
+from tagreel.operators.joins import block_mates, fits_broadcast, join_lookup, join_overlapping
 from tagreel.session import session_settings
 from tests.loops import INTERVAL_TABLE, as_rows, random_timelines
 from tests.support import bag
@@ -34,3 +35,14 @@ def test_every_overlap_comes_once(spark, block_ms, min_overlap_ms):
     shared = ((key, max(a[0], b[0]), min(a[1], b[1])) for key in RIGHT for a, b in product(LEFT[key], RIGHT[key]))
     expected = Counter((key, begin, end) for key, begin, end in shared if end - begin >= min_overlap_ms)
     assert bag(found, "key", "begin_ms", "end_ms") == expected
+
+
+def test_long_tracks_are_compared_once_however_many_blocks_they_share(spark):
+    tracks = spark.createDataFrame([(1, 25_000 * number, 2 * DAY_MS) for number in range(100)], INTERVAL_TABLE)
+    assert block_mates(tracks, tracks, ["key"]).count() == 100 * 100
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_keys_of_different_widths_still_match(spark):
+    rows, lookup = spark.range(5).selectExpr("int(id) AS key"), spark.range(3, 2**33, 2**32).toDF("key")
+    assert bag(join_lookup(rows, lookup, "key")) == bag(join_lookup(lookup, rows, "key")) == {(3,): 1}

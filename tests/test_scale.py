@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tagreel import open_tables, timelines
+from tagreel import jobs, open_tables, timelines
 from tagreel.operators.intervals import merge_in_blocks
 from tagreel.operators.joins import join_lookup
 from tagreel.plans.catalogue import only_videos
@@ -17,14 +17,22 @@ from tagreel.session import session_settings
 from tests.support import Detection, listed, small_archive
 
 HOT_STEPS = {
-    "catalogue join": lambda tables: join_lookup(tables.detections.repartition(16), tables.videos, "video_id"),
     "merge within blocks": lambda tables: merge_in_blocks(sightings(tables), VIDEO_TAG),
     "largest-end merge": islands,
     "last-end merge": lambda tables: islands(tables, LAST_END),
     "sweep": island_points,
     "slices": lambda tables: timelines.slices_min_length(tables.spark, tables),
+}
+HOT_JOINS = {
+    "catalogue join": lambda tables: join_lookup(tables.detections.repartition(16), tables.videos, "video_id"),
     "cut": tag_cuts,
 }
+# Adaptive execution with its sizes scaled down to these tables.
+TINY_PARTITIONS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+}
 
 
 @pytest.fixture
@@ -43,10 +51,11 @@ def one_long_video(tmp_path_factory) -> str:
 
 
 @pytest.mark.usefixtures("no_broadcasts")
-@pytest.mark.parametrize("step", HOT_STEPS)
+@pytest.mark.parametrize("step", HOT_STEPS | HOT_JOINS)
 def test_one_tag_in_one_video_is_shared_among_tasks(spark, one_long_video, step):
-    with session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}):
-        rows = HOT_STEPS[step](open_tables(spark, one_long_video))
+    settings = TINY_PARTITIONS if step in HOT_JOINS else {"spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, {**settings, "spark.sql.shuffle.partitions": "16"}):
+        rows = (HOT_STEPS | HOT_JOINS)[step](open_tables(spark, one_long_video))
         per_task = listed(rows.withColumn("task", F.spark_partition_id()).groupBy("task").count(), "count")
     assert max(per_task) < sum(per_task) / 3
 
@@ -68,3 +77,10 @@ def test_a_report_reads_only_the_tables_and_columns_that_it_needs(spark, sample_
 @pytest.mark.usefixtures("no_broadcasts")
 def test_nothing_is_broadcast_beyond_the_threshold(spark, sample_archive, plan_of):
     assert "Broadcast" not in plan_of(tag_cuts(open_tables(spark, sample_archive)))
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_large_lookup_is_not_copied_and_lets_filters_through(spark, sample_archive, plan_of):
+    plan = plan_of(jobs.playable_annotations(spark, sample_archive).where("video_id = 42"))
+    assert plan.count("EqualTo(media_id,42)") == 4
+    assert "Generate" not in plan
