@@ -1,23 +1,20 @@
 """Tag vectors learned from video timelines, for widening searches that find too few slots."""
 
-import math
-
 from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagreel.operators.blocks import BLOCK, block_of
+from tagreel.functions.times import HOUR_MS
+from tagreel.operators.blocks import block_of
 from tagreel.operators.neighbours import nearest_by_cosine
+from tagreel.operators.ordered import with_row_numbers
 from tagreel.plans.islands import islands
 from tagreel.sources.storage import materialize, no_rows, output_folder, write_table
-from tagreel.sources.tables import Source, Tables, open_tables
+from tagreel.sources.tables import Source, open_tables
 
-# Word2Vec trains a model per partition and averages them, which only works if each sees enough words.
-WORDS_PER_PARTITION = 50_000
-# Training goes over the archive until each partition has seen this many words, so a large one is read once.
-WORDS_TO_SEE = 250_000
-MAX_EPOCHS = 10
+# A timeline is read in sentences of this many tags, each of which also repeats a window of the one before.
+SENTENCE_TAGS, WINDOW = 500, 5
 
 
 def related_tag_embeddings(
@@ -26,32 +23,34 @@ def related_tag_embeddings(
     output: str | None = None,
     places: int = 10,
     dimensions: int = 32,
+    epochs: int = 8,
+    partitions: int = 4,
     seed: int = 0,
 ) -> DataFrame:
     """List each tag's nearest tags by the cosine ``similarity`` of Word2Vec vectors, best ``place`` first.
 
     Tags get similar vectors if they appear among the same neighbours. The vectors are kept in
-    ``<output>/tag_vectors``. A tag that never has a neighbour gets none.
+    ``<output>/tag_vectors``. A tag that never has a neighbour gets none. In each epoch a model is trained on each
+    of the ``partitions`` and the models are averaged, so a large archive wants more partitions and fewer epochs.
     """
-    sentences = materialize(_sentences(open_tables(spark, source)))
-    vectors = write_table(_learn_vectors(sentences, dimensions, seed), f"{output_folder(spark, output)}/tag_vectors")
+    sentences = materialize(sentences_of(islands(open_tables(spark, source))))
+    learner = Word2Vec(vectorSize=dimensions, maxIter=epochs, numPartitions=partitions, seed=seed)
+    vectors = write_table(_learn_vectors(sentences, learner), f"{output_folder(spark, output)}/tag_vectors")
     return nearest_by_cosine(vectors.toDF("name", "vector"), places).toDF("tag", "place", "related_tag", "similarity")
 
 
-def _sentences(tables: Tables) -> DataFrame:
-    """The ``tags`` that appear within one block of a video, in their order."""
-    in_order = F.sort_array(F.collect_list(F.struct("begin_ms", "tag")))["tag"]
-    blocks = islands(tables).withColumn(BLOCK, block_of("begin_ms")).repartition("video_id", BLOCK)
-    return blocks.groupBy("video_id", BLOCK).agg(in_order.alias("tags")).where(F.array_size("tags") > 1).select("tags")
+def sentences_of(merged: DataFrame, length: int = SENTENCE_TAGS, block_ms: int = HOUR_MS) -> DataFrame:
+    """Each video's ``tags`` in playing order, cut so that any two within a window share a sentence."""
+    numbered = with_row_numbers(merged, ["video_id"], ["begin_ms", "tag"], block_of("begin_ms", block_ms), "number")
+    own, following = (F.floor((F.col("number") - 1 + ahead) / length) for ahead in (0, WINDOW))
+    dealt = numbered.withColumn("sentence", F.explode(F.sequence(own, following))).repartition("video_id", "sentence")
+    in_order = F.sort_array(F.collect_list(F.struct("number", "tag")))["tag"]
+    sentences = dealt.groupBy("video_id", "sentence").agg(in_order.alias("tags"), F.max(own).alias("last"))
+    return sentences.where((F.col("sentence") == F.col("last")) & (F.array_size("tags") > 1)).select("tags")
 
 
-def _learn_vectors(sentences: DataFrame, dimensions: int, seed: int) -> DataFrame:
-    spark = sentences.sparkSession
-    words = sentences.select(F.sum(F.array_size("tags"))).first()[0]
-    if not words:
-        return no_rows(spark, "tag string, vector array<double>")
-    partitions = min(math.ceil(words / WORDS_PER_PARTITION), spark.sparkContext.defaultParallelism)
-    epochs = min(math.ceil(WORDS_TO_SEE * partitions / words), MAX_EPOCHS)
-    learner = Word2Vec(vectorSize=dimensions, minCount=1, maxIter=epochs, numPartitions=partitions, seed=seed)
-    vectors = learner.setInputCol("tags").fit(sentences).getVectors()
+def _learn_vectors(sentences: DataFrame, learner: Word2Vec) -> DataFrame:
+    if sentences.isEmpty():
+        return no_rows(sentences.sparkSession, "tag string, vector array<double>")
+    vectors = learner.setInputCol("tags").setMinCount(1).setWindowSize(WINDOW).fit(sentences).getVectors()
     return vectors.select(F.col("word").alias("tag"), vector_to_array("vector").alias("vector"))

@@ -3,62 +3,74 @@
 Sparse unit vectors are all nearly equally far apart, so Euclidean k-means started from single rows,
 as MLlib's is, ends with a few huge clusters and many singletons. Here the first steps compare by
 angle, which doesn't favour large clusters, and the Euclidean steps go on from their means.
+
+The centres have one value per cluster and distinct item, so the items should come from a dictionary.
 """
 
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The model travels with the tasks, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Items are folded into this many features, which bounds the model sent to the tasks whatever the data holds.
-FEATURES = 2**18
 ANGULAR_STEPS = 5
-MAX_STEPS = 60
-# Pseudo-features under which a step also sums a cluster's members, and those of them that just moved in.
-MEMBERS, MOVED = -1, -2
+# What a step sums per cluster: its members' components by item, its members, and those of them that just moved in.
+COMPONENT, MEMBERS, MOVED = range(3)
+# A set this near to a centre is that centre, but for rounding.
+SAME_PLACE = 1e-9
 
 
 @dataclass(frozen=True)
 class Centres:
-    """Cluster centres: one row of ``values`` per ascending feature, and one column per cluster."""
+    """Cluster centres: one row of ``values`` per ascending item, and one column per cluster."""
 
-    features: np.ndarray
+    items: np.ndarray
     values: np.ndarray
     by_angle: bool
 
-    def nearest(self, sets: pa.ListArray) -> np.ndarray:
-        """The number of the centre nearest to each non-empty set."""
-        features, rows, components = _entries(sets)
-        places = np.minimum(np.searchsorted(self.features, features), len(self.features) - 1)
-        components = np.where(self.features[places] == features, components, 0)
+    def distances(self, sets: pa.ListArray) -> np.ndarray:
+        """Each non-empty set's squared distance to each centre, or by angle to that centre's unit vector."""
+        items, rows, components = _entries(sets)
+        places = np.minimum(np.searchsorted(self.items, items), len(self.items) - 1)
+        components = np.where(self.items[places] == items, components, 0)
         products = np.column_stack([np.bincount(rows, centre[places] * components) for centre in self.values.T])
         squares = (self.values**2).sum(axis=0)
-        return (products / np.sqrt(squares) if self.by_angle else 2 * products - squares).argmax(axis=1)
+        return 2 - 2 * products / np.sqrt(squares) if self.by_angle else 1 - 2 * products + squares
+
+    def nearest(self, sets: pa.ListArray) -> np.ndarray:
+        """The number of the centre nearest to each set."""
+        return self.distances(sets).argmin(axis=1)
 
 
 def cluster_sets(sets: DataFrame, items: str, clusters: int, seed: int = 0, settled_share: float = 0.98) -> DataFrame:
     """Add ``cluster_no``, from 0, such that ``settled_share`` of the rows lie nearest to their own cluster's mean.
 
-    Every step scans the sets and shuffles only sums, so pass them materialized.
+    Steps go on until that holds. A cluster that loses all members starts again from the set that is furthest
+    from every centre. Every step scans the sets and shuffles only sums, so pass them materialized.
     """
-    first = sets.select(items).distinct().orderBy(F.xxhash64(F.lit(seed), items), items).limit(clusters)
-    starts = first.toArrow()[items].combine_chunks()
+    vectors = sets.select(items)
+    starts = _first_sets(vectors, F.xxhash64(F.lit(seed), items), clusters)
     if not len(starts):
         return sets.withColumn("cluster_no", F.lit(0))
-    previous = current = _means(_sums(starts, np.arange(len(starts)), np.zeros(len(starts))), by_angle=True)
-    for step in range(1, MAX_STEPS + 1):
-        sums = _step(sets.select(items), previous, current)
-        moved, members = (sums["total"][sums["feature"] == kind].sum() for kind in (MOVED, MEMBERS))
-        if not current.by_angle and moved <= (1 - settled_share) * members:
+    previous = current = _means(_alone(starts, 0), by_angle=True)
+    is_complete = False
+    for step in count(1):
+        sums = _step(vectors, previous, current)
+        moved, members = (sums.filter(pc.field("kind") == kind)["total"].to_numpy() for kind in (MOVED, MEMBERS))
+        if is_complete and not current.by_angle and moved.sum() <= (1 - settled_share) * members.sum():
             break
+        furthest = _furthest_sets(vectors, _means(sums, by_angle=False), len(starts) - len(members))
+        is_complete = not len(furthest)
+        sums = sums if is_complete else pa.concat_tables([sums, _alone(furthest, clusters)])
         previous, current = current, _means(sums, by_angle=step < ANGULAR_STEPS)
 
     @F.arrow_udf("int")
@@ -68,41 +80,63 @@ def cluster_sets(sets: DataFrame, items: str, clusters: int, seed: int = 0, sett
     return sets.withColumn("cluster_no", cluster_no(items))
 
 
-def _step(sets: DataFrame, previous: Centres, current: Centres) -> dict[str, np.ndarray]:
+def _first_sets(vectors: DataFrame, order: Column, wanted: int) -> pa.ListArray:
+    return vectors.distinct().orderBy(order, vectors[0]).limit(wanted).toArrow()[0].combine_chunks()
+
+
+def _furthest_sets(vectors: DataFrame, centres: Centres, wanted: int) -> pa.Array:
+    if not wanted:
+        return pa.array([])
+
+    @F.arrow_udf("double")
+    def distance(batch: pa.Array) -> pa.Array:
+        return pa.array(centres.distances(batch).min(axis=1))
+
+    apart = vectors.withColumn("distance", distance(vectors[0])).where(F.col("distance") > SAME_PLACE)
+    return _first_sets(apart, F.desc("distance"), wanted)
+
+
+def _step(vectors: DataFrame, previous: Centres, current: Centres) -> pa.Table:
     """Assign every set to its nearest current centre, and total the clusters."""
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             before, now = previous.nearest(batch[0]), current.nearest(batch[0])
-            yield pa.record_batch(_sums(batch[0], now, before != now))
+            yield from _sums(batch[0], now, before != now).to_batches()
 
-    partial = sets.mapInArrow(partial_sums, "cluster bigint, feature bigint, total double")
-    totals = partial.groupBy("cluster", "feature").agg(F.sum("total").alias("total")).toArrow()
-    return {name: totals[name].to_numpy() for name in totals.column_names}
+    partial = vectors.mapInArrow(partial_sums, "cluster bigint, kind bigint, item bigint, total double")
+    return partial.groupBy("cluster", "kind", "item").agg(F.sum("total").alias("total")).toArrow()
 
 
 def _entries(sets: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The feature, row number and vector component of every item."""
+    """Every item with its row number and vector component."""
     sizes = sets.value_lengths().to_numpy()
     rows = np.repeat(np.arange(len(sets)), sizes)
-    return sets.flatten().to_numpy() % FEATURES, rows, 1 / np.sqrt(sizes)[rows]
+    return sets.flatten().to_numpy(), rows, 1 / np.sqrt(sizes)[rows]
+
+
+def _sums(sets: pa.ListArray, assigned: np.ndarray, moved: np.ndarray) -> pa.Table:
+    """The ``total`` per ``cluster``, ``kind`` and, for components, ``item``."""
+    items, rows, components = _entries(sets)
+    terms = {
+        "cluster": np.concatenate([assigned[rows], assigned, assigned]),
+        "kind": np.repeat([COMPONENT, MEMBERS, MOVED], [len(items), len(sets), len(sets)]),
+        "item": np.concatenate([items, np.zeros(2 * len(sets), np.int64)]),
+        "total": np.concatenate([components, np.ones(len(sets)), moved]),
+    }
+    grouped = pa.table(terms).group_by(["cluster", "kind", "item"], use_threads=False)
+    return grouped.aggregate([("total", "sum")]).rename_columns({"total_sum": "total"})
 
 
-def _sums(sets: pa.ListArray, assigned: np.ndarray, moved: np.ndarray) -> dict[str, np.ndarray]:
-    """The ``total`` of the sets' components per ``cluster`` and ``feature``, the two pseudo-features included."""
-    features, rows, components = _entries(sets)
-    features = np.concatenate([features, np.full(len(sets), MEMBERS), np.full(len(sets), MOVED)])
-    clusters = np.concatenate([assigned[rows], assigned, assigned])
-    width = assigned.max() + 1
-    cells, places = np.unique(features * width + clusters, return_inverse=True)
-    totals = np.bincount(places, np.concatenate([components, np.ones(len(sets)), moved]))
-    return {"cluster": cells % width, "feature": cells // width, "total": totals}
+def _alone(sets: pa.ListArray, first_cluster: int) -> pa.Table:
+    """The sums of new clusters that each hold one of the sets."""
+    return _sums(sets, first_cluster + np.arange(len(sets)), np.zeros(len(sets)))
 
 
-def _means(sums: dict[str, np.ndarray], by_angle: bool) -> Centres:
+def _means(sums: pa.Table, by_angle: bool) -> Centres:
     """The centres of the clusters that have members."""
-    features, rows = np.unique(sums["feature"], return_inverse=True)
-    clusters, columns = np.unique(sums["cluster"], return_inverse=True)
-    totals = np.zeros((len(features), len(clusters)))
-    totals[rows, columns] = sums["total"]
-    return Centres(features[features >= 0], totals[features >= 0] / totals[features == MEMBERS], by_angle)
+    components, members = (sums.filter(pc.field("kind") == kind).sort_by("cluster") for kind in (COMPONENT, MEMBERS))
+    items, rows = np.unique(components["item"], return_inverse=True)
+    totals = np.zeros((len(items), len(members)))
+    totals[rows, np.searchsorted(members["cluster"], components["cluster"])] = components["total"]
+    return Centres(items, totals / members["total"].to_numpy(), by_angle)

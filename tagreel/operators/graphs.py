@@ -8,8 +8,8 @@ links in one row, and are meant for graphs whose nodes a dictionary bounds.
 """
 
 import math
-from collections.abc import Sequence
 from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +18,8 @@ from tagreel.operators.joins import join_lookup
 from tagreel.sources.storage import materialize
 
 ENDS = ("src", "dst")
+# A smaller gain in modularity may be a rounding error.
+MIN_GAIN = 1e-12
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -72,47 +74,72 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7,
     )
 
 
-def communities(edges: DataFrame, moves_by_level: Sequence[int] = (4, 3, 3), final_moves: int = 3) -> DataFrame:
+def communities(edges: DataFrame) -> DataFrame:
     """Give every ``node`` the ``label`` of a community, so that much weight lies within communities.
 
     This is the Louvain method (Blondel et al., 2008) with simultaneous moves: nodes go where modularity
-    gains most, then each community is contracted to a node and the moves start again. The final moves
-    are those of single nodes once more.
+    gains most, then each community is contracted to a node and the moves start again, until a level merges
+    nothing. Single nodes move last, so in the end none would gain by moving.
     """
-    links, labels = both_ways(edges), None
+    links = both_ways(edges)
     single_nodes = nodes = materialize(_neighbour_lists(links))
     total = nodes.select(F.sum("degree")).first()[0] or 1
-    for level, moves in enumerate(moves_by_level):
-        if labels is not None:
-            contracted = _relabel(links, labels).groupBy(*ENDS).agg(F.sum("weight").alias("weight"))
-            nodes = materialize(_neighbour_lists(contracted))
-        alone = nodes.select("node", F.col("node").alias("label"))
-        labels = materialize(_follow(labels, _move_nodes(alone, nodes, total, moves, seed=level)))
-    return _move_nodes(labels, single_nodes, total, final_moves, seed=len(moves_by_level))
-
-
-def _move_nodes(labels: DataFrame, nodes: DataFrame, total: float, moves: int, seed: int) -> DataFrame:
-    """Move nodes, several times over, to the neighbouring community that raises modularity most."""
-    state = labels.join(nodes, "node").select(
-        "node", "label", F.col("degree").alias("mass"), F.xxhash64(F.lit(seed), "node").alias("dice")
-    )
+    labels = nodes.select("node", F.col("node").alias("label"))
+    while moved := _move_nodes(nodes.select("node", F.col("node").alias("label")), nodes, total):
+        labels = materialize(_follow(labels, moved))
+        contracted = _relabel(links, labels).groupBy(*ENDS).agg(F.sum("weight").alias("weight"))
+        nodes = materialize(_neighbour_lists(contracted))
+    return _move_nodes(labels, single_nodes, total) or labels
+
+
+class _Survey(NamedTuple):
+    """A partition with each node's best move, its modularity up to a constant, and the largest ``gain`` of any."""
+
+    nodes: DataFrame
+    modularity: float
+    best_gain: float
+
+
+def _move_nodes(labels: DataFrame, nodes: DataFrame, total: float) -> DataFrame | None:
+    """Move nodes between neighbouring communities until none would raise modularity. None if none ever would.
+
+    Moves that are made together can spoil one another. A step that doesn't raise modularity is taken back, and
+    tried again with fewer nodes. The best move alone always raises it.
+    """
+    first = survey = _survey(labels, nodes, total)
+    setbacks = 0
+    for step in count():
+        if survey.best_gain <= MIN_GAIN:
+            return None if survey is first else survey.nodes.select("node", "label")
+        lot = F.pmod(F.xxhash64(F.lit(step), "node"), 2**30) / 2**30
+        # If all moved at once, neighbours would keep swapping places. So a move to a smaller community needs luck.
+        is_lucky = lot < F.when(F.col("to_larger"), 1).otherwise(0.75) / 4**setbacks
+        is_best = F.col("node") == survey.nodes.select(F.max_by("node", F.struct("gain", "node"))).scalar()
+        label = F.when((F.col("gain") > MIN_GAIN) & (is_lucky | is_best), F.col("best")).otherwise(F.col("label"))
+        tried = _survey(survey.nodes.select("node", label.alias("label")), nodes, total)
+        survey, setbacks = (tried, 0) if tried.modularity > survey.modularity + MIN_GAIN / 2 else (survey, setbacks + 1)
+
+
+def _survey(labels: DataFrame, nodes: DataFrame, total: float) -> _Survey:
+    state = labels.join(nodes.select("node", F.col("degree").alias("mass")), "node")
+    sized = state.withColumn("volume", F.sum("mass").over(Window.partitionBy("label")))
+    offers = _messages(sized, nodes).groupBy("dst", "label", "volume")
+    offers = offers.agg(F.sum("weight").alias("weight"), _own("mass").alias("mass"))
     mass = F.max("mass").over(Window.partitionBy("dst"))
-    gain = F.col("weight") - mass / total * (F.col("volume") - F.zeroifnull("mass"))
-    option = F.struct("gain", "label", "volume")
+    fit = (F.col("weight") - mass / total * (F.col("volume") - F.zeroifnull("mass"))) / total
+    option = F.struct("fit", "label", "volume")
     best, current = F.max(option), F.max(F.when(F.isnotnull("mass"), option))
-    # If all moved at once, neighbours would keep swapping places. So a move to a smaller community needs luck.
-    goes = (best["volume"] > current["volume"]) | (F.max("dice") < 0)
-    moved = (
-        F.when(goes, best["label"]).otherwise(current["label"]).alias("label"),
-        F.max("mass").alias("mass"),
-        F.xxhash64(F.max("dice")).alias("dice"),
+    surveyed = offers.withColumn("fit", fit).groupBy(F.col("dst").alias("node"))
+    surveyed = materialize(
+        surveyed.agg(
+            current["label"].alias("label"),
+            current["fit"].alias("fit"),
+            best["label"].alias("best"),
+            (best["fit"] - current["fit"]).alias("gain"),
+            (best["volume"] > current["volume"]).alias("to_larger"),
+        )
     )
-    for _ in range(moves):
-        sized = state.withColumn("volume", F.sum("mass").over(Window.partitionBy("label")))
-        offers = _messages(sized, nodes).groupBy("dst", "label", "volume")
-        offers = offers.agg(F.sum("weight").alias("weight"), _own("mass").alias("mass"), _own("dice").alias("dice"))
-        state = offers.withColumn("gain", gain).groupBy(F.col("dst").alias("node")).agg(*moved)
-    return state.select("node", "label")
+    return _Survey(surveyed, *surveyed.select(F.zeroifnull(F.sum("fit")), F.zeroifnull(F.max("gain"))).first())
 
 
 def _neighbour_lists(links: DataFrame) -> DataFrame:

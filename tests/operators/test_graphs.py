@@ -6,7 +6,7 @@ from itertools import combinations, pairwise
 import pytest
 
 from tagreel.operators.graphs import communities, connected_components, page_rank
-from tests.loops import exact_page_rank
+from tests.loops import exact_page_rank, modularity
 from tests.support import grouped, listed
 
 EDGE_TABLE = "src bigint, dst bigint, weight bigint"
@@ -42,3 +42,11 @@ def test_communities_recover_planted_groups(spark):
     ]
     labels = communities(spark.createDataFrame(edges, EDGE_TABLE))
     assert partition(labels) == [list(range(first, first + 20)) for first in range(0, 120, 20)]
+
+
+def test_no_node_would_gain_by_leaving_its_community(spark):
+    dice = random.Random(3)
+    edges = [(a, b, dice.randint(1, 9)) for a, b in combinations(range(90), 2) if dice.random() < 0.1]
+    labels = dict(listed(communities(spark.createDataFrame(edges, EDGE_TABLE))))
+    moves = (labels | {node: label} for node in labels for label in set(labels.values()))
+    assert max(modularity(edges, moved) for moved in moves) == pytest.approx(modularity(edges, labels))

@@ -75,7 +75,11 @@ def test_percentiles_are_values_that_occur(rows):
     ]
 
 
-def test_context_ends_with_the_block(spark):
-    words = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (4, "d"), (12, "e")], "position int, word string")
-    found = with_context(words, [], ["position"], "word", width=2, block_ms=10)
-    assert ["".join(context) for _, context in listed(found, "position", "context")] == ["bc", "acd", "abd", "bc", ""]
+@any_block_width
+def test_context_reaches_across_blocks(rows, block_ms):
+    expected = [
+        (key, *row, tuple(end for _, end in timeline[max(place - 2, 0) : place] + timeline[place + 1 : place + 3]))
+        for key, timeline in TIMELINES.items()
+        for place, row in enumerate(timeline)
+    ]
+    assert listed(with_context(rows, ["key"], ORDER, "end_ms", width=2, block_ms=3 * block_ms)) == expected

@@ -7,9 +7,12 @@ import numpy as np
 import pytest
 
 from tagreel import models
+from tagreel.models.embeddings import sentences_of
+from tagreel.operators import clustering
 from tests.support import Detection, bag, grouped, listed, report, small_archive, stated
 from tests.themed_archive import (
     CLASSES_PER_THEME,
+    LONER,
     STRAY,
     THEMES,
     VIDEOS,
@@ -70,6 +73,22 @@ def test_fewer_distinct_videos_than_clusters(spark, tmp_path):
     assert [row[2] for row in found] == [0, 0, 0]
 
 
+def test_class_ids_that_are_far_apart_stay_apart(spark, tmp_path):
+    archive = small_archive(tmp_path, [Detection(video, (video - 2) * 2**40, 0, 1) for video in range(12)])
+    assert listed(models.cluster_videos(spark, archive), "cluster_no") == list(range(12))
+
+
+def test_a_cluster_that_loses_its_members_starts_again(spark, tmp_path, monkeypatch):
+    first_sets = clustering._first_sets
+
+    def with_equal_starts(vectors, order, wanted):
+        return first_sets(vectors, order, wanted).take([0] * wanted if wanted == 12 else list(range(wanted)))
+
+    monkeypatch.setattr(clustering, "_first_sets", with_equal_starts)
+    archive = small_archive(tmp_path, [Detection(video, video % 15, 0, 1) for video in range(30)])
+    assert set(listed(models.cluster_videos(spark, archive), "cluster_no")) == set(range(12))
+
+
 def test_suggested_faces_beat_the_most_popular_ones(spark, archive, output):
     suggestions = listed(models.suggest_missed_faces(spark, archive, output))
     training = PAIRS - HIDDEN
@@ -103,13 +122,21 @@ def test_a_short_list_if_few_faces_are_known(spark, tmp_path):
 
 def test_related_tags_share_a_theme(spark, archive, output):
     related = listed(models.related_tag_embeddings(spark, archive, output))
-    assert len(related) == 10 * THEMES * CLASSES_PER_THEME
-    assert mean(theme_of(tag) == theme_of(other) for tag, _, other, _ in related) > 0.95
+    assert len(related) == 10 * (THEMES * CLASSES_PER_THEME + 1)
+    themed = [(tag, other) for tag, _, other, _ in related if tag != LONER]
+    assert mean(other != LONER and theme_of(tag) == theme_of(other) for tag, other in themed) > 0.95
     stored = spark.read.parquet(f"{output}/tag_vectors").collect()
     vectors = {tag: vector / np.linalg.norm(vector) for tag, vector in stored}
     assert all(similarity == pytest.approx(vectors[tag] @ vectors[other]) for tag, _, other, similarity in related)
 
 
+@pytest.mark.parametrize("block_ms", [1, 40, 10**6])
+def test_sentences_follow_the_timeline_whatever_the_blocks(spark, block_ms):
+    rows = [(1, tag, 30 * place) for place, tag in enumerate("abcdefghijklmnop")] + [(2, "alone", 0)]
+    sentences = sentences_of(spark.createDataFrame(rows, "video_id int, tag string, begin_ms bigint"), 8, block_ms)
+    assert list(map("".join, listed(sentences, "tags"))) == ["abcdefgh", "defghijklmnop"]
+
+
 def test_planted_strays_get_the_highest_scores(spark, archive):
     strays = {row[:4] for row in themed_faces() if row.object_img == STRAY}
     scored = models.score_spurious_detections(spark, archive)
