@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tagreel.operators.blocks import block_of
 from tagreel.operators.ordered import with_context
-from tagreel.operators.recommending import recommend
+from tagreel.operators.recommending import recommend, recommend_popular
 from tagreel.plans.detections import valid_detections
 from tagreel.session import run_together
 from tagreel.sources.storage import materialize, output_folder, write_report, write_table
@@ -35,15 +35,14 @@ def suggest_missed_faces(
     casts = training.groupBy("video_id").agg(F.sort_array(F.collect_set("class_id")).alias("items"))
     casts, links = run_together(spark, lambda: materialize(casts), lambda: materialize(_companions(training)))
 
-    def suggested(model: DataFrame) -> DataFrame:
-        best = recommend(casts, "video_id", model, places).withColumnRenamed("item", "class_id")
-        marked = best.join(hidden.withColumn("hit", F.lit(True)), PAIR, "left").fillna({"hit": False})
-        return marked.select("video_id", "place", "class_id", "score", "hit")
+    def marked(best: DataFrame) -> DataFrame:
+        best = best.withColumnRenamed("item", "class_id").join(hidden.withColumn("hit", F.lit(True)), PAIR, "left")
+        return best.fillna({"hit": False}).select("video_id", "place", "class_id", "score", "hit")
 
     suggestions, baseline_hits, hidden_pairs = run_together(
         spark,
-        lambda: write_table(suggested(links), f"{output}/suggestions"),
-        lambda: suggested(links.where(F.col("weight") == 0)).where("hit").count(),
+        lambda: write_table(marked(recommend(casts, "video_id", links, places)), f"{output}/suggestions"),
+        lambda: marked(recommend_popular(casts, "video_id", places)).where("hit").count(),
         hidden.count,
     )
     figures = {"hidden": hidden_pairs, "hits": suggestions.where("hit").count(), "baseline_hits": baseline_hits}

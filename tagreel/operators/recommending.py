@@ -1,49 +1,78 @@
-"""Recommending items to baskets by the votes of the items already in them."""
+"""Recommending items to baskets. A basket is a row with a key and distinct ``items``, which a dictionary bounds."""
 
 import math
-from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tagreel.operators.joins import join_lookup
 from tagreel.operators.ordered import top_rows
 
-# The most links that are broadcast at once, about 80 MB. A larger model is applied in slices.
-MAX_BROADCAST_LINKS = 4_000_000
+# A task multiplies matrices of about this many cells at a time.
+CELLS_AT_ONCE = 2**23
+# Weights are rounded to multiples of this, so that their sums are exact whatever their order.
+WEIGHT_UNIT = 2.0**-30
 
 
 def recommend(
-    baskets: DataFrame, key: str, links: DataFrame, places: int, max_links: int = MAX_BROADCAST_LINKS
+    baskets: DataFrame, key: str, links: DataFrame, places: int, tile_baskets: int = 20_000, tile_items: int = 256
 ) -> DataFrame:
     """The best ``item``s that each basket lacks, with their ``score`` and ``place``.
 
-    A basket has a key and ascending ``items``. A link is a vote of some ``weight`` from a ``voter`` for an
-    ``item``, and holds that item's ``popularity``, which breaks ties. Every vote is counted, but inside
-    the tasks: as rows they would outnumber the input many times over. Pass both tables materialized.
+    A link is a vote of some ``weight`` from a ``voter`` for an ``item``, and holds that item's ``popularity``,
+    which breaks ties. Every vote is counted, but as rows they would outnumber the input many times over. So
+    each task multiplies a tile of baskets by the links of a tile of items, and passes on only the best few
+    offers per basket. Pass both tables materialized.
     """
-    slices = max(math.ceil(links.count() / max_links), 1)
-    parts = (links.where(F.pmod(F.xxhash64("item"), slices) == number) for number in range(slices))
-    offers = reduce(DataFrame.union, (_best_of_slice(baskets, key, part, places) for part in parts))
+    rows = max(math.ceil(baskets.count() / tile_baskets), 1)
+    columns = max(math.ceil(links.select("item").distinct().count() / tile_items), 1)
+
+    def own(name: str, tiles: int) -> Column:
+        return F.pmod(F.hash(name), tiles)
+
+    def every(tiles: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(tiles - 1)))
+
+    def best_offers(tile: pa.Table, votes: pa.Table) -> pa.Table:
+        if not len(tile) or not len(votes):
+            return pa.table({})
+        ranked = votes.group_by(["item", "popularity"]).aggregate([])
+        ranked = ranked.sort_by([("popularity", "descending"), ("item", "ascending")])
+        items = ranked["item"].to_numpy()
+        known, by_item = np.union1d(votes["voter"], items), np.argsort(items)
+        weights = np.zeros((len(known), len(items)))
+        cells = np.searchsorted(known, votes["voter"]), by_item[np.searchsorted(items, votes["item"], sorter=by_item)]
+        np.add.at(weights, cells, np.round(votes["weight"].to_numpy() / WEIGHT_UNIT) * WEIGHT_UNIT)
+
+        offers = []
+        for some in tile.to_batches(max(CELLS_AT_ONCE // len(known), 1)):
+            contents, holders = some["items"].flatten().to_numpy(), some["items"].value_parent_indices().to_numpy()
+            holds, counts = np.zeros((len(some), len(known))), np.isin(contents, known)
+            holds[holders[counts], np.searchsorted(known, contents[counts])] = 1
+            scores = np.where(holds[:, np.searchsorted(known, items)], -np.inf, holds @ weights)
+            best = np.argsort(-scores, axis=1, kind="stable")[:, :places]
+            basket, place = np.nonzero(np.isfinite(np.take_along_axis(scores, best, axis=1)))
+            offered = ranked.take(best[basket, place]).append_column("score", [scores[basket, best[basket, place]]])
+            offers.append(offered.add_column(0, key, some[key].take(basket)))
+        return pa.concat_tables(offers)
+
+    asking = baskets.select(own(key, rows).alias("row"), every(columns).alias("column"), key, "items")
+    offering = links.select(every(rows).alias("row"), own("item", columns).alias("column"), *links.columns)
+    schema = StructType([baskets.schema[key], *StructType.fromDDL("item bigint, popularity bigint, score double")])
+    tiles = asking.groupBy("row", "column").cogroup(offering.groupBy("row", "column"))
+    offers = tiles.applyInArrow(best_offers, schema.toNullable())
     return top_rows(offers, [key], [F.desc("score"), F.desc("popularity"), "item"], places).drop("popularity")
 
 
-def _best_of_slice(baskets: DataFrame, key: str, links: DataFrame, places: int) -> DataFrame:
-    table = links.toArrow().sort_by("voter")
-    ranked = table.group_by(["item", "popularity"]).aggregate([])
-    ranked = ranked.sort_by([("popularity", "descending"), ("item", "ascending")])
-    by_item = np.argsort(ranked["item"])
-    ranks = by_item[np.searchsorted(ranked["item"], table["item"], sorter=by_item)].astype(np.int32)
-    columns = (table["voter"], ranks, table["weight"], ranked["item"], ranked["popularity"])
-    model = baskets.sparkSession.sparkContext.broadcast(tuple(map(np.asarray, columns)))
-
-    @F.udf("array<struct<item bigint, score double, popularity bigint>>", useArrow=True)
-    def best_offers(own: list[int]) -> list[tuple]:
-        voters, voted_for, weights, items, popularity = model.value
-        votes = np.concatenate([*map(np.arange, np.searchsorted(voters, own), np.searchsorted(voters, own, "right"))])
-        scores = np.bincount(voted_for[votes], weights[votes], len(items))
-        leaders = np.argsort(-scores, kind="stable")[: places + len(own)]
-        best = leaders[~np.isin(items[leaders], own)][:places]
-        return [(int(items[rank]), float(scores[rank]), int(popularity[rank])) for rank in best]
-
-    return baskets.select(key, F.inline(best_offers("items")))
+def recommend_popular(baskets: DataFrame, key: str, places: int) -> DataFrame:
+    """The ``item``s that each basket lacks and most others hold, with that number as ``score``, and their ``place``."""
+    contents = baskets.select(key, F.explode("items").alias("item"))
+    ranked = contents.groupBy("item").agg(F.count("*").cast("double").alias("score"))
+    ranked = ranked.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("score"), "item")))
+    held = join_lookup(contents, ranked, "item").groupBy(key).agg(F.collect_list("rank").alias("held"))
+    lacking = F.array_except(F.sequence(F.lit(1), F.array_size("held") + places), "held")
+    offers = held.select(key, F.posexplode(F.slice(lacking, 1, places)).alias("before", "rank"))
+    return join_lookup(offers, ranked, "rank").select(key, "item", "score", (F.col("before") + 1).alias("place"))

@@ -35,19 +35,20 @@ def test_frequent_sets(spark):
     assert listed(found) == sorted((items, count) for items, count in counts.items() if count >= 8)
 
 
-@pytest.mark.parametrize("max_links", [25, 1000])
-def test_recommendations_whether_or_not_the_model_is_sliced(spark, max_links):
+@pytest.mark.parametrize(("tile_baskets", "tile_items"), [(2, 3), (1000, 1000)])
+def test_recommendations_however_the_tiles_are_cut(spark, tile_baskets, tile_items):
     dice, items = random.Random(4), range(-2, 10)
     popularity = {item: dice.randint(1, 3) for item in items}
     weights = {(a, b): float(dice.randint(1, 3)) for a in items for b in items if a == b or dice.random() < 0.4}
-    baskets = [sorted(dice.sample(items, size)) for size in (1, 1, 2, 3, 5, 10, 12)]
+    baskets = [sorted(dice.sample(items, size)) for size in (1, 1, 2, 3, 5, 10, 12)] + [[3, 99]]
     links = [(a, b, weight, popularity[b]) for (a, b), weight in weights.items()]
     found = recommend(
         spark.createDataFrame(list(enumerate(baskets)), "basket int, items array<bigint>"),
         "basket",
         spark.createDataFrame(links, "voter bigint, item bigint, weight double, popularity bigint"),
         places=4,
-        max_links=max_links,
+        tile_baskets=tile_baskets,
+        tile_items=tile_items,
     )
     expected = []
     for number, own in enumerate(baskets):
