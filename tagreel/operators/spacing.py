@@ -1,150 +1,79 @@
 """Choosing intervals that keep a minimum distance from one another.
 
-Each choice depends on those before it, yet a timeline may be too long for one task. What one block
-passes to the next is small, though: only the position at which the timeline is *released* again by an
-interval that reaches beyond its block. So the work takes three steps, and the result is exact.
+Each choice depends on those before it, yet a timeline may be too long for one task. What one block passes to
+the next is small, though: only the position at which the timeline is *released* again by its last pick.
 
-1. Every block is solved once for each release that could reach it, and notes how it would then exit.
-2. Per timeline, the best route through these notes is found. It sees no interval, only the blocks' edges.
-3. Every block picks its intervals for the entry and exit on that route.
+So a block is condensed into its *chains*: the picks that it would make after each release that can reach it. A
+chain has a begin, a release and a length just as an interval has, so the chains of some neighbouring blocks are
+condensed in the same way, level by level, until each timeline has one. Joins then take that chain apart again.
+The result is exact, and no task or row holds more than one block of any level.
 """
 
 import sys
-from abc import ABC, abstractmethod
-from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from tagreel.functions.times import HOUR_MS
+from tagreel.functions.times import HOUR_MS, length_ms
 from tagreel.operators.blocks import BLOCK, block_of
 from tagreel.sources.storage import materialize
 
-# The solvers travel with the tasks, so executors need not have the library installed.
+# The choosing rules travel with the tasks, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The entry or exit of a block when nothing reaches over that edge.
-FREE = 0
+# A block of the next level is 2 ** LEVEL_BITS blocks of this one.
+LEVEL_BITS = 5
 # A block is solved for this many entries side by side, which bounds the memory that a crowded one takes.
 ENTRIES_AT_ONCE = 32
 
-# One way through a block: its entry, its exit, the length picked and the number of intervals picked.
-Passage = tuple[int, int, int, int]
-ROUTE = f"array<struct<{BLOCK} bigint, entry bigint, leave bigint, before bigint>>"
-
-
-class Solver(ABC):
-    """The intervals that begin in one block, in order. ``exits`` is an interval's release if beyond the block."""
-
-    def __init__(self, begins: Sequence[int], ends: Sequence[int], exits: Sequence[int], gap_ms: int):
-        self.begins, self.ends, self.exits, self.gap_ms = begins, ends, exits, gap_ms
-
-    @abstractmethod
-    def passages(self, entries: Sequence[int]) -> list[Passage]:
-        """The ways through the block that are worth considering, for each entry."""
-
-    @abstractmethod
-    def pick(self, entry: int, leave: int) -> list[int]:
-        """The ascending positions of the intervals on the passage with this entry and exit."""
-
-
-class FirstFit(Solver):
-    """Takes, in order, every interval that fits after the one last taken."""
-
-    def passages(self, entries: Sequence[int]) -> list[Passage]:
-        found = []
-        for entry in entries:
-            taken = self.pick(entry, FREE)
-            length = sum(self.ends[position] - self.begins[position] for position in taken)
-            found.append((entry, self.exits[taken[-1]] if taken else FREE, length, len(taken)))
-        return found
-
-    def pick(self, entry: int, leave: int) -> list[int]:
-        taken, release = [], entry
-        while (position := bisect_left(self.begins, release)) < len(self.begins):
-            taken.append(position)
-            release = self.ends[position] + self.gap_ms
-        return taken
-
-
-class LongestTotal(Solver):
-    """Takes the intervals with the largest total length, and among equals the fewest."""
-
-    def __init__(self, begins: Sequence[int], ends: Sequence[int], exits: Sequence[int], gap_ms: int):
-        self.positions = np.argsort(ends, kind="stable")
-        super().__init__(*(np.asarray(values, np.int64)[self.positions] for values in (begins, ends, exits)), gap_ms)
-        self.compatible = np.searchsorted(self.ends + gap_ms, self.begins, side="right")
-        self.inside = int(np.count_nonzero(self.exits == FREE))
-        # A score is length * scale - count, so that one comparison orders by both.
-        self.scale = len(begins) + 1
-
-    def passages(self, entries: Sequence[int]) -> list[Passage]:
-        groups = (entries[first : first + ENTRIES_AT_ONCE] for first in range(0, len(entries), ENTRIES_AT_ONCE))
-        return [passage for group in groups for passage in self._passages_from(group)]
-
-    def pick(self, entry: int, leave: int) -> list[int]:
-        best = self._best_scores([entry])[:, 0]
-        taken, considered = [], np.searchsorted(self.exits, leave, side="right")
-        while best[considered] > 0:
-            last = np.searchsorted(best, best[considered]) - 1
-            taken.append(int(self.positions[last]))
-            considered = self.compatible[last]
-        return taken[::-1]
-
-    def _passages_from(self, entries: Sequence[int]) -> list[Passage]:
-        best = self._best_scores(entries)
-        # Leaving later is only worth it for a better score.
-        rows, columns = np.nonzero(best[self.inside + 1 :] > best[self.inside : -1])
-        scored = [(entry, FREE, score) for entry, score in zip(entries, best[self.inside], strict=True)]
-        for row, column in zip(rows + self.inside, columns, strict=True):
-            scored.append((entries[column], int(self.exits[row]), best[row + 1, column]))
-        return [(entry, leave, *self._length_and_count(score)) for entry, leave, score in scored]
-
-    def _length_and_count(self, score: int) -> tuple[int, int]:
-        minus_length, count = divmod(-int(score), self.scale)
-        return -minus_length, count
-
-    def _best_scores(self, entries: Sequence[int]) -> np.ndarray:
-        """Weighted interval scheduling: row n holds, per entry, the best score of the n earliest-ending intervals."""
-        scores = ((self.ends - self.begins) * self.scale - 1)[:, None]
-        allowed = self.begins[:, None] >= np.asarray(entries)
-        needs = np.maximum.accumulate(self.compatible)
-        best = np.zeros((len(self.begins) + 1, len(entries)), np.int64)
-        done = 0
-        while done < len(self.begins):
-            ready = slice(done, np.searchsorted(needs, done, side="right"))
-            if_taken = np.where(allowed[ready], best[self.compatible[ready]] + scores[ready], 0)
-            best[done + 1 : ready.stop + 1] = np.maximum(np.maximum.accumulate(if_taken), best[done])
-            done = ready.stop
-        return best
-
-
-def best_route(blocks: Sequence[tuple[int, Sequence[Passage]]]) -> list[tuple[int, int, int, int]]:
-    """The blocks on a timeline's best route, each with its entry, exit and the number picked before it.
-
-    A free exit leads into the next block; any other skips ahead to the block that holds the release.
+_MEASURES = ("begin_ms", "release", "length", "picks")
+
+# Takes a block's pieces in order and the releases that reach it, and yields chains as ascending row numbers.
+Rule = Callable[[pa.Table, np.ndarray], Iterator[Sequence[int]]]
+
+
+def first_that_fit(pieces: pa.Table, entries: np.ndarray) -> Iterator[list[int]]:
+    """Take, in order, every piece that fits after the one last taken."""
+    following = np.searchsorted(pieces["begin_ms"], pieces["release"]).tolist()
+    for row in np.searchsorted(pieces["begin_ms"], entries).tolist():
+        chain = [row]
+        while following[chain[-1]] < len(pieces):
+            chain.append(following[chain[-1]])
+        yield chain
+
+
+def longest_in_total(pieces: pa.Table, entries: np.ndarray) -> Iterator[np.ndarray]:
+    """Take the pieces with the largest total length, and among equals those with the fewest picks.
+
+    This is weighted interval scheduling: row n of ``best`` holds, for each entry, the best score of the n pieces
+    that release first. A chain that leaves the block is of use only if it beats all that release sooner.
     """
-    waiting = {FREE: (0, 0, None)}
-    for block, passages in blocks:
-        arrived = {entry: waiting.pop(entry) for entry, *_ in passages if entry in waiting}
-        for entry, leave, length, count in passages:
-            if entry in arrived:
-                total, picked, trail = arrived[entry]
-                rival = waiting.get(leave)
-                if rival is None or (total + length, -(picked + count)) > (rival[0], -rival[1]):
-                    waiting[leave] = (total + length, picked + count, ((block, entry, leave, picked), trail))
-    route, trail = [], waiting[FREE][2]
-    while trail:
-        step, trail = trail
-        route.append(step)
-    return route
+    order = np.argsort(pieces["release"], kind="stable")
+    begins, releases, lengths, picks, leaves = (pieces[name].to_numpy()[order] for name in (*_MEASURES, "leaves"))
+    scores, before = lengths * (picks.sum() + 1) - picks, np.searchsorted(releases, begins, "right")
+    inside = np.count_nonzero(~leaves)
+    for some in np.split(entries, range(ENTRIES_AT_ONCE, len(entries), ENTRIES_AT_ONCE)):
+        best, allowed = np.zeros((len(order) + 1, len(some)), np.int64), begins[:, None] >= some
+        for row in range(len(order)):
+            np.maximum(best[row], (best[before[row]] + scores[row]) * allowed[row], out=best[row + 1])
+        for column in best.T:
+            last_of = np.searchsorted(column, column) - 1
+            for row in np.unique(last_of[inside:]):
+                chain = []
+                while row >= 0:
+                    chain.append(row)
+                    row = last_of[before[row]]
+                if chain:
+                    yield order[chain[::-1]]
 
 
 def pick_spaced(
-    intervals: DataFrame, keys: Sequence[str], gap_ms: int, solver: type[Solver], block_ms: int = 6 * HOUR_MS
+    intervals: DataFrame, keys: Sequence[str], gap_ms: int, rule: Rule, block_ms: int = 2 * HOUR_MS
 ) -> DataFrame:
     """Pick intervals of each key that begin at least ``gap_ms`` after the previous pick's end.
 
@@ -153,49 +82,56 @@ def pick_spaced(
     """
     if gap_ms < 1:
         raise ValueError("The gap must be positive.")
-
-    @F.udf("array<array<bigint>>", useArrow=True)
-    def passages(begins, ends, exits, entries):
-        return [list(passage) for passage in solver(begins, ends, exits, gap_ms).passages([FREE, *entries])]
-
-    @F.udf("array<int>", useArrow=True)
-    def picks(begins, ends, exits, entry, leave):
-        return solver(begins, ends, exits, gap_ms).pick(entry, leave)
-
-    route = F.udf(best_route, ROUTE, useArrow=True)
-
-    blocks = materialize(_gather_blocks(intervals, keys, gap_ms, block_ms))
-    bounds = ("intervals.begin_ms", "intervals.end_ms", "intervals.exit")
-    routes = (
-        blocks.select(*keys, F.struct(BLOCK, passages(*bounds, "entries")).alias("notes"))
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("notes")).alias("notes"))
-        .select(*keys, F.inline(route("notes")))
-    )
-    return (
-        blocks.join(routes, [*keys, BLOCK])
-        .select("*", F.posexplode(picks(*bounds, "entry", "leave")).alias("nth", "position"))
-        .withColumns({"picked": F.get("intervals", "position"), "pick_no": F.col("before") + F.col("nth") + 1})
-        .select(*(name if name in keys else f"picked.{name}" for name in intervals.columns), "pick_no")
-    )
-
-
-def _gather_blocks(intervals: DataFrame, keys: Sequence[str], gap_ms: int, block_ms: int) -> DataFrame:
-    """One row per key and block: the ``intervals`` that begin in it and the ``entries`` that reach it."""
-    release = F.col("end_ms") + gap_ms
-    home, reached = block_of("begin_ms", block_ms), block_of(release, block_ms)
-    others = [name for name in intervals.columns if name not in (*keys, "begin_ms")]
-    leave = F.when(reached > home, release).otherwise(FREE)
-    interval = F.struct("begin_ms", (-F.col("end_ms")).alias("longest_first"), *others, leave.alias("exit"))
-    at_home = F.struct(home.alias(BLOCK), interval.alias("interval"), F.lit(None).alias("entry"))
-    further_on = F.struct(reached.alias(BLOCK), F.lit(None).alias("interval"), release.alias("entry"))
-    parts = F.when(reached > home, F.array(at_home, further_on)).otherwise(F.array(at_home))
-    return (
-        intervals.select(*keys, F.inline(parts))
-        .repartition(*keys, BLOCK)
-        .groupBy(*keys, BLOCK)
-        .agg(
-            F.sort_array(F.collect_list("interval")).alias("intervals"),
-            F.sort_array(F.collect_set("entry")).alias("entries"),
-        )
-    )
+    measures = {"release": F.col("end_ms") + gap_ms, "length": length_ms(), "picks": F.lit(1).cast("bigint")}
+    pieces, levels = intervals.withColumns(measures), []
+    while not levels or not pieces.isEmpty():
+        levels.append(materialize(_chains(pieces, keys, rule, block_ms, LEVEL_BITS * len(levels))))
+        undecided = levels[-1].groupBy(*keys).count().where(F.col("count") > 1)
+        pieces = levels[-1].join(undecided, list(keys), "left_semi").drop("parts")
+
+    chosen = None
+    for chains in reversed(levels):
+        decided = chains.groupBy(*keys).count().where(F.col("count") == 1)
+        taken = chains.join(decided, list(keys), "left_semi").withColumn("earlier", F.lit(0).cast("bigint"))
+        if chosen is not None:
+            identity = [*keys, "begin_ms", "release"]
+            taken = taken.unionByName(chains.join(chosen.select(*identity, "earlier"), identity))
+        parts = taken.select(*keys, "earlier", F.inline("parts"))
+        chosen = parts.withColumn("earlier", F.col("earlier") + F.col("earlier_in_chain"))
+    return chosen.select(*intervals.columns, (F.col("earlier") + 1).alias("pick_no"))
+
+
+def _chains(pieces: DataFrame, keys: Sequence[str], rule: Rule, block_ms: int, shift: int) -> DataFrame:
+    """The chains of each block of ``2 ** shift`` time blocks, with the pieces that they consist of as ``parts``."""
+    home, reached = (F.shiftright(block_of(bound, block_ms), shift) for bound in ("begin_ms", "release"))
+    copies = pieces.withColumn(BLOCK, F.explode(F.array_distinct(F.array(home, reached))))
+    copies = copies.withColumns({"is_home": F.col(BLOCK) == home, "leaves": reached > home})
+    fields = pieces.drop(*keys).schema.toNullable()
+    names = fields.names[:]
+    order = [("begin_ms", "ascending"), ("release", "descending"), *((name, "ascending") for name in names)]
+
+    def condense(block: pa.Table) -> pa.Table:
+        is_home = block["is_home"].to_numpy()
+        own = block.filter(is_home).sort_by(order)
+        begins, releases, lengths, picks = (own[name].to_numpy() for name in _MEASURES)
+        # Releases that admit the same pieces are one entry.
+        admitted = np.unique(np.searchsorted(begins, np.append(block["release"].to_numpy()[~is_home], 0)))
+        found = rule(own, begins[admitted[admitted < len(own)]])
+        chains = list({(begins[chain[0]], releases[chain[-1]]): chain for chain in found}.values())
+        if not chains:
+            return pa.table({})
+        rows, bounds = np.concatenate(chains), np.cumsum([0, *map(len, chains)])
+        firsts, earlier = bounds[:-1], np.cumsum(picks[rows]) - picks[rows]
+        parts = own.select(names).take(rows)
+        parts = parts.append_column("earlier_in_chain", [earlier - np.repeat(earlier[firsts], np.diff(bounds))])
+        columns = [
+            *own.select([*keys, "begin_ms"]).take(rows[firsts]).columns,
+            releases[rows[bounds[1:] - 1]],
+            *(np.add.reduceat(values[rows], firsts) for values in (lengths, picks)),
+            pa.ListArray.from_arrays(bounds, parts.to_struct_array().combine_chunks()),
+        ]
+        return pa.table(columns, [*keys, *_MEASURES, "parts"])
+
+    schema = pieces.select(*keys, *_MEASURES).schema.toNullable()
+    schema = schema.add("parts", ArrayType(fields.add("earlier_in_chain", "long")))
+    return copies.groupBy(*keys, BLOCK).applyInArrow(condense, schema)

@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagreel.operators.joins import join_lookup, join_overlapping
@@ -35,16 +35,27 @@ def allocate(candidates: DataFrame) -> DataFrame:
     the passes number the longest chain of conflicts, not the searches.
     """
     open_slots = materialize(candidates.where(F.col("demand") > 0))
+    conflicts = materialize(_conflicts(open_slots))
     grants = [open_slots.select(*SLOT).limit(0)]
     while not open_slots.isEmpty():
-        grants.append(materialize(_within_demand(_unchallenged(open_slots))))
-        open_slots = materialize(_still_open(open_slots, grants[-1]))
+        grants.append(materialize(_within_demand(_unchallenged(open_slots, open_slots, conflicts))))
+        open_slots = materialize(_unchallenged(_unsatisfied(open_slots, grants[-1]), grants[-1], conflicts))
     return reduce(DataFrame.unionByName, grants)
 
 
-def _unchallenged(open_slots: DataFrame) -> DataFrame:
-    conflicts = join_overlapping(open_slots, open_slots, ["video_id"])
-    return _without(open_slots, conflicts.where(F.col("right.search_id") < F.col("left.search_id")))
+def _conflicts(slots: DataFrame) -> DataFrame:
+    """Each ``slot`` with every ``rival`` of a lower search id that overlaps it. They are found once for all passes."""
+    pairs = join_overlapping(slots, slots, ["video_id"]).where(F.col("right.search_id") < F.col("left.search_id"))
+    return pairs.select(_slot_id("left.").alias("slot"), _slot_id("right.").alias("rival"))
+
+
+def _slot_id(within: str = "") -> Column:
+    return F.struct("video_id", f"{within}search_id", f"{within}begin_ms")
+
+
+def _unchallenged(slots: DataFrame, rivals: DataFrame, conflicts: DataFrame) -> DataFrame:
+    losers = join_lookup(conflicts, rivals.select(_slot_id().alias("rival")), "rival", "left_semi")
+    return slots.join(losers.select("slot").distinct(), _slot_id() == F.col("slot"), "left_anti")
 
 
 def _within_demand(slots: DataFrame) -> DataFrame:
@@ -55,13 +66,9 @@ def _within_demand(slots: DataFrame) -> DataFrame:
     return ranked.where(F.col("rank") <= F.col("demand")).select(*SLOT)
 
 
-def _still_open(open_slots: DataFrame, granted: DataFrame) -> DataFrame:
-    served = join_lookup(open_slots, granted.groupBy("search_id").count(), "search_id", "left")
+def _unsatisfied(open_slots: DataFrame, granted: DataFrame) -> DataFrame:
+    """The slots that weren't granted, of the searches that still want some."""
+    others = open_slots.join(granted, list(SLOT), "left_anti")
+    served = join_lookup(others, granted.groupBy("search_id").count(), "search_id", "left")
     remaining = F.col("demand") - F.zeroifnull("count")
-    unsatisfied = served.where(remaining > 0).select(*SLOT, remaining.alias("demand"))
-    return _without(unsatisfied, join_overlapping(open_slots, granted, ["video_id"]))
-
-
-def _without(slots: DataFrame, overlaps: DataFrame) -> DataFrame:
-    losers = overlaps.select("video_id", "left.search_id", "left.begin_ms")
-    return slots.join(losers, losers.columns, "left_anti")
+    return served.where(remaining > 0).select(*SLOT, remaining.alias("demand"))

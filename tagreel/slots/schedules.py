@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagreel.functions.times import MINUTE_MS, length_ms
-from tagreel.operators.spacing import FirstFit, LongestTotal, pick_spaced
+from tagreel.operators.spacing import first_that_fit, longest_in_total, pick_spaced
 from tagreel.plans.catalogue import only_playable
 from tagreel.plans.islands import islands
 from tagreel.sources.storage import materialize, output_folder, write_table
@@ -18,7 +18,7 @@ def spaced_ad_slots(spark: SparkSession, source: Source, gap_ms: int = MINUTE_MS
     blocks nothing. ``best_slot_schedule`` shows how much more a planned choice would carry.
     """
     tables = open_tables(spark, source)
-    return _as_slots(pick_spaced(only_playable(islands(tables), tables), ["video_id"], gap_ms, FirstFit))
+    return _as_slots(pick_spaced(only_playable(islands(tables), tables), ["video_id"], gap_ms, first_that_fit))
 
 
 def best_slot_schedule(
@@ -30,7 +30,7 @@ def best_slot_schedule(
     """
     tables = open_tables(spark, source)
     candidates = materialize(only_playable(islands(tables), tables))
-    picked = _as_slots(pick_spaced(candidates, ["video_id"], gap_ms, LongestTotal))
+    picked = _as_slots(pick_spaced(candidates, ["video_id"], gap_ms, longest_in_total))
     schedules = write_table(picked, f"{output_folder(spark, output)}/schedules")
     best = schedules.groupBy("video_id").agg(F.sum(length_ms()).alias("best_ms"), F.count("*").alias("slots"))
     return candidates.groupBy("video_id").agg(F.count("*").alias("islands")).join(best, "video_id")

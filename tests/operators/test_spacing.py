@@ -4,7 +4,7 @@ from itertools import pairwise
 
 import pytest
 
-from tagreel.operators.spacing import FirstFit, LongestTotal, pick_spaced
+from tagreel.operators.spacing import first_that_fit, longest_in_total, pick_spaced
 from tests.loops import INTERVAL_TABLE, as_rows, best_schedule, first_fit, random_timelines
 from tests.support import grouped, listed
 
@@ -22,7 +22,7 @@ def intervals(spark):
 
 @any_gap_and_block
 def test_first_fit(intervals, gap_ms, block_ms):
-    assert listed(pick_spaced(intervals, ["key"], gap_ms, FirstFit, block_ms)) == [
+    assert listed(pick_spaced(intervals, ["key"], gap_ms, first_that_fit, block_ms)) == [
         (key, *interval, number)
         for key, timeline in TIMELINES.items()
         for number, interval in enumerate(first_fit(timeline, gap_ms), 1)
@@ -31,7 +31,7 @@ def test_first_fit(intervals, gap_ms, block_ms):
 
 @any_gap_and_block
 def test_longest_total(intervals, gap_ms, block_ms):
-    picked = grouped(listed(pick_spaced(intervals, ["key"], gap_ms, LongestTotal, block_ms)), lambda row: row[0])
+    picked = grouped(listed(pick_spaced(intervals, ["key"], gap_ms, longest_in_total, block_ms)), lambda row: row[0])
     for key, timeline in TIMELINES.items():
         schedule = [(begin, end) for _, begin, end, _ in picked.get(key, [])]
         assert (sum(end - begin for begin, end in schedule), len(schedule)) == best_schedule(timeline, gap_ms)
@@ -42,4 +42,4 @@ def test_longest_total(intervals, gap_ms, block_ms):
 
 def test_the_gap_must_be_positive(intervals):
     with pytest.raises(ValueError, match="positive"):
-        pick_spaced(intervals, ["key"], 0, FirstFit)
+        pick_spaced(intervals, ["key"], 0, first_that_fit)
