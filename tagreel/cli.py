@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagreel import discovery, jobs, models, published, quality, slots, streaming, timelines
 from tagreel.session import build_session
-from tagreel.sources.jdbc import Database
-from tagreel.sources.sinks import DatabaseSink, ParquetSink, Sink
+from tagreel.sources.settings import source_from_file, target_from_file
+from tagreel.sources.sinks import ParquetSink, Sink
 from tagreel.sources.storage import scratch_space
 from tagreel.sources.tables import Source
 
@@ -27,13 +27,13 @@ SETTINGS_SUFFIX = ".toml"
 
 
 def source(text: str) -> Source:
-    """A Parquet folder, or the database that a settings file describes."""
-    return Database.from_file(text) if text.endswith(SETTINGS_SUFFIX) else text
+    """A Parquet folder, or the tables that a settings file describes."""
+    return source_from_file(text) if text.endswith(SETTINGS_SUFFIX) else text
 
 
 def target(text: str) -> Sink:
-    """A Parquet table, or the output table of the database that a settings file describes."""
-    return DatabaseSink(Database.from_file(text)) if text.endswith(SETTINGS_SUFFIX) else ParquetSink(text)
+    """A Parquet table, or the database or search index that a settings file describes."""
+    return target_from_file(text) if text.endswith(SETTINGS_SUFFIX) else ParquetSink(text)
 
 
 def moment(text: str) -> datetime:
@@ -49,9 +49,9 @@ def seconds(text: str) -> timedelta:
 
 # The parameters whose option can't be told from their default value.
 _OPTIONS = {
-    "source": {"type": source, "required": True, "help": "a folder of Parquet tables, or a database's .toml file"},
+    "source": {"type": source, "required": True, "help": "a folder of Parquet tables, or a .toml settings file"},
     "output": {"required": True, "help": "the folder under which the job keeps its tables and reports"},
-    "target": {"type": target, "help": "a Parquet table or a database's .toml file (default: OUTPUT/cuts)"},
+    "target": {"type": target, "help": "a Parquet table, or a database's or index's .toml (default: OUTPUT/cuts)"},
     "video_ids": {"type": int, "nargs": "+", "metavar": "ID", "help": "only these videos"},
     "days": {"type": date.fromisoformat, "nargs": "+", "metavar": "DAY", "default": (), "help": "only these UTC days"},
 }

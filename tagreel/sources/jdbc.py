@@ -1,7 +1,5 @@
 """Parallel reads from, and appends to, a relational database."""
 
-import os
-import tomllib
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -15,12 +13,12 @@ from pyspark.sql import functions as F
 from tagreel.session import is_single_process
 from tagreel.sources import schemas
 
-# The column whose range is split among parallel connections. Detections are not split by video,
-# because a single video can hold a large part of them.
+# The range of the first of these columns that a table has is split among parallel connections. Detections
+# are not split by video, because a single video can hold a large part of them.
 SPLIT_COLUMNS = {
-    **dict.fromkeys(schemas.DETECTION_TABLES.values(), "detected_at"),
-    schemas.VIDEOS: "video_id",
-    schemas.REQUESTS: "request_id",
+    **dict.fromkeys(schemas.DETECTION_TABLES.values(), ("detected_at", "class_id")),
+    schemas.VIDEOS: ("video_id",),
+    schemas.REQUESTS: ("request_id",),
 }
 ROWS_PER_TRIP = 10_000
 _DERBY_DROPPED = "08006"
@@ -33,6 +31,7 @@ class Database:
     connections: how many tasks read or write one table at a time.
     table_names: the database's names for the library's tables, where they differ. A subquery with an
         alias will do as well, and can rename, cast or add columns.
+    column_names: for a table, the database's names for its columns, where they differ.
     split_columns: for a table, the number or time column by which to share it among the connections.
     options: further JDBC options for Spark.
     """
@@ -42,33 +41,23 @@ class Database:
     password: str | None = field(default=None, repr=False)
     connections: int = 8
     table_names: Mapping[str, str] = field(default_factory=dict)
+    column_names: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
     split_columns: Mapping[str, str] = field(default_factory=dict)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    @classmethod
-    def from_file(cls, path: str | os.PathLike) -> "Database":
-        """Read the settings from a TOML file.
-
-        In place of credentials it has ``user_variable`` and ``password_variable``, which name environment variables.
-        """
-        with open(path, "rb") as file:
-            settings = tomllib.load(file)
-        for credential in ("user", "password"):
-            if variable := settings.pop(f"{credential}_variable", None):
-                settings[credential] = os.environ[variable]
-        return cls(**settings)
-
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """One of the declared tables, with its schema checked.
 
         Filters on numbers and times reach the database. Filters on text stay in Spark, since many
         databases ignore case or trailing spaces when they compare.
         """
-        rows = self._scan(spark, table)
-        schemas.check_schema(table, rows.schema)
+        name = schemas.stored_name(table, self.table_names)
+        found = spark.read.jdbc(self.url, name, properties=self._properties()).schema
+        matched = schemas.match_columns(table, found, self.column_names)
+        rows = self._scan(spark, table, name, {declared.name: stored for stored, declared in matched.items()})
         columns = []
-        for declared in schemas.SCHEMAS[table]:
-            column = F.col(declared.name).cast(declared.dataType)
+        for stored, declared in matched.items():
+            column = F.col(stored).cast(declared.dataType)
             if declared.dataType == schemas.TEXT:
                 # Spark pushes filters down on plain columns only.
                 column = F.concat(column, F.lit(""))
@@ -80,18 +69,18 @@ class Database:
         properties = {"numPartitions": str(self.connections), **self._properties()}
         rows.write.jdbc(self.url, self.table_names.get(table, table), mode="append", properties=properties)
 
-    def _scan(self, spark: SparkSession, table: str) -> DataFrame:
-        name, properties = self.table_names.get(table, table), self._properties()
+    def _scan(self, spark: SparkSession, table: str, name: str, stored: Mapping[str, str]) -> DataFrame:
+        properties = self._properties()
         if table == schemas.STORED_CUTS:
-            return spark.read.jdbc(self.url, name, predicates=self._key_prefixes(), properties=properties)
-        if column := {**SPLIT_COLUMNS, **self.split_columns}.get(table):
-            properties |= self._ranges(spark, name, column, table)
+            predicates = self._key_prefixes(stored["cut_key"])
+            return spark.read.jdbc(self.url, name, predicates=predicates, properties=properties)
+        usual = (column for column in schemas.setting_for(table, SPLIT_COLUMNS) or () if column in stored)
+        if column := schemas.setting_for(table, self.split_columns) or next(usual, None):
+            properties |= self._ranges(spark, name, stored.get(column, column))
         return spark.read.jdbc(self.url, name, properties=properties)
 
-    def _ranges(self, spark: SparkSession, name: str, column: str, table: str) -> dict[str, str]:
-        found = spark.read.jdbc(self.url, name, properties=self._properties()).schema
-        schemas.check_schema(table, found)
-        quoted = self._quote(next(stored for stored in found.names if stored.lower() == column))
+    def _ranges(self, spark: SparkSession, name: str, column: str) -> dict[str, str]:
+        quoted = self._quote(column)
         query = f"(SELECT MIN({quoted}) AS lowest, MAX({quoted}) AS highest FROM {name}) bounds"
         bounds = spark.read.jdbc(self.url, query, properties=self._properties())
         lowest, highest = bounds.select(*(F.col(bound).cast("string") for bound in bounds.columns)).first()
@@ -104,9 +93,9 @@ class Database:
             "numPartitions": str(self.connections),
         }
 
-    def _key_prefixes(self) -> list[str]:
+    def _key_prefixes(self, column: str) -> list[str]:
         """Conditions that split the output table, which has only text columns, by its key's first digit."""
-        key = self._quote("cut_key")
+        key = self._quote(column)
         parts = min(self.connections, len(digits))
         listed = [" OR ".join(f"{key} LIKE '{digit}%'" for digit in digits[part::parts]) for part in range(1, parts)]
         return [*listed, f"{key} IS NULL OR NOT ({' OR '.join(listed) or '1 = 0'})"]

@@ -1,5 +1,7 @@
 """The names and declared schemas of the input tables."""
 
+from collections.abc import Mapping
+
 from pyspark.sql.types import (
     ArrayType,
     ByteType,
@@ -35,6 +37,10 @@ STORED_CUTS = "stored_cuts"
 REQUESTS = "cut_requests"
 SEARCHES = "slot_searches"
 CUT_INPUTS = (*DETECTION_TABLES.values(), CLASSES, VIDEOS)
+# The two parts of the catalogue, where its addresses are read under separate settings.
+VIDEO_DETAILS, VIDEO_ADDRESSES = "video_details", "video_addresses"
+# The cut doesn't use these columns, so a table may lack them. A job that does use one then fails.
+OPTIONAL_COLUMNS = ("detected_at",)
 
 DETECTION = schema_of(
     media_id=LONG, class_id=LONG, time_start=LONG, time_end=LONG, object_img=TEXT, detected_at=TIMESTAMP
@@ -57,22 +63,44 @@ SCHEMAS = {
         wanted_slots=INT,
     ),
 }
+CATALOGUE_PARTS = {
+    VIDEO_DETAILS: SCHEMAS[VIDEOS][:-1],
+    VIDEO_ADDRESSES: schema_of(video_id=LONG, original_url=TEXT),
+}
+
+
+def setting_for(table: str, settings: Mapping[str, object]):
+    """A table's entry in settings that are given per table, or None. A part of the catalogue inherits the whole's."""
+    return settings.get(table) or (settings.get(VIDEOS) if table in CATALOGUE_PARTS else None)
+
+
+def stored_name(table: str, table_names: Mapping[str, str]) -> str:
+    """The source's name for a table."""
+    return setting_for(table, table_names) or (VIDEOS if table in CATALOGUE_PARTS else table)
 
 
-def check_schema(table: str, found: StructType) -> None:
-    """Raise ``SchemaError`` naming every declared column that is missing or mistyped.
+def match_columns(
+    table: str, found: StructType, column_names: Mapping[str, Mapping[str, str]] | None = None
+) -> dict[str, StructField]:
+    """Each declared column under its stored name. Raises ``SchemaError`` naming all that are missing or mistyped.
 
-    Further columns are allowed, and so are narrower integers and timestamps without a zone, which are taken as UTC.
+    ``column_names`` holds, per table, the source's names for the declared columns where they differ. Case doesn't
+    matter. Further columns are allowed, and so are narrower integers and timestamps without a zone, taken as UTC.
     """
-    types = {field.name.lower(): field.dataType for field in found}
-    problems = []
-    for field in SCHEMAS[table]:
-        if field.name not in types:
-            problems.append(f"{field.name} is missing")
-        elif not _widens_to(types[field.name], field.dataType):
-            problems.append(f"{field.name} is {types[field.name].simpleString()}, not {field.dataType.simpleString()}")
+    renamed = setting_for(table, column_names or {}) or {}
+    stored = {field.name.lower(): field for field in found}
+    matched, problems = {}, []
+    for declared in (SCHEMAS | CATALOGUE_PARTS)[table]:
+        name = renamed.get(declared.name, declared.name)
+        if field := stored.get(name.lower()):
+            matched[field.name] = declared
+            if not _widens_to(field.dataType, declared.dataType):
+                problems.append(f"{name} is {field.dataType.simpleString()}, not {declared.dataType.simpleString()}")
+        elif name not in OPTIONAL_COLUMNS:
+            problems.append(f"{name} is missing")
     if problems:
         raise SchemaError(f"{table}: {'; '.join(problems)}")
+    return matched
 
 
 def _widens_to(found: DataType, declared: DataType) -> bool:

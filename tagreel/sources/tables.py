@@ -3,12 +3,15 @@
 import copy
 import os
 from collections.abc import Callable, Mapping
-from functools import cached_property, partial, reduce
+from dataclasses import dataclass, field
+from functools import cache, cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
+from tagreel.operators.joins import join_lookup
+from tagreel.plans.rules import UNPLAYABLE_SUFFIX
 from tagreel.session import run_together
 from tagreel.sources import schemas
 from tagreel.sources.jdbc import Database
@@ -16,32 +19,24 @@ from tagreel.sources.storage import materialize
 
 
 class Tables:
-    """The inputs of a job. Each table is opened when it is first used, so unused ones may be absent.
+    """The inputs of a job. Each table is opened and checked when it is first used, so unused ones may be absent.
 
-    ``read`` opens a table by name, ``stored_schema`` tells how it is really stored if ``read`` imposes
-    the declared schema, and ``live`` says that the source can change while a job runs.
+    ``read`` opens a table by name, and ``live`` says that the source can change while a job runs.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        read: Callable[[str], DataFrame],
-        stored_schema: Callable[[str], StructType] | None = None,
-        live: bool = False,
-    ):
+    def __init__(self, spark: SparkSession, read: Callable[[str], DataFrame], live: bool = False):
         self.spark = spark
-        self.read = read
+        self.read = cache(read)
         self.live = live
-        self._stored_schema = stored_schema or (lambda table: read(table).schema)
 
     @cached_property
     def detections(self) -> DataFrame:
         """The four detection tables as one, with ``detector`` added and ``media_id`` named ``video_id``."""
-        tables = [
-            self.read(table).select(F.lit(detector).alias("detector"), *schemas.DETECTION.names)
-            for detector, table in schemas.DETECTION_TABLES.items()
-        ]
-        return reduce(DataFrame.union, tables).withColumnRenamed("media_id", "video_id")
+        self.checked(*schemas.DETECTION_TABLES.values())
+        tables = {detector: self.read(table) for detector, table in schemas.DETECTION_TABLES.items()}
+        columns = [name for name in schemas.DETECTION.names if all(name in rows.columns for rows in tables.values())]
+        labelled = (rows.select(F.lit(detector).alias("detector"), *columns) for detector, rows in tables.items())
+        return reduce(DataFrame.union, labelled).withColumnRenamed("media_id", "video_id")
 
     @cached_property
     def classes(self) -> DataFrame:
@@ -69,10 +64,8 @@ class Tables:
         return self.read(schemas.SEARCHES)
 
     def checked(self, *tables: str) -> "Tables":
-        """These tables, after raising ``SchemaError`` if a named one isn't stored as declared."""
-        stored = run_together(self.spark, *(partial(self._stored_schema, table) for table in tables))
-        for table, schema in zip(tables, stored, strict=True):
-            schemas.check_schema(table, schema)
+        """Open the named tables now, so that a ``SchemaError`` comes before anything is written."""
+        run_together(self.spark, *(partial(self.read, table) for table in tables))
         return self
 
     def with_detections(self, detections: DataFrame) -> "Tables":
@@ -81,6 +74,12 @@ class Tables:
         narrowed.detections = detections
         return narrowed
 
+    def with_classes(self, classes: DataFrame) -> "Tables":
+        """The same tables with another tag dictionary."""
+        changed = copy.copy(self)
+        changed.classes = classes
+        return changed
+
     def snapshot(self) -> "Tables":
         """Inputs for the cut that hold still. A live source is read once, into shared storage."""
         if not self.live:
@@ -101,7 +100,50 @@ class Tables:
             self.read(table).createOrReplaceTempView(table)
 
 
-Source = str | os.PathLike | Database | Mapping[str, DataFrame] | Tables
+@dataclass(frozen=True)
+class Folder:
+    """A folder with one ``<table>.parquet`` per table.
+
+    ``table_names`` and ``column_names`` are those of ``Database``, and ``options`` go to Spark's reader.
+    """
+
+    path: str | os.PathLike
+    table_names: Mapping[str, str] = field(default_factory=dict)
+    column_names: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        """One of the declared tables, with its schema checked."""
+        path = table_path(self.path, schemas.stored_name(table, self.table_names))
+        found = spark.read.options(**self.options).parquet(path).schema
+        matched = schemas.match_columns(table, found, self.column_names)
+        widened = StructType([StructField(stored, declared.dataType) for stored, declared in matched.items()])
+        rows = spark.read.options(**self.options).schema(widened).parquet(path)
+        return rows.toDF(*(declared.name for declared in matched.values()))
+
+
+@dataclass(frozen=True)
+class SplitSource:
+    """A source in which some tables have ``access`` settings of their own.
+
+    If ``video_addresses`` is among them, the catalogue is read in two parts. Only the videos on that address
+    list count, and it alone decides which of them can be played.
+    """
+
+    default: Folder | Database
+    access: Mapping[str, Folder | Database] = field(default_factory=dict)
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        """One of the declared tables, with its schema checked."""
+        if table != schemas.VIDEOS or schemas.VIDEO_ADDRESSES not in self.access:
+            return (schemas.setting_for(table, self.access) or self.default).read(spark, table)
+        # One address per video, an unplayable one if there is any, so that the join multiplies no row.
+        address = F.max_by("original_url", F.struct(F.col("original_url").endswith(UNPLAYABLE_SUFFIX), "original_url"))
+        addresses = self.read(spark, schemas.VIDEO_ADDRESSES).groupBy("video_id").agg(address.alias("original_url"))
+        return join_lookup(self.read(spark, schemas.VIDEO_DETAILS), addresses, "video_id")
+
+
+Source = str | os.PathLike | Folder | Database | SplitSource | Mapping[str, DataFrame] | Tables
 
 
 def table_path(folder: str | os.PathLike, table: str) -> str:
@@ -110,15 +152,12 @@ def table_path(folder: str | os.PathLike, table: str) -> str:
 
 
 def open_tables(spark: SparkSession, source: Source) -> Tables:
-    """Open a Parquet folder, a database, or DataFrames keyed by table name."""
+    """Open a Parquet folder, a database, several of those, or DataFrames keyed by table name."""
     if isinstance(source, Tables):
         return source
-    if isinstance(source, Database):
-        return Tables(spark, partial(source.read, spark), live=True)
     if isinstance(source, Mapping):
-        return Tables(spark, source.__getitem__)
-    return Tables(
-        spark,
-        read=lambda table: spark.read.schema(schemas.SCHEMAS[table]).parquet(table_path(source, table)),
-        stored_schema=lambda table: spark.read.parquet(table_path(source, table)).schema,
-    )
+        return Tables(spark, lambda table: source[table].select(*schemas.match_columns(table, source[table].schema)))
+    if isinstance(source, str | os.PathLike):
+        source = Folder(source)
+    places = [source.default, *source.access.values()] if isinstance(source, SplitSource) else [source]
+    return Tables(spark, partial(source.read, spark), live=any(isinstance(place, Database) for place in places))

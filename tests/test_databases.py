@@ -1,13 +1,13 @@
 """Reading from and writing to a relational database, tried on an embedded one."""
 
-import json
 from collections import Counter
 from dataclasses import replace
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tagreel import Database, open_tables
+from tagreel import open_tables
 from tagreel.jobs import cut_between_databases, land_detections
 from tagreel.jobs.databases import cut_database, load_database
 from tagreel.sources.jdbc import embedded_database
@@ -74,18 +74,13 @@ def test_a_mistyped_column_is_refused(spark, database):
         database.read(spark, VIDEOS)
 
 
-def test_settings_name_the_variables_that_hold_the_credentials(tmp_path, monkeypatch):
-    # The address and the credentials are made up for this test.
-    monkeypatch.setenv("ARCHIVE_USER", "reader")
-    monkeypatch.setenv("ARCHIVE_PASSWORD", "made-up-secret")
-    settings = {
-        "url": "jdbc:mysql://db.example/archive",
-        "user_variable": "ARCHIVE_USER",
-        "password_variable": "ARCHIVE_PASSWORD",
-        "table_names.original_video": "films",
-    }
-    path = tmp_path / "archive.toml"
-    path.write_text("\n".join(f"{name} = {json.dumps(value)}" for name, value in settings.items()))
-    database = Database.from_file(path)
-    assert database == Database(settings["url"], "reader", "made-up-secret", table_names={VIDEOS: "films"})
-    assert "made-up-secret" not in repr(database)
+def test_five_column_detections_and_other_column_names_need_no_subquery(spark, tmp_path, database):
+    tables = open_tables(spark, small_archive(tmp_path, [Detection(1, 1, 9000, 9500), Detection(2, 3, 0, 1)]))
+    names = {"video_id": "filmId", "original_url": "filmUrl"}
+    for table in CUT_INPUTS:
+        database.append(tables.read(table).drop("detected_at").withColumnsRenamed(names), table)
+    source = replace(database, column_names={VIDEOS: names})
+    assert source.read(spark, OBJECTS).select(F.spark_partition_id()).distinct().count() == 2
+    assert listed(cut_database(spark, source, database), "cut_key") == ["0-2-dog", "5000-1-car"]
+    with pytest.raises(AnalysisException, match="detected_at"):
+        land_detections(spark, source)
