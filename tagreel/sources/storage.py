@@ -3,14 +3,17 @@
 Paths go through Hadoop's file system layer, so they may name HDFS, an object store or a local disk.
 """
 
+import atexit
 import json
 import logging
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -33,12 +36,24 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     return [entry.getPath().getName() for entry in files.globStatus(located)]
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether the path names a file or folder."""
+    files, located = _locate(spark, path)
+    return files.exists(located)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path names a single file and not a folder."""
     files, located = _locate(spark, path)
     return files.getFileStatus(located).isFile()
 
 
+def edition_of(spark: SparkSession, path: str) -> str:
+    """A text that changes when the file, or a file in the folder, is added or written anew: size and time."""
+    files, located = _locate(spark, path)
+    return f"{size_in_bytes(spark, path)}-{files.getFileStatus(located).getModificationTime()}"
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files under a folder."""
     files, located = _locate(spark, path)
@@ -55,14 +70,47 @@ def create_file(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
+def publish_file(spark: SparkSession, path: str, text: str) -> None:
+    """Make a small file appear whole, or raise ``FileExistsError``. Of two rivals only one succeeds.
+
+    This is as safe as the file system's rename, on which Spark's own streaming checkpoints rest too.
+    """
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    create_file(spark, draft, text)
+    hadoop, (files, located) = spark._jvm.org.apache.hadoop.fs, _locate(spark, path)
+    context = hadoop.FileContext.getFileContext(files.getUri(), spark._jsc.hadoopConfiguration())
+    try:
+        context.rename(hadoop.Path(draft), located, spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 0))
+    except Py4JJavaError as error:
+        files.delete(hadoop.Path(draft), False)
+        if files.exists(located):
+            raise FileExistsError(path) from error
+        raise
+
+
+def read_file(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    files, located = _locate(spark, path)
+    stream = files.open(located)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """The folder, visible to every executor, that the cluster names in ``spark.checkpoint.dir``."""
+    """The folder, visible to every executor, that the cluster names in ``spark.checkpoint.dir``.
+
+    A local session without one gets a temporary folder, which goes when the program ends.
+    """
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
     if not is_single_process(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tagreel-"))
+    own_folder = tempfile.mkdtemp(prefix="tagreel-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    spark.sparkContext.setCheckpointDir(own_folder)
     return spark.sparkContext.getCheckpointDir()
 
 

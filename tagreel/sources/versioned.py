@@ -2,21 +2,22 @@
 
 Plain Parquet can only be appended to or overwritten, and neither is safe if a job stops half way.
 Here a change is two ordinary Spark writes to new folders, the rows that it adds and the keys that it
-removes, and counts only once an empty marker file names it. Nothing is changed in place or deleted,
+removes, and counts only once a numbered marker file names it. Nothing is changed in place or deleted,
 so a change costs what it writes and readers are never disturbed. A table has one writer at a time.
 """
 
+import json
 import logging
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tagreel.operators.joins import join_lookup
-from tagreel.sources.storage import create_file, matching_names, no_rows
+from tagreel.sources.storage import exists, no_rows, publish_file, read_file
 
 logger = logging.getLogger(__name__)
 
@@ -26,24 +27,13 @@ ADDED, REMOVED, COMMITS = "rows", "removed_keys", "_commits"
 
 @dataclass(frozen=True, order=True)
 class Revision:
-    """One change to a table. Its marker's file name holds all four fields."""
+    """One change to a table. Its marker is named by the number alone, and holds all four fields."""
 
     number: int
     attempt: str
     kind: str
     label: str
 
-    @property
-    def marker(self) -> str:
-        """The name of the file that commits the change."""
-        return f"{self.number}.{self.attempt}.{self.kind}.{self.label}"
-
-    @classmethod
-    def from_marker(cls, marker: str) -> "Revision":
-        """The change that a marker file commits."""
-        number, attempt, kind, label = marker.split(".", 3)
-        return cls(int(number), attempt, kind, label)
-
 
 @dataclass(frozen=True)
 class VersionedTable:
@@ -58,16 +48,14 @@ class VersionedTable:
     schema: str
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
-    _seen: list[Revision] = field(default_factory=list, init=False, repr=False, compare=False)
+    _seen: dict[int, Revision] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def revisions(self) -> list[Revision]:
         """The committed changes, oldest first. After the first call, only newer ones are looked for."""
-        while True:
-            pattern = f"{self._seen[-1].number + 1}.*" if self._seen else "[0-9]*"
-            markers = matching_names(self.spark, f"{self.path}/{COMMITS}/{pattern}")
-            if not markers:
-                return list(self._seen)
-            self._seen.extend(sorted(map(Revision.from_marker, markers)))
+        while exists(self.spark, marker := self._marker(len(self._seen) + 1)):
+            revision = Revision(**json.loads(read_file(self.spark, marker)))
+            self._seen[revision.number] = revision
+        return list(self._seen.values())
 
     def live_revisions(self) -> list[Revision]:
         """The changes since the table was last rewritten."""
@@ -84,17 +72,12 @@ class VersionedTable:
     def read(self) -> DataFrame:
         """The table as it is now. Later changes don't affect the returned DataFrame."""
         live = self.live_revisions()
-        if not live:
-            return no_rows(self.spark, self.schema)
-        rows = self._scan(ADDED, live)
-        if replacing := [revision for revision in live if revision.kind == REPLACE]:
-            removed = self._scan(REMOVED, replacing).groupBy(*self.key).agg(F.max("revision").alias("removed_in"))
-            rows = join_lookup(rows, removed, self.key, "left").where(F.col("revision") >= F.zeroifnull("removed_in"))
-        return rows.select(*self._columns())
+        removals = [self.folder_of(revision, REMOVED) for revision in live if revision.kind == REPLACE]
+        return self._remaining(list(map(self.folder_of, live)), removals)
 
     def rows_of(self, revision: Revision) -> DataFrame:
         """The rows that one change added."""
-        return self._scan(ADDED, [revision]).select(*self._columns())
+        return self._remaining([self.folder_of(revision)], [])
 
     def folder_of(self, revision: Revision, part: str = ADDED) -> str:
         """Where a change keeps its added rows or its removed keys."""
@@ -110,7 +93,7 @@ class VersionedTable:
             return self.append(rows, label)
         staged = self.stage(rows, REPLACE, label)
         keys = self.rows_of(staged) if keys is None else keys
-        keys.select(*self.key).distinct().write.parquet(self.folder_of(staged, REMOVED))
+        self._write(keys.select(*self.key).distinct(), staged, REMOVED)
         return self.commit(staged)
 
     def rewrite(self, rows: DataFrame, label: str = "") -> Revision:
@@ -125,24 +108,39 @@ class VersionedTable:
 
     def stage(self, rows: DataFrame, kind: str = APPEND, label: str = "") -> Revision:
         """Write a change's rows without making them visible."""
-        number = max((revision.number for revision in self.revisions()), default=0) + 1
-        revision = Revision(number, uuid.uuid4().hex, kind, label)
-        rows.select(*self._columns()).write.partitionBy(*self.partition_by).parquet(self.folder_of(revision))
+        revision = Revision(len(self.revisions()) + 1, uuid.uuid4().hex, kind, label)
+        self._write(rows.select(*self._columns()), revision, ADDED)
         return revision
 
     def commit(self, staged: Revision) -> Revision:
         """Make a staged change visible."""
-        if any(revision.number >= staged.number for revision in self.revisions()):
-            raise RuntimeError(f"{self.path} was changed by another writer after revision {staged.number} was staged.")
-        create_file(self.spark, f"{self.path}/{COMMITS}/{staged.marker}")
+        try:
+            publish_file(self.spark, self._marker(staged.number), json.dumps(asdict(staged)))
+        except FileExistsError as error:
+            raise RuntimeError(f"{self.path} got its revision {staged.number} from another writer.") from error
         return staged
 
+    def _marker(self, number: int) -> str:
+        return f"{self.path}/{COMMITS}/{number}"
+
     def _labelled(self, label: str) -> Revision | None:
         return next((revision for revision in self.revisions() if label and revision.label == label), None)
 
-    def _scan(self, part: str, revisions: Sequence[Revision]) -> DataFrame:
+    def _write(self, rows: DataFrame, revision: Revision, part: str) -> None:
+        rows.write.partitionBy(*(self.partition_by if part == ADDED else ())).parquet(self.folder_of(revision, part))
+
+    def _remaining(self, additions: Sequence[str], removals: Sequence[str]) -> DataFrame:
+        """The rows in the first folders whose key no later revision has put in one of the second."""
+        if not additions:
+            return no_rows(self.spark, self.schema)
+        rows = self._scan(ADDED, additions)
+        if removals:
+            removed = self._scan(REMOVED, removals).groupBy(*self.key).agg(F.max("revision").alias("removed_in"))
+            rows = join_lookup(rows, removed, self.key, "left").where(F.col("revision") >= F.zeroifnull("removed_in"))
+        return rows.select(*self._columns())
+
+    def _scan(self, part: str, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, revision int, attempt string")
-        folders = (self.folder_of(revision, part) for revision in revisions)
         return reader.option("basePath", f"{self.path}/{part}").parquet(*folders)
 
     def _columns(self) -> list[str]:

@@ -11,11 +11,16 @@ from tagreel.plans.islands import VIDEO_TAG, sightings
 from tagreel.plans.rejects import REJECT_TABLE, rejected_rows
 from tagreel.plans.rules import LAST_END, CutRules
 from tagreel.session import run_together
-from tagreel.sources.storage import materialize
-from tagreel.sources.versioned import VersionedTable
+from tagreel.sources.bucketed import BucketedTable
+from tagreel.sources.schemas import DETECTION_TABLES
+from tagreel.sources.storage import edition_of, materialize
+from tagreel.sources.tables import table_path
 from tagreel.streaming.runtime import CATCH_UP, Pace, StreamJob
 from tagreel.streaming.spans import beginning_in, spans_of, touching
 
+CUT_KEY = ("video_id", "cut_key")
+RECEIPT_TABLE = "request_id bigint, video_id bigint, status string, cuts bigint"
+
 
 def stream_cut_upsert(
     spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP, rules: CutRules = LAST_END
@@ -28,18 +33,18 @@ def stream_cut_upsert(
     if rules.min_length_ms > rules.widen_ms + rules.pad_ms:
         raise ValueError("A stream can't drop short cuts, which later rows may lengthen. Lower min_length_ms.")
     job = StreamJob(spark, source, output, pace)
-    history = job.table("sightings", SIGHTING_TABLE)
+    history = job.bucketed_table("sightings", SIGHTING_TABLE)
     quarantine = job.log("quarantine", REJECT_TABLE)
-    cuts = job.table("cuts", f"{CUT_TABLE}, unpadded struct<begin_ms bigint, end_ms bigint>", key=["cut_key"])
+    cuts = job.bucketed_table("cuts", f"{CUT_TABLE}, unpadded struct<begin_ms bigint, end_ms bigint>", CUT_KEY)
 
     def recut(arrived: DataFrame, label: str) -> None:
         affected, stale = history.rows_of(history.append(arrived, label)), None
         if cuts.revisions():
-            stored = cuts.read().select("cut_key", *VIDEO_TAG, "unpadded.*")
-            stale = materialize(touching(stored, spans_of(affected, VIDEO_TAG), VIDEO_TAG))
+            stale = touching(cuts, spans_of(affected, VIDEO_TAG), VIDEO_TAG)
+            stale = materialize(stale.select("cut_key", *VIDEO_TAG, "unpadded.*"))
             # Every sighting begins inside its cut, so these spans hold all that the stale cuts were made of.
             spans = spans_of(affected.unionByName(stale, allowMissingColumns=True), VIDEO_TAG)
-            affected = beginning_in(history.read(), spans, VIDEO_TAG)
+            affected = beginning_in(history, spans, VIDEO_TAG)
         merged = appearances(affected, rules).withColumn("unpadded", F.struct("begin_ms", "end_ms"))
         cuts.replace(cut_each_appearance(merged, job.tables, rules), label, keys=stale)
 
@@ -61,11 +66,15 @@ def stream_requested_cuts(
     """Serve the queue of requests: append each video's cuts to ``<output>/cuts`` once, and return the receipts.
 
     ``<output>/videos`` remembers how each video fared, so that later requests only need a receipt.
+    ``<output>/detections`` is a copy of the source in buckets of videos, made anew when a start finds the source
+    changed, so that a batch reads only its own videos' part. Rejected rows go to ``<output>/quarantine``.
     """
     job = StreamJob(spark, source, output, pace)
     cuts = job.log("cuts", "cut_key string, doc string, video_id bigint")
-    served = job.table("videos", "video_id bigint, status string, cuts bigint")
-    receipts = job.table("receipts", "request_id bigint, video_id bigint, status string, cuts bigint")
+    quarantine = job.log("quarantine", REJECT_TABLE)
+    detections = _detections_by_video(job)
+    served = job.bucketed_table("videos", "video_id bigint, status string, cuts bigint")
+    receipts = job.bucketed_table("receipts", RECEIPT_TABLE, id_column="request_id", ids_together=2**16)
     catalogue = video_summaries(job.tables).select("video_id", "playable")
     status = first_label(
         {
@@ -77,21 +86,33 @@ def stream_requested_cuts(
     )
 
     def serve(batch: DataFrame, label: str) -> None:
-        new_videos = materialize(_not_yet_in(served, batch.select("video_id").dropna(), "video_id"))
+        new_videos = materialize(_not_yet_in(served, batch.select("video_id").dropna()))
         if not new_videos.isEmpty():
-            written = cuts.rows_of(cuts.append(tag_cuts(only_videos(job.tables, new_videos), rules), label))
-            counts = written.groupBy("video_id").agg(F.count("*").alias("cuts"))
+            tables = only_videos(job.tables.with_detections(detections.near(new_videos)), new_videos)
+            written, _ = run_together(
+                spark,
+                lambda: cuts.append(tag_cuts(tables, rules), label),
+                lambda: quarantine.append(rejected_rows(tables), label),
+            )
+            counts = cuts.rows_of(written).groupBy("video_id").agg(F.count("*").alias("cuts"))
             listed = join_lookup(catalogue, new_videos, "video_id", "left_semi")
             outcomes = new_videos.join(counts, "video_id", "left").join(listed, "video_id", "left")
             served.append(outcomes.withColumn("status", status).fillna({"cuts": 0}), label)
-        answered = join_lookup(_not_yet_in(receipts, batch, "request_id"), served.read(), "video_id", "left")
+        answered = join_lookup(_not_yet_in(receipts, batch), served.near(batch), "video_id", "left")
         receipts.append(answered.fillna({"status": "no_id", "cuts": 0}), label)
 
     job.for_each_batch(job.requests(), serve)
     return receipts.read()
 
 
-def _not_yet_in(table: VersionedTable, rows: DataFrame, key: str) -> DataFrame:
-    """The distinct rows whose key the table lacks. The table is narrowed first, so that its history isn't shuffled."""
-    known = join_lookup(table.read().select(key), rows.select(key).distinct(), key, "left_semi")
-    return rows.distinct().join(known, key, "left_anti")
+def _detections_by_video(job: StreamJob) -> BucketedTable:
+    rows = job.tables.detections.where(F.isnotnull("video_id"))
+    table = job.bucketed_table("detections", rows.schema.toNullable().toDDL())
+    editions = (edition_of(job.spark, table_path(job.folder, name)) for name in DETECTION_TABLES.values())
+    table.rewrite(rows, " ".join(editions))
+    return table
+
+
+def _not_yet_in(table: BucketedTable, rows: DataFrame) -> DataFrame:
+    """The distinct rows whose id the table lacks."""
+    return rows.distinct().join(table.near(rows), table.id_column, "left_anti")

@@ -15,8 +15,8 @@ from tagreel.operators.blocks import BLOCK_MS
 from tagreel.operators.intervals import Combine, merge_intervals
 from tagreel.plans.detections import detector_bit
 from tagreel.plans.islands import VIDEO_TAG, sightings
+from tagreel.sources.bucketed import BucketedTable
 from tagreel.sources.storage import materialize
-from tagreel.sources.versioned import VersionedTable
 from tagreel.streaming.runtime import CATCH_UP, Pace, StreamJob
 from tagreel.streaming.spans import spans_of, touching
 
@@ -30,7 +30,7 @@ RUN_BLOCK = timedelta(hours=6)
 def stream_tag_islands(spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep each video's merged appearances current in ``<output>/islands``. A late row can bridge two of them."""
     job = StreamJob(spark, source, output, pace)
-    table = job.table("islands", ISLAND_TABLE, key=[*VIDEO_TAG, "begin_ms"])
+    table = job.bucketed_table("islands", ISLAND_TABLE, key=[*VIDEO_TAG, "begin_ms"])
 
     def absorb(batch: DataFrame, label: str) -> None:
         arrived = sightings(job.tables.with_detections(batch)).select(
@@ -59,7 +59,7 @@ def stream_recognition_runs(
     would still go on.
     """
     job = StreamJob(spark, source, output, pace)
-    table = job.table("runs", RUN_TABLE, key=["video_id", "begin_ms"])
+    table = job.bucketed_table("runs", RUN_TABLE, key=["video_id", "begin_ms"])
     carry = {"detections": F.sum, "detector_bits": F.bit_or}
 
     def absorb(batch: DataFrame, label: str) -> None:
@@ -83,14 +83,12 @@ def stream_recognition_runs(
 
 
 def _merge_into(
-    table: VersionedTable,
+    table: BucketedTable,
     arrived: DataFrame,
     keys: Sequence[str],
     carry: Mapping[str, Combine],
     label: str,
     block_ms: int = BLOCK_MS,
 ) -> None:
-    nearby = table.read()
-    if table.revisions():
-        nearby = materialize(touching(nearby, spans_of(arrived, keys), keys))
+    nearby = materialize(touching(table, spans_of(arrived, keys), keys)) if table.revisions() else table.read()
     table.replace(merge_intervals(nearby.unionByName(arrived), keys, carry, block_ms), label, keys=nearby)

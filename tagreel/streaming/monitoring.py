@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagreel.functions.times import micros, period_no, period_start
@@ -11,6 +11,10 @@ from tagreel.operators.ordered import top_rows
 from tagreel.plans.detections import has_bad_times, has_image, tagged_detections
 from tagreel.streaming.runtime import CATCH_UP, Pace, StreamJob
 
+DAY, WEEK_DAYS = timedelta(days=1), 7
+
+DAILY_TABLE = "day_no bigint, tag string, count bigint"
+LEADER_TABLE = "window_start timestamp, place int, tag string, detections bigint"
 EVENT_TABLE = "video_id bigint, at timestamp, request_id bigint, detections bigint"
 PREMATURE_TABLE = "request_id bigint, video_id bigint, detections bigint, last_detected_at timestamp"
 
@@ -36,28 +40,37 @@ def stream_detector_health(
         )
     )
     health = job.table("health", hourly.schema.toNullable().toDDL(), key=["detector", "hour_start"])
-    job.keep_current(hourly, health)
+    job.for_each_change(hourly, health.replace)
     return health.read()
 
 
 def stream_trending_tags(
     spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP, places: int = 10
 ) -> DataFrame:
-    """Return the most detected tags of the week that starts at each UTC midnight.
+    """Keep the most detected tags of the week that starts at each UTC midnight in ``<output>/leaders``.
 
     The stream keeps one count per day and tag in ``<output>/daily_counts``, a seventh of the state that
-    sliding windows would take. Weeks are summed and ranked from those.
+    sliding windows would take. Each batch sums and ranks anew the weeks that its days fall into.
     """
     job = StreamJob(spark, source, output, pace)
-    daily = job.table("daily_counts", "day timestamp, tag string, count bigint", key=["day", "tag"])
-    detections = tagged_detections(job.tables.with_detections(job.detections()))
-    counts = detections.groupBy(period_start("detected_at", timedelta(days=1)).alias("day"), "tag").count()
-    job.keep_current(counts, daily)
+    daily = job.bucketed_table("daily_counts", DAILY_TABLE, ["day_no", "tag"], id_column="day_no", ids_together=64)
+    leaders = job.table("leaders", LEADER_TABLE, key=["window_start"])
+
+    def days_around(before: int, after: int) -> Column:
+        return F.explode(F.sequence(F.col("day_no") - before, F.col("day_no") + after)).alias("day_no")
 
-    weeks = daily.read().withColumn("window_start", F.window("day", "7 days", "1 day")["start"])
-    weekly = weeks.groupBy("window_start", "tag").agg(F.sum("count").alias("detections"))
-    leaders = top_rows(weekly, ["window_start"], [F.desc("detections"), "tag"], places)
-    return leaders.select("window_start", "place", "tag", "detections")
+    def rank_anew(changed: DataFrame, label: str) -> None:
+        daily.replace(changed, label)
+        first_days = changed.select("day_no").distinct().select(days_around(WEEK_DAYS - 1, 0)).distinct()
+        counts = daily.near(first_days.select(days_around(0, WEEK_DAYS - 1)))
+        weeks = counts.select(days_around(WEEK_DAYS - 1, 0), "tag", "count").join(first_days, "day_no", "left_semi")
+        window_start = F.timestamp_micros(F.col("day_no") * micros(DAY)).alias("window_start")
+        weekly = weeks.groupBy(window_start, "tag").agg(F.sum("count").alias("detections"))
+        leaders.replace(top_rows(weekly, ["window_start"], [F.desc("detections"), "tag"], places), label)
+
+    detections = tagged_detections(job.tables.with_detections(job.detections()))
+    job.for_each_change(detections.groupBy(period_no("detected_at", DAY).alias("day_no"), "tag").count(), rank_anew)
+    return leaders.read()
 
 
 def stream_premature_requests(
@@ -73,7 +86,7 @@ def stream_premature_requests(
     requests near its own events, and counts from running totals instead of pairing the two sides.
     """
     job = StreamJob(spark, source, output, pace)
-    events = job.table("events", EVENT_TABLE)
+    events = job.bucketed_table("events", EVENT_TABLE)
     premature = job.table("premature", PREMATURE_TABLE, key=["request_id"])
 
     def absorb(batch: DataFrame, label: str) -> None:
@@ -82,7 +95,7 @@ def stream_premature_requests(
         touched = _by_period(arrived, within).select("video_id", "period").distinct()
         # A plain bound on the time lets the scan skip the files of long ago.
         earliest = arrived.select(F.unix_micros(F.min("at"))).first()[0] or 0
-        recent = events.read().where(F.col("at") >= F.timestamp_micros(F.lit(earliest - 2 * micros(within))))
+        recent = events.near(arrived).where(F.col("at") >= F.timestamp_micros(F.lit(earliest - 2 * micros(within))))
         nearby = join_lookup(_by_period(recent, within), touched, ["video_id", "period"], "left_semi")
         premature.replace(_followed_requests(nearby, within), label)
 

@@ -12,9 +12,10 @@ from pyspark.sql.types import StructType
 from tagreel.functions.rows import first_label
 from tagreel.session import session_settings
 from tagreel.sources import schemas
-from tagreel.sources.storage import is_file, materialize, output_folder, scratch_space, size_in_bytes
+from tagreel.sources.bucketed import BucketedTable
+from tagreel.sources.storage import edition_of, is_file, materialize, output_folder, scratch_space, size_in_bytes
 from tagreel.sources.tables import open_tables, table_path
-from tagreel.sources.versioned import VersionedTable
+from tagreel.sources.versioned import ADDED, VersionedTable
 
 # State without a watermark only grows, so it is kept on disk and each batch uploads just its changes.
 STATE_ON_DISK = {
@@ -38,7 +39,7 @@ class Pace:
 
     batch_bytes: the most input that one batch reads; it always takes at least one file.
     every: an interval such as ``"5 minutes"`` to keep the job running; without one it stops once caught up.
-    compact_every: the job's tables are compacted after this many batches.
+    compact_every: a table, or a bucket of one, is compacted once this many batches have changed it.
     state_partitions: the parts of Spark's own state, which are fixed for good at a job's first start. With 0 there is
         one per core or per GB of input found then, whichever is more. Set it if the input will grow far beyond that.
     """
@@ -68,7 +69,8 @@ class StreamJob:
         """The four detection tables as one stream, with the columns of ``Tables.detections``."""
         names = schemas.DETECTION_TABLES
         pattern = table_path(self.folder, "{" + ",".join(names.values()) + "}")
-        rows = self._read(pattern, schemas.DETECTION, (table_path(self.folder, name) for name in names.values()))
+        stored = self.tables.detections.drop("detector").withColumnRenamed("video_id", "media_id").schema
+        rows = self._read(pattern, stored, (table_path(self.folder, name) for name in names.values()))
         path = F.col("_metadata.file_path")
         detector = first_label({detector: path.contains(table_path("", name)) for detector, name in names.items()})
         return rows.select(detector.alias("detector"), "*").withColumnRenamed("media_id", "video_id")
@@ -76,20 +78,27 @@ class StreamJob:
     def requests(self) -> DataFrame:
         """The request log as a stream.
 
-        A batch can't take part of a file, so a log that was exported as one file is first split, once.
+        A batch can't take part of a file, so a log that was exported as one file is first split in arrival
+        order, once for each export. A new export delivers the old requests again, as the log itself may.
         """
-        path, schema = table_path(self.folder, schemas.REQUESTS), schemas.SCHEMAS[schemas.REQUESTS]
-        if is_file(self.spark, path):
-            parts = self.log("request_parts", schema.toDDL())
-            split = parts.append(self.tables.requests.repartitionByRange(EXPORT_PARTS, "requested_at"), "split")
-            path = parts.folder_of(split)
-        return self._read(path, schema, [path])
+        path, schema = table_path(self.folder, schemas.REQUESTS), self.tables.requests.schema
+        if not is_file(self.spark, path):
+            return self._read(path, schema, [path])
+        parts = self.log("request_parts", schema.toDDL())
+        numbered = self.spark.read.schema(schema).parquet(path).select("*", "_metadata.row_index")
+        latest = parts.append(numbered.repartitionByRange(EXPORT_PARTS, "row_index"), edition_of(self.spark, path))
+        return self._read(f"{parts.path}/{ADDED}/*/*/*.parquet", schema, [parts.folder_of(latest)])
 
     def table(self, name: str, schema: str, key: Sequence[str] = ()) -> VersionedTable:
         """The job's table ``<output>/<name>``."""
         self._own_tables.append(VersionedTable(self.spark, f"{self.output}/{name}", schema, key))
         return self._own_tables[-1]
 
+    def bucketed_table(self, name: str, schema: str, key: Sequence[str] = (), **layout) -> BucketedTable:
+        """A table ``<output>/<name>`` of which a batch reads only the buckets that it touches."""
+        self._own_tables.append(table := BucketedTable(self.spark, f"{self.output}/{name}", schema, key, **layout))
+        return table
+
     def log(self, name: str, schema: str) -> VersionedTable:
         """A table ``<output>/<name>`` that batches only add to and never search, so it needs no compacting."""
         return VersionedTable(self.spark, f"{self.output}/{name}", schema)
@@ -100,11 +109,11 @@ class StreamJob:
         self._run(writers, _state_settings(self._state_partitions()) if stateful else {})
         return [self.spark.read.schema(rows.schema).parquet(f"{self.output}/{name}") for name, rows in streams.items()]
 
-    def keep_current(self, aggregate: DataFrame, table: VersionedTable) -> None:
-        """Put the rows that each batch changes in a streaming aggregate in the place of their earlier versions."""
+    def for_each_change(self, aggregate: DataFrame, handle: Callable[[DataFrame, str], object]) -> None:
+        """Hand the rows that each batch changes in a streaming aggregate to a function, like ``for_each_batch``."""
         settings = _state_settings(min(self._state_partitions(), MAX_AGGREGATE_PARTITIONS))
-        # Computing a batch is what saves its state, so it is computed even if the table skips it as a replay.
-        self.for_each_batch(aggregate, lambda changed, label: table.replace(materialize(changed), label), settings)
+        # Computing a batch is what saves its state, so it is computed even if the function skips it as a replay.
+        self.for_each_batch(aggregate, lambda changed, label: handle(materialize(changed), label), settings)
 
     def for_each_batch(
         self, stream: DataFrame, handle: Callable[[DataFrame, str], object], settings: Mapping[str, str] | None = None

@@ -2,14 +2,16 @@
 
 A live recording gets rows in every batch, but only near its end. A batch's *span* on a timeline runs from
 its earliest begin to its latest end there, and stored intervals outside it are neither shuffled nor rewritten.
+Those in other buckets of videos are not even read.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagreel.operators.joins import join_lookup
+from tagreel.sources.bucketed import BucketedTable
 from tagreel.sources.storage import materialize
 
 
@@ -19,13 +21,20 @@ def spans_of(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     return materialize(intervals.groupBy(*keys).agg(*bounds))
 
 
-def touching(stored: DataFrame, spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+def touching(table: BucketedTable, spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The intervals that overlap or touch their key's span."""
     meets = (F.col("begin_ms") <= F.col("span_end")) & (F.col("span_begin") <= F.col("end_ms"))
-    return join_lookup(stored, spans, keys).where(meets).select(*stored.columns)
+    return _matching(table, spans, keys, meets)
 
 
-def beginning_in(stored: DataFrame, spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+def beginning_in(table: BucketedTable, spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The intervals that begin within their key's span."""
     inside = F.col("begin_ms").between(F.col("span_begin"), F.col("span_end"))
-    return join_lookup(stored, spans, keys).where(inside).select(*stored.columns)
+    return _matching(table, spans, keys, inside)
+
+
+def _matching(table: BucketedTable, spans: DataFrame, keys: Sequence[str], condition: Column) -> DataFrame:
+    # Plain bounds let the scan skip the files of a live recording's earlier days, and of other videos.
+    bounds = spans.select(F.min("video_id"), F.max("video_id"), F.min("span_begin")).first()
+    stored = table.near(spans).where(F.col("video_id").between(*bounds[:2]) & (F.col("end_ms") >= bounds[2]))
+    return join_lookup(stored, spans, keys).where(condition).select(*stored.columns)

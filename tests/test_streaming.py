@@ -1,11 +1,14 @@
 """Streams reach the same result however their rows are spread over files, batches and restarts."""
 
 import random
+import shutil
 import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -13,11 +16,13 @@ from tagreel import CutRules, streaming
 from tagreel.cli import JOBS
 from tagreel.plans.cuts import CUT_TABLE
 from tagreel.plans.rejects import REJECT_TABLE
+from tagreel.sources.bucketed import BucketedTable
 from tagreel.sources.schemas import DETECTION_TABLES, REQUESTS
 from tagreel.sources.versioned import VersionedTable
-from tagreel.streaming.runtime import Pace
+from tagreel.streaming.monitoring import LEADER_TABLE
+from tagreel.streaming.runtime import Pace, StreamJob
 from tests.odd_archive import odd_detections, odd_tables
-from tests.support import OBJECTS, Detection, Request, bag, listed, small_archive, stated, write_tables
+from tests.support import OBJECTS, Detection, Request, Video, bag, listed, small_archive, stated, write_tables
 
 DETECTIONS = list(DETECTION_TABLES.values())
 
@@ -71,7 +76,7 @@ def test_resumed_deduplication(spark, tmp_path, output):
 
 def test_resumed_cuts_with_their_documents_and_quarantine(spark, odd_archive, tmp_path, output):
     run_in_two_parts(spark, "stream_cut_upsert", DETECTIONS, tmp_path, output)
-    cuts = VersionedTable(spark, f"{output}/cuts", CUT_TABLE, key=["cut_key"]).read()
+    cuts = BucketedTable(spark, f"{output}/cuts", CUT_TABLE, key=["cut_key"]).read()
     assert bag(cuts) == bag(stated("cut_per_tag", odd_archive), *cuts.columns)
     quarantine = VersionedTable(spark, f"{output}/quarantine", REJECT_TABLE).read()
     assert bag(quarantine) == bag(stated("quarantine_annotations", odd_archive))
@@ -82,6 +87,49 @@ def test_resumed_requests_cut_each_video_once(spark, odd_archive, tmp_path, outp
     assert bag(receipts) == bag(stated("stream_requested_cuts", odd_archive))
     cuts = VersionedTable(spark, f"{output}/cuts", "cut_key string").read()
     assert bag(cuts) == bag(stated("cut_requested_videos", odd_archive), "cut_key")
+    requested = {request.video_id for request in odd_tables()[REQUESTS]}
+    rejected = bag(stated("quarantine_annotations", odd_archive)).elements()
+    quarantine = VersionedTable(spark, f"{output}/quarantine", REJECT_TABLE).read()
+    assert bag(quarantine) == Counter(row for row in rejected if row[1] in requested)
+
+
+def test_a_request_log_that_is_exported_again_gets_all_its_receipts(spark, tmp_path, output):
+    archive = small_archive(tmp_path)
+    shutil.rmtree(export := f"{archive}/{REQUESTS}.parquet")
+    for requests in (4, 5):
+        pq.write_table(pa.Table.from_pylist([Request(number, 1)._asdict() for number in range(requests)]), export)
+        assert listed(streaming.stream_requested_cuts(spark, archive, output), "request_id") == list(range(requests))
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_cut_upsert", "stream_recognition_runs", "stream_requested_cuts", "stream_tag_islands"]
+)
+def test_a_batch_of_one_video_reads_only_its_part_of_the_stored_tables(spark, tmp_path, output, name):
+    far = 10**6
+    seen, videos = [Detection(video, 1, 0, 1) for video in (1, far)], [Video(1), Video(far)]
+    archive = small_archive(tmp_path, seen, original_video=videos, cut_requests=[Request(far, far)])
+    JOBS[name](spark, archive, output)
+    others = {path: path.read_bytes() for path in Path(output).rglob("bucket=[1-9]*/*.parquet")}
+    for path, content in others.items():
+        path.write_bytes(bytes(len(content)))
+
+    arrival = {REQUESTS: [Request(1, 1)]} if name == "stream_requested_cuts" else {OBJECTS: [Detection(1, 1, 5, 9)]}
+    found = JOBS[name](spark, write_tables(archive, arrival), output, Pace(compact_every=1))
+    for path, content in others.items():
+        path.write_bytes(content)
+    assert others and bag(found) == bag(stated(name, archive))
+
+
+def test_the_leading_tags_are_there_while_the_stream_still_runs(spark, tmp_path, output, monkeypatch):
+    run, seen = StreamJob._run, []
+
+    def run_and_look(job, *arguments):
+        run(job, *arguments)
+        seen.extend(listed(VersionedTable(spark, f"{output}/leaders", LEADER_TABLE, ["window_start"]).read(), "tag"))
+
+    monkeypatch.setattr(StreamJob, "_run", run_and_look)
+    streaming.stream_trending_tags(spark, small_archive(tmp_path, [Detection(1, 1, 0, 1)]), output)
+    assert seen == ["car"] * 7
 
 
 def test_late_detections_shorten_split_and_join_cuts(spark, tmp_path, output):
