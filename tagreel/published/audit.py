@@ -37,11 +37,12 @@ def audit_stored_cuts(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     parsed = parse_documents(tables.stored_cuts, [TIME, LENGTH, TAGS, PARENTS, IMAGES, FRAME_IMAGES])
-    problems = F.when(F.isnull("video_id"), F.array(F.lit("unreadable"))).otherwise(_format_problems())
+    problems = F.when(F.isnull("video_id"), F.array(F.lit("unreadable"))).otherwise(format_problems())
     return parsed.select(*_DOCUMENT_ID, F.explode(problems).alias("problem")).unionByName(_unknown_tag_problems(tables))
 
 
-def _format_problems() -> Column:
+def format_problems() -> Column:
+    """The problems that a parsed document shows without the dictionary."""
     span = parse_time_label(TIME, "decimal(38, 0)")
     length = span["end_ms"] - span["begin_ms"]
     time_is_sound = (length >= LAST_END.min_length_ms) & (F.col(LENGTH) == length.cast("string"))

@@ -1,13 +1,14 @@
 """Jobs that write an improved copy of the published table. None of them touches its input."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagreel.functions.documents import DETAIL_MEMBERS, TAGS, TIME
 from tagreel.operators.joins import join_lookup
 from tagreel.plans.catalogue import playable_videos
 from tagreel.plans.cuts import tag_cuts
-from tagreel.plans.stored import parse_documents, readable_documents, unreadable_documents
+from tagreel.plans.rejects import quarantine_table, rejected_rows
+from tagreel.plans.stored import parse_documents, readable_documents, unreadable_documents, with_members_set
 from tagreel.session import run_together
 from tagreel.sources.schemas import CUT_INPUTS, STORED_CUTS, VIDEOS
 from tagreel.sources.storage import materialize, output_folder, write_table
@@ -44,11 +45,14 @@ def merged_table(spark: SparkSession, output: str) -> VersionedTable:
 def merge_into_stored_cuts(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Replace the published rows of every video that has fresh cuts, all videos in one atomic step.
 
-    The first merge into ``output`` starts from a copy of the published table. Returns each video's
-    ``outcome`` (replaced, inserted or kept) and its rows before and after.
+    The first merge into ``output`` starts from a copy of the published table. Detections that the cut rejects
+    go to ``<output>/quarantine``. Returns each video's ``outcome`` (replaced, inserted or kept) and its rows
+    before and after.
     """
     tables = open_tables(spark, source).checked(*CUT_INPUTS, STORED_CUTS)
-    table = merged_table(spark, output_folder(spark, output))
+    output = output_folder(spark, output)
+    quarantine_table(spark, output).rewrite(rejected_rows(tables))
+    table = merged_table(spark, output)
     table.append(parse_documents(tables.stored_cuts), "copy")
     before = table.read()
     fresh = table.rows_of(table.replace(tag_cuts(tables)))
@@ -84,7 +88,8 @@ def sync_stored_cuts(spark: SparkSession, source: Source, output: str | None = N
     rows = join_lookup(parse_documents(tables.stored_cuts, members), catalogue, "video_id", "left")
     rows = rows.withColumn("action", action)
 
-    document = F.when(F.col("action") == "updated", _with_details("doc", "current")).otherwise(F.col("doc"))
+    updated = with_members_set("doc", {member: F.col("current")[member] for member in members})
+    document = F.when(F.col("action") == "updated", updated).otherwise(F.col("doc"))
     kept = rows.where(F.col("action") != "deleted").select("cut_key", document.alias("doc"))
     written = write_table(kept, f"{output_folder(spark, output)}/synced")
 
@@ -92,16 +97,3 @@ def sync_stored_cuts(spark: SparkSession, source: Source, output: str | None = N
     titles = readable_documents(written, [title]).groupBy("video_id").agg(F.min(title).alias(title))
     counts = (F.count_if(F.col("action") == name).alias(name) for name in ("deleted", "updated", "unchanged"))
     return rows.where(F.isnotnull("video_id")).groupBy("video_id").agg(*counts).join(titles, "video_id", "left")
-
-
-def _with_details(document: str, details: str) -> Column:
-    """A document's text with the five details set from a struct, and all other members, known or not, kept."""
-
-    def members_of(text: Column | str) -> Column:
-        return F.try_parse_json(text).cast("map<string, variant>")
-
-    others = F.map_filter(members_of(document), lambda name, _: ~name.isin(*DETAIL_MEMBERS.values()))
-    rebuilt = F.to_json(F.map_concat(others, members_of(F.to_json(details, {"ignoreNullFields": "true"}))))
-    # A document that repeats a name can't be taken apart. Readers keep a name's last value, so append.
-    overrides = F.substr(F.to_json(details, {"ignoreNullFields": "false"}), F.lit(2))
-    return F.coalesce(rebuilt, F.concat(F.regexp_replace(document, r"\}\s*\z", ","), overrides))

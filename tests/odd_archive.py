@@ -71,6 +71,13 @@ UNREADABLE_DOCUMENTS = [
     '{"string_vid":1,"string_time":"0_9000","string_class3_list":["car"',
     '{"string_vid":1} and more',
     '{"string_vid":1}{"string_vid":2}',
+    '{"string_vid":1},{"string_vid":2}',
+    '{"string_vid":1},"x":2',
+    '{"string_vid":1,"string_time":"0_9000"},"string_class3_list":["car"]',
+    '{"string_vid":1}]',
+    '{"string_vid":1},{"text_digest":""}]',
+    '{"string_vid":1},"is_whole":true}',
+    '{"string_vid":1,"rest":',
 ]
 
 

@@ -6,7 +6,7 @@ from collections import Counter
 from tagreel import published
 from tagreel.published.upkeep import merged_table
 from tagreel.sources.schemas import STORED_CUTS
-from tests.odd_archive import CATALOGUE, UNREADABLE_DOCUMENTS, odd_tables
+from tests.odd_archive import CATALOGUE, DICTIONARY, UNREADABLE_DOCUMENTS, odd_tables
 from tests.support import Detection, Stored, Video, bag, listed, small_archive
 
 UNREADABLE_ROWS = Counter(("0-0", text) for text in UNREADABLE_DOCUMENTS)
@@ -86,3 +86,44 @@ def test_syncing_again_changes_nothing(spark, odd_archive, tmp_path, output):
     archive = small_archive(tmp_path, stored_cuts=list(synced.elements()), original_video=CATALOGUE)
     assert set(bag(published.sync_stored_cuts(spark, archive, f"{output}/second"), "deleted", "updated")) == {(0, 0)}
     assert exact_rows(spark, f"{output}/second/synced") == synced
+
+
+def test_repairing_mends_what_it_can_and_sets_the_rest_aside(spark, tmp_path, output):
+    damaged = {
+        "string_vid": 1,
+        "string_time": "0_1000",
+        "string_class3_list": ["gone", "cup", None, "car"],
+        "string_class2_list": ["things"],
+        "string_class3_to_img": {"gone": "g.jpg", "car": "c.jpg"},
+        "string_frame_img_list": {"$ref": "$.string_class_img_list"},
+        "note": {"rating": 4.5},
+    }
+    hopeless = {
+        "unreadable": {"string_vid": "1"},
+        "bad_time": {"string_time": "0-1000"},
+        "too_short": {"string_time": "1_1000"},
+        "no_known_tag": {"string_class3_list": ["gone", None]},
+    }
+    stored = [Stored(key, json.dumps(damaged | changes)) for key, changes in {"mendable": {}, **hopeless}.items()]
+    (row,) = published.repair_stored_cuts(spark, small_archive(tmp_path, stored_cuts=stored), output).collect()
+    tags, parents, images = ["cup", "car"], [None, None], [None, "c.jpg"]
+    assert row[:-1] == ("mendable", 1, 0, 1000, "1000", tags, parents, images, images, True)
+    assert json.loads(row.doc) == damaged | {
+        "string_time_long": "1000",
+        "string_class3_list": tags,
+        "string_class2_list": parents,
+        "string_class_img_list": images,
+        "string_frame_img_list": images,
+        "string_class3_to_img": {"car": "c.jpg"},
+    }
+    quarantined = spark.read.parquet(f"{output}/quarantine").collect()
+    assert sorted(quarantined) == sorted((*row, row.cut_key) for row in stored[1:])
+
+
+def test_repairing_again_changes_nothing(spark, odd_archive, tmp_path, output):
+    mended = published.repair_stored_cuts(spark, odd_archive, output)
+    rows = list(exact_rows(spark, f"{output}/repaired").elements())
+    assert len(rows) + spark.read.parquet(f"{output}/quarantine").count() == len(odd_tables()[STORED_CUTS])
+    again = published.repair_stored_cuts(spark, small_archive(tmp_path, stored_cuts=rows, recognition_class=DICTIONARY))
+    assert bag(again.drop("repaired")) == bag(mended.drop("repaired"))
+    assert set(listed(mended, "repaired")) == {False, True} and set(listed(again, "repaired")) == {False}
