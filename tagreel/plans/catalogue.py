@@ -24,6 +24,22 @@ def has_unplayable_url() -> Column:
     return F.col("original_url").endswith(UNPLAYABLE_SUFFIX)
 
 
+def entry_order() -> Column:
+    """Sorts a video's rows by the five details, those with a release time before the others."""
+    return F.struct(F.isnull("release_time").alias("undated"), nulls_last(*DETAILS).alias("details"))
+
+
+def video_genres(tables: Tables) -> DataFrame:
+    """Each video's ascending ``genres``: the comma-separated pieces of ``classify``, trimmed and in lower case."""
+    return (
+        tables.videos.select("video_id", F.explode(F.split("classify", ",")).alias("genre"))
+        .withColumn("genre", F.lower(F.trim("genre")))
+        .where(F.col("genre") != "")
+        .groupBy("video_id")
+        .agg(F.sort_array(F.collect_set("genre")).alias("genres"))
+    )
+
+
 def video_summaries(tables: Tables) -> DataFrame:
     """One row per catalogued video.
 
@@ -32,12 +48,12 @@ def video_summaries(tables: Tables) -> DataFrame:
     details: its first row by the five details, rows with a release time before the others.
     title: its smallest name.
     """
-    rows = tables.videos.where(F.isnotnull("video_id")).withColumn("undated", F.isnull("release_time"))
+    rows = tables.videos.where(F.isnotnull("video_id"))
     return rows.groupBy("video_id").agg(
         (F.count_if(has_unplayable_url()) == 0).alias("playable"),
         F.count("*").alias("entries"),
         F.count("release_time").alias("dated_entries"),
-        F.min(nulls_last("undated", *DETAILS)).alias("details"),
+        F.min(entry_order())["details"].alias("details"),
         F.min("video_name").alias("title"),
     )
 

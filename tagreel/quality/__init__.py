@@ -1,5 +1,6 @@
 """Data quality: what the cut loses and why, and how well the detectors and lookups behave."""
 
+from tagreel.quality.consolidation import consolidate_catalogue
 from tagreel.quality.detectors import (
     detection_length_outliers,
     detector_agreement,
@@ -12,6 +13,7 @@ from tagreel.quality.losses import cut_run_accounting, excluded_ts_videos, quara
 from tagreel.quality.sampling import review_sample
 
 __all__ = [
+    "consolidate_catalogue",
     "cut_run_accounting",
     "detection_length_outliers",
     "detector_agreement",

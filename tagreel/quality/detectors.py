@@ -16,7 +16,11 @@ from tagreel.plans.islands import VIDEO_TAG
 from tagreel.plans.rules import STANDARD_CLASS_TYPES
 from tagreel.sources.schemas import DETECTORS
 from tagreel.sources.storage import materialize
-from tagreel.sources.tables import Source, open_tables
+from tagreel.sources.tables import Source, Tables, open_tables
+
+DETECTOR_CLASS = ("detector", "class_id")
+# The quartiles of fewer findings than this say too little about a class.
+MIN_FINDINGS = 20
 
 
 def detector_completeness(spark: SparkSession, source: Source) -> DataFrame:
@@ -105,17 +109,25 @@ def detector_agreement(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def detection_length_outliers(spark: SparkSession, source: Source, min_findings: int = 20) -> DataFrame:
+def detection_length_outliers(spark: SparkSession, source: Source, min_findings: int = MIN_FINDINGS) -> DataFrame:
     """Flag stuck tracks: findings longer than the upper quartile by over three interquartile ranges.
 
     The quartiles are exact, per detector and class. Classes with fewer than ``min_findings`` aren't judged.
     """
-    group = ["detector", "class_id"]
-    reports = valid_detections(open_tables(spark, source)).select(*FINDING, length_ms().alias("length_ms"))
-    limits = materialize(
-        exact_percentiles(reports.distinct(), group, "length_ms", {"q1": 25, "q3": 75})
+    tables = open_tables(spark, source)
+    limits = materialize(length_limits(tables, min_findings))
+    stuck = join_lookup(_lengths(tables), limits, DETECTOR_CLASS).where(F.col("length_ms") > F.col("limit_ms"))
+    return stuck.select(*FINDING, "length_ms", "limit_ms").distinct()
+
+
+def length_limits(tables: Tables, min_findings: int = MIN_FINDINGS) -> DataFrame:
+    """The longest plausible finding, ``limit_ms``, of each detector and class that can be judged."""
+    return (
+        exact_percentiles(_lengths(tables).distinct(), DETECTOR_CLASS, "length_ms", {"q1": 25, "q3": 75})
         .where(F.col("n") >= min_findings)
-        .select(*group, (F.col("q3") + 3 * (F.col("q3") - F.col("q1"))).alias("limit_ms"))
+        .select(*DETECTOR_CLASS, (F.col("q3") + 3 * (F.col("q3") - F.col("q1"))).alias("limit_ms"))
     )
-    stuck = join_lookup(reports, limits, group).where(F.col("length_ms") > F.col("limit_ms"))
-    return stuck.select(*FINDING, "length_ms", "limit_ms").distinct()
+
+
+def _lengths(tables: Tables) -> DataFrame:
+    return valid_detections(tables).select(*FINDING, length_ms().alias("length_ms"))

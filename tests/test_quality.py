@@ -4,6 +4,7 @@ import math
 import re
 import unicodedata
 from collections import Counter
+from datetime import date
 from statistics import mean
 
 from tagreel import open_tables, quality
@@ -61,3 +62,21 @@ def test_the_sample_is_even_and_depends_on_the_seed_but_not_on_the_order_of_rows
     assert abs(centre - 0.5) < 1 / math.sqrt(len(sample))
     assert bag(quality.review_sample(spark, small_archive(tmp_path, rows[::-1] + rows[:500]))) == bag(sample)
     assert bag(quality.review_sample(spark, archive, seed=1)) != bag(sample)
+
+
+def test_the_catalogue_is_consolidated_field_by_field(spark, tmp_path):
+    videos = [
+        Video(1, "A", "drama", None, "west", None),
+        Video(1, " \t", None, "Crime, ,news", None, "unknown"),
+        Video(1, " B \n side ", "FILM", "crime", "", " 2019/04/12 20:15", "1.ts"),
+        *[Video(2, None, None, "", None, "2019-02-30", None)] * 2,
+        Video(3, release_time="2019-04/12"),
+        Video(4, release_time="１９９９"),
+        Video(None),
+    ]
+    assert listed(quality.consolidate_catalogue(spark, small_archive(tmp_path, original_video=videos))) == [
+        (1, "B side", "film", "west", ("crime", "news"), 2019, date(2019, 4, 12), False, 3),
+        (2, None, None, None, (), 2019, None, True, 2),
+        (3, "Pilot", "series", "north", ("crime",), 2019, None, True, 1),
+        (4, "Pilot", "series", "north", ("crime",), None, None, True, 1),
+    ]
