@@ -2,6 +2,7 @@
 
 from tagreel.jobs.annotations import all_annotations, playable_annotations
 from tagreel.jobs.backfill import cut_backfill, cut_backfill_restart
+from tagreel.jobs.cleaning import clean_and_cut
 from tagreel.jobs.cutting import cut_per_tag, cut_per_video, cut_requested_videos
 from tagreel.jobs.databases import cut_between_databases
 from tagreel.jobs.incremental import cut_change_feed, recut_changed_videos
@@ -10,6 +11,7 @@ from tagreel.jobs.search_index import cut_to_search_index
 
 __all__ = [
     "all_annotations",
+    "clean_and_cut",
     "cut_backfill",
     "cut_backfill_restart",
     "cut_between_databases",

@@ -1,17 +1,18 @@
 """Bringing cuts up to date by recutting only the videos that have new detections."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagreel.functions.rows import first_label
-from tagreel.functions.times import EPOCH, micros
 from tagreel.operators.joins import join_lookup
 from tagreel.plans.catalogue import only_videos
 from tagreel.plans.cuts import CUT_COLUMNS, CUT_TABLE, appearances, key_and_pad, tag_cuts, with_documents
 from tagreel.plans.islands import VIDEO_TAG, sightings
+from tagreel.plans.rejects import quarantine_table, rejected_rows
 from tagreel.plans.rules import LAST_END, CutRules
+from tagreel.session import run_together
 from tagreel.sources.schemas import CUT_INPUTS
 from tagreel.sources.storage import materialize, output_folder, write_table
 from tagreel.sources.tables import Source, Tables, open_tables
@@ -19,7 +20,7 @@ from tagreel.sources.versioned import VersionedTable
 
 # When the earlier run took place, unless the caller says otherwise.
 EARLIER_RUN = datetime(2024, 6, 1, tzinfo=UTC)
-_PROGRESS = "before-"
+PROGRESS_TABLE = "video_id bigint, seen struct<detections bigint, newest timestamp>"
 
 
 def as_of(tables: Tables, moment: datetime) -> Tables:
@@ -27,47 +28,54 @@ def as_of(tables: Tables, moment: datetime) -> Tables:
     return tables.with_detections(tables.detections.where(F.col("detected_at") < F.lit(moment)))
 
 
-def changed_videos(tables: Tables, since: datetime) -> DataFrame:
-    """The videos with any detection written at or after a moment, and the ``newest`` such time."""
-    recent = tables.detections.where(F.isnotnull("video_id") & (F.col("detected_at") >= F.lit(since)))
-    return materialize(recent.groupBy("video_id").agg(F.max("detected_at").alias("newest")))
-
-
 class IncrementalCuts:
-    """The table ``<output>/cuts``, which remembers how far detections have been processed.
+    """The table ``<output>/cuts``, with its ``<output>/quarantine`` and its ``<output>/progress``.
 
-    That mark is the label of the revision holding the cuts, so the two can't get out of step.
+    Progress is kept per video, as the number of its detections and the time of the newest. So a row is noticed
+    however late it arrives, and so is one that was deleted. Progress is written last: a run that stops before
+    that leaves its videos to be cut again.
     """
 
     def __init__(self, spark: SparkSession, output: str, rules: CutRules = LAST_END):
         self.rules = rules
         self.table = VersionedTable(spark, f"{output}/cuts", f"{CUT_TABLE}, recut boolean", key=["video_id"])
+        self.quarantine = quarantine_table(spark, output)
+        self.progress = VersionedTable(spark, f"{output}/progress", PROGRESS_TABLE, key=["video_id"])
 
-    def processed_before(self) -> datetime | None:
-        """The moment before which all detections are processed; None until the table is filled."""
-        labels = [revision.label for revision in self.table.revisions() if revision.label.startswith(_PROGRESS)]
-        return EPOCH + timedelta(microseconds=int(labels[-1].removeprefix(_PROGRESS))) if labels else None
+    def is_filled(self) -> bool:
+        """Whether a first run has finished."""
+        return bool(self.progress.revisions())
 
     def fill(self, tables: Tables, before: datetime) -> None:
         """Cut all videos from the detections written before a moment."""
-        cuts = tag_cuts(as_of(tables, before), self.rules).withColumn("recut", F.lit(False))
-        self.table.rewrite(cuts, f"{_PROGRESS}{micros(before - EPOCH)}")
-
-    def update(self, tables: Tables, lateness: timedelta = timedelta(0)) -> None:
-        """Recut the videos with unprocessed detections from all their detections, and replace their rows.
-
-        ``lateness`` looks that much further back, for rows that reach the source well after they were written.
-        """
-        mark = self.processed_before()
-        if mark is None:
+        earlier = as_of(tables, before)
+        run_together(
+            tables.spark,
+            lambda: self.table.rewrite(tag_cuts(earlier, self.rules).withColumn("recut", F.lit(False))),
+            lambda: self.quarantine.rewrite(rejected_rows(earlier)),
+        )
+        self.progress.rewrite(_progress_of(earlier))
+
+    def update(self, tables: Tables) -> None:
+        """Recut the videos whose detections have changed from all their detections, and replace their rows."""
+        if not self.is_filled():
             raise ValueError(f"{self.table.path} must be filled before it can be updated.")
-        changed = changed_videos(tables, mark - lateness)
-        newest = changed.select(F.unix_micros(F.max("newest"))).first()[0]
-        if newest is None:
+        compared = _progress_of(tables).join(self.progress.read().toDF("video_id", "processed"), "video_id", "full")
+        changed = materialize(compared.where(~F.equal_null("seen", "processed")))
+        if changed.isEmpty():
             return
-        cuts = tag_cuts(only_videos(tables, changed), self.rules).withColumn("recut", F.lit(True))
-        label = f"{_PROGRESS}{newest + 1}" if newest >= micros(mark - EPOCH) else ""
-        self.table.replace(cuts, label, keys=changed)
+        narrowed = only_videos(tables, changed).snapshot()
+        run_together(
+            tables.spark,
+            lambda: self.table.replace(tag_cuts(narrowed, self.rules).withColumn("recut", F.lit(True)), keys=changed),
+            lambda: self.quarantine.replace(rejected_rows(narrowed), keys=changed),
+        )
+        self.progress.replace(changed)
+
+
+def _progress_of(tables: Tables) -> DataFrame:
+    seen = F.struct(F.count("*").alias("detections"), F.max("detected_at").alias("newest"))
+    return tables.detections.where(F.isnotnull("video_id")).groupBy("video_id").agg(seen.alias("seen"))
 
 
 def recut_changed_videos(
@@ -75,7 +83,6 @@ def recut_changed_videos(
     source: Source,
     output: str | None = None,
     earlier_run: datetime = EARLIER_RUN,
-    lateness: timedelta = timedelta(0),
     rules: CutRules = LAST_END,
 ) -> DataFrame:
     """Update the cuts in ``output`` and return them; ``recut`` marks the videos that an update has replaced.
@@ -84,9 +91,9 @@ def recut_changed_videos(
     """
     tables = open_tables(spark, source).checked(*CUT_INPUTS)
     cuts = IncrementalCuts(spark, output_folder(spark, output), rules)
-    if cuts.processed_before() is None:
+    if not cuts.is_filled():
         cuts.fill(tables, earlier_run)
-    cuts.update(tables, lateness)
+    cuts.update(tables)
     return cuts.table.read().select(*CUT_COLUMNS, "recut")
 
 

@@ -1,6 +1,7 @@
 """The main job with a search index as its target."""
 
 import logging
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from tagreel.functions import documents
 from tagreel.jobs.cutting import cut_per_tag
 from tagreel.sources.sinks import JsonLinesSink
-from tagreel.sources.storage import output_folder, write_report
+from tagreel.sources.storage import exists, output_folder, write_report
 from tagreel.sources.tables import Source
 
 logger = logging.getLogger(__name__)
@@ -20,15 +21,31 @@ def count_index_fields(exported: DataFrame) -> int:
     return exported.select(F.explode(F.concat(members, documents.tag_fields()))).dropna().distinct().count()
 
 
+def cut_into_index(spark: SparkSession, source: Source, index: JsonLinesSink, output: str | None = None) -> DataFrame:
+    """Cut per tag from any source into a folder of JSON lines, and return that folder's documents as typed rows."""
+    cut_per_tag(spark, source, output, index)
+    exported = index.read(spark).withColumn("span", documents.parse_time_label(documents.TIME))
+    return exported.select(
+        F.col(documents.VIDEO_ID).alias("video_id"),
+        F.get(documents.TAGS, 0).alias("tag"),
+        "span.*",
+        F.get(documents.PARENTS, 0).alias("class1_name"),
+        F.get(documents.IMAGES, 0).alias("object_img"),
+        *(F.col(documents.DETAIL_MEMBERS[detail]).alias(detail) for detail in ("video_name", "release_time")),
+    )
+
+
 def cut_to_search_index(
     spark: SparkSession, source: Source, output: str | None = None, field_limit: int = documents.INDEX_FIELD_LIMIT
 ) -> DataFrame:
-    """Export every per-tag cut as a JSON line to ``<output>/index``, and return the documents as read back.
+    """Export every per-tag cut as a JSON line, and return the documents as read back.
 
+    Each run is a whole index, and gets the next of the folders ``<output>/index/1``, ``2`` and so on.
     The report ``index_fields`` says whether they exceed the index's field limit. Nothing is dropped if so.
     """
     output = output_folder(spark, output)
-    index = JsonLinesSink(f"{output}/index")
+    run_no = next(number for number in count(1) if not exists(spark, f"{output}/index/{number}"))
+    index = JsonLinesSink(f"{output}/index/{run_no}")
     cut_per_tag(spark, source, output, index)
     exported = index.read(spark)
 

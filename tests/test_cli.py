@@ -44,8 +44,9 @@ def test_a_report_is_written_or_else_shown(spark, archive, output, capsys):
 
 
 def test_times_are_utc_and_spans_are_seconds():
-    options = parse("recut_changed_videos --source in --output out --earlier-run 2024-02-01 --lateness 90")
-    assert (options.earlier_run, options.lateness) == (datetime(2024, 2, 1, tzinfo=UTC), timedelta(seconds=90))
+    options = parse("recut_changed_videos --source in --output out --earlier-run 2024-02-01")
+    assert options.earlier_run == datetime(2024, 2, 1, tzinfo=UTC)
+    assert parse("stream_recognition_runs --source in --output out --quiet 90").quiet == timedelta(seconds=90)
 
 
 def test_a_job_that_writes_needs_an_output_folder():

@@ -8,11 +8,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tagreel import jobs, open_tables
+from tagreel import jobs, open_tables, published, streaming, timelines
 from tagreel.jobs.backfill import Backfill
 from tagreel.jobs.incremental import IncrementalCuts
 from tagreel.jobs.landing import landed_table
 from tagreel.plans.cuts import CUT_COLUMNS
+from tagreel.plans.rejects import quarantine_table
 from tagreel.sources.schemas import CUT_INPUTS, VIDEOS, SchemaError
 from tagreel.sources.sinks import ConnectorSink
 from tests.support import (
@@ -21,6 +22,7 @@ from tests.support import (
     OBJECTS,
     Detection,
     Request,
+    TagClass,
     bag,
     listed,
     report,
@@ -72,6 +74,15 @@ def test_a_wrong_schema_stops_the_job_before_it_writes(spark, tmp_path, output):
     assert not Path(output).exists()
 
 
+@pytest.mark.parametrize("job", [timelines.tag_islands, streaming.stream_cut_upsert, streaming.stream_annotations])
+def test_a_renamed_column_is_an_error_in_reports_and_streams_too(spark, tmp_path, job):
+    archive = small_archive(tmp_path)
+    renamed = spark.createDataFrame(ONE_EACH).withColumnRenamed("time_end", "time_stop")
+    renamed.write.mode("overwrite").parquet(f"{archive}/{OBJECTS}.parquet")
+    with pytest.raises(SchemaError, match="recognition_object: time_end is missing"):
+        job(spark, archive)
+
+
 def test_dataframes_with_narrow_integers_and_further_columns_will_do(spark, tmp_path):
     tables = open_tables(spark, small_archive(tmp_path, [Detection(1, 1, 2**31 - 2, 2**31 - 1)]))
     frames = {name: tables.read(name).withColumn("remark", F.lit("none")) for name in CUT_INPUTS}
@@ -94,6 +105,12 @@ def test_the_index_field_limit_is_reported_and_drops_nothing(spark, tmp_path, ou
     assert report(output, "index_fields") == {"fields": 15, "limit": limit, "exceeded": exceeded}
 
 
+def test_a_second_export_is_an_index_of_its_own(spark, tmp_path, output):
+    archive = small_archive(tmp_path, ONE_EACH)
+    for _ in range(2):
+        assert listed(jobs.cut_to_search_index(spark, archive, output), "string_vid") == [1, 2, 3]
+
+
 def test_a_restarted_backfill_has_every_cut_once(spark, odd_archive, output):
     cuts = jobs.cut_backfill_restart(spark, odd_archive, output).toArrow()
     assert bag(cuts, *CUT_COLUMNS) == bag(stated("todays_cuts", odd_archive))
@@ -111,17 +128,40 @@ def test_recutting_replaces_changed_videos_and_remembers_how_far_it_got(spark, t
     archive = small_archive(tmp_path, [*ONE_EACH, Detection(1, 1, 5000, 6000, detected_at=JULY)])
     expected = [("1000-1-car", True), ("6000-2-car", False), ("6000-3-car", False)]
     assert listed(jobs.recut_changed_videos(spark, archive, output), "cut_key", "recut") == expected
-    assert IncrementalCuts(spark, output).processed_before() == JULY + timedelta(microseconds=1)
+    progress = IncrementalCuts(spark, output).progress.read().select("video_id", "seen.*")
+    assert listed(progress) == [(1, 2, JULY), (2, 1, MARCH), (3, 1, MARCH)]
 
     before = files_under(output)
     assert listed(jobs.recut_changed_videos(spark, archive, output), "cut_key", "recut") == expected
     assert files_under(output) == before
 
-    write_tables(archive, {OBJECTS: [Detection(2, 1, 0, 9000, detected_at=JULY - timedelta(hours=1))]})
-    cuts = jobs.recut_changed_videos(spark, archive, output, lateness=timedelta(days=1))
+    months_late = Detection(2, 1, 0, 9000, detected_at=MARCH - timedelta(days=1))
+    cuts = jobs.recut_changed_videos(spark, write_tables(archive, {OBJECTS: [months_late]}), output)
     assert listed(cuts, "cut_key") == ["0-2-car", "1000-1-car", "6000-3-car"]
 
 
+@pytest.mark.parametrize("job", [jobs.recut_changed_videos, published.merge_into_stored_cuts])
+def test_a_job_that_cuts_again_quarantines_each_rejected_row_once(spark, odd_archive, output, job):
+    for _ in range(2):
+        job(spark, odd_archive, output)
+    assert bag(quarantine_table(spark, output).read()) == bag(stated("quarantine_annotations", odd_archive))
+
+
+def test_cleaning_trims_tracks_unifies_spellings_and_drops_placeholders(spark, tmp_path, output):
+    usual = [Detection(100 + number, 1, 0, 1000, "default.jpg") for number in range(20)]
+    stuck, faulty = Detection(1, 1, 10_000, 900_000, "default.jpg"), Detection(1, 1, 5, 1)
+    others = [Detection(1, 2, 12_000, 40_000, ""), Detection(1, 2, 13_000, 14_000, "a.jpg"), Detection(2, 2, 0, 1, "")]
+    classes = [TagClass(1, "car", "2", "vehicles"), TagClass(2, "Car ")]
+    archive = small_archive(tmp_path, [*usual, stuck, stuck, faulty, *others], recognition_class=classes)
+    cuts = jobs.clean_and_cut(spark, archive, output)
+    assert listed(cuts.drop("doc")) == [
+        ("0-2-car", 2, "car", 0, 7001, "things", None, False),
+        ("6000-1-car", 1, "car", 3000, 47_000, "vehicles", "a.jpg", True),
+    ]
+    assert bag(spark.read.parquet(f"{output}/cuts")) == bag(cuts, "cut_key", "doc")
+    assert listed(spark.read.parquet(f"{output}/quarantine"), "reason") == ["end_before_start"]
+
+
 def test_applying_the_change_feed_turns_old_cuts_into_new_ones(spark, odd_archive, output):
     jobs.cut_change_feed(spark, odd_archive, output)
     runs = {"earlier": {}, "today": {}}
