@@ -3,17 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagreel.operators.blocks import BLOCK_MS
 from tagreel.operators.graphs import both_ways, connected_components
-from tagreel.operators.joins import join_lookup
+from tagreel.operators.joins import join_lookup, join_overlapping
 from tagreel.operators.ordered import top_rows
 from tagreel.operators.sets import similar_sets
-from tagreel.plans.detections import has_image, has_sound_times, video_classes
-from tagreel.sources.storage import materialize
+from tagreel.plans.detections import FINDING, has_image, has_sound_times, valid_detections, video_classes
+from tagreel.plans.rules import MAX_VIDEOS_PER_IMAGE
+from tagreel.sources.storage import materialize, output_folder, write_table
 from tagreel.sources.tables import Source, Tables, open_tables
 
-# An image in more videos than this is a placeholder, and says nothing about their footage.
-MAX_VIDEOS_PER_IMAGE = 10
-
 
 def near_duplicate_videos(
     spark: SparkSession, source: Source, threshold: float = 0.8, min_classes: int = 10
@@ -65,6 +64,37 @@ def shared_footage_spans(
     )
 
 
+def fill_from_shared_footage(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Win back missed detections by carrying findings over between videos that show the same footage.
+
+    Each span of ``shared_footage_spans`` lends both ways: a finding that lies wholly within one video's side is
+    offered to the other, with its times shifted. It is refused if a finding of the same detector and class there
+    overlaps or touches it. The others go to ``<output>/borrowed``, with their number of ``lenders`` and the
+    smallest ``lender_id``. Borrowed findings aren't lent on.
+    """
+    tables = open_tables(spark, source)
+    spans = materialize(shared_footage_spans(spark, tables))
+    sides = spans.selectExpr("video_a AS video_id", "video_b AS borrower", "shift_ms", "begin_ms", "end_ms").union(
+        spans.selectExpr("video_b", "video_a", "-shift_ms", "begin_ms + shift_ms", "end_ms + shift_ms")
+    )
+    track = ["detector", "video_id", "class_id"]
+    findings = join_lookup(valid_detections(tables), sides.select("video_id").distinct(), "video_id", "left_semi")
+    findings = materialize(findings.select(*track, "begin_ms", "end_ms").distinct())
+
+    is_within = (F.col("begin_ms") == F.col("left.begin_ms")) & (F.col("end_ms") == F.col("left.end_ms"))
+    moved = ((F.col(bound) + F.col("right.shift_ms")).alias(bound) for bound in ("begin_ms", "end_ms"))
+    offers = materialize(
+        join_overlapping(findings, sides, ["video_id"], 0, BLOCK_MS)
+        .where(is_within)
+        .withColumnRenamed("video_id", "lender")
+        .groupBy("left.detector", F.col("right.borrower").alias("video_id"), "left.class_id", *moved)
+        .agg(F.count_distinct("lender").alias("lenders"), F.min("lender").alias("lender_id"))
+    )
+    refused = join_overlapping(offers, findings, track, 0, BLOCK_MS).select(*track, "left.begin_ms", "left.end_ms")
+    borrowed = offers.join(refused, refused.columns, "left_anti").toDF(*FINDING, "lenders", "lender_id")
+    return write_table(borrowed, f"{output_folder(spark, output)}/borrowed")
+
+
 def _shared_stills(tables: Tables, max_videos: int) -> DataFrame:
     """One row per image and two of its at most ``max_videos`` videos, as structs ``a`` and ``b``.
 

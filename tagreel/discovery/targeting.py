@@ -9,10 +9,21 @@ from tagreel.functions.times import MINUTE_MS
 from tagreel.operators.joins import join_lookup
 from tagreel.operators.ordered import top_rows
 from tagreel.operators.sets import frequent_sets
+from tagreel.plans.catalogue import video_genres
 from tagreel.plans.detections import tagged_detections
 from tagreel.plans.islands import VIDEO_TAG, island_totals
 from tagreel.sources.storage import materialize
-from tagreel.sources.tables import Source, open_tables
+from tagreel.sources.tables import Source, Tables, open_tables
+
+
+def tag_scores(tables: Tables) -> DataFrame:
+    """Each video's tags with their screen time ``tag_ms``, their number of ``tag_videos`` and their ``score``."""
+    times = materialize(island_totals(tables).withColumnRenamed("total_ms", "tag_ms"))
+    all_videos = times.select(F.count_distinct("video_id")).scalar()
+    tag_videos = times.groupBy("tag").agg(F.count("*").alias("tag_videos"))
+    # By now even the longest video has no more rows than the dictionary has tags.
+    share = F.col("tag_ms") / F.sum("tag_ms").over(Window.partitionBy("video_id"))
+    return join_lookup(times, tag_videos, "tag").withColumn("score", share * F.log(all_videos / F.col("tag_videos")))
 
 
 def video_keywords(spark: SparkSession, source: Source, places: int = 5) -> DataFrame:
@@ -20,13 +31,7 @@ def video_keywords(spark: SparkSession, source: Source, places: int = 5) -> Data
 
     A tag that is in every video scores 0. Equal scores are placed by tag.
     """
-    times = materialize(island_totals(open_tables(spark, source)).withColumnRenamed("total_ms", "tag_ms"))
-    all_videos = times.select(F.count_distinct("video_id")).scalar()
-    tag_videos = times.groupBy("tag").agg(F.count("*").alias("tag_videos"))
-    # By now even the longest video has no more rows than the dictionary has tags.
-    share = F.col("tag_ms") / F.sum("tag_ms").over(Window.partitionBy("video_id"))
-    scored = join_lookup(times, tag_videos, "tag").withColumn("score", share * F.log(all_videos / F.col("tag_videos")))
-    best = top_rows(scored, ["video_id"], [F.desc("score"), "tag"], places)
+    best = top_rows(tag_scores(open_tables(spark, source)), ["video_id"], [F.desc("score"), "tag"], places)
     return best.select("video_id", "place", "tag", "tag_ms", "score")
 
 
@@ -37,14 +42,7 @@ def tag_genre_lift(spark: SparkSession, source: Source) -> DataFrame:
     ``classify``, trimmed and in lower case. Only videos with both a tag and a genre count.
     """
     tables = open_tables(spark, source)
-    genres = (
-        tables.videos.select("video_id", F.explode(F.split("classify", ",")).alias("genre"))
-        .withColumn("genre", F.lower(F.trim("genre")))
-        .where(F.col("genre") != "")
-        .groupBy("video_id")
-        .agg(F.sort_array(F.collect_set("genre")).alias("genres"))
-    )
-    tagged = materialize(tagged_detections(tables).select(*VIDEO_TAG).distinct().join(genres, "video_id"))
+    tagged = materialize(tagged_detections(tables).select(*VIDEO_TAG).distinct().join(video_genres(tables), "video_id"))
     videos = tagged.select("video_id", "genres").distinct()
 
     def count_videos(rows: DataFrame, name: str, *group: str) -> DataFrame:

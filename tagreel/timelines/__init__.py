@@ -1,6 +1,7 @@
 """Analyses of video timelines: when tags show, for how long, and together with what."""
 
 from tagreel.timelines.appearances import island_length_percentiles, tag_islands, video_tag_rollup
+from tagreel.timelines.chapters import video_chapters
 from tagreel.timelines.coverage import minute_heatmap, screen_time_rollup, video_coverage
 from tagreel.timelines.overlaps import face_object_overlaps, object_scene_context, scene_transitions, tag_cooccurrence
 from tagreel.timelines.slicing import slices_min_length, timeline_points
@@ -18,6 +19,7 @@ __all__ = [
     "tag_cooccurrence",
     "tag_islands",
     "timeline_points",
+    "video_chapters",
     "video_coverage",
     "video_tag_rollup",
     "widening_sweep",

@@ -5,13 +5,14 @@ from bisect import bisect_left, bisect_right
 from collections import Counter
 from datetime import UTC, date, datetime, timedelta
 
+import numpy as np
 import pytest
 
 from tagreel import discovery
 from tagreel.discovery.sketches import reach_from_sketches
 from tests.loops import exact_page_rank, modularity
 from tests.support import Detection, bag, grouped, listed, report, small_archive, stated
-from tests.themed_archive import LONER, theme_of, themed_archive
+from tests.themed_archive import LONER, VIDEOS, theme_of, themed_archive
 
 FAULTY = [Detection(None, 1, 0, 1), Detection(1, None, 0, 1), Detection(1, 1, 9, 1), Detection(1, 1, None, None)]
 
@@ -85,3 +86,57 @@ def test_communities_are_the_planted_themes(spark, tmp_path, output):
     assert sorted(grouped(themes, themes.get).values()) == sorted(grouped(themes, theme_of).values())
     edges = listed(stated("tag_cooccurrence", archive), "tag_a", "tag_b", "together_ms")
     assert report(output, "themes")["modularity"] == pytest.approx(modularity(edges, themes))
+
+
+def test_shared_footage_is_located_and_lends_both_ways(spark, tmp_path):
+    stills = {"a.jpg": 10_000, "b.jpg": 30_000, "c.jpg": 50_000}
+    shifts = {1: 0, 2: 700_000, 3: -4000}
+    rows = [Detection(video, 1, at + by, at + by, img) for video, by in shifts.items() for img, at in stills.items()]
+    rows += [
+        # Lent by two videos. The second finding reaches beyond the span.
+        Detection(1, 2, 10_000, 12_000, None),
+        Detection(1, 2, 49_000, 50_001, None),
+        Detection(2, 2, 710_000, 712_000, None),
+        # These two touch once they are moved, so only the third video takes them.
+        Detection(2, 3, 740_000, 750_000, None),
+        Detection(3, 3, 30_000, 36_000, None),
+        # Two shared stills are too few for a span.
+        Detection(4, 1, 10_000, 10_000, "a.jpg"),
+        Detection(4, 1, 30_000, 30_000, "b.jpg"),
+    ]
+    archive = small_archive(tmp_path, rows * 2)
+    assert listed(discovery.shared_footage_spans(spark, archive)) == [
+        (1, 2, 700_000, 10_000, 50_000, 3),
+        (1, 3, -4000, 10_000, 50_000, 3),
+        (2, 3, -704_000, 710_000, 750_000, 3),
+    ]
+    assert listed(discovery.fill_from_shared_footage(spark, archive)) == [
+        ("object", 1, 3, 34_000, 40_000, 1, 3),
+        ("object", 1, 3, 40_000, 50_000, 1, 2),
+        ("object", 3, 2, 6000, 8000, 2, 1),
+    ]
+
+
+def test_a_frequent_set_needs_five_minutes(spark, tmp_path):
+    minutes = [[1, 2, 3]] * 4 + [[1, 2], [3], [1, 1]]
+    rows = [Detection(1, tag, 60_000 * minute + 59_999, 10**6) for minute, tags in enumerate(minutes) for tag in tags]
+    found = discovery.frequent_tag_sets(spark, small_archive(tmp_path, rows))
+    assert listed(found) == [("car|cup", 2, 5, pytest.approx(5 / 7))]
+
+
+@pytest.mark.parametrize(("settings", "share"), [({}, 0.999), ({"probes": 3, "circle_size": 4}, 0.9)])
+def test_lookalikes_come_close_to_the_true_neighbours(spark, tmp_path, settings, share):
+    archive, vectors = themed_archive(tmp_path), np.zeros((VIDEOS, 1000))
+    scores = listed(discovery.video_keywords(spark, archive, places=1000), "tag", "video_id", "score")
+    for column, rows in enumerate(grouped(scores, lambda row: row[0]).values()):
+        vectors[[row[1] for row in rows], column] = [row[2] for row in rows]
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines = vectors @ vectors.T - np.eye(VIDEOS)
+
+    lookalikes = discovery.lookalike_videos(spark, archive, **settings)
+    found = listed(lookalikes, "video_id", "place", "similar_id", "similarity")
+    assert [row[:2] for row in found] == [(video, place) for video in range(VIDEOS) for place in range(1, 11)]
+    similarities = np.array([row[3] for row in found])
+    assert similarities == pytest.approx([cosines[video, other] for video, _, other, _ in found])
+    assert (np.diff(similarities.reshape(VIDEOS, 10)) <= 0).all()
+    assert similarities.sum() >= share * np.sort(cosines)[:, -10:].sum()
