@@ -38,7 +38,8 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
 def relabel(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """Replace each row's ``label`` by the label that it has as a ``node`` in ``labels``, if any."""
     onward = labels.select(F.col("node").alias("label"), F.col("label").alias("onward"))
-    return join_lookup(rows, onward, "label", "left").withColumn("label", F.coalesce("onward", "label")).drop("onward")
+    followed = join_lookup(rows, onward, "label", "left")
+    return followed.withColumn("label", F.coalesce("onward", "label")).select(*rows.columns)
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
