@@ -19,6 +19,8 @@ from tagreel.llm.texts import text_or_empty, with_fields
 from tagreel.llm.weak_supervision import UNVOTED, estimate_reliabilities, fit_logistic, logit, soft_labels
 
 CONTEXT_CHARS = 40
+# The classifier also sees each candidate without its votes, at this weight, and so learns to go beyond them.
+BLINDED_SHARE = 0.2
 
 # A candidate's features are one bit per labeler and per trait, and then the hashed word before it.
 # That makes at most 2 ** 16 combinations per kind.
@@ -154,5 +156,8 @@ def _fit_classifier(features: np.ndarray, counts: np.ndarray) -> SpanClassifier:
     start = np.zeros(1 + _FLAGS + _WORD_BUCKETS)
     start[: 1 + len(signs)] = logit(UNVOTED), *(signs * logit(reliabilities) - (signs > 0) * logit(UNVOTED))
     design = np.column_stack([np.ones(len(features)), flags, np.eye(_WORD_BUCKETS)[features >> _FLAGS]])
-    weights = fit_logistic(design, soft_labels(votes, reliabilities), counts, start)
+    blinded = design.copy()
+    blinded[:, 1 : 1 + len(signs)] = 0
+    labels, shown = soft_labels(votes, reliabilities), np.append(counts, BLINDED_SHARE * counts)
+    weights = fit_logistic(np.vstack([design, blinded]), np.tile(labels, 2), shown, start)
     return SpanClassifier(dict(zip(LABELERS, reliabilities.tolist(), strict=True)), weights.tolist())
