@@ -2,9 +2,11 @@
 
 One attention head reads the embeddings in a window, under a causal mask that also prefers recent tokens
 (Press, Smith and Lewis, 2022). Its output re-weights the corpus's token frequencies class by class (Goodman,
-2001), which gives a normalized distribution without a softmax over the whole vocabulary.
+2001), which gives a normalized distribution without a softmax over the whole vocabulary. Both softmaxes
+are taken to base 2, which is quicker and only rescales the weights.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -57,7 +59,7 @@ class AttentionModel:
         frequencies = (counts + 1) / (counts + 1).sum()
         classes = _frequency_classes(frequencies, shape.classes)
         self._class_priors = np.bincount(classes, frequencies).astype(np.float32)
-        self._class_of, self._log_frequencies = np.append(classes, 0), np.append(np.log(frequencies), 0)
+        self._class_of, self._log_frequencies = np.append(classes, 0), np.append(np.log2(frequencies), 0)
 
         self._overlap = shape.window - shape.stride
         distances = np.arange(self._overlap, shape.window)[:, None] - np.arange(shape.window)
@@ -78,16 +80,16 @@ class AttentionModel:
         rows = [each[: len(ids) + 1 : stride] for each, ids in zip(rows, texts, strict=True)]
         return np.concatenate(rows), np.cumsum([0, *map(len, rows[:-1])])
 
-    def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
-        """The natural logarithm of each target's probability, or 0 where a window is padded."""
+    def log2_probabilities(self, windows: np.ndarray) -> np.ndarray:
+        """The base-2 logarithm of each target's probability, or 0 where a window is padded."""
         targets = windows[:, self._overlap + 1 :].ravel()
         state = self._forward(windows[:, :-1])
         tilts = state.tilts.ravel()[self._target_cells(targets)]
-        logs = self._log_frequencies[targets] + np.log(tilts / state.totals)
+        logs = self._log_frequencies[targets] + np.log2(tilts / state.totals)
         return (logs * (targets != self._pad)).reshape(len(windows), -1)
 
     def gradient(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rows of the weights on which the windows' negative log-probability depends, and its slope in them."""
+        """The rows of the weights on which the windows' cost in bits depends, and its slope in them."""
         inputs, targets = windows[:, :-1], windows[:, self._overlap + 1 :].ravel()
         query, value, output = self._matrices()
         state = self._forward(inputs)
@@ -96,21 +98,28 @@ class AttentionModel:
         errors = state.tilts
         errors.ravel()[self._target_cells(targets)] -= state.totals / self._class_priors[self._class_of[targets]]
         scale, priors = ((targets != self._pad) / state.totals)[:, None], self._class_priors[:, None]
-        d_output = priors * (errors.T @ (state.hidden * scale))
+        d_output = priors * _summed_outer(errors, state.hidden * scale, self.shape.stride)
         d_sum = (errors @ (priors * output)) * scale * (1 - state.hidden * state.hidden)
 
-        d_mixed = (d_sum @ value.T).reshape(state.queries.shape)
-        d_scores = d_mixed @ state.embedded.mT
-        d_scores -= np.einsum("bsd,bsd->bs", d_mixed, state.mixed.reshape(d_mixed.shape))[..., None]
+        d_mixed = (d_sum @ value.T.copy()).reshape(state.queries.shape)
+        d_exponents = d_mixed * math.log(2)
+        d_scores = d_exponents @ state.embedded.mT
+        d_scores -= np.einsum("bsd,bsd->bs", d_exponents, state.mixed.reshape(d_mixed.shape))[..., None]
         d_scores *= state.attention
         d_queries = (d_scores @ state.embedded).reshape(d_sum.shape)
         d_embedded = state.attention.mT @ d_mixed + d_scores.mT @ state.queries
-        d_embedded[:, self._overlap :] += (d_sum + d_queries @ query.T).reshape(d_mixed.shape)
+        d_embedded[:, self._overlap :] += (d_sum + d_queries @ query.T.copy()).reshape(d_mixed.shape)
 
         tokens, d_tokens = _summed_by_token(inputs.ravel(), d_embedded.reshape(inputs.size, -1))
         rows = np.concatenate([tokens, np.arange(self._pad + 1, len(self.weights))])
         return rows, np.vstack([d_tokens, state.own.T @ d_queries, state.mixed.T @ d_sum, d_output])
 
+    def step_sizes(self) -> np.ndarray:
+        """Each row's relative learning rate. Every token passes the query and value matrices, so they go slowly."""
+        sizes = np.ones(len(self.weights), np.float32)
+        sizes[self._pad + 1 :][: 2 * self.shape.width] = 0.1
+        return sizes
+
     def _forward(self, inputs: np.ndarray) -> _Activations:
         query, value, output = self._matrices()
         embedded = self.weights.take(inputs, axis=0)
@@ -118,7 +127,7 @@ class AttentionModel:
         queries = (own @ query).reshape(len(inputs), self.shape.stride, -1)
 
         attention = queries @ embedded.mT
-        np.exp(attention.clip(-SCORE_LIMIT, SCORE_LIMIT, out=attention), out=attention)
+        np.exp2(attention.clip(-SCORE_LIMIT, SCORE_LIMIT, out=attention), out=attention)
         attention *= self._mask
         padded = np.flatnonzero(inputs[:, 0] == self._pad)
         attention[padded] *= inputs[padded, None, :] != self._pad
@@ -127,8 +136,8 @@ class AttentionModel:
 
         mixed = (attention @ embedded).reshape(own.shape)
         hidden = np.tanh(own + mixed @ value)
-        tilts = hidden @ np.ascontiguousarray(output.T)
-        np.exp(tilts, out=tilts)
+        tilts = (hidden.reshape(queries.shape) @ output.T.copy()).reshape(len(own), -1)
+        np.exp2(tilts, out=tilts)
         return _Activations(embedded, own, queries, attention, mixed, hidden, tilts, tilts @ self._class_priors)
 
     def _matrices(self) -> list[np.ndarray]:
@@ -156,3 +165,8 @@ def _summed_by_token(tokens: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarra
     order = np.argsort(tokens.astype(np.min_scalar_type(tokens.max())), kind="stable")
     firsts = np.flatnonzero(np.diff(tokens[order], prepend=-1))
     return tokens[order[firsts]], np.add.reduceat(vectors.take(order, axis=0), firsts)
+
+
+def _summed_outer(left: np.ndarray, right: np.ndarray, parts: int) -> np.ndarray:
+    """``left.T @ right`` in parts, since BLAS multiplies small matrices without copying them first."""
+    return (left.reshape(parts, -1, left.shape[1]).mT @ right.reshape(parts, -1, right.shape[1])).sum(axis=0)

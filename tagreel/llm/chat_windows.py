@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from tagreel.llm.chat_template import ASSISTANT, BEGIN, SYSTEM, parse_turns, render_turn, unescape
 from tagreel.llm.texts import text_or_empty
-from tagreel.llm.vocabulary import PIECE_BPE, Vocabulary, share_vocabulary
+from tagreel.llm.vocabulary import PIECE_BPE, Vocabulary, id_arrays, share_vocabulary
 from tagreel.operators.ordered import with_row_numbers
 
 _WINDOW = """
@@ -129,7 +129,7 @@ def _segments(turns: DataFrame, rules: WindowRules) -> DataFrame:
 
 def _windows(rows: list[dict], first_new: int, vocabulary: Vocabulary, rules: WindowRules) -> Iterator[tuple]:
     """The windows of one segment. Turns with a number below ``first_new`` are context only."""
-    turns = [_encode_turn(vocabulary, **row) for row in rows]
+    turns = _encoded_turns(rows, vocabulary)
     begin = vocabulary.marker_ids(BEGIN)
     before = np.cumsum([0, *(sum(map(len, turn.ids)) for turn in turns)])
     start = sum(turn.number < first_new for turn in turns)
@@ -146,10 +146,14 @@ def _windows(rows: list[dict], first_new: int, vocabulary: Vocabulary, rules: Wi
         start = stop
 
 
-def _encode_turn(vocabulary: Vocabulary, number: int, role: str, text: str) -> _Turn:
-    opening, escaped, closing = parts = render_turn(role, text)
-    ids = vocabulary.marker_ids(opening), vocabulary.encode(escaped.encode()), vocabulary.marker_ids(closing)
-    return _Turn(number, role, parts, ids)
+def _encoded_turns(rows: list[dict], vocabulary: Vocabulary) -> list[_Turn]:
+    rendered = [render_turn(row["role"], row["text"]) for row in rows]
+    texts = id_arrays(vocabulary.encode(pa.array([text for _, text, _ in rendered])))
+    marks = {mark: vocabulary.marker_ids(mark) for mark in {mark for parts in rendered for mark in parts[::2]}}
+    return [
+        _Turn(row["number"], row["role"], parts, (marks[parts[0]], ids, marks[parts[2]]))
+        for row, parts, ids in zip(rows, rendered, texts, strict=True)
+    ]
 
 
 def _window(begin: list[int], repeated: list[_Turn], new: list[_Turn], budget: int) -> tuple:

@@ -19,10 +19,10 @@ from pyspark.sql.types import StructType
 
 from tagreel.llm.sharing import share
 from tagreel.llm.suffix_arrays import BREAK, SuffixArray
-from tagreel.llm.texts import SLICE_BYTES, slices, split_terms, text_or_empty, unpacked, with_text_results
+from tagreel.llm.texts import slices, split_terms, text_or_empty, unpacked, with_text_results
 from tagreel.sources.storage import materialize
 
-BLOCK_BYTES = 16 << 20
+SHARD_BYTES, BLOCK_BYTES = 4 << 20, 16 << 20
 
 _HITS = ("hit_spans", "item_ids", "longest_match")
 _FINDINGS = """
@@ -72,7 +72,7 @@ def with_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     min_words: int = 10,
-    shard_bytes: int = SLICE_BYTES,
+    shard_bytes: int = SHARD_BYTES,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Add what each text shares with the benchmark: ``min_words`` terms in a row, or all of a shorter item.
@@ -96,7 +96,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> Data
 
 
 def longest_matches(
-    docs: DataFrame, benchmark: DataFrame, shard_bytes: int = SLICE_BYTES, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, benchmark: DataFrame, shard_bytes: int = SHARD_BYTES, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """For each item, its longest verbatim match in the whole corpus, however short.
 

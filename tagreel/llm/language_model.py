@@ -12,14 +12,15 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagreel.llm.attention import BATCH_WINDOWS, AttentionModel, ModelShape
 from tagreel.llm.sharing import share
-from tagreel.llm.texts import slices, with_text_results
-from tagreel.llm.vocabulary import PIECE_BPE, read_vocabulary
+from tagreel.llm.texts import slices, with_slice_results
+from tagreel.llm.vocabulary import PIECE_BPE, id_arrays, read_vocabulary
 
 DEFAULT_SHAPE = ModelShape()
 
@@ -41,10 +42,11 @@ class LanguageModel:
         """Add ``subwords``: the packed ids of the text's words, with A to Z lower-cased. Null has no words."""
         vocabulary, id_type = share(self._spark, self._vocabulary), self._id_type
 
-        def encode(texts: list[bytes]) -> Iterator[tuple]:
-            return ((vocabulary.value.encode_words(text.lower().split()).astype(id_type).tobytes(),) for text in texts)
+        def encode(texts: pa.StringArray) -> list[list[bytes]]:
+            encoded = id_arrays(vocabulary.value.encode_words(pc.ascii_lower(texts)))
+            return [[ids.astype(id_type).tobytes() for ids in encoded]]
 
-        return with_text_results(docs, encode, "subwords binary")
+        return with_slice_results(docs, encode, "subwords binary")
 
     def fit(self, encoded: DataFrame, portions: int = 5, learning_rate: float = 0.2) -> "LanguageModel":
         """Learn from all rows of ``doc_id`` and ``subwords``. Without rows, every token is equally likely.
@@ -72,8 +74,8 @@ class LanguageModel:
         def log10_probabilities(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in _unpacked(batches, id_type):
                 windows, firsts = shared.value.windows(texts)
-                logs = [shared.value.log_probabilities(batch).sum(axis=1) for batch in _batches(windows)]
-                yield pa.array(np.add.reduceat(np.concatenate(logs), firsts) / math.log(10))
+                logs = [shared.value.log2_probabilities(batch).sum(axis=1) for batch in _batches(windows)]
+                yield pa.array(np.add.reduceat(np.concatenate(logs), firsts) * math.log10(2))
 
         return log10_probabilities(subwords)
 
@@ -100,13 +102,14 @@ def _local_changes(encoded: DataFrame, shared: Broadcast, id_type: np.dtype, lea
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network = copy.copy(shared.value)
         network.weights = network.weights.copy()
+        rates = learning_rate * network.step_sizes()
         squares, steps = np.ones(len(network.weights), np.float32), np.zeros(len(network.weights), np.int64)
         for texts in _unpacked((batch[0] for batch in batches), id_type):
             windows, _ = network.windows(texts)
-            for batch in _batches(np.random.default_rng(len(windows)).permutation(windows)):
-                rows, slopes = network.gradient(batch)
+            for batch in _batches(np.random.default_rng(len(windows)).permutation(len(windows))):
+                rows, slopes = network.gradient(windows.take(batch, axis=0))
                 squares[rows] += np.einsum("rd,rd->r", slopes, slopes) / network.shape.width
-                network.weights[rows] -= slopes * (learning_rate / np.sqrt(squares[rows]))[:, None]
+                network.weights[rows] -= slopes * (rates[rows] / np.sqrt(squares[rows]))[:, None]
                 steps[rows] += 1
         rows = np.flatnonzero(steps)
         change = (network.weights - shared.value.weights)[rows].ravel()

@@ -11,13 +11,14 @@ from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagreel.functions.rows import all_labels
 from tagreel.llm.expressions import constant
 from tagreel.llm.texts import unpacked, with_text_results
-from tagreel.llm.vocabulary import PIECE_BPE, Vocabulary, share_vocabulary
+from tagreel.llm.vocabulary import PIECE_BPE, id_arrays, share_vocabulary
 
 
 class Band(NamedTuple):
@@ -93,8 +94,9 @@ def with_quality(
     shared = share_vocabulary(docs.sparkSession, vocabulary)
 
     def measure(texts: list[bytes]) -> Iterator[tuple]:
-        scripts = _script_table()
-        return (_measures(text, shared.value, scripts) for text in texts)
+        scripts, is_byte = _script_table(), shared.value.is_byte
+        encoded = id_arrays(shared.value.encode_words(pa.array(texts, pa.binary()).view(pa.string())))
+        return (_measures(text, ids, is_byte, scripts) for text, ids in zip(texts, encoded, strict=True))
 
     band_of = constant(
         {name: band._asdict() for name, band in bands.items()},
@@ -127,14 +129,13 @@ def _outside(band: Column) -> dict[str, Column]:
     }
 
 
-def _measures(text: bytes, vocabulary: Vocabulary, scripts: np.ndarray) -> tuple:
+def _measures(text: bytes, ids: np.ndarray, is_byte: np.ndarray, scripts: np.ndarray) -> tuple:
     words = text.split()
     if not words:
         return 0, 0, 0, 0, 0, None, 0, None, None, None
     characters = np.frombuffer(b"".join(words).decode(errors="replace").encode("utf-32-le"), "<u4")
     letters = np.bincount(scripts.take(characters, mode="clip"), minlength=len(SCRIPT_RANGES))[: len(SCRIPT_RANGES)]
     lines = [line for line in text.split(b"\n") if line.strip()]
-    ids = vocabulary.encode_words(words)
     shares = np.unique(ids, return_counts=True)[1] / len(ids)
     return (
         len(words),
@@ -145,7 +146,7 @@ def _measures(text: bytes, vocabulary: Vocabulary, scripts: np.ndarray) -> tuple
         list(SCRIPT_RANGES)[letters.argmax()],
         len(ids),
         len(characters) / max(len(ids), 1),
-        vocabulary.is_byte[ids].sum() / max(len(ids), 1),
+        is_byte[ids].sum() / max(len(ids), 1),
         abs(shares @ np.log2(shares)),
     )
 

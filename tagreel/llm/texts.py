@@ -1,6 +1,6 @@
 """What a word is, and how Python code is run on texts in slices of bounded size."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from string import ascii_lowercase, ascii_uppercase
 
@@ -18,7 +18,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _TERM_BYTES = bytes(code if code > 0x7F or chr(code).isalnum() else 0x20 for code in range(256)).lower()
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 8 << 20
 
 
 def text_or_empty() -> Column:
@@ -36,6 +36,12 @@ def split_terms(text: bytes) -> list[bytes]:
     return text.translate(_TERM_BYTES).split()
 
 
+def split_words(texts: pa.StringArray) -> pa.ListArray:
+    """Each text's words, or null if it has none."""
+    trimmed = pc.ascii_trim_whitespace(texts)
+    return pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
+
+
 def document_key() -> Column:
     """A join key for a row's id and text. It matches null ids too, and tells apart texts that share an id."""
     return F.struct("doc_id", F.xxhash64(text_or_empty()).alias("text_hash"))
@@ -65,22 +71,35 @@ def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([*firsts.tolist(), len(texts)]))
 
 
-def with_text_results(
-    docs: DataFrame, compute: Callable[..., Iterable[tuple]], fields: str, *more: Column, slice_bytes: int = SLICE_BYTES
+def with_slice_results(
+    docs: DataFrame, compute: Callable[..., Sequence], fields: str, *more: Column, slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:
-    """Add the columns declared in ``fields``, which ``compute`` gives as one tuple per text.
+    """Add the columns declared in ``fields``, which ``compute`` gives as one array each for a slice of rows.
 
-    It is called with a list of UTF-8 texts and a list for each of the columns in ``more``. All other
-    columns stay in the JVM.
+    It is called with Arrow arrays of the texts and of each column in ``more``. All other columns stay in the JVM.
     """
     schema = StructType.fromDDL(fields)
-    arrow_type = to_arrow_type(schema)
 
     @F.arrow_udf(schema)
-    def text_results(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def slice_results(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             columns = batch.flatten()
             for rows in slices(columns[0], slice_bytes):
-                yield pa.array(list(compute(*(column[rows].to_pylist() for column in columns))), arrow_type)
+                yield pa.StructArray.from_arrays(compute(*(column[rows] for column in columns)), schema.names)
+        # The worker lives on, and would keep the memory of its largest batch.
+        pa.default_memory_pool().release_unused()
+
+    return with_fields(docs, slice_results(F.struct(text_or_empty().alias("text"), *more)))
+
+
+def with_text_results(
+    docs: DataFrame, compute: Callable[..., Iterable[tuple]], fields: str, *more: Column, slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
+    """Like ``with_slice_results``, but ``compute`` takes lists, the texts as UTF-8, and gives a tuple per text."""
+    row_type = to_arrow_type(StructType.fromDDL(fields))
+
+    def by_row(texts: pa.StringArray, *others: pa.Array) -> list[pa.Array]:
+        lists = (column.to_pylist() for column in (texts.cast(pa.binary()), *others))
+        return pa.array(list(compute(*lists)), row_type).flatten()
 
-    return with_fields(docs, text_results(F.struct(text_or_empty().cast("binary").alias("text"), *more)))
+    return with_slice_results(docs, by_row, fields, *more, slice_bytes=slice_bytes)

@@ -7,7 +7,6 @@
 import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 from typing import Literal
 
 import numpy as np
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tagreel.llm.texts import slices, text_or_empty
-from tagreel.llm.vocabulary import WORD_BPE, share_vocabulary
+from tagreel.llm.vocabulary import WORD_BPE, id_arrays, share_vocabulary
 from tagreel.operators.joins import join_lookup
 from tagreel.sources.storage import write_table
 
@@ -35,6 +34,10 @@ class Layout:
     page_rows: int = 256
     compression: str = "zstd"
 
+    def __post_init__(self):
+        if self.encoding == "delta" and self.compression.lower() in ("none", "uncompressed"):
+            raise ValueError("Delta encoding needs compression: Spark misreads the strings of such files otherwise.")
+
     def writer_options(self) -> dict[str, object]:
         """The Parquet writer's settings. It adds the column and offset indexes of the pages by itself."""
         return {
@@ -71,7 +74,7 @@ def write_token_shards(
     of lost or repeated tasks out, and the manifest is written last.
     """
     more = [F.struct(*metadata).alias("metadata")] if metadata else []
-    rows = docs.select("doc_id", *more, text_or_empty().cast("binary").alias("text"))
+    rows = docs.select("doc_id", *more, text_or_empty().alias("text"))
     by_id = F.asc_nulls_last("doc_id")
     rows = rows.repartitionByRange(shards, by_id) if shards else rows.repartitionByRange(by_id)
     rows = rows.sortWithinPartitions(by_id, "text").withColumn("shard", F.spark_partition_id())
@@ -121,8 +124,7 @@ def ids_checksum(token_ids: Column | str) -> Column:
 
     @F.arrow_udf("bigint")
     def checksums(lists: pa.Array) -> pa.Array:
-        ids, offsets = lists.values.to_numpy().astype("<i4", copy=False), lists.offsets.to_pylist()
-        return pa.array([zlib.crc32(ids[start:stop]) for start, stop in pairwise(offsets)], pa.int64())
+        return pa.array([zlib.crc32(ids.astype("<i4", copy=False)) for ids in id_arrays(lists)], pa.int64())
 
     return checksums(token_ids)
 
@@ -130,14 +132,13 @@ def ids_checksum(token_ids: Column | str) -> Column:
 def _encoded(rows: DataFrame, vocabulary: Broadcast, end_id: int) -> DataFrame:
     """Replace ``text`` by its ids, their number and their ``offset`` within the partition."""
     schema = StructType([*rows.drop("text").schema, *StructType.fromDDL(_ENCODED)])
-    end = np.array([end_id], np.int32)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
         for part in (batch[chosen] for batch in batches for chosen in slices(batch["text"])):
-            ids = [np.concatenate([vocabulary.value.encode(text), end]) for text in part["text"].to_pylist()]
-            bounds = np.cumsum([0, *map(len, ids)])
-            lists = pa.ListArray.from_arrays(bounds, np.concatenate(ids))
+            ids = vocabulary.value.encode(part["text"])
+            bounds = ids.offsets.to_numpy() + np.arange(len(part) + 1)
+            lists = pa.ListArray.from_arrays(bounds, np.insert(ids.values.to_numpy(), ids.offsets[1:], end_id))
             yield pa.record_batch(
                 [*part.drop_columns("text").columns, written + bounds[:-1], np.diff(bounds), lists], names=schema.names
             )

@@ -6,7 +6,6 @@ key out of the join that looks up all the others.
 """
 
 from collections.abc import Iterator
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagreel.llm.texts import SLICE_BYTES, slices, text_or_empty, unpacked, with_text_results
+from tagreel.llm.texts import SLICE_BYTES, slices, split_words, text_or_empty, unpacked, with_slice_results
 from tagreel.operators.joins import join_lookup
 from tagreel.sources.storage import materialize
 
@@ -28,9 +27,8 @@ def word_counts(docs: DataFrame) -> DataFrame:
     """The ``count`` of every ``word``, as UTF-8 bytes, in all the texts. The ends are counted as ``END``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in (batch[0][rows] for batch in batches for rows in slices(batch[0], 4 * SLICE_BYTES)):
-            words, counts = pc.value_counts(pc.ascii_split_whitespace(pc.ascii_lower(texts)).flatten()).flatten()
-            yield pa.record_batch([words.cast(pa.binary()), counts], ["word", "count"]).filter(pc.not_equal(words, ""))
+        for texts in (batch[0][rows] for batch in batches for rows in slices(batch[0], 2 * SLICE_BYTES)):
+            yield pa.record_batch(pc.value_counts(_words(texts).flatten()).flatten(), ["word", "count"])
             yield pa.record_batch([[END], [len(texts)]], ["word", "count"])
 
     by_slice = docs.select(text_or_empty()).mapInArrow(count, "word binary, count bigint")
@@ -47,14 +45,17 @@ def unigram_scores(docs: DataFrame, counts: DataFrame, common_words: int = COMMO
     common, total, distinct = _summarize(counts, common_words)
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
-    def score_common(texts: list[bytes]) -> Iterator[tuple]:
-        for text in texts:
-            tokens = [*text.lower().split(), END]
-            found = np.fromiter(map(shared.value.get, tokens, repeat(0)), np.int64, len(tokens))
-            yield len(tokens), np.log10(found + 1).sum(), [tokens[at] for at in np.flatnonzero(found == 0).tolist()]
+    def score_common(texts: pa.StringArray) -> tuple:
+        known, logs = shared.value["word"], np.log10(np.append(shared.value["count"], 0) + 1)
+        words = _words(texts)
+        places, bounds = pc.index_in(words.flatten(), known).fill_null(-1).to_numpy(), words.offsets.to_numpy()
+        sums = np.bincount(words.value_parent_indices(), logs[places], len(texts))
+        missing = np.flatnonzero(places < 0)
+        others = pa.ListArray.from_arrays(np.searchsorted(missing, bounds), words.flatten().take(missing))
+        return np.diff(bounds).astype(np.int64) + 1, sums + logs[pc.index(known, END).as_py()], others
 
     rows = docs.select(F.struct("*").dropFields("text").alias("row"), "text")
-    rows = with_text_results(rows, score_common, "n_tokens bigint, common_sum double, others array<binary>")
+    rows = with_slice_results(rows, score_common, "n_tokens bigint, common_sum double, others array<binary>")
     # The numbers are fixed once they are written, so a task that runs again can't confuse them.
     rows = materialize(rows.drop("text").withColumn("number", F.monotonically_increasing_id()))
 
@@ -70,8 +71,12 @@ def unigram_scores(docs: DataFrame, counts: DataFrame, common_words: int = COMMO
     return unpacked(rows.join(rare, "number", "left").withColumns(scores), "n_tokens", *scores)
 
 
-def _summarize(counts: DataFrame, common_words: int) -> tuple[dict[bytes, int], int, int]:
-    """The counts of at most ``common_words`` of the commonest short words; the sum of all counts; their number."""
+def _words(texts: pa.StringArray) -> pa.ListArray:
+    return split_words(pc.ascii_lower(texts)).cast(pa.list_(pa.binary()))
+
+
+def _summarize(counts: DataFrame, common_words: int) -> tuple[pa.Table, int, int]:
+    """The end and at most ``common_words`` of the commonest short words; the sum of all counts; their number."""
     level = F.floor(8 * F.log2("count"))
     histogram = counts.groupBy(level.alias("level")).agg(F.count("*").alias("words"), F.sum("count").alias("tokens"))
     total, distinct, common_levels = 0, 0, []
@@ -79,5 +84,5 @@ def _summarize(counts: DataFrame, common_words: int) -> tuple[dict[bytes, int],
         total, distinct = total + row.tokens, distinct + row.words
         if distinct <= common_words:
             common_levels.append(row.level)
-    common = counts.where(level.isin(common_levels) & (F.length("word") <= COMMON_WORD_BYTES)).toArrow()
-    return dict(zip(common["word"].to_pylist(), common["count"].to_pylist(), strict=True)), total, distinct
+    is_common = level.isin(common_levels) & (F.length("word") <= COMMON_WORD_BYTES)
+    return counts.where(is_common | (F.col("word") == F.lit(END))).toArrow(), total, distinct

@@ -2,31 +2,37 @@
 
 import os
 from abc import ABC, abstractmethod
-from array import array
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tagreel.llm.sharing import share
+from tagreel.llm.texts import split_words
 
 PIECE_BPE, WORD_BPE = "piece_bpe_32k.model", "word_bpe_49k.json"
 
-# How much memory a worker spends on remembering encoded words, and what an entry takes beyond its content.
-CACHE_BYTES, ENTRY_BYTES = 96 << 20, 130
+# How much memory a worker spends on remembering encoded words.
+CACHE_BYTES = 64 << 20
+# So many texts go through the tokenizer at a time, since its results are bulky.
+TEXTS_AT_ONCE = 4096
+
+_ID_LIST = pa.list_(pa.int32())
 
 
 class Vocabulary(ABC):
-    """Turns UTF-8 text into subword ids. It adds no special ids of its own."""
+    """Turns texts into subword ids. It adds no special ids of its own."""
 
     def __init__(self, definition: bytes):
         self._definition = definition
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._known = pa.table({"word": pa.array([], pa.binary()), "ids": pa.array([], _ID_LIST)})
 
     def __reduce__(self):
         return type(self), (self._definition,)
@@ -49,26 +55,33 @@ class Vocabulary(ABC):
     def _encode_all(self, texts: list[bytes]) -> list[list[int]]:
         """The ids of each text, from the tokenizer itself."""
 
-    def encode(self, text: bytes) -> np.ndarray:
-        """The ids of a whole text."""
-        return np.array(self._encode_all([text])[0], np.int32)
-
-    def encode_words(self, words: list[bytes]) -> np.ndarray:
-        """The ids of each word in turn. Most words recur, so only new ones go through the tokenizer."""
-        known = self._known
-        if new := list(set(words).difference(known)):
-            packed = [array("i", ids).tobytes() for ids in self._encode_all(new)]
-            known.update(zip(new, packed, strict=True))
-            self._known_bytes += ENTRY_BYTES * len(new) + sum(map(len, new + packed))
-        ids = np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32)
-        if self._known_bytes > CACHE_BYTES:
-            self._forget_latest()
-        return ids
-
-    def _forget_latest(self) -> None:
-        """Make room by dropping the words that came last, which tend to be the rarest."""
-        while self._known_bytes > CACHE_BYTES * 3 // 4:
-            self._known_bytes -= ENTRY_BYTES + sum(map(len, self._known.popitem()))
+    def encode(self, texts: pa.StringArray) -> pa.ListArray:
+        """The ids of each whole text."""
+        return self._tokenized(texts)
+
+    def encode_words(self, texts: pa.StringArray) -> pa.ListArray:
+        """For each text, the ids of its words in turn. Most words recur, so only new ones go through the tokenizer."""
+        words = split_words(texts)
+        coded = words.flatten().cast(pa.binary()).dictionary_encode()
+        by_word = self._look_up(coded.dictionary).take(coded.indices)
+        return pa.ListArray.from_arrays(by_word.offsets.take(words.offsets), by_word.values)
+
+    def _look_up(self, distinct: pa.BinaryArray) -> pa.ListArray:
+        known = self._known.filter(pc.is_in(self._known["word"], distinct))
+        new = distinct.filter(pc.invert(pc.is_in(distinct, known["word"])))
+        learned = pa.table({"word": new, "ids": self._tokenized(new)})
+        parts = [*self._known.to_batches(), *learned.to_batches()]
+        # Make room by dropping the words that came last before these, which tend to be the rarest.
+        while len(parts) > 1 and sum(part.nbytes for part in parts) > CACHE_BYTES:
+            del parts[-2]
+        self._known = pa.Table.from_batches(parts, learned.schema)
+        both = pa.concat_tables([known, learned])
+        return both["ids"].combine_chunks().take(pc.index_in(distinct, both["word"]))
+
+    def _tokenized(self, texts: pa.Array) -> pa.ListArray:
+        parts = (texts.slice(start, TEXTS_AT_ONCE).cast(pa.binary()) for start in range(0, len(texts), TEXTS_AT_ONCE))
+        encoded = [pa.array(self._encode_all(part.to_pylist()), _ID_LIST) for part in parts]
+        return pa.chunked_array(encoded, _ID_LIST).combine_chunks()
 
 
 class SentencePieceVocabulary(Vocabulary):
@@ -123,8 +136,8 @@ class TokenizersVocabulary(Vocabulary):
     def marker_ids(self, marker: str) -> list[int]:
         return self._tokenizer.encode(marker, add_special_tokens=False).ids
 
-    def encode(self, text: bytes) -> np.ndarray:
-        return self.encode_words(text.split()) if self._marks_word_ends else super().encode(text)
+    def encode(self, texts: pa.StringArray) -> pa.ListArray:
+        return self.encode_words(texts) if self._marks_word_ends else super().encode(texts)
 
     def _encode_all(self, texts: list[bytes]) -> list[list[int]]:
         decoded = [text.decode(errors="replace") for text in texts]
@@ -143,3 +156,9 @@ def read_vocabulary(file: str) -> Vocabulary:
 def share_vocabulary(spark: SparkSession, file: str) -> Broadcast:
     """Send a vocabulary to the executors. Each worker loads it once and keeps its word cache between tasks."""
     return share(spark, read_vocabulary(file))
+
+
+def id_arrays(lists: pa.ListArray) -> list[np.ndarray]:
+    """Each list of ids as a NumPy view."""
+    ids = lists.values.to_numpy()
+    return [ids[start:stop] for start, stop in pairwise(lists.offsets.to_pylist())]
