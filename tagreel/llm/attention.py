@@ -38,6 +38,7 @@ class ModelShape:
 
 class _Activations(NamedTuple):
     embedded: np.ndarray
+    keys: np.ndarray
     own: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
@@ -74,18 +75,21 @@ class AttentionModel:
         Returns them as rows with one extra id, the last target, and the number of each text's first window.
         """
         stride = self.shape.stride
-        front, back = [self._pad] * self._overlap + [self.end], [self.end] + [self._pad] * stride
-        front, back = np.array(front, np.int32), np.array(back, np.int32)
-        rows = [sliding_window_view(np.concatenate([front, ids, back]), self.shape.window + 1) for ids in texts]
-        rows = [each[: len(ids) + 1 : stride] for each, ids in zip(rows, texts, strict=True)]
-        return np.concatenate(rows), np.cumsum([0, *map(len, rows[:-1])])
+        front = np.array([self._pad] * self._overlap + [self.end], np.int32)
+        back = np.array([self.end] + [self._pad] * stride, np.int32)
+        stream = np.concatenate([part for ids in texts for part in (front, ids, back)])
+        lengths = np.fromiter(map(len, texts), np.int64)
+        counts, sizes = lengths // stride + 1, len(front) + lengths + len(back)
+        firsts = counts.cumsum() - counts
+        starts = np.repeat(sizes.cumsum() - sizes - stride * firsts, counts) + stride * np.arange(counts.sum())
+        return sliding_window_view(stream, self.shape.window + 1)[starts], firsts
 
     def log2_probabilities(self, windows: np.ndarray) -> np.ndarray:
         """The base-2 logarithm of each target's probability, or 0 where a window is padded."""
         targets = windows[:, self._overlap + 1 :].ravel()
         state = self._forward(windows[:, :-1])
-        tilts = state.tilts.ravel()[self._target_cells(targets)]
-        logs = self._log_frequencies[targets] + np.log2(tilts / state.totals)
+        tilts = state.tilts.take(self._cells(self._class_of.take(targets)))
+        logs = self._log_frequencies.take(targets) + np.log2(tilts / state.totals)
         return (logs * (targets != self._pad)).reshape(len(windows), -1)
 
     def gradient(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -95,19 +99,22 @@ class AttentionModel:
         state = self._forward(inputs)
 
         # The slope in a class's logit is prior * error / total. Scaling the small factors spares two passes.
-        errors = state.tilts
-        errors.ravel()[self._target_cells(targets)] -= state.totals / self._class_priors[self._class_of[targets]]
-        scale, priors = ((targets != self._pad) / state.totals)[:, None], self._class_priors[:, None]
-        d_output = priors * _summed_outer(errors, state.hidden * scale, self.shape.stride)
-        d_sum = (errors @ (priors * output)) * scale * (1 - state.hidden * state.hidden)
+        errors, classes, priors = state.tilts, self._class_of.take(targets), self._class_priors[:, None]
+        errors.ravel()[self._cells(classes)] -= state.totals / self._class_priors[classes]
+        scale = np.repeat((targets != self._pad) / state.totals, self.shape.width).reshape(state.hidden.shape)
+        scaled_hidden = state.hidden * scale
+        d_output = priors * _summed_outer(errors, scaled_hidden, self.shape.stride)
+        d_sum = (errors.reshape(self.shape.stride, len(windows), -1) @ (priors * output)).reshape(scale.shape)
+        d_sum *= scale - scaled_hidden * state.hidden
 
         d_mixed = (d_sum @ value.T.copy()).reshape(state.queries.shape)
         d_exponents = d_mixed * math.log(2)
-        d_scores = d_exponents @ state.embedded.mT
+        d_scores = d_exponents @ state.keys
         d_scores -= np.einsum("bsd,bsd->bs", d_exponents, state.mixed.reshape(d_mixed.shape))[..., None]
         d_scores *= state.attention
         d_queries = (d_scores @ state.embedded).reshape(d_sum.shape)
-        d_embedded = state.attention.mT @ d_mixed + d_scores.mT @ state.queries
+        d_embedded = state.attention.mT @ d_mixed
+        d_embedded += d_scores.mT @ state.queries
         d_embedded[:, self._overlap :] += (d_sum + d_queries @ query.T.copy()).reshape(d_mixed.shape)
 
         tokens, d_tokens = _summed_by_token(inputs.ravel(), d_embedded.reshape(inputs.size, -1))
@@ -126,7 +133,8 @@ class AttentionModel:
         own = embedded[:, self._overlap :].reshape(-1, self.shape.width)
         queries = (own @ query).reshape(len(inputs), self.shape.stride, -1)
 
-        attention = queries @ embedded.mT
+        keys = embedded.mT.copy()
+        attention = queries @ keys
         np.exp2(attention.clip(-SCORE_LIMIT, SCORE_LIMIT, out=attention), out=attention)
         attention *= self._mask
         padded = np.flatnonzero(inputs[:, 0] == self._pad)
@@ -138,13 +146,15 @@ class AttentionModel:
         hidden = np.tanh(own + mixed @ value)
         tilts = (hidden.reshape(queries.shape) @ output.T.copy()).reshape(len(own), -1)
         np.exp2(tilts, out=tilts)
-        return _Activations(embedded, own, queries, attention, mixed, hidden, tilts, tilts @ self._class_priors)
+        return _Activations(embedded, keys, own, queries, attention, mixed, hidden, tilts, tilts @ self._class_priors)
 
     def _matrices(self) -> list[np.ndarray]:
-        return np.split(self.weights[self._pad + 1 :], [self.shape.width, 2 * self.shape.width])
+        rows, width = self.weights[self._pad + 1 :], self.shape.width
+        return [rows[:width], rows[width : 2 * width], rows[2 * width :]]
 
-    def _target_cells(self, targets: np.ndarray) -> np.ndarray:
-        return np.arange(len(targets)) * len(self._class_priors) + self._class_of[targets]
+    def _cells(self, classes: np.ndarray) -> np.ndarray:
+        """The flat index of one class per token."""
+        return np.arange(0, len(classes) * len(self._class_priors), len(self._class_priors)) + classes
 
 
 def _frequency_classes(frequencies: np.ndarray, classes: int) -> np.ndarray:
@@ -161,10 +171,14 @@ def _frequency_classes(frequencies: np.ndarray, classes: int) -> np.ndarray:
 
 
 def _summed_by_token(tokens: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    # NumPy sorts 16-bit numbers in linear time.
-    order = np.argsort(tokens.astype(np.min_scalar_type(tokens.max())), kind="stable")
-    firsts = np.flatnonzero(np.diff(tokens[order], prepend=-1))
-    return tokens[order[firsts]], np.add.reduceat(vectors.take(order, axis=0), firsts)
+    """The distinct tokens, each with the sum of its vectors."""
+    # Sorting numbers that carry their own position is quicker than sorting positions.
+    keyed = np.sort(tokens.astype(np.int64) << 32 | np.arange(len(tokens)))
+    tokens, vectors = keyed >> 32, vectors.take(keyed & 0xFFFFFFFF, axis=0)
+    firsts = np.flatnonzero(np.concatenate([[True], tokens[1:] != tokens[:-1]]))
+    # The sums run one column at a time, and a complex column takes two at once.
+    paired = vectors if vectors.shape[1] % 2 else vectors.view(np.result_type(vectors, np.complex64))
+    return tokens[firsts], np.add.reduceat(paired, firsts).view(vectors.dtype)
 
 
 def _summed_outer(left: np.ndarray, right: np.ndarray, parts: int) -> np.ndarray:

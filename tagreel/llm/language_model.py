@@ -12,14 +12,14 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagreel.llm.attention import BATCH_WINDOWS, AttentionModel, ModelShape
+from tagreel.llm.coded_words import CodedWords, WordEncoder
 from tagreel.llm.sharing import share
-from tagreel.llm.texts import slices, with_slice_results
+from tagreel.llm.texts import slices
 from tagreel.llm.vocabulary import PIECE_BPE, id_arrays, read_vocabulary
 
 DEFAULT_SHAPE = ModelShape()
@@ -28,7 +28,7 @@ DEFAULT_SHAPE = ModelShape()
 class LanguageModel:
     """An attention model over the subwords of a public vocabulary.
 
-    Encode the corpus once with ``with_subwords`` and store it; ``fit`` and ``log10_probability`` read that column.
+    Encode the corpus once with the model's ``encoder``; ``fit`` and ``log10_probability`` read its column.
     """
 
     def __init__(
@@ -38,15 +38,14 @@ class LanguageModel:
         self._id_type = np.dtype("<u2" if self._vocabulary.size <= 2**16 else "<i4")
         self.network = AttentionModel(np.zeros(self._vocabulary.size + 1), shape, seed)
 
-    def with_subwords(self, docs: DataFrame) -> DataFrame:
-        """Add ``subwords``: the packed ids of the text's words, with A to Z lower-cased. Null has no words."""
+    def encoder(self) -> WordEncoder:
+        """For ``encode_corpus``: packs the ids of a text's words as ``subwords``."""
         vocabulary, id_type = share(self._spark, self._vocabulary), self._id_type
 
-        def encode(texts: pa.StringArray) -> list[list[bytes]]:
-            encoded = id_arrays(vocabulary.value.encode_words(pc.ascii_lower(texts)))
-            return [[ids.astype(id_type).tobytes() for ids in encoded]]
+        def encode(words: CodedWords) -> list[list[bytes]]:
+            return [[ids.astype(id_type).tobytes() for ids in id_arrays(vocabulary.value.encode_words(words))]]
 
-        return with_slice_results(docs, encode, "subwords binary")
+        return WordEncoder("subwords binary", encode)
 
     def fit(self, encoded: DataFrame, portions: int = 5, learning_rate: float = 0.2) -> "LanguageModel":
         """Learn from all rows of ``doc_id`` and ``subwords``. Without rows, every token is equally likely.
@@ -108,8 +107,9 @@ def _local_changes(encoded: DataFrame, shared: Broadcast, id_type: np.dtype, lea
             windows, _ = network.windows(texts)
             for batch in _batches(np.random.default_rng(len(windows)).permutation(len(windows))):
                 rows, slopes = network.gradient(windows.take(batch, axis=0))
-                squares[rows] += np.einsum("rd,rd->r", slopes, slopes) / network.shape.width
-                network.weights[rows] -= slopes * (rates[rows] / np.sqrt(squares[rows]))[:, None]
+                squares[rows] = summed = squares[rows] + np.vecdot(slopes, slopes) / network.shape.width
+                slopes *= (rates[rows] / np.sqrt(summed))[:, None]
+                network.weights[rows] = network.weights.take(rows, axis=0) - slopes
                 steps[rows] += 1
         rows = np.flatnonzero(steps)
         change = (network.weights - shared.value.weights)[rows].ravel()

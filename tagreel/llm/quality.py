@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagreel.functions.rows import all_labels
+from tagreel.llm.coded_words import CodedWords
 from tagreel.llm.expressions import constant
 from tagreel.llm.texts import unpacked, with_text_results
 from tagreel.llm.vocabulary import PIECE_BPE, id_arrays, share_vocabulary
@@ -95,7 +96,7 @@ def with_quality(
 
     def measure(texts: list[bytes]) -> Iterator[tuple]:
         scripts, is_byte = _script_table(), shared.value.is_byte
-        encoded = id_arrays(shared.value.encode_words(pa.array(texts, pa.binary()).view(pa.string())))
+        encoded = id_arrays(shared.value.encode_words(CodedWords.of(pa.array(texts).view(pa.string()))))
         return (_measures(text, ids, is_byte, scripts) for text, ids in zip(texts, encoded, strict=True))
 
     band_of = constant(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tagreel.llm.boilerplate import without_boilerplate
 from tagreel.llm.chat_windows import chat_windows, conversation_digests
+from tagreel.llm.coded_words import encode_corpus
 from tagreel.llm.decontamination import with_contamination
 from tagreel.llm.language_model import LanguageModel
 from tagreel.llm.licence_templates import BASE_TEMPLATES
@@ -18,10 +19,9 @@ from tagreel.llm.near_duplicates import duplicate_classes
 from tagreel.llm.personal_data import with_personal_data
 from tagreel.llm.quality import with_quality
 from tagreel.llm.span_kinds import BASE_KINDS
-from tagreel.llm.texts import document_key
 from tagreel.llm.token_shards import ids_checksum, read_token_shards, write_token_shards
-from tagreel.llm.unigrams import unigram_scores, word_counts
-from tagreel.sources.storage import materialize, output_folder
+from tagreel.llm.unigrams import Unigrams
+from tagreel.sources.storage import output_folder
 from tagreel.sources.tables import table_path
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -119,12 +119,12 @@ def language_model_report(spark: SparkSession, folder: str) -> DataFrame:
     Both learn from all documents but those of one fold, which are marked as ``held_out``.
     """
     held_out = (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(HELD_OUT_FOLD)
-    docs = _texts(spark, folder).withColumns({"key": document_key(), "held_out": held_out})
-    model = LanguageModel(spark)
-    encoded = materialize(model.with_subwords(docs).drop("text"))
+    docs = _texts(spark, folder).withColumn("held_out", held_out)
+    unigrams, model = Unigrams(docs.where(~held_out)), LanguageModel(spark)
+    encoded = encode_corpus(docs, unigrams.encoder(), model.encoder())
     model.fit(encoded.where(~held_out))
-    scores = encoded.select("key", model.log10_probability().alias("score")).dropDuplicates(["key"])
-    return unigram_scores(docs, word_counts(docs.where(~held_out))).join(scores, "key").drop("key")
+    scored = unigrams.with_scores(encoded.withColumn("score", model.log10_probability()).drop("subwords"))
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,12 +36,6 @@ def split_terms(text: bytes) -> list[bytes]:
     return text.translate(_TERM_BYTES).split()
 
 
-def split_words(texts: pa.StringArray) -> pa.ListArray:
-    """Each text's words, or null if it has none."""
-    trimmed = pc.ascii_trim_whitespace(texts)
-    return pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
-
-
 def document_key() -> Column:
     """A join key for a row's id and text. It matches null ids too, and tells apart texts that share an id."""
     return F.struct("doc_id", F.xxhash64(text_or_empty()).alias("text_hash"))

@@ -10,10 +10,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagreel.llm.texts import SLICE_BYTES, slices, split_words, text_or_empty, unpacked, with_slice_results
+from tagreel.llm.coded_words import CodedWords, WordEncoder
+from tagreel.llm.texts import SLICE_BYTES, slices, text_or_empty, unpacked
 from tagreel.operators.joins import join_lookup
 from tagreel.sources.storage import materialize
 
@@ -28,61 +29,69 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in (batch[0][rows] for batch in batches for rows in slices(batch[0], 2 * SLICE_BYTES)):
-            yield pa.record_batch(pc.value_counts(_words(texts).flatten()).flatten(), ["word", "count"])
+            words = CodedWords.of(pc.ascii_lower(texts))
+            yield pa.record_batch([words.distinct, np.bincount(words.numbers)], ["word", "count"])
             yield pa.record_batch([[END], [len(texts)]], ["word", "count"])
 
     by_slice = docs.select(text_or_empty()).mapInArrow(count, "word binary, count bigint")
-    return materialize(by_slice.groupBy("word").agg(F.sum("count").alias("count")))
-
-
-def unigram_scores(docs: DataFrame, counts: DataFrame, common_words: int = COMMON_WORDS) -> DataFrame:
-    """Every row without its text, but with ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score``.
-
-    The score is the sum over the tokens of ``log10((c + 1) / (N + V + 1))``, where c is the token's count,
-    N (``train_tokens``) is the sum of all counts and V their number. A token is known if it has a count. An
-    empty or null text is an end alone. The result doesn't depend on the number of ``common_words``.
-    """
-    common, total, distinct = _summarize(counts, common_words)
-    shared = docs.sparkSession.sparkContext.broadcast(common)
-
-    def score_common(texts: pa.StringArray) -> tuple:
-        known, logs = shared.value["word"], np.log10(np.append(shared.value["count"], 0) + 1)
-        words = _words(texts)
-        places, bounds = pc.index_in(words.flatten(), known).fill_null(-1).to_numpy(), words.offsets.to_numpy()
-        sums = np.bincount(words.value_parent_indices(), logs[places], len(texts))
-        missing = np.flatnonzero(places < 0)
-        others = pa.ListArray.from_arrays(np.searchsorted(missing, bounds), words.flatten().take(missing))
-        return np.diff(bounds).astype(np.int64) + 1, sums + logs[pc.index(known, END).as_py()], others
-
-    rows = docs.select(F.struct("*").dropFields("text").alias("row"), "text")
-    rows = with_slice_results(rows, score_common, "n_tokens bigint, common_sum double, others array<binary>")
-    # The numbers are fixed once they are written, so a task that runs again can't confuse them.
-    rows = materialize(rows.drop("text").withColumn("number", F.monotonically_increasing_id()))
-
-    rare = join_lookup(rows.select("number", F.explode("others").alias("word")), counts, "word").groupBy("number")
-    rare = rare.agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("rare_sum"))
-    rows = rows.withColumn("n_common", F.col("n_tokens") - F.size("others")).drop("others")
-    log_denominator = F.log10(F.lit(total + distinct + 1))
-    scores = {
-        "n_known": F.col("n_common") + F.zeroifnull("n_rare"),
-        "train_tokens": F.lit(total).cast("bigint"),
-        "base_score": F.col("common_sum") + F.zeroifnull("rare_sum") - F.col("n_tokens") * log_denominator,
-    }
-    return unpacked(rows.join(rare, "number", "left").withColumns(scores), "n_tokens", *scores)
-
-
-def _words(texts: pa.StringArray) -> pa.ListArray:
-    return split_words(pc.ascii_lower(texts)).cast(pa.list_(pa.binary()))
-
-
-def _summarize(counts: DataFrame, common_words: int) -> tuple[pa.Table, int, int]:
-    """The end and at most ``common_words`` of the commonest short words; the sum of all counts; their number."""
-    level = F.floor(8 * F.log2("count"))
-    histogram = counts.groupBy(level.alias("level")).agg(F.count("*").alias("words"), F.sum("count").alias("tokens"))
-    total, distinct, common_levels = 0, 0, []
-    for row in sorted(histogram.collect(), reverse=True):
-        total, distinct = total + row.tokens, distinct + row.words
-        if distinct <= common_words:
-            common_levels.append(row.level)
-    is_common = level.isin(common_levels) & (F.length("word") <= COMMON_WORD_BYTES)
-    return counts.where(is_common | (F.col("word") == F.lit(END))).toArrow(), total, distinct
+    return by_slice.groupBy("word").agg(F.sum("count").alias("count"))
+
+
+class Unigrams:
+    """The model of the given training documents. Its scores don't depend on the number of ``common_words``."""
+
+    def __init__(self, docs: DataFrame, common_words: int = COMMON_WORDS):
+        self.counts = materialize(word_counts(docs))
+        level = F.floor(8 * F.log2("count"))
+        histogram = self.counts.groupBy(level).agg(F.count("*"), F.sum("count"))
+        self.total, self.distinct, common_levels = 0, 0, []
+        for each_level, words, tokens in sorted(histogram.collect(), reverse=True):
+            self.total, self.distinct = self.total + tokens, self.distinct + words
+            if self.distinct <= common_words:
+                common_levels.append(each_level)
+        is_common = level.isin(common_levels) & (F.length("word") <= COMMON_WORD_BYTES)
+        common = self.counts.where(is_common | (F.col("word") == F.lit(END)))
+        common = common.select("word", _log_count().alias("log")).toArrow().combine_chunks()
+        self._common = docs.sparkSession.sparkContext.broadcast(common)
+
+    def encoder(self) -> WordEncoder:
+        """For ``encode_corpus``: counts a text's tokens, scores the common ones, and lists the others."""
+        common = self._common
+        end_log = sum(common.value.filter(pc.field("word") == END)["log"].to_pylist())
+
+        def encode(words: CodedWords) -> tuple:
+            places = words.places_in(common.value["word"])
+            logs = np.append(common.value["log"], 0)[places][words.numbers]
+            lengths = np.diff(words.bounds).astype(np.int64)
+            sums = np.add.reduceat(np.append(logs, 0), words.bounds[:-1]) * (lengths > 0)
+            missing = np.flatnonzero((places < 0)[words.numbers])
+            others = words.distinct.take(words.numbers[missing])
+            return lengths + 1, sums + end_log, pa.ListArray.from_arrays(np.searchsorted(missing, words.bounds), others)
+
+        return WordEncoder("n_tokens bigint, common_sum double, other_words array<binary>", encode)
+
+    def with_scores(self, encoded: DataFrame) -> DataFrame:
+        """Turn the encoder's columns into ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score``.
+
+        The score is the sum over the tokens of ``log10((c + 1) / (N + V + 1))``, where c is the token's count,
+        N (``train_tokens``) is the sum of all counts and V their number. A token is known if it has a count.
+        An empty or null text is an end alone.
+        """
+        rare = join_lookup(encoded.select("row_no", F.explode("other_words").alias("word")), self.counts, "word")
+        rare = rare.groupBy("row_no").agg(F.count("*").alias("n_rare"), F.sum(_log_count()).alias("rare_sum"))
+        rows = encoded.select(
+            F.struct("*").dropFields("common_sum", "other_words").alias("row"),
+            *("row_no", "n_tokens", "common_sum"),
+            (F.col("n_tokens") - F.size("other_words") - int(not self.total)).alias("n_common"),
+        )
+        log_denominator = F.log10(F.lit(self.total + self.distinct + 1))
+        scores = {
+            "n_known": F.col("n_common") + F.zeroifnull("n_rare"),
+            "train_tokens": F.lit(self.total).cast("bigint"),
+            "base_score": F.col("common_sum") + F.zeroifnull("rare_sum") - F.col("n_tokens") * log_denominator,
+        }
+        return unpacked(rows.join(rare, "row_no", "left").withColumns(scores), "n_tokens", *scores)
+
+
+def _log_count() -> Column:
+    return F.log10(F.col("count") + 1)

@@ -8,14 +8,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from tagreel.llm.coded_words import CodedWords
 from tagreel.llm.sharing import share
-from tagreel.llm.texts import split_words
 
 PIECE_BPE, WORD_BPE = "piece_bpe_32k.model", "word_bpe_49k.json"
 
@@ -32,7 +31,7 @@ class Vocabulary(ABC):
 
     def __init__(self, definition: bytes):
         self._definition = definition
-        self._known = pa.table({"word": pa.array([], pa.binary()), "ids": pa.array([], _ID_LIST)})
+        self._known_words, self._known_ids = pa.array([], pa.binary()), pa.array([], _ID_LIST)
 
     def __reduce__(self):
         return type(self), (self._definition,)
@@ -59,24 +58,19 @@ class Vocabulary(ABC):
         """The ids of each whole text."""
         return self._tokenized(texts)
 
-    def encode_words(self, texts: pa.StringArray) -> pa.ListArray:
+    def encode_words(self, words: CodedWords) -> pa.ListArray:
         """For each text, the ids of its words in turn. Most words recur, so only new ones go through the tokenizer."""
-        words = split_words(texts)
-        coded = words.flatten().cast(pa.binary()).dictionary_encode()
-        by_word = self._look_up(coded.dictionary).take(coded.indices)
-        return pa.ListArray.from_arrays(by_word.offsets.take(words.offsets), by_word.values)
-
-    def _look_up(self, distinct: pa.BinaryArray) -> pa.ListArray:
-        known = self._known.filter(pc.is_in(self._known["word"], distinct))
-        new = distinct.filter(pc.invert(pc.is_in(distinct, known["word"])))
-        learned = pa.table({"word": new, "ids": self._tokenized(new)})
-        parts = [*self._known.to_batches(), *learned.to_batches()]
-        # Make room by dropping the words that came last before these, which tend to be the rarest.
-        while len(parts) > 1 and sum(part.nbytes for part in parts) > CACHE_BYTES:
-            del parts[-2]
-        self._known = pa.Table.from_batches(parts, learned.schema)
-        both = pa.concat_tables([known, learned])
-        return both["ids"].combine_chunks().take(pc.index_in(distinct, both["word"]))
+        while self._known_words.nbytes + self._known_ids.nbytes > CACHE_BYTES:
+            # The words that came last tend to be the rarest.
+            kept = len(self._known_words) * 7 // 8
+            self._known_words, self._known_ids = self._known_words[:kept], self._known_ids[:kept]
+        places = words.places_in(self._known_words)
+        new = words.distinct.filter(places < 0)
+        places[places < 0] = len(self._known_words) + np.arange(len(new))
+        self._known_ids = pa.concat_arrays([self._known_ids, self._tokenized(new)])
+        self._known_words = pa.concat_arrays([self._known_words, new])
+        by_word = self._known_ids.take(places).take(words.numbers)
+        return pa.ListArray.from_arrays(by_word.offsets.take(words.bounds), by_word.values)
 
     def _tokenized(self, texts: pa.Array) -> pa.ListArray:
         parts = (texts.slice(start, TEXTS_AT_ONCE).cast(pa.binary()) for start in range(0, len(texts), TEXTS_AT_ONCE))
@@ -137,7 +131,7 @@ class TokenizersVocabulary(Vocabulary):
         return self._tokenizer.encode(marker, add_special_tokens=False).ids
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
-        return self.encode_words(texts) if self._marks_word_ends else super().encode(texts)
+        return self.encode_words(CodedWords.of(texts)) if self._marks_word_ends else super().encode(texts)
 
     def _encode_all(self, texts: list[bytes]) -> list[list[int]]:
         decoded = [text.decode(errors="replace") for text in texts]
