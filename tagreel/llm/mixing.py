@@ -66,8 +66,11 @@ class Mix:
         """How many blocks, the ``quota``, each ``shard`` takes from each ``source``. All but the last are full."""
         return self._quotas.select("shard", "party.source", "quota")
 
-    def with_shares(self) -> DataFrame:
-        """Every row with its ``size`` in words, its ``source_size`` and ``target``, and the words ``taken`` of it."""
+    def with_shares(self, *columns: str) -> DataFrame:
+        """Every row with its ``size`` in words, its ``source_size`` and ``target``, and the words ``taken`` of it.
+
+        If ``columns`` are named, only those are kept, so that the texts need not be shuffled.
+        """
 
         def passed(position: Column) -> Column:
             """How many of the document's words lie before a position, going round the ring as often as needed."""
@@ -76,12 +79,14 @@ class Mix:
             return _divide(position, ring) * F.col("size") + in_last_round
 
         taken = passed(F.col("run_start") + F.col("run_length")) - passed(F.col("run_start"))
-        return unpacked(self._placed().withColumn("taken", taken), "size", "source_size", "target", "taken")
+        kept = F.struct(*(F.col("row")[name].alias(name) for name in columns)) if columns else F.col("row")
+        placed = self._placed(self._rows.withColumn("row", kept))
+        return unpacked(placed.withColumn("taken", taken), "size", "source_size", "target", "taken")
 
     def documents(self, shard_column: str | None = "shard") -> DataFrame:
         """The mix as whole rows: each comes once for every block that holds its middle word, in that shard."""
         rules = self._rules
-        rows = self._placed().where(F.col("size") > 0)
+        rows = self._placed(self._rows).where(F.col("size") > 0)
         rows = rows.withColumn("round", F.explode(F.sequence(F.lit(0), F.lit(rules.max_repeats - 1))))
         middle = F.col("start") + F.shiftright("size", 1)
         ring = F.greatest("source_size", F.lit(1))
@@ -102,7 +107,7 @@ class Mix:
             return unpacked(rows)
         return unpacked(rows.select("row", F.col("shard").alias(shard_column)), shard_column)
 
-    def _placed(self) -> DataFrame:
+    def _placed(self, rows: DataFrame) -> DataFrame:
         """The rows with their ``start`` on the source's ring, and the run of that ring that the mix takes."""
         rules = self._rules
         before = F.sum("cell_size").over(Window.partitionBy("party").orderBy("cell")) - F.col("cell_size")
@@ -115,7 +120,7 @@ class Mix:
         )
         in_cell = Window.partitionBy("party", "cell").orderBy("turn").rowsBetween(Window.unboundedPreceding, 0)
         start = F.col("cell_start") + F.sum("size").over(in_cell) - F.col("size")
-        return self._rows.join(cells, ["party", "cell"]).withColumn("start", start)
+        return rows.join(cells, ["party", "cell"]).withColumn("start", start)
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -128,8 +133,11 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
 
 
 def _party() -> Column:
-    """The source as a key that joins and sorts even where it is null."""
-    return nulls_last("source").alias("party")
+    """The source as a key that joins and sorts even where it is null.
+
+    It has the type that it gets when it is stored. A join would cast it otherwise, and lose its partitioning.
+    """
+    return nulls_last("source").cast("struct<no_source: boolean, source: string>").alias("party")
 
 
 def _divide(dividend: Column, divisor: Column) -> Column:

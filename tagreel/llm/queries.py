@@ -59,7 +59,7 @@ def source_mix(docs: DataFrame) -> Mix:
 
 def source_mix_report(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes of each document, beside its source's size and target."""
-    shares = source_mix(read_table(spark, folder)).with_shares()
+    shares = source_mix(read_table(spark, folder)).with_shares("doc_id", "source")
     return shares.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
