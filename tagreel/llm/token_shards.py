@@ -51,6 +51,9 @@ class Layout:
             # Sizes are otherwise checked every 100 rows at best, and 100 long documents are many pages.
             "parquet.page.size.row.check.min": 1,
             "parquet.page.size.row.check.max": 16,
+            # Pages of ids are found by their rows, so their own bounds and histograms would serve nobody.
+            "parquet.column.statistics.enabled#token_ids.list.element": False,
+            "parquet.size.statistics.enabled": False,
         }
 
 

@@ -22,6 +22,8 @@ PIECE_BPE, WORD_BPE = "piece_bpe_32k.model", "word_bpe_49k.json"
 CACHE_BYTES = 64 << 20
 # So many texts go through the tokenizer at a time, since its results are bulky.
 TEXTS_AT_ONCE = 4096
+# So many new words are joined into one text, by a rare character that is a single token.
+WORDS_PER_TEXT, DIVIDER = 256, b" ~ "
 
 _ID_LIST = pa.list_(pa.int32())
 
@@ -67,11 +69,14 @@ class Vocabulary(ABC):
         places = words.places_in(self._known_words)
         new = words.distinct.filter(places < 0)
         places[places < 0] = len(self._known_words) + np.arange(len(new))
-        self._known_ids = pa.concat_arrays([self._known_ids, self._tokenized(new)])
+        self._known_ids = pa.concat_arrays([self._known_ids, self._tokenized_words(new)])
         self._known_words = pa.concat_arrays([self._known_words, new])
         by_word = self._known_ids.take(places).take(words.numbers)
         return pa.ListArray.from_arrays(by_word.offsets.take(words.bounds), by_word.values)
 
+    def _tokenized_words(self, words: pa.BinaryArray) -> pa.ListArray:
+        return self._tokenized(words)
+
     def _tokenized(self, texts: pa.Array) -> pa.ListArray:
         parts = (texts.slice(start, TEXTS_AT_ONCE).cast(pa.binary()) for start in range(0, len(texts), TEXTS_AT_ONCE))
         encoded = [pa.array(self._encode_all(part.to_pylist()), _ID_LIST) for part in parts]
@@ -133,6 +138,20 @@ class TokenizersVocabulary(Vocabulary):
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
         return self.encode_words(CodedWords.of(texts)) if self._marks_word_ends else super().encode(texts)
 
+    def _tokenized_words(self, words: pa.BinaryArray) -> pa.ListArray:
+        if not self._marks_word_ends:
+            return self._tokenized(words)
+        parts = (words.slice(start, WORDS_PER_TEXT) for start in range(0, len(words), WORDS_PER_TEXT))
+        return pa.chunked_array(map(self._tokenized_together, parts), _ID_LIST).combine_chunks()
+
+    def _tokenized_together(self, words: pa.BinaryArray) -> pa.ListArray:
+        """Encode words as one text, which is much quicker, and part the ids again at a divider after each word."""
+        (ids,) = map(np.int32, self._encode_all([DIVIDER.join([*words.to_pylist(), b""])]))
+        dividers = np.flatnonzero(ids == ids[-1])
+        if len(dividers) != len(words):
+            return self._tokenized(words)
+        return pa.ListArray.from_arrays(np.append(0, dividers - np.arange(len(words))), np.delete(ids, dividers))
+
     def _encode_all(self, texts: list[bytes]) -> list[list[int]]:
         decoded = [text.decode(errors="replace") for text in texts]
         return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
