@@ -15,8 +15,9 @@ from pyspark.sql.types import StructType
 # A word is a run without ASCII white space, which is also what ``bytes.split`` returns.
 WORD = r"[^\x20\x09-\x0D]+"
 # A term is a word of lower-cased text that ASCII punctuation and control characters end as well.
-TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_TERM_BYTES = bytes(code if code > 0x7F or chr(code).isalnum() else 0x20 for code in range(256)).lower()
+_SEPARATORS = "".join(character for character in map(chr, range(0x80)) if not character.isalnum())
+_FOLDED_FROM, _FOLDED_TO = ascii_uppercase + _SEPARATORS, ascii_lowercase + " " * len(_SEPARATORS)
+_TERM_BYTES = bytes.maketrans(_FOLDED_FROM.encode(), _FOLDED_TO.encode())
 
 SLICE_BYTES = 8 << 20
 
@@ -27,8 +28,8 @@ def text_or_empty() -> Column:
 
 
 def terms_of(text: Column) -> Column:
-    """The text's terms as an array. Only A to Z are lower-cased."""
-    return F.regexp_extract_all(F.translate(text, ascii_uppercase, ascii_lowercase), F.lit(TERM), 0)
+    """The text's terms as an array. Only A to Z are lower-cased. Splitting at one character needs no regex."""
+    return F.array_remove(F.split(F.translate(text, _FOLDED_FROM, _FOLDED_TO), " "), "")
 
 
 def split_terms(text: bytes) -> list[bytes]:
