@@ -4,6 +4,7 @@ What counts is a line's spread over sites and not its frequency, so a line that
 """
 
 import math
+from string import whitespace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,6 @@ from tagreel.llm.texts import document_key, keyed, text_or_empty, unpacked
 from tagreel.operators.joins import join_lookup
 from tagreel.sources.storage import materialize
 
-WHITE_SPACE = " \t\n\v\f\r"
 # An estimate is trusted when it lies this many standard errors from the threshold.
 SURE_ERRORS = 6
 
@@ -56,7 +56,7 @@ def without_boilerplate(
         (F.col(site) if isinstance(site, str) else site).alias("site"),
         F.posexplode(F.split(text_or_empty(), "\n")).alias("number", "line"),
     )
-    sited = sited.withColumn("line", F.btrim("line", F.lit(WHITE_SPACE))).where(F.col("line") != "")
+    sited = sited.withColumn("line", F.btrim("line", F.lit(whitespace))).where(F.col("line") != "")
     lines = materialize(sited.withColumn("line_hash", F.unhex(F.md5("line"))).drop("line"))
 
     widespread = materialize(line_spread(lines, min_sites, sketch_bits).select("line_hash"))

@@ -39,7 +39,8 @@ def split_terms(text: bytes) -> list[bytes]:
 
 def document_key() -> Column:
     """A join key for a row's id and text. It matches null ids too, and tells apart texts that share an id."""
-    return F.struct("doc_id", F.xxhash64(text_or_empty()).alias("text_hash"))
+    # A hash that can be null keeps its type when it is stored, so a join needs no cast and keeps its partitioning.
+    return F.struct("doc_id", F.when(F.isnotnull("text"), F.xxhash64("text")).alias("text_hash"))
 
 
 def keyed(docs: DataFrame) -> DataFrame:
