@@ -1,6 +1,7 @@
 """Connected components of a graph of copies, which has many small components and a few huge stars."""
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -21,18 +22,15 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     """
     levels = []
     for step in count():
-        roots = links.select("src", "dst").mapInArrow(_contract, "node bigint, root bigint").groupBy("node")
-        level = materialize(roots.agg(F.min("root").alias("label"), F.collect_set("root").alias("roots")))
-        levels.append(level.drop("roots"))
-        links = level.select(F.col("label").alias("src"), F.explode(F.array_remove("roots", level.label)).alias("dst"))
+        # A task that runs again may cut its batches elsewhere, so the roots are fixed by storing them.
+        roots = materialize(links.select("src", "dst").mapInArrow(_contract, "node bigint, root bigint"))
+        levels.append(roots.groupBy("node").agg(F.min("root").alias("label")))
+        links = join_lookup(roots, levels[-1], "node").select(F.col("label").alias("src"), F.col("root").alias("dst"))
+        links = materialize(links.where(F.col("src") != F.col("dst")).distinct())
         if links.isEmpty():
-            break
+            return materialize(reduce(lambda coarser, level: relabel(level, coarser), reversed(levels)))
         turn = F.least(F.xxhash64(F.lit(step), "src"), F.xxhash64(F.lit(step), "dst"))
-        links = links.distinct().repartition(turn).sortWithinPartitions(turn)
-    labels = levels.pop()
-    for level in reversed(levels):
-        labels = relabel(level, labels)
-    return materialize(labels) if levels else labels
+        links = links.repartition(turn).sortWithinPartitions(turn)
 
 
 def relabel(rows: DataFrame, labels: DataFrame) -> DataFrame:
