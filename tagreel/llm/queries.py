@@ -19,9 +19,10 @@ from tagreel.llm.near_duplicates import duplicate_classes
 from tagreel.llm.personal_data import with_personal_data
 from tagreel.llm.quality import with_quality
 from tagreel.llm.span_kinds import BASE_KINDS
+from tagreel.llm.texts import small_batches
 from tagreel.llm.token_shards import ids_checksum, read_token_shards, write_token_shards
 from tagreel.llm.unigrams import Unigrams
-from tagreel.sources.storage import output_folder
+from tagreel.sources.storage import materialize, output_folder
 from tagreel.sources.tables import table_path
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -48,8 +49,9 @@ def written_token_shards(docs: DataFrame, output: str | None = None) -> DataFram
     spark = docs.sparkSession
     output = output_folder(spark, output)
     write_token_shards(docs, output, metadata=[name for name in ("lang", "source") if name in docs.columns])
-    stored = read_token_shards(spark, output)
-    return stored.select("doc_id", "start", "n_tokens", ids_checksum("token_ids").alias("ids_crc32"), "shard")
+    stored = read_token_shards(spark, output).withColumn("ids_crc32", ids_checksum("token_ids"))
+    with small_batches(spark):
+        return materialize(stored.select("doc_id", "start", "n_tokens", "ids_crc32", "shard"))
 
 
 def source_mix(docs: DataFrame) -> Mix:

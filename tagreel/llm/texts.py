@@ -1,17 +1,20 @@
 """What a word is, and how Python code is run on texts in slices of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from itertools import pairwise
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from tagreel.session import session_settings
+
 # A word is a run without ASCII white space, which is also what ``bytes.split`` returns.
 WORD = r"[^\x20\x09-\x0D]+"
 # A term is a word of lower-cased text that ASCII punctuation and control characters end as well.
@@ -60,6 +63,11 @@ def with_fields(docs: DataFrame, struct: Column) -> DataFrame:
     return unpacked(packed, *packed.columns[1:])
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Within the ``with`` block Spark sends Python one slice at a time, which spares both sides large buffers."""
+    return session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES)})
+
+
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive ranges of rows, each with at most ``slice_bytes`` before its last text."""
     lengths = pc.binary_length(texts).to_numpy().astype(np.int64)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tagreel.llm.texts import slices, text_or_empty
+from tagreel.llm.texts import slices, small_batches, text_or_empty
 from tagreel.llm.vocabulary import WORD_BPE, id_arrays, share_vocabulary
 from tagreel.operators.joins import join_lookup
 from tagreel.sources.storage import write_table
@@ -82,7 +82,8 @@ def write_token_shards(
     rows = rows.repartitionByRange(shards, by_id) if shards else rows.repartitionByRange(by_id)
     rows = rows.sortWithinPartitions(by_id, "text").withColumn("shard", F.spark_partition_id())
     encoded = _encoded(rows, share_vocabulary(docs.sparkSession, vocabulary), end_id)
-    encoded.write.options(**layout.writer_options()).parquet(f"{folder}/shards")
+    with small_batches(docs.sparkSession):
+        encoded.write.options(**layout.writer_options()).parquet(f"{folder}/shards")
 
     written = docs.sparkSession.read.schema(encoded.schema).parquet(f"{folder}/shards")
     manifest = written.groupBy("shard").agg(
