@@ -4,13 +4,16 @@ Each stage takes a session, the documents that the stage before it kept, and the
 last return rows with the columns of the documents. The last writes the shards and returns what they hold.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tagreel.llm.decontamination import drop_contaminated
 from tagreel.llm.near_duplicates import drop_near_duplicates
 from tagreel.llm.quality import drop_low_quality
 from tagreel.llm.queries import read_table, source_mix, written_token_shards
-from tagreel.sources.storage import materialize
+from tagreel.session import build_session
+from tagreel.sources.storage import materialize, scratch_space
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,9 +36,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return source_mix(docs).documents(shard_column=None)
 
 
-def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token shards to a new folder in shared storage, and list each document's place in them."""
-    return written_token_shards(docs)
+def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Write the token shards to ``output``, by default a new shared folder, and list each document's place in them."""
+    return written_token_shards(docs, output)
 
 
 STAGES = [
@@ -47,9 +50,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply all stages to the folder's documents. Each stage's result is written as Parquet and read again."""
+    *filters, write = (stage for _, stage in STAGES)
     docs = read_table(spark, sf_dir)
-    for _, stage in STAGES:
+    for stage in filters:
         docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return materialize(write(spark, docs, sf_dir, output))
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and remove its intermediate tables."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the token shards")
+    options = parser.parse_args()
+    with build_session() as spark, scratch_space(spark):
+        run(spark, options.corpus, options.output).selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
