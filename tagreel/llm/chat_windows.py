@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -25,7 +25,9 @@ from pyspark.sql.types import StructType
 from tagreel.llm.chat_template import ASSISTANT, BEGIN, SYSTEM, parse_turns, render_turn, unescape
 from tagreel.llm.texts import text_or_empty
 from tagreel.llm.vocabulary import PIECE_BPE, Vocabulary, id_arrays, share_vocabulary
+from tagreel.operators.joins import join_lookup
 from tagreel.operators.ordered import with_row_numbers
+from tagreel.sources.storage import materialize
 
 _WINDOW = """
     first_turn bigint, n_turns int, n_repeated int, text string, loss_spans array<struct<start: int, end: int>>,
@@ -103,13 +105,31 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
 
 def _segments(turns: DataFrame, rules: WindowRules) -> DataFrame:
     """One row per ``conv_id`` and ``segment``, with its ``turns`` and the earlier ones that it may repeat."""
-    length = rules.segment_turns
     turns = turns.select(
         F.struct("conv_id").alias("conversation"),
         F.coalesce(F.col("turn").cast("bigint"), F.lit(2**63 - 1)).alias("turn"),
         F.coalesce("role", F.lit("")).alias("role"),
         text_or_empty().alias("text"),
     )
+    long_ones = materialize(turns.groupBy("conversation").count().where(F.col("count") > rules.segment_turns))
+    short, long = (join_lookup(turns, long_ones, "conversation", how) for how in ("left_anti", "left_semi"))
+    segments = _as_one_segment(short).union(_as_many_segments(long, rules))
+    return segments.select("conversation.conv_id", "segment", "turns")
+
+
+def _as_one_segment(turns: DataFrame) -> DataFrame:
+    """Most conversations are short, and are numbered within their row. That spares them a second shuffle."""
+
+    def numbered(turn: Column, number: Column) -> Column:
+        return F.struct(number.cast("bigint").alias("number"), turn["role"].alias("role"), turn["text"].alias("text"))
+
+    in_order = F.transform(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))), numbered)
+    conversations = turns.repartition("conversation").groupBy("conversation")
+    return conversations.agg(F.lit(0).alias("segment"), in_order.alias("turns"))
+
+
+def _as_many_segments(turns: DataFrame, rules: WindowRules) -> DataFrame:
+    length = rules.segment_turns
     turns = with_row_numbers(turns, ["conversation"], ["turn", "role", "text"], F.floor(turns.turn / length), "number")
     turns = turns.select("conversation", (F.col("number") - 1).alias("number"), "role", "text")
 
@@ -123,8 +143,7 @@ def _segments(turns: DataFrame, rules: WindowRules) -> DataFrame:
         openings.select("conversation", "opening.*", F.explode(F.sequence(F.lit(1), "last")))
     )
     segments = dealt.repartition("conversation", "segment").groupBy("conversation", "segment")
-    segments = segments.agg(F.sort_array(F.collect_set(F.struct("number", "role", "text"))).alias("turns"))
-    return segments.select("conversation.conv_id", "segment", "turns")
+    return segments.agg(F.sort_array(F.collect_set(F.struct("number", "role", "text"))).alias("turns"))
 
 
 def _windows(rows: list[dict], first_new: int, vocabulary: Vocabulary, rules: WindowRules) -> Iterator[tuple]:
