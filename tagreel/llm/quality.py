@@ -5,9 +5,8 @@ back to raw bytes, and spreads over many different tokens. Encoded data, broken
 symbols and repeated filler each break one of these.
 """
 
-import math
-from collections import Counter
 from collections.abc import Iterator, Mapping
+from string import whitespace
 from typing import NamedTuple
 
 import numpy as np
@@ -35,7 +34,7 @@ OTHER_SCRIPT = "Other"
 
 # Bands for the default vocabulary, by script and, where a language departs from its script, by language code.
 BANDS = {
-    "Latin": Band(1.5, 6.5, 0.10, 6.0),
+    "Latin": Band(1.5, 6.5, 0.10, 6.25),
     "Cyrillic": Band(1.1, 5.0, 0.20, 5.0),
     "Greek": Band(0.7, 3.0, 0.40, 3.5),
     "Hebrew": Band(0.6, 3.0, 0.40, 3.5),
@@ -45,7 +44,7 @@ BANDS = {
     "Hangul": Band(0.3, 2.0, 0.90, 4.0),
     "Han": Band(0.4, 2.0, 0.85, 5.0),
     OTHER_SCRIPT: Band(0.25, 6.5, 1.00, 2.5),
-    "en": Band(1.6, 6.5, 0.05, 6.0),
+    "en": Band(1.6, 6.5, 0.05, 6.25),
     "vi": Band(0.8, 4.0, 0.40, 5.0),
 }
 
@@ -63,8 +62,6 @@ SCRIPT_RANGES = {
     OTHER_SCRIPT: [(0x530, 0x58F), (0x700, 0x8FF), (0xE80, 0x1DFF)],
 }
 
-# A band's entropy holds from this many tokens on. A shorter text can't reach it, and is held to less.
-FULL_ENTROPY_TOKENS = 1024
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 3
 
@@ -95,9 +92,9 @@ def with_quality(
     shared = share_vocabulary(docs.sparkSession, vocabulary)
 
     def measure(texts: list[bytes]) -> Iterator[tuple]:
-        scripts, is_byte = _script_table(), shared.value.is_byte
-        encoded = id_arrays(shared.value.encode_words(CodedWords.of(pa.array(texts).view(pa.string()))))
-        return (_measures(text, ids, is_byte, scripts) for text, ids in zip(texts, encoded, strict=True))
+        words, scripts = CodedWords.of(pa.array(texts).view(pa.string())), _script_table()
+        numbers, ids = np.split(words.numbers, words.bounds[1:-1]), id_arrays(shared.value.encode_words(words))
+        return (_measures(*each, shared.value.is_byte, scripts) for each in zip(texts, numbers, ids, strict=True))
 
     band_of = constant(
         {name: band._asdict() for name, band in bands.items()},
@@ -121,20 +118,21 @@ def drop_low_quality(docs: DataFrame, **settings) -> DataFrame:
 
 
 def _outside(band: Column) -> dict[str, Column]:
-    length_factor = F.least(F.log2("n_tokens") / math.log2(FULL_ENTROPY_TOKENS), F.lit(1.0))
+    # A band's entropy is for long texts. A very short one need only be as varied as if each token came twice.
+    min_entropy = -F.log2(F.pow(2, -band["min_entropy"]) + F.try_divide(F.lit(2), "n_tokens"))
     return {
         "short_tokens": F.col("chars_per_token") < band["min_chars_per_token"],
         "long_tokens": F.col("chars_per_token") > band["max_chars_per_token"],
         "byte_fallback": F.col("byte_share") > band["max_byte_share"],
-        "low_entropy": F.col("token_entropy") < band["min_entropy"] * length_factor,
+        "low_entropy": F.col("token_entropy") < min_entropy,
     }
 
 
-def _measures(text: bytes, ids: np.ndarray, is_byte: np.ndarray, scripts: np.ndarray) -> tuple:
-    words = text.split()
-    if not words:
+def _measures(text: bytes, words: np.ndarray, ids: np.ndarray, is_byte: np.ndarray, scripts: np.ndarray) -> tuple:
+    if not words.size:
         return 0, 0, 0, 0, 0, None, 0, None, None, None
-    characters = np.frombuffer(b"".join(words).decode(errors="replace").encode("utf-32-le"), "<u4")
+    unspaced = text.translate(None, whitespace.encode()).decode(errors="replace")
+    characters = np.frombuffer(unspaced.encode("utf-32-le"), "<u4")
     letters = np.bincount(scripts.take(characters, mode="clip"), minlength=len(SCRIPT_RANGES))[: len(SCRIPT_RANGES)]
     lines = [line for line in text.split(b"\n") if line.strip()]
     shares = np.unique(ids, return_counts=True)[1] / len(ids)
@@ -152,13 +150,13 @@ def _measures(text: bytes, ids: np.ndarray, is_byte: np.ndarray, scripts: np.nda
     )
 
 
-def _repeated_words(words: list[bytes]) -> int:
-    windows = list(zip(*(words[shift:] for shift in range(REPEAT_WINDOW)), strict=False))
-    counts = Counter(windows)
-    if len(counts) == len(windows):
-        return 0
-    starts = np.flatnonzero(np.fromiter(map(counts.get, windows), np.int64, len(windows)) > 1)
-    return REPEAT_WINDOW + np.minimum(np.diff(starts), REPEAT_WINDOW).sum()
+def _repeated_words(words: np.ndarray) -> int:
+    """Windows are numbered as they grow by one word at a time, so that equal ones get equal numbers."""
+    windows = words.astype(np.int64)
+    for shift in range(1, REPEAT_WINDOW):
+        _, windows, counts = np.unique(windows[:-1] << 32 | words[shift:], return_inverse=True, return_counts=True)
+    starts = np.flatnonzero(counts[windows] > 1)
+    return np.minimum(np.diff(starts, prepend=-REPEAT_WINDOW), REPEAT_WINDOW).sum()
 
 
 def _script_table() -> np.ndarray:
