@@ -2,7 +2,7 @@
 
 Training makes one pass over every training token, by iterative parameter mixing (McDonald, Hall and Mann,
 2010): the tasks each learn from their part of a portion of the corpus, Spark averages their changes, and the
-next portion starts from that average. The driver holds only the model, whose size the vocabulary bounds.
+next portion starts from that average. Only the model is ever collected, and the vocabulary bounds its size.
 """
 
 import copy
@@ -35,15 +35,15 @@ class LanguageModel:
         self, spark: SparkSession, vocabulary: str = PIECE_BPE, shape: ModelShape = DEFAULT_SHAPE, seed: int = 0
     ):
         self._spark, self._vocabulary, self._seed = spark, read_vocabulary(vocabulary), seed
-        self._id_type = np.dtype("<u2" if self._vocabulary.size <= 2**16 else "<i4")
+        self._id_type = self._vocabulary.id_type
         self.network = AttentionModel(np.zeros(self._vocabulary.size + 1), shape, seed)
 
     def encoder(self) -> WordEncoder:
         """For ``encode_corpus``: packs the ids of a text's words as ``subwords``."""
-        vocabulary, id_type = share(self._spark, self._vocabulary), self._id_type
+        vocabulary = share(self._spark, self._vocabulary)
 
         def encode(words: CodedWords) -> list[list[bytes]]:
-            return [[ids.astype(id_type).tobytes() for ids in id_arrays(vocabulary.value.encode_words(words))]]
+            return [[ids.tobytes() for ids in id_arrays(vocabulary.value.encode_words(words))]]
 
         return WordEncoder("subwords binary", encode)
 

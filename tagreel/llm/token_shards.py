@@ -142,7 +142,8 @@ def _encoded(rows: DataFrame, vocabulary: Broadcast, end_id: int) -> DataFrame:
         for part in (batch[chosen] for batch in batches for chosen in slices(batch["text"])):
             ids = vocabulary.value.encode(part["text"])
             bounds = ids.offsets.to_numpy() + np.arange(len(part) + 1)
-            lists = pa.ListArray.from_arrays(bounds, np.insert(ids.values.to_numpy(), ids.offsets[1:], end_id))
+            ended = np.insert(ids.values.to_numpy().astype(np.int32), ids.offsets[1:], end_id)
+            lists = pa.ListArray.from_arrays(bounds, ended)
             yield pa.record_batch(
                 [*part.drop_columns("text").columns, written + bounds[:-1], np.diff(bounds), lists], names=schema.names
             )

@@ -19,21 +19,19 @@ from tagreel.llm.sharing import share
 PIECE_BPE, WORD_BPE = "piece_bpe_32k.model", "word_bpe_49k.json"
 
 # How much memory a worker spends on remembering encoded words.
-CACHE_BYTES = 64 << 20
+CACHE_BYTES = 44 << 20
 # So many texts go through the tokenizer at a time, since its results are bulky.
 TEXTS_AT_ONCE = 4096
 # So many new words are joined into one text, by a rare character that is a single token.
 WORDS_PER_TEXT, DIVIDER = 256, b" ~ "
 
-_ID_LIST = pa.list_(pa.int32())
-
 
 class Vocabulary(ABC):
     """Turns texts into subword ids. It adds no special ids of its own."""
 
     def __init__(self, definition: bytes):
         self._definition = definition
-        self._known_words, self._known_ids = pa.array([], pa.binary()), pa.array([], _ID_LIST)
+        self._known_words = pa.array([], pa.binary())
 
     def __reduce__(self):
         return type(self), (self._definition,)
@@ -56,6 +54,11 @@ class Vocabulary(ABC):
     def _encode_all(self, texts: list[bytes]) -> list[list[int]]:
         """The ids of each text, from the tokenizer itself."""
 
+    @cached_property
+    def id_type(self) -> np.dtype:
+        """The type of the ids that this vocabulary returns: two bytes if they are enough."""
+        return np.dtype("<u2" if self.size <= 2**16 else "<i4")
+
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
         """The ids of each whole text."""
         return self._tokenized(texts)
@@ -71,16 +74,22 @@ class Vocabulary(ABC):
         places[places < 0] = len(self._known_words) + np.arange(len(new))
         self._known_ids = pa.concat_arrays([self._known_ids, self._tokenized_words(new)])
         self._known_words = pa.concat_arrays([self._known_words, new])
+        # The cache's old buffers are too small to be used again.
+        pa.default_memory_pool().release_unused()
         by_word = self._known_ids.take(places).take(words.numbers)
         return pa.ListArray.from_arrays(by_word.offsets.take(words.bounds), by_word.values)
 
+    @cached_property
+    def _known_ids(self) -> pa.ListArray:
+        return pa.array([], pa.list_(pa.from_numpy_dtype(self.id_type)))
+
     def _tokenized_words(self, words: pa.BinaryArray) -> pa.ListArray:
         return self._tokenized(words)
 
     def _tokenized(self, texts: pa.Array) -> pa.ListArray:
         parts = (texts.slice(start, TEXTS_AT_ONCE).cast(pa.binary()) for start in range(0, len(texts), TEXTS_AT_ONCE))
-        encoded = [pa.array(self._encode_all(part.to_pylist()), _ID_LIST) for part in parts]
-        return pa.chunked_array(encoded, _ID_LIST).combine_chunks()
+        encoded = [pa.array(self._encode_all(part.to_pylist()), self._known_ids.type) for part in parts]
+        return pa.chunked_array(encoded, self._known_ids.type).combine_chunks()
 
 
 class SentencePieceVocabulary(Vocabulary):
@@ -142,11 +151,11 @@ class TokenizersVocabulary(Vocabulary):
         if not self._marks_word_ends:
             return self._tokenized(words)
         parts = (words.slice(start, WORDS_PER_TEXT) for start in range(0, len(words), WORDS_PER_TEXT))
-        return pa.chunked_array(map(self._tokenized_together, parts), _ID_LIST).combine_chunks()
+        return pa.chunked_array(map(self._tokenized_together, parts), self._known_ids.type).combine_chunks()
 
     def _tokenized_together(self, words: pa.BinaryArray) -> pa.ListArray:
         """Encode words as one text, which is much quicker, and part the ids again at a divider after each word."""
-        (ids,) = map(np.int32, self._encode_all([DIVIDER.join([*words.to_pylist(), b""])]))
+        ids = np.array(self._encode_all([DIVIDER.join([*words.to_pylist(), b""])])[0], self.id_type)
         dividers = np.flatnonzero(ids == ids[-1])
         if len(dividers) != len(words):
             return self._tokenized(words)
