@@ -92,7 +92,7 @@ def communities(edges: DataFrame) -> DataFrame:
     return _move_nodes(labels, single_nodes, total) or labels
 
 
-class _Survey(NamedTuple):
+class _Partition(NamedTuple):
     """A partition with each node's best move, its modularity up to a constant, and the largest ``gain`` of any."""
 
     nodes: DataFrame
@@ -106,21 +106,21 @@ def _move_nodes(labels: DataFrame, nodes: DataFrame, total: float) -> DataFrame
     Moves that are made together can spoil one another. A step that doesn't raise modularity is taken back, and
     tried again with fewer nodes. The best move alone always raises it.
     """
-    first = survey = _survey(labels, nodes, total)
+    first = latest = _assess(labels, nodes, total)
     setbacks = 0
     for step in count():
-        if survey.best_gain <= MIN_GAIN:
-            return None if survey is first else survey.nodes.select("node", "label")
+        if latest.best_gain <= MIN_GAIN:
+            return None if latest is first else latest.nodes.select("node", "label")
         lot = F.pmod(F.xxhash64(F.lit(step), "node"), 2**30) / 2**30
         # If all moved at once, neighbours would keep swapping places. So a move to a smaller community needs luck.
         is_lucky = lot < F.when(F.col("to_larger"), 1).otherwise(0.75) / 4**setbacks
-        is_best = F.col("node") == survey.nodes.select(F.max_by("node", F.struct("gain", "node"))).scalar()
+        is_best = F.col("node") == latest.nodes.select(F.max_by("node", F.struct("gain", "node"))).scalar()
         label = F.when((F.col("gain") > MIN_GAIN) & (is_lucky | is_best), F.col("best")).otherwise(F.col("label"))
-        tried = _survey(survey.nodes.select("node", label.alias("label")), nodes, total)
-        survey, setbacks = (tried, 0) if tried.modularity > survey.modularity + MIN_GAIN / 2 else (survey, setbacks + 1)
+        tried = _assess(latest.nodes.select("node", label.alias("label")), nodes, total)
+        latest, setbacks = (tried, 0) if tried.modularity > latest.modularity + MIN_GAIN / 2 else (latest, setbacks + 1)
 
 
-def _survey(labels: DataFrame, nodes: DataFrame, total: float) -> _Survey:
+def _assess(labels: DataFrame, nodes: DataFrame, total: float) -> _Partition:
     state = labels.join(nodes.select("node", F.col("degree").alias("mass")), "node")
     sized = state.withColumn("volume", F.sum("mass").over(Window.partitionBy("label")))
     offers = _messages(sized, nodes).groupBy("dst", "label", "volume")
@@ -129,9 +129,9 @@ def _survey(labels: DataFrame, nodes: DataFrame, total: float) -> _Survey:
     fit = (F.col("weight") - mass / total * (F.col("volume") - F.zeroifnull("mass"))) / total
     option = F.struct("fit", "label", "volume")
     best, current = F.max(option), F.max(F.when(F.isnotnull("mass"), option))
-    surveyed = offers.withColumn("fit", fit).groupBy(F.col("dst").alias("node"))
-    surveyed = materialize(
-        surveyed.agg(
+    assessed = offers.withColumn("fit", fit).groupBy(F.col("dst").alias("node"))
+    assessed = materialize(
+        assessed.agg(
             current["label"].alias("label"),
             current["fit"].alias("fit"),
             best["label"].alias("best"),
@@ -139,7 +139,7 @@ def _survey(labels: DataFrame, nodes: DataFrame, total: float) -> _Survey:
             (best["volume"] > current["volume"]).alias("to_larger"),
         )
     )
-    return _Survey(surveyed, *surveyed.select(F.zeroifnull(F.sum("fit")), F.zeroifnull(F.max("gain"))).first())
+    return _Partition(assessed, *assessed.select(F.zeroifnull(F.sum("fit")), F.zeroifnull(F.max("gain"))).first())
 
 
 def _neighbour_lists(links: DataFrame) -> DataFrame:

@@ -60,3 +60,18 @@ def test_best_schedules(spark, odd_archive, output):
     written = listed(spark.read.parquet(f"{output}/schedules"), "video_id", "begin_ms", "end_ms", "tag")
     assert set(written) <= set(islands)
     assert all(one[0] != following[0] or one[2] + 60_000 <= following[1] for one, following in pairwise(written))
+
+
+def test_each_pick_of_the_wide_package_adds_the_most(spark, odd_archive):
+    islands = listed(stated("playable_islands", odd_archive))
+
+    def covered_by(tags: list[str]) -> int:
+        videos = grouped((island for island in islands if island[1] in tags), lambda island: island[0])
+        return sum(end - begin for own in videos.values() for begin, end in merged(island[2:] for island in own))
+
+    tags, picked = sorted({island[1] for island in islands}), []
+    for _, tag, own_ms, added_ms, covered_ms, _ in listed(slots.wide_reach_tag_package(spark, odd_archive)):
+        assert tag == max(tags, key=lambda candidate: covered_by([*picked, candidate]))
+        assert (own_ms, covered_ms - added_ms) == (covered_by([tag]), covered_by(picked))
+        picked.append(tag)
+    assert covered_ms == covered_by(picked) == covered_by(tags)
