@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tagreel.operators.joins import join_lookup
-from tagreel.sources.storage import exists, no_rows, publish_file, read_file
+from tagreel.sources.storage import exists, matching_names, no_rows, publish_file, read_file
 
 logger = logging.getLogger(__name__)
 
@@ -55,6 +55,8 @@ class VersionedTable:
         while exists(self.spark, marker := self._marker(len(self._seen) + 1)):
             revision = Revision(**json.loads(read_file(self.spark, marker)))
             self._seen[revision.number] = revision
+        if not self._seen and matching_names(self.spark, f"{self._marker(1)}.*.*.*"):
+            raise RuntimeError(f"{self.path} has markers of an older format. Start from a new output folder.")
         return list(self._seen.values())
 
     def live_revisions(self) -> list[Revision]:
