@@ -11,7 +11,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from hashlib import sha256
-from itertools import groupby, islice
+from itertools import chain, groupby, islice
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -31,7 +31,7 @@ from tagreel.sources.storage import materialize
 
 _WINDOW = """
     first_turn bigint, n_turns int, n_repeated int, text string, loss_spans array<struct<start: int, end: int>>,
-    input_ids array<int>, loss_mask array<boolean>, over_budget boolean
+    input_ids array<int>, loss_mask array<boolean>, over_budget boolean, is_whole boolean
 """
 _DIGEST = """
     n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint,
@@ -66,6 +66,7 @@ def chat_windows(turns: DataFrame, vocabulary: str = PIECE_BPE, rules: WindowRul
     A window shows ``n_repeated`` turns of context and then ``n_turns`` new ones, from the conversation's
     ``first_turn`` (counted from 0) on. It comes as ``text`` with the ``loss_spans`` of the new assistant texts
     in code points, and as ``input_ids`` with a ``loss_mask`` over those texts and the end mark after each.
+    A window ``is_whole`` if its conversation has no other.
 
     Turns are never cut: one that can't fit gets a window that is ``over_budget``. They are ordered by ``turn``
     with nulls last, then by role and text. Repeated rows are repeated turns, a null role or text is empty,
@@ -75,11 +76,7 @@ def chat_windows(turns: DataFrame, vocabulary: str = PIECE_BPE, rules: WindowRul
     schema = StructType([turns.schema["conv_id"], *StructType.fromDDL(_WINDOW)])
 
     def format_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        windows = (
-            (row["conv_id"], *window)
-            for row in _rows_of(batches)
-            for window in _windows(row["turns"], row["segment"] * rules.segment_turns, shared.value, rules)
-        )
+        windows = (window for segment in _rows_of(batches) for window in _windows(segment, shared.value, rules))
         return _batches_of(windows, schema)
 
     return _segments(turns, rules).mapInArrow(format_segments, schema)
@@ -89,22 +86,41 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
     """Parse windows back, and sum up each conversation so that it can be held against its source.
 
     ``turns_sha256`` covers role, line feed, text and line feed of every new turn; ``loss_chars`` and
-    ``loss_sha256`` cover the unescaped text under the loss spans. A digest can only be computed in order,
-    so a conversation's windows stream through one task, which never holds more than a few.
+    ``loss_sha256`` cover the unescaped text under the loss spans.
+
+    A whole window is summed up where it lies, so most texts are not shuffled. A digest can only be computed in
+    order, so the windows of a longer conversation stream through one task, which never holds more than a few.
     """
-    schema = StructType([windows.schema["conv_id"], *StructType.fromDDL(_DIGEST)])
+    window = F.struct("n_repeated", "text", "loss_spans", F.size("input_ids").alias("n_tokens"))
+    needed = windows.select("conv_id", "first_turn", window.alias("window"), "is_whole")
+    digest_fields = StructType.fromDDL(_DIGEST)
+    halfway = needed.drop("is_whole").schema.toNullable().add("digest", digest_fields)
+    schema = StructType([halfway["conv_id"], *digest_fields])
+
+    def read_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (
+            row | {"window": None, "digest": _digest([row["window"]])} if row["is_whole"] else row
+            for row in _rows_of(batches)
+        )
+        return _batches_of(rows, halfway)
+
+    def digest_of(rows: Iterator[dict]) -> dict:
+        first = next(rows)
+        return first["digest"] or _digest(row["window"] for row in chain([first], rows))
 
-    def read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         conversations = groupby(_rows_of(batches), itemgetter("conv_id"))
-        return _batches_of(((conv_id, *_digest(rows)) for conv_id, rows in conversations), schema)
+        return _batches_of(({"conv_id": conv_id} | digest_of(rows) for conv_id, rows in conversations), schema)
 
-    n_tokens = F.size("input_ids").alias("n_tokens")
-    needed = windows.select("conv_id", "first_turn", "n_repeated", "text", "loss_spans", n_tokens)
-    return needed.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn").mapInArrow(read_back, schema)
+    by_conversation = needed.mapInArrow(read_whole, halfway).repartition("conv_id")
+    return by_conversation.sortWithinPartitions("conv_id", "first_turn").mapInArrow(read_rest, schema)
 
 
 def _segments(turns: DataFrame, rules: WindowRules) -> DataFrame:
-    """One row per ``conv_id`` and ``segment``, with its ``turns`` and the earlier ones that it may repeat."""
+    """One row per ``conv_id`` and ``segment``, with its ``turns`` and the earlier ones that it may repeat.
+
+    A segment ``is_only`` if its conversation has no other.
+    """
     turns = turns.select(
         F.struct("conv_id").alias("conversation"),
         F.coalesce(F.col("turn").cast("bigint"), F.lit(2**63 - 1)).alias("turn"),
@@ -113,8 +129,9 @@ def _segments(turns: DataFrame, rules: WindowRules) -> DataFrame:
     )
     long_ones = materialize(turns.groupBy("conversation").count().where(F.col("count") > rules.segment_turns))
     short, long = (join_lookup(turns, long_ones, "conversation", how) for how in ("left_anti", "left_semi"))
-    segments = _as_one_segment(short).union(_as_many_segments(long, rules))
-    return segments.select("conversation.conv_id", "segment", "turns")
+    single, several = _as_one_segment(short), _as_many_segments(long, rules)
+    segments = single.withColumn("is_only", F.lit(True)).union(several.withColumn("is_only", F.lit(False)))
+    return segments.select("conversation.conv_id", "segment", "is_only", "turns")
 
 
 def _as_one_segment(turns: DataFrame) -> DataFrame:
@@ -146,12 +163,12 @@ def _as_many_segments(turns: DataFrame, rules: WindowRules) -> DataFrame:
     return segments.agg(F.sort_array(F.collect_set(F.struct("number", "role", "text"))).alias("turns"))
 
 
-def _windows(rows: list[dict], first_new: int, vocabulary: Vocabulary, rules: WindowRules) -> Iterator[tuple]:
-    """The windows of one segment. Turns with a number below ``first_new`` are context only."""
-    turns = _encoded_turns(rows, vocabulary)
+def _windows(segment: dict, vocabulary: Vocabulary, rules: WindowRules) -> Iterator[tuple]:
+    """The windows of one segment. Turns of earlier segments are context only."""
+    turns = _encoded_turns(segment["turns"], vocabulary)
     begin = vocabulary.marker_ids(BEGIN)
     before = np.cumsum([0, *(sum(map(len, turn.ids)) for turn in turns)])
-    start = sum(turn.number < first_new for turn in turns)
+    start = sum(turn.number < segment["segment"] * rules.segment_turns for turn in turns)
     while start < len(turns):
         retained = int(start > 0 and turns[0][:2] == (0, SYSTEM))
         room = rules.budget - len(begin) - before[retained]
@@ -161,7 +178,8 @@ def _windows(rows: list[dict], first_new: int, vocabulary: Vocabulary, rules: Wi
         if stop < len(turns):
             # A question is of more use beside its answer, in the next window.
             stop = max((end for end in range(start + 1, stop + 1) if turns[end - 1].role == ASSISTANT), default=stop)
-        yield _window(begin, turns[:retained] + turns[history:start], turns[start:stop], rules.budget)
+        window = _window(begin, turns[:retained] + turns[history:start], turns[start:stop], rules.budget)
+        yield segment["conv_id"], *window, segment["is_only"] and stop - start == len(turns)
         start = stop
 
 
@@ -189,17 +207,17 @@ def _window(begin: list[int], repeated: list[_Turn], new: list[_Turn], budget: i
     return new[0].number, len(new), len(repeated), text, spans, input_ids, mask, len(input_ids) > budget
 
 
-def _digest(windows: Iterable[dict]) -> tuple:
-    turns, loss, total = sha256(), sha256(), Counter()
+def _digest(windows: Iterable[dict]) -> dict:
+    turns, loss, totals = sha256(), sha256(), Counter(n_turns=0)
     for window in windows:
         for role, text in islice(parse_turns(window["text"]), window["n_repeated"], None):
             turns.update(f"{role}\n{text}\n".encode())
-            total["turns"] += 1
+            totals["n_turns"] += 1
         targets = "".join(unescape(window["text"][span["start"] : span["end"]]) for span in window["loss_spans"])
         loss.update(targets.encode())
-        total.update(loss=len(targets), chars=len(window["text"]), windows=1, tokens=window["n_tokens"])
-    sizes = total["chars"], total["windows"], total["tokens"]
-    return total["turns"], turns.hexdigest(), total["loss"], loss.hexdigest(), *sizes
+        totals.update(loss_chars=len(targets), formatted_chars=len(window["text"]))
+        totals.update(n_windows=1, n_tokens=window["n_tokens"])
+    return {**totals, "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
 
 
 def _rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -208,6 +226,6 @@ def _rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield from batch.slice(start, _ROWS_AT_ONCE).to_pylist()
 
 
-def _batches_of(rows: Iterator[tuple], schema: StructType) -> Iterator[pa.RecordBatch]:
+def _batches_of(rows: Iterator[tuple | dict], schema: StructType) -> Iterator[pa.RecordBatch]:
     while some := list(islice(rows, _ROWS_AT_ONCE)):
         yield pa.RecordBatch.from_struct_array(pa.array(some, to_arrow_type(schema)))

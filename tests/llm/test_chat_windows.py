@@ -89,6 +89,14 @@ def test_the_digests_are_those_of_the_source(windows, conversations):
     assert not found
 
 
+def test_a_window_is_whole_exactly_if_its_conversation_has_no_other(windows, collected):
+    by_conversation = grouped(collected, lambda window: window.conv_id)
+    assert all(window.is_whole == (len(by_conversation[window.conv_id]) == 1) for window in collected)
+    for row in conversation_digests(windows.repartition(5)).collect():
+        own = by_conversation[row.conv_id]
+        assert (row.n_windows, row.formatted_chars) == (len(own), sum(len(window.text) for window in own))
+
+
 def test_only_a_turn_that_cannot_fit_exceeds_the_budget(collected):
     assert all(window.over_budget == (len(window.input_ids) > RULES.budget) for window in collected)
     assert [(window.conv_id, window.n_turns) for window in collected if window.over_budget] == [(22, 1)]
