@@ -23,7 +23,7 @@ SCORE_LIMIT = 30
 class ModelShape:
     """A window has ``window`` tokens and predicts after the last ``stride``; the others overlap the window before.
 
-    Tokens are embedded in ``width`` numbers and binned by frequency into ``classes``.
+    Tokens are embedded in ``width`` numbers and binned into ``classes`` of about equal frequency.
     """
 
     width: int = 16
@@ -52,13 +52,14 @@ class AttentionModel:
     """The model for a vocabulary with the given token ``counts``. The last id is the end of a text.
 
     All weights are rows of one matrix: the embeddings, then the query, value and class matrices. Until it
-    is trained, the model predicts the smoothed token frequencies.
+    is trained, the model predicts the smoothed token frequencies. Context tells apart only the classes, which
+    are runs of ``order``: the ids without the end, so arranged that neighbours are used alike.
     """
 
-    def __init__(self, counts: np.ndarray, shape: ModelShape, seed: int = 0):
+    def __init__(self, counts: np.ndarray, order: Sequence[int], shape: ModelShape, seed: int = 0):
         self.shape, self.end, self._pad = shape, len(counts) - 1, len(counts)
         frequencies = (counts + 1) / (counts + 1).sum()
-        classes = _frequency_classes(frequencies, shape.classes)
+        classes = _equal_classes(frequencies, np.append(order, self.end), shape.classes)
         self._class_priors = np.bincount(classes, frequencies).astype(np.float32)
         self._class_of, self._log_frequencies = np.append(classes, 0), np.append(np.log2(frequencies), 0)
 
@@ -157,9 +158,8 @@ class AttentionModel:
         return np.arange(0, len(classes) * len(self._class_priors), len(self._class_priors)) + classes
 
 
-def _frequency_classes(frequencies: np.ndarray, classes: int) -> np.ndarray:
-    """Bin the tokens, commonest first, so that each class takes an equal part of the frequency that is left."""
-    order = np.argsort(-frequencies, kind="stable")
+def _equal_classes(frequencies: np.ndarray, order: np.ndarray, classes: int) -> np.ndarray:
+    """Bin the tokens in the given order, so that each class takes an equal part of the frequency that is left."""
     before = np.concatenate([[0], np.cumsum(frequencies[order])])
     class_of, start = np.empty(len(order), np.int64), 0
     for number in range(classes):

@@ -36,7 +36,9 @@ class LanguageModel:
     ):
         self._spark, self._vocabulary, self._seed = spark, read_vocabulary(vocabulary), seed
         self._id_type = self._vocabulary.id_type
-        self.network = AttentionModel(np.zeros(self._vocabulary.size + 1), shape, seed)
+        # Context says most about whether a word goes on, and with which letters. Spelling sorts subwords by both.
+        self._order = sorted(range(self._vocabulary.size), key=self._vocabulary.pieces.__getitem__)
+        self.network = AttentionModel(np.zeros(self._vocabulary.size + 1), self._order, shape, seed)
 
     def encoder(self) -> WordEncoder:
         """For ``encode_corpus``: packs the ids of a text's words as ``subwords``."""
@@ -54,7 +56,7 @@ class LanguageModel:
         The weights depend on the seed and on how the rows are partitioned.
         """
         shape = self.network.shape
-        self.network = AttentionModel(self._token_counts(encoded), shape, self._seed)
+        self.network = AttentionModel(self._token_counts(encoded), self._order, shape, self._seed)
         means = [F.sum(F.col("change")[at] * F.col("steps")) / F.sum("steps") for at in range(shape.width)]
         lot = F.pmod(F.xxhash64(F.lit(self._seed), "doc_id"), 2 ** (portions - 1))
         for first, stop in pairwise([0, *(2**portion for portion in range(portions))]):

@@ -41,6 +41,11 @@ class Vocabulary(ABC):
     def size(self) -> int:
         """The number of ids."""
 
+    @property
+    @abstractmethod
+    def pieces(self) -> list[str]:
+        """How each id is spelled in the vocabulary, with its mark for a word's start or end."""
+
     @property
     @abstractmethod
     def is_byte(self) -> np.ndarray:
@@ -103,6 +108,10 @@ class SentencePieceVocabulary(Vocabulary):
     def size(self) -> int:
         return self._tokenizer.vocab_size()
 
+    @property
+    def pieces(self) -> list[str]:
+        return self._tokenizer.id_to_piece(list(range(self.size)))
+
     @cached_property
     def is_byte(self) -> np.ndarray:
         return np.array(self._tokenizer.is_byte(list(range(self.size))))
@@ -136,6 +145,10 @@ class TokenizersVocabulary(Vocabulary):
     def size(self) -> int:
         return self._tokenizer.get_vocab_size()
 
+    @property
+    def pieces(self) -> list[str]:
+        return list(map(self._tokenizer.id_to_token, range(self.size)))
+
     @cached_property
     def is_byte(self) -> np.ndarray:
         pieces = self._tokenizer.decode_batch([[token] for token in range(self.size)])

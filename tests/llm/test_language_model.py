@@ -11,6 +11,7 @@ from tagreel.llm.attention import AttentionModel, ModelShape
 from tagreel.llm.coded_words import encode_corpus
 from tagreel.llm.language_model import LanguageModel
 from tagreel.llm.unigrams import Unigrams
+from tagreel.llm.vocabulary import PIECE_BPE, WORD_BPE
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, lower, prose, words_of
 
 TOKENS = 9
@@ -18,7 +19,7 @@ TOKENS = 9
 
 @pytest.fixture(params=[ModelShape(4, 5, 3, 4), ModelShape(3, 7, 2, 20), ModelShape(2, 4, 4, 2)])
 def network(request) -> AttentionModel:
-    network = AttentionModel(np.arange(TOKENS + 1) ** 2, request.param)
+    network = AttentionModel(np.arange(TOKENS + 1) ** 2, range(TOKENS)[::-1], request.param)
     network.weights = np.random.default_rng(0).normal(0, 0.7, network.weights.shape)
     return network
 
@@ -78,6 +79,14 @@ def test_training_learns_what_only_attention_can_see(spark):
     assert together[0].score == pytest.approx(truthful.score)
 
 
+@pytest.mark.parametrize("vocabulary", [PIECE_BPE, WORD_BPE])
+def test_an_untrained_model_finds_every_subword_equally_likely(spark, vocabulary):
+    model = LanguageModel(spark, vocabulary)
+    encoded = encode_corpus(documents(spark, [None, "the cat"]), model.encoder())
+    scores = [row.score for row in in_order(encoded.withColumn("score", model.log10_probability()))]
+    assert scores == pytest.approx([-tokens * math.log10(model.network.end + 1) for tokens in (1, 3)])
+
+
 @pytest.mark.parametrize("common_words", [0, 100, 10**6])
 def test_unigram_scores_are_those_of_plain_counting(spark, no_broadcasts, common_words):
     texts = [*ODD_TEXTS, *(f"{prose(seed, seed)} The THE only{seed} {'long' * 20}" for seed in range(60))]
