@@ -93,11 +93,12 @@ def communities(edges: DataFrame) -> DataFrame:
 
 
 class _Partition(NamedTuple):
-    """A partition with each node's best move, its modularity up to a constant, and the largest ``gain`` of any."""
+    """A partition with each node's best move, its modularity up to a constant, and the move that gains most."""
 
     nodes: DataFrame
     modularity: float
     best_gain: float
+    best_node: object
 
 
 def _move_nodes(labels: DataFrame, nodes: DataFrame, total: float) -> DataFrame | None:
@@ -106,7 +107,7 @@ def _move_nodes(labels: DataFrame, nodes: DataFrame, total: float) -> DataFrame
     Moves that are made together can spoil one another. A step that doesn't raise modularity is taken back, and
     tried again with fewer nodes. The best move alone always raises it.
     """
-    first = latest = _assess(labels, nodes, total)
+    first = latest = _assess(labels.join(nodes.select("node", F.col("degree").alias("mass")), "node"), nodes, total)
     setbacks = 0
     for step in count():
         if latest.best_gain <= MIN_GAIN:
@@ -114,14 +115,14 @@ def _move_nodes(labels: DataFrame, nodes: DataFrame, total: float) -> DataFrame
         lot = F.pmod(F.xxhash64(F.lit(step), "node"), 2**30) / 2**30
         # If all moved at once, neighbours would keep swapping places. So a move to a smaller community needs luck.
         is_lucky = lot < F.when(F.col("to_larger"), 1).otherwise(0.75) / 4**setbacks
-        is_best = F.col("node") == latest.nodes.select(F.max_by("node", F.struct("gain", "node"))).scalar()
+        is_best = F.col("node") == latest.best_node
         label = F.when((F.col("gain") > MIN_GAIN) & (is_lucky | is_best), F.col("best")).otherwise(F.col("label"))
-        tried = _assess(latest.nodes.select("node", label.alias("label")), nodes, total)
+        tried = _assess(latest.nodes.select("node", label.alias("label"), "mass"), nodes, total)
         latest, setbacks = (tried, 0) if tried.modularity > latest.modularity + MIN_GAIN / 2 else (latest, setbacks + 1)
 
 
-def _assess(labels: DataFrame, nodes: DataFrame, total: float) -> _Partition:
-    state = labels.join(nodes.select("node", F.col("degree").alias("mass")), "node")
+def _assess(state: DataFrame, nodes: DataFrame, total: float) -> _Partition:
+    """Weigh all moves, given each ``node`` with its ``label`` and its degree as ``mass``."""
     sized = state.withColumn("volume", F.sum("mass").over(Window.partitionBy("label")))
     offers = _messages(sized, nodes).groupBy("dst", "label", "volume")
     offers = offers.agg(F.sum("weight").alias("weight"), _own("mass").alias("mass"))
@@ -133,13 +134,15 @@ def _assess(labels: DataFrame, nodes: DataFrame, total: float) -> _Partition:
     assessed = materialize(
         assessed.agg(
             current["label"].alias("label"),
+            F.max("mass").alias("mass"),
             current["fit"].alias("fit"),
             best["label"].alias("best"),
             (best["fit"] - current["fit"]).alias("gain"),
             (best["volume"] > current["volume"]).alias("to_larger"),
         )
     )
-    return _Partition(assessed, *assessed.select(F.zeroifnull(F.sum("fit")), F.zeroifnull(F.max("gain"))).first())
+    figures = F.zeroifnull(F.sum("fit")), F.zeroifnull(F.max("gain")), F.max_by("node", F.struct("gain", "node"))
+    return _Partition(assessed, *assessed.select(*figures).first())
 
 
 def _neighbour_lists(links: DataFrame) -> DataFrame:
