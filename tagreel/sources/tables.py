@@ -80,6 +80,12 @@ class Tables:
         changed.classes = classes
         return changed
 
+    def with_videos(self, videos: DataFrame) -> "Tables":
+        """The same tables with another catalogue, such as the part that one batch needs."""
+        changed = copy.copy(self)
+        changed.videos = videos
+        return changed
+
     def snapshot(self) -> "Tables":
         """Inputs for the cut that hold still. A live source is read once, into shared storage."""
         if not self.live:

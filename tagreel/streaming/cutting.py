@@ -1,4 +1,8 @@
-"""The main job run continuously, on arriving detections or on arriving requests."""
+"""The main job run continuously, on arriving detections or on arriving requests.
+
+Both streams keep ``<output>/catalogue``, a copy of the catalogue in buckets of videos, so that a batch reads only
+its own videos' part. The copy is made anew when a start finds the source changed.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +16,9 @@ from tagreel.plans.rejects import REJECT_TABLE, rejected_rows
 from tagreel.plans.rules import LAST_END, CutRules
 from tagreel.session import run_together
 from tagreel.sources.bucketed import BucketedTable
-from tagreel.sources.schemas import DETECTION_TABLES
+from tagreel.sources.schemas import DETECTION_TABLES, VIDEOS
 from tagreel.sources.storage import edition_of, materialize
-from tagreel.sources.tables import table_path
+from tagreel.sources.tables import Tables, table_path
 from tagreel.streaming.runtime import CATCH_UP, Pace, StreamJob
 from tagreel.streaming.spans import beginning_in, spans_of, touching
 
@@ -33,12 +37,13 @@ def stream_cut_upsert(
     if rules.min_length_ms > rules.widen_ms + rules.pad_ms:
         raise ValueError("A stream can't drop short cuts, which later rows may lengthen. Lower min_length_ms.")
     job = StreamJob(spark, source, output, pace)
+    catalogue = _copy_by_video(job, "catalogue", job.tables.videos, VIDEOS)
     history = job.bucketed_table("sightings", SIGHTING_TABLE)
     quarantine = job.log("quarantine", REJECT_TABLE)
     cuts = job.bucketed_table("cuts", f"{CUT_TABLE}, unpadded struct<begin_ms bigint, end_ms bigint>", CUT_KEY)
 
-    def recut(arrived: DataFrame, label: str) -> None:
-        affected, stale = history.rows_of(history.append(arrived, label)), None
+    def recut(tables: Tables, label: str) -> None:
+        affected, stale = history.rows_of(history.append(sightings(tables, rules), label)), None
         if cuts.revisions():
             stale = touching(cuts, spans_of(affected, VIDEO_TAG), VIDEO_TAG)
             stale = materialize(stale.select("cut_key", *VIDEO_TAG, "unpadded.*"))
@@ -46,15 +51,11 @@ def stream_cut_upsert(
             spans = spans_of(affected.unionByName(stale, allowMissingColumns=True), VIDEO_TAG)
             affected = beginning_in(history, spans, VIDEO_TAG)
         merged = appearances(affected, rules).withColumn("unpadded", F.struct("begin_ms", "end_ms"))
-        cuts.replace(cut_each_appearance(merged, job.tables, rules), label, keys=stale)
+        cuts.replace(cut_each_appearance(merged, tables, rules), label, keys=stale)
 
     def absorb(batch: DataFrame, label: str) -> None:
-        tables = job.tables.with_detections(batch)
-        run_together(
-            spark,
-            lambda: recut(sightings(tables, rules), label),
-            lambda: quarantine.append(rejected_rows(tables), label),
-        )
+        tables = job.tables.with_detections(batch).with_videos(catalogue.near(batch))
+        run_together(spark, lambda: recut(tables, label), lambda: quarantine.append(rejected_rows(tables), label))
 
     job.for_each_batch(job.detections(), absorb)
     return cuts.read().select(*CUT_COLUMNS)
@@ -66,16 +67,15 @@ def stream_requested_cuts(
     """Serve the queue of requests: append each video's cuts to ``<output>/cuts`` once, and return the receipts.
 
     ``<output>/videos`` remembers how each video fared, so that later requests only need a receipt.
-    ``<output>/detections`` is a copy of the source in buckets of videos, made anew when a start finds the source
-    changed, so that a batch reads only its own videos' part. Rejected rows go to ``<output>/quarantine``.
+    ``<output>/detections`` is a copy in buckets like the catalogue's. Rejected rows go to ``<output>/quarantine``.
     """
     job = StreamJob(spark, source, output, pace)
     cuts = job.log("cuts", "cut_key string, doc string, video_id bigint")
     quarantine = job.log("quarantine", REJECT_TABLE)
-    detections = _detections_by_video(job)
+    catalogue = _copy_by_video(job, "catalogue", job.tables.videos, VIDEOS)
+    detections = _copy_by_video(job, "detections", job.tables.detections, *DETECTION_TABLES.values())
     served = job.bucketed_table("videos", "video_id bigint, status string, cuts bigint")
     receipts = job.bucketed_table("receipts", RECEIPT_TABLE, id_column="request_id", ids_together=2**16)
-    catalogue = video_summaries(job.tables).select("video_id", "playable")
     status = first_label(
         {
             "unknown_video": F.isnull("playable"),
@@ -88,14 +88,15 @@ def stream_requested_cuts(
     def serve(batch: DataFrame, label: str) -> None:
         new_videos = materialize(_not_yet_in(served, batch.select("video_id").dropna()))
         if not new_videos.isEmpty():
-            tables = only_videos(job.tables.with_detections(detections.near(new_videos)), new_videos)
+            nearby = job.tables.with_detections(detections.near(new_videos)).with_videos(catalogue.near(new_videos))
+            tables = only_videos(nearby, new_videos)
             written, _ = run_together(
                 spark,
                 lambda: cuts.append(tag_cuts(tables, rules), label),
                 lambda: quarantine.append(rejected_rows(tables), label),
             )
             counts = cuts.rows_of(written).groupBy("video_id").agg(F.count("*").alias("cuts"))
-            listed = join_lookup(catalogue, new_videos, "video_id", "left_semi")
+            listed = video_summaries(tables).select("video_id", "playable")
             outcomes = new_videos.join(counts, "video_id", "left").join(listed, "video_id", "left")
             served.append(outcomes.withColumn("status", status).fillna({"cuts": 0}), label)
         answered = join_lookup(_not_yet_in(receipts, batch), served.near(batch), "video_id", "left")
@@ -105,11 +106,10 @@ def stream_requested_cuts(
     return receipts.read()
 
 
-def _detections_by_video(job: StreamJob) -> BucketedTable:
-    rows = job.tables.detections.where(F.isnotnull("video_id"))
-    table = job.bucketed_table("detections", rows.schema.toNullable().toDDL())
-    editions = (edition_of(job.spark, table_path(job.folder, name)) for name in DETECTION_TABLES.values())
-    table.rewrite(rows, " ".join(editions))
+def _copy_by_video(job: StreamJob, name: str, rows: DataFrame, *sources: str) -> BucketedTable:
+    table = job.bucketed_table(name, rows.schema.toNullable().toDDL())
+    editions = (edition_of(job.spark, table_path(job.folder, source)) for source in sources)
+    table.rewrite(rows.where(F.isnotnull("video_id")), " ".join(editions))
     return table
 
 

@@ -112,14 +112,25 @@ def test_a_batch_of_one_video_reads_only_its_part_of_the_stored_tables(spark, tm
     others = {path: path.read_bytes() for path in Path(output).rglob("bucket=[1-9]*/*.parquet")}
     for path, content in others.items():
         path.write_bytes(bytes(len(content)))
+    # The source's catalogue is spoiled too. It keeps its footer, from which each start checks the columns.
+    (catalogue,) = Path(archive, "original_video.parquet").iterdir()
+    whole = catalogue.read_bytes()
+    catalogue.write_bytes(whole[-pq.read_metadata(catalogue).serialized_size - 8 :].rjust(len(whole), b"\0"))
 
     arrival = {REQUESTS: [Request(1, 1)]} if name == "stream_requested_cuts" else {OBJECTS: [Detection(1, 1, 5, 9)]}
     found = JOBS[name](spark, write_tables(archive, arrival), output, Pace(compact_every=1))
-    for path, content in others.items():
+    for path, content in {**others, catalogue: whole}.items():
         path.write_bytes(content)
     assert others and bag(found) == bag(stated(name, archive))
 
 
+def test_a_restart_takes_up_a_changed_catalogue(spark, tmp_path, output):
+    archive = small_archive(tmp_path, [Detection(1, 1, 0, 1)])
+    streaming.stream_cut_upsert(spark, archive, output)
+    write_tables(archive, {"original_video": [Video(5000)], OBJECTS: [Detection(5000, 1, 0, 1)]})
+    assert listed(streaming.stream_cut_upsert(spark, archive, output), "video_id") == [1, 5000]
+
+
 def test_the_leading_tags_are_there_while_the_stream_still_runs(spark, tmp_path, output, monkeypatch):
     run, seen = StreamJob._run, []
 
