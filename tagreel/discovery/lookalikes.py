@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tagreel.discovery.targeting import tag_scores
 from tagreel.operators.joins import join_lookup
 from tagreel.operators.ordered import top_rows, with_row_numbers
-from tagreel.sources.storage import materialize
+from tagreel.sources.storage import materialize, output_folder, write_report, write_table
 from tagreel.sources.tables import Source, open_tables
 
 # The videos of a tag that agree in their other tag too are numbered in 2 ** LOT_BITS parts.
@@ -21,7 +21,13 @@ _OFFER = "video_id bigint, similar_id bigint, similarity double"
 
 
 def lookalike_videos(
-    spark: SparkSession, source: Source, places: int = 10, probes: int = 8, circle_size: int = 1000
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    places: int = 10,
+    probes: int = 8,
+    circle_size: int = 1000,
+    audited: int = 50,
 ) -> DataFrame:
     """List for each video the most similar others, to extend a campaign beyond the videos that it has booked.
 
@@ -29,7 +35,12 @@ def lookalike_videos(
     ``video_keywords``. The search is approximate: a video looks among the videos that count one of its ``probes``
     heaviest shared tags among theirs too, and among those in which such a tag is heaviest. So it gets a row
     whenever any other video is at all similar.
+
+    The result goes to ``<output>/lookalikes``. To measure it, ``audited`` videos are compared with all videos. The
+    report ``lookalikes`` gives the share of their true neighbours' summed similarity that the search found. If it
+    is too low, raise ``probes`` or ``circle_size``.
     """
+    output = output_folder(spark, output)
     scores = tag_scores(open_tables(spark, source)).where(F.col("score") > 0)
     weight = F.col("score") / F.sqrt(F.sum(F.col("score") ** 2).over(Window.partitionBy("video_id")))
     # A tag of one video alone counts for the length of its vector, but for no product.
@@ -55,7 +66,22 @@ def lookalike_videos(
     pairs = offers.where(F.col("similarity") > 0).groupBy("video_id", "similar_id")
     pairs = pairs.agg(F.least(F.max("similarity"), F.lit(1.0)).alias("similarity"))
     best = top_rows(pairs, ["video_id"], [F.desc("similarity"), "similar_id"], places)
-    return best.select("video_id", "similar_id", "place", "similarity")
+    found = write_table(best.select("video_id", "similar_id", "place", "similarity"), f"{output}/lookalikes")
+    write_report(spark, output, "lookalikes", _audit(found, components, places, audited))
+    return found
+
+
+def _audit(found: DataFrame, components: DataFrame, places: int, audited: int) -> dict[str, float | None]:
+    """Search exactly for a repeatable sample of videos, and hold what was found for them against that."""
+    sample = materialize(components.select("video_id").distinct().orderBy(F.xxhash64("video_id")).limit(audited))
+    asking = materialize(join_lookup(components, sample, "video_id"))
+    others = components.withColumnsRenamed({"video_id": "similar_id", "weight": "other_weight"})
+    products = join_lookup(others, asking, "tag").where(F.col("video_id") != F.col("similar_id"))
+    cosine = F.sum(F.col("weight") * F.col("other_weight")).alias("cosine")
+    exact = top_rows(products.groupBy("video_id", "similar_id").agg(cosine), ["video_id"], [F.desc("cosine")], places)
+    both = exact.unionByName(join_lookup(found, sample, "video_id"), allowMissingColumns=True)
+    share = F.try_divide(F.sum("similarity"), F.sum("cosine"))
+    return both.select(F.count_distinct("video_id").alias("audited"), share.alias("share_found")).first().asDict()
 
 
 def _circles(components: DataFrame, places: int, probes: int, circle_size: int) -> DataFrame:

@@ -125,7 +125,7 @@ def test_a_frequent_set_needs_five_minutes(spark, tmp_path):
 
 
 @pytest.mark.parametrize(("settings", "share"), [({}, 0.999), ({"probes": 3, "circle_size": 4}, 0.9)])
-def test_lookalikes_come_close_to_the_true_neighbours(spark, tmp_path, settings, share):
+def test_lookalikes_come_close_to_the_true_neighbours(spark, tmp_path, output, settings, share):
     archive, vectors = themed_archive(tmp_path), np.zeros((VIDEOS, 1000))
     scores = listed(discovery.video_keywords(spark, archive, places=1000), "tag", "video_id", "score")
     for column, rows in enumerate(grouped(scores, lambda row: row[0]).values()):
@@ -133,10 +133,12 @@ def test_lookalikes_come_close_to_the_true_neighbours(spark, tmp_path, settings,
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     cosines = vectors @ vectors.T - np.eye(VIDEOS)
 
-    lookalikes = discovery.lookalike_videos(spark, archive, **settings)
+    lookalikes = discovery.lookalike_videos(spark, archive, output, audited=VIDEOS, **settings)
     found = listed(lookalikes, "video_id", "place", "similar_id", "similarity")
     assert [row[:2] for row in found] == [(video, place) for video in range(VIDEOS) for place in range(1, 11)]
     similarities = np.array([row[3] for row in found])
     assert similarities == pytest.approx([cosines[video, other] for video, _, other, _ in found])
     assert (np.diff(similarities.reshape(VIDEOS, 10)) <= 0).all()
-    assert similarities.sum() >= share * np.sort(cosines)[:, -10:].sum()
+    share_found = similarities.sum() / np.sort(cosines)[:, -10:].sum()
+    assert share_found >= share
+    assert report(output, "lookalikes") == {"audited": VIDEOS, "share_found": pytest.approx(share_found)}
