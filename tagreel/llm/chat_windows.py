@@ -38,6 +38,8 @@ _DIGEST = """
     n_windows bigint, n_tokens bigint
 """
 _ROWS_AT_ONCE = 128
+# Tied turns are dealt to tasks by so many characters of their texts, and then sorted by the whole texts.
+_RANGE_CHARS = 64
 
 
 @dataclass(frozen=True)
@@ -146,8 +148,11 @@ def _as_one_segment(turns: DataFrame) -> DataFrame:
 
 
 def _as_many_segments(turns: DataFrame, rules: WindowRules) -> DataFrame:
+    """Sampled ranges share the numbering among tasks, even if a conversation's turns are sparse, tied or null."""
     length = rules.segment_turns
-    turns = with_row_numbers(turns, ["conversation"], ["turn", "role", "text"], F.floor(turns.turn / length), "number")
+    ranged = turns.repartitionByRange("conversation", "turn", "role", F.substring("text", 1, _RANGE_CHARS))
+    ranged = materialize(ranged.withColumn("range", F.spark_partition_id()))
+    turns = with_row_numbers(ranged, ["conversation"], ["turn", "role", "text"], F.col("range"), "number")
     turns = turns.select("conversation", (F.col("number") - 1).alias("number"), "role", "text")
 
     number = F.col("number")

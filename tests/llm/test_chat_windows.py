@@ -131,5 +131,13 @@ def test_one_endless_conversation_is_shared_among_tasks(spark):
     assert sum(per_task) == 4000 and max(per_task) < 1000
 
 
+def test_a_long_conversation_without_turn_numbers_is_ordered_by_its_texts(spark):
+    texts = [f"{number % 9} {'-' * 70} {number % 400}" for number in range(500)]
+    turns = spark.createDataFrame([(0, None, "assistant", text) for text in texts], TURNS)
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        (row,) = conversation_digests(chat_windows(turns, rules=RULES)).collect()
+    assert (row.n_turns, row.loss_sha256) == (500, sha256("".join(sorted(texts)).encode()).hexdigest())
+
+
 def test_no_turns_give_no_windows(spark):
     assert conversation_digests(chat_windows(spark.createDataFrame([], TURNS))).collect() == []
