@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tagreel.functions.times import HOUR_MS
-from tagreel.operators.blocks import BLOCK, BLOCK_MS, block_of, move_to_seam
+from tagreel.operators.blocks import BLOCK, BLOCK_MS, SEAM, block_of, move_to_seam
 
 # An aggregate's name, one of "sum", "min" and "max", and the column that it is taken of.
 Total = tuple[str, Column | str]
@@ -120,13 +120,16 @@ def with_context(
     """Add the array ``context``: the non-null items of the key's ``width`` rows on either side, in their order.
 
     ``order`` starts with a position and must tell all rows of a key apart. Only the ``width`` rows at each end of
-    a block lack neighbours there, and theirs are among the same rows of the other blocks.
+    a block lack neighbours there, and theirs are among the same rows of the other blocks, so no other
+    row is shuffled a second time.
     """
     in_order = Window.partitionBy(*keys, BLOCK).orderBy(*order)
     steps = {"before": range(-width, 0), "after": range(1, width + 1)}
     sides = {name: F.array(*(F.lead(item, step).over(in_order) for step in steps[name])) for name in steps}
     is_whole = {"before": F.isnotnull(F.col("before")[0]), "after": F.isnotnull(F.col("after")[width - 1])}
     rows = rows.withColumn(BLOCK, block_of(order[0], block_ms)).withColumns(sides)
-    rows = move_to_seam(rows, ~(is_whole["before"] & is_whole["after"]))
-    rows = rows.withColumns({name: F.when(is_whole[name], F.col(name)).otherwise(sides[name]) for name in sides})
-    return rows.withColumn("context", F.array_compact(F.concat(*sides))).drop(BLOCK, *sides)
+    is_inner = is_whole["before"] & is_whole["after"]
+    edges = rows.where(~is_inner).withColumn(BLOCK, F.lit(SEAM))
+    edges = edges.withColumns({name: F.when(is_whole[name], F.col(name)).otherwise(sides[name]) for name in sides})
+    rows = rows.where(is_inner).drop(BLOCK).unionByName(edges.drop(BLOCK))
+    return rows.withColumn("context", F.array_compact(F.concat(*sides))).drop(*sides)
