@@ -39,3 +39,7 @@ def most_tasks(spark, action: Callable) -> int:
 
 def test_the_funnel_is_swept_in_more_tasks(spark, archive):
     assert most_tasks(spark, lambda: slots.search_funnel(spark, archive).collect()) >= TASKS
+
+
+def test_searches_are_matched_in_more_tasks(spark, archive):
+    assert most_tasks(spark, lambda: slots.match_saved_searches(spark, archive).collect()) >= TASKS
