@@ -43,3 +43,7 @@ def test_the_funnel_is_swept_in_more_tasks(spark, archive):
 
 def test_searches_are_matched_in_more_tasks(spark, archive):
     assert most_tasks(spark, lambda: slots.match_saved_searches(spark, archive).collect()) >= TASKS
+
+
+def test_competing_searches_are_matched_in_more_tasks(spark, archive):
+    assert most_tasks(spark, lambda: slots.search_competition(spark, archive).collect()) >= TASKS
