@@ -7,7 +7,7 @@ from tagreel.functions.rows import nulls_last
 from tagreel.jobs.cutting import publish
 from tagreel.operators.intervals import merge_intervals
 from tagreel.operators.joins import join_lookup
-from tagreel.plans.cuts import CUT_COLUMNS, cut_each_appearance
+from tagreel.plans.cuts import CUT_COLUMNS, cut_each_appearance, tag_document
 from tagreel.plans.detections import has_image, has_sound_times
 from tagreel.plans.islands import VIDEO_TAG, sightings
 from tagreel.plans.rules import MAX_END, MAX_VIDEOS_PER_IMAGE
@@ -34,8 +34,8 @@ def clean_and_cut(
     ranked = sightings(tables).withColumns({"first": order, "first_shown": F.when(F.isnotnull("object_img"), order)})
     merged = merge_intervals(ranked, VIDEO_TAG, {"first": F.min, "first_shown": F.min, "trimmed": F.max})
     merged = merged.select(*VIDEO_TAG, "begin_ms", "end_ms", "first.parent", "first_shown.object_img", "trimmed")
-    cuts = cut_each_appearance(merged, tables, MAX_END).select(*CUT_COLUMNS, "trimmed", "doc")
-    return publish(lambda: cuts, tables, output, target)
+    cuts = cut_each_appearance(merged, tables, MAX_END)
+    return publish(lambda: cuts, tag_document(), tables, output, target).select(*CUT_COLUMNS, "trimmed", "doc")
 
 
 def cleaned(tables: Tables) -> Tables:
