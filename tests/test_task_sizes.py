@@ -47,3 +47,7 @@ def test_searches_are_matched_in_more_tasks(spark, archive):
 
 def test_competing_searches_are_matched_in_more_tasks(spark, archive):
     assert most_tasks(spark, lambda: slots.search_competition(spark, archive).collect()) >= TASKS
+
+
+def test_slots_to_allocate_are_matched_in_more_tasks(spark, archive):
+    assert most_tasks(spark, lambda: slots.allocate_slots(spark, archive).collect()) >= TASKS
