@@ -5,13 +5,13 @@ those are read, and a bucket is compacted only when changes have piled up in it.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagreel.sources.storage import matching_names
+from tagreel.sources.storage import TEXT_CODEC, matching_names
 from tagreel.sources.versioned import ADDED, REMOVED, REPLACE, Revision, VersionedTable
 
 BUCKETS = 4096
@@ -23,11 +23,13 @@ COMPACT = "compact"
 class BucketedTable(VersionedTable):
     """Each run of ``ids_together`` values of ``id_column`` goes to the next bucket, round and round.
 
-    The id is never null, and is part of the table's key if it has one.
+    The id is never null, and is part of the table's key if it has one. ``derived`` forms the columns that new
+    rows lack from their others, once they have reached their bucket, which keeps long values out of the shuffle.
     """
 
     id_column: str = "video_id"
     ids_together: int = 1024
+    derived: Mapping[str, Column] = field(default_factory=dict, compare=False)
     _listed: dict[str, list[int]] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def read(self) -> DataFrame:
@@ -58,10 +60,12 @@ class BucketedTable(VersionedTable):
     def _bucket(self) -> Column:
         return F.pmod(F.call_function("div", self.id_column, F.lit(self.ids_together)), BUCKETS).alias("bucket")
 
-    def _write(self, rows: DataFrame, revision: Revision, part: str) -> None:
+    def _write(self, rows: DataFrame, columns: Sequence[str], revision: Revision, part: str) -> None:
         # Rebalancing gives a quiet bucket one file, and shares a busy one among many tasks.
         dealt = rows.select("*", self._bucket()).hint("rebalance", "bucket")
-        dealt.write.partitionBy("bucket").parquet(self.folder_of(revision, part))
+        lacking = {name: self.derived[name] for name in columns if name in self.derived and name not in rows.columns}
+        whole = dealt.sortWithinPartitions("bucket", self.id_column).withColumns(lacking).select(*columns, "bucket")
+        whole.write.partitionBy("bucket").parquet(self.folder_of(revision, part), compression=TEXT_CODEC)
 
     def _read_buckets(self, buckets: Iterable[int]) -> DataFrame:
         live, folders = self._live_parts(), {ADDED: [], REMOVED: []}

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tagreel.operators.joins import join_lookup
-from tagreel.sources.storage import exists, matching_names, no_rows, publish_file, read_file
+from tagreel.sources.storage import TEXT_CODEC, exists, matching_names, no_rows, publish_file, read_file
 
 logger = logging.getLogger(__name__)
 
@@ -95,7 +95,7 @@ class VersionedTable:
             return self.append(rows, label)
         staged = self.stage(rows, REPLACE, label)
         keys = self.rows_of(staged) if keys is None else keys
-        self._write(keys.select(*self.key).distinct(), staged, REMOVED)
+        self._write(keys.select(*self.key).distinct(), self.key, staged, REMOVED)
         return self.commit(staged)
 
     def rewrite(self, rows: DataFrame, label: str = "") -> Revision:
@@ -111,7 +111,7 @@ class VersionedTable:
     def stage(self, rows: DataFrame, kind: str = APPEND, label: str = "") -> Revision:
         """Write a change's rows without making them visible."""
         revision = Revision(len(self.revisions()) + 1, uuid.uuid4().hex, kind, label)
-        self._write(rows.select(*self._columns()), revision, ADDED)
+        self._write(rows, self._columns(), revision, ADDED)
         return revision
 
     def commit(self, staged: Revision) -> Revision:
@@ -128,8 +128,9 @@ class VersionedTable:
     def _labelled(self, label: str) -> Revision | None:
         return next((revision for revision in self.revisions() if label and revision.label == label), None)
 
-    def _write(self, rows: DataFrame, revision: Revision, part: str) -> None:
-        rows.write.partitionBy(*(self.partition_by if part == ADDED else ())).parquet(self.folder_of(revision, part))
+    def _write(self, rows: DataFrame, columns: Sequence[str], revision: Revision, part: str) -> None:
+        writer = rows.select(*columns).write.partitionBy(*(self.partition_by if part == ADDED else ()))
+        writer.parquet(self.folder_of(revision, part), compression=TEXT_CODEC)
 
     def _remaining(self, additions: Sequence[str], removals: Sequence[str]) -> DataFrame:
         """The rows in the first folders whose key no later revision has put in one of the second."""

@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 from tagreel.functions.rows import first_label
 from tagreel.operators.joins import join_lookup
 from tagreel.plans.catalogue import only_videos, video_summaries
-from tagreel.plans.cuts import CUT_COLUMNS, CUT_TABLE, SIGHTING_TABLE, appearances, cut_each_appearance, tag_cuts
+from tagreel.plans.cuts import (
+    CUT_COLUMNS,
+    CUT_TABLE,
+    SIGHTING_TABLE,
+    appearances,
+    cut_each_appearance,
+    tag_cuts,
+    tag_document,
+)
 from tagreel.plans.islands import VIDEO_TAG, sightings
 from tagreel.plans.rejects import REJECT_TABLE, rejected_rows
 from tagreel.plans.rules import LAST_END, CutRules
@@ -40,7 +48,8 @@ def stream_cut_upsert(
     catalogue = _copy_by_video(job, "catalogue", job.tables.videos, VIDEOS)
     history = job.bucketed_table("sightings", SIGHTING_TABLE)
     quarantine = job.log("quarantine", REJECT_TABLE)
-    cuts = job.bucketed_table("cuts", f"{CUT_TABLE}, unpadded struct<begin_ms bigint, end_ms bigint>", CUT_KEY)
+    schema = f"{CUT_TABLE}, unpadded struct<begin_ms bigint, end_ms bigint>"
+    cuts = job.bucketed_table("cuts", schema, CUT_KEY, derived={"doc": tag_document()})
 
     def recut(tables: Tables, label: str) -> None:
         affected, stale = history.rows_of(history.append(sightings(tables, rules), label)), None
@@ -51,7 +60,7 @@ def stream_cut_upsert(
             spans = spans_of(affected.unionByName(stale, allowMissingColumns=True), VIDEO_TAG)
             affected = beginning_in(history, spans, VIDEO_TAG)
         merged = appearances(affected, rules).withColumn("unpadded", F.struct("begin_ms", "end_ms"))
-        cuts.replace(cut_each_appearance(merged, tables, rules), label, keys=stale)
+        cuts.replace(cut_each_appearance(merged, tables, rules).drop("doc"), label, keys=stale)
 
     def absorb(batch: DataFrame, label: str) -> None:
         tables = job.tables.with_detections(batch).with_videos(catalogue.near(batch))

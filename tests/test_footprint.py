@@ -4,9 +4,11 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from tagreel import jobs
-from tests.support import bag, stated
+from tagreel.sources.bucketed import BucketedTable
+from tests.support import bag, listed, stated
 
 
 def codecs(folder: str) -> set[str]:
@@ -23,3 +25,12 @@ def test_the_documents_of_slices_are_stored_only_in_the_target(spark, odd_archiv
     assert "doc" not in stored_columns(cuts) and codecs(f"{output}/cuts") == {"ZSTD"}
     assert bag(spark.read.parquet(f"{output}/cuts")) == bag(cuts, "cut_key", "doc")
     assert bag(cuts, "cut_key", "images") == bag(stated("cut_per_video", odd_archive), "cut_key", "images")
+
+
+def test_a_bucketed_table_forms_only_the_derived_values_that_rows_lack(spark, output):
+    table = BucketedTable(spark, output, "video_id bigint, doc string", derived={"doc": F.repeat("word", 2)})
+    table.append(spark.createDataFrame([(1, "ab"), (5000, "c")], "video_id bigint, word string"))
+    table.append(spark.createDataFrame([(2, "given")], "video_id bigint, doc string"))
+    table.compact()
+    assert listed(table.read()) == [(1, "abab"), (2, "given"), (5000, "cc")]
+    assert codecs(output) == {"ZSTD"}
