@@ -31,22 +31,22 @@ def clean_and_cut(
     """
     tables = cleaned(open_tables(spark, source).checked(*CUT_INPUTS).snapshot())
     order = nulls_last("begin_ms", "end_ms", "object_img", "parent")
-    ranked = sightings(tables).withColumns({"first": order, "first_shown": F.when(F.isnotnull("object_img"), order)})
-    merged = merge_intervals(ranked, VIDEO_TAG, {"first": F.min, "first_shown": F.min, "trimmed": F.max})
-    merged = merged.select(*VIDEO_TAG, "begin_ms", "end_ms", "first.parent", "first_shown.object_img", "trimmed")
+    firsts = {"shown": F.when(F.isnotnull("object_img"), order), "blank": F.when(F.isnull("object_img"), order)}
+    ranked = sightings(tables).withColumns(firsts)
+    merged = merge_intervals(ranked, VIDEO_TAG, {"shown": F.min, "blank": F.min, "trimmed": F.max})
+    parent = F.least(*firsts)["parent"].alias("parent")
+    merged = merged.select(*VIDEO_TAG, "begin_ms", "end_ms", parent, "shown.object_img", "trimmed")
     cuts = cut_each_appearance(merged, tables, MAX_END)
     return publish(lambda: cuts, tag_document(), tables, output, target).select(*CUT_COLUMNS, "trimmed", "doc")
 
 
 def cleaned(tables: Tables) -> Tables:
     """The tables with all three repairs, each judged on the raw rows. Detections tell whether they were ``trimmed``."""
-    images = tables.detections.where(has_image()).groupBy("object_img")
-    spread = images.agg(F.count_distinct("video_id").alias("videos"))
     limits, spellings, placeholders = run_together(
         tables.spark,
         lambda: materialize(length_limits(tables)),
         lambda: materialize(tag_spelling_variants(tables.spark, tables).select("tag", "preferred_tag")),
-        lambda: materialize(spread.where(F.col("videos") > MAX_VIDEOS_PER_IMAGE)),
+        lambda: materialize(placeholder_images(tables)),
     )
     length = F.when(F.isnotnull("video_id") & has_sound_times(), F.col("time_end") - F.col("time_start"))
     is_stuck = F.coalesce(length > F.col("limit_ms"), F.lit(False))
@@ -59,4 +59,19 @@ def cleaned(tables: Tables) -> Tables:
     detections = join_lookup(detections, placeholders, "object_img", "left").withColumns(repairs)
     classes = join_lookup(tables.classes, spellings.toDF("class2_name", "preferred_tag"), "class2_name", "left")
     classes = classes.withColumn("class2_name", F.coalesce("preferred_tag", "class2_name"))
-    return tables.with_detections(detections.drop("limit_ms", "videos")).with_classes(classes.drop("preferred_tag"))
+    # The planner takes a join to be huge, and would shuffle all detections rather than broadcast this dictionary.
+    classes = materialize(classes.drop("preferred_tag"))
+    return tables.with_detections(detections.drop("limit_ms", "videos")).with_classes(classes)
+
+
+def placeholder_images(tables: Tables) -> DataFrame:
+    """Each ``object_img`` that occurs in too many ``videos``.
+
+    Nearly all images occur once. Counting rows per short hash rules those out without shuffling their text;
+    the rest are then counted exactly.
+    """
+    images = tables.detections.where(has_image()).select("object_img", "video_id", F.hash("object_img").alias("digest"))
+    frequent = images.groupBy("digest").count().where(F.col("count") > MAX_VIDEOS_PER_IMAGE)
+    suspects = join_lookup(images, materialize(frequent.select("digest")), "digest", "left_semi")
+    spread = suspects.groupBy("object_img").agg(F.count_distinct("video_id").alias("videos"))
+    return spread.where(F.col("videos") > MAX_VIDEOS_PER_IMAGE)

@@ -6,9 +6,12 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from tagreel import jobs
+from tagreel import jobs, open_tables
+from tagreel.jobs.cleaning import cleaned, placeholder_images
+from tagreel.operators.joins import fits_broadcast
+from tagreel.session import session_settings
 from tagreel.sources.bucketed import BucketedTable
-from tests.support import bag, listed, stated
+from tests.support import Detection, bag, listed, small_archive, stated
 
 
 def codecs(folder: str) -> set[str]:
@@ -34,3 +37,15 @@ def test_a_bucketed_table_forms_only_the_derived_values_that_rows_lack(spark, ou
     table.compact()
     assert listed(table.read()) == [(1, "abab"), (2, "given"), (5000, "cc")]
     assert codecs(output) == {"ZSTD"}
+
+
+def test_a_small_dictionary_is_still_broadcast_once_cleaned(spark, sample_archive):
+    size = Path(sample_archive, "recognition_class.parquet").stat().st_size
+    classes = cleaned(open_tables(spark, sample_archive)).classes
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(4 * size)}):
+        assert fits_broadcast(classes)
+
+
+def test_placeholders_are_judged_by_videos_and_not_by_rows(spark, tmp_path):
+    rows = [Detection(at % videos, 1, at, at, f"in-{videos}.jpg") for videos in (1, 10, 11) for at in range(30)]
+    assert listed(placeholder_images(open_tables(spark, small_archive(tmp_path, rows)))) == [("in-11.jpg", 11)]
