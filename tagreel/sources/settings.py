@@ -35,7 +35,7 @@ def target_from_file(path: str | os.PathLike) -> Sink:
     """A database by its ``url``, a folder of ``json_lines``, or a connector, such as an index's, by its ``format``."""
     settings = _read(path)
     if "json_lines" in settings:
-        return JsonLinesSink(settings["json_lines"])
+        return JsonLinesSink(settings["json_lines"], settings.get("compression", JsonLinesSink.compression))
     return ConnectorSink(**settings) if "format" in settings else DatabaseSink(Database(**settings))
 
 

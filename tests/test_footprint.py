@@ -1,9 +1,11 @@
 """The cut jobs store and shuffle their bulky documents as seldom, and as tightly packed, as they can."""
 
+import gzip
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tagreel import jobs, open_tables
@@ -11,6 +13,7 @@ from tagreel.jobs.cleaning import cleaned, placeholder_images
 from tagreel.operators.joins import fits_broadcast
 from tagreel.session import session_settings
 from tagreel.sources.bucketed import BucketedTable
+from tagreel.sources.settings import target_from_file
 from tests.support import Detection, bag, listed, small_archive, stated
 
 
@@ -49,3 +52,12 @@ def test_a_small_dictionary_is_still_broadcast_once_cleaned(spark, sample_archiv
 def test_placeholders_are_judged_by_videos_and_not_by_rows(spark, tmp_path):
     rows = [Detection(at % videos, 1, at, at, f"in-{videos}.jpg") for videos in (1, 10, 11) for at in range(30)]
     assert listed(placeholder_images(open_tables(spark, small_archive(tmp_path, rows)))) == [("in-11.jpg", 11)]
+
+
+@pytest.mark.parametrize(("setting", "unpack"), [("", gzip.decompress), ('compression = "none"', bytes)])
+def test_json_lines_are_compressed_unless_the_settings_say_otherwise(spark, tmp_path, output, setting, unpack):
+    (tmp_path / "target.toml").write_text(f'json_lines = "{output}"\n{setting}')
+    index = target_from_file(tmp_path / "target.toml")
+    index.append(spark.createDataFrame([('{"string_vid":7}',)], "doc string").coalesce(1))
+    assert [unpack(file.read_bytes()) for file in Path(output).glob("part-*")] == [b'{"string_vid":7}\n']
+    assert listed(index.read(spark), "string_vid") == [7]
