@@ -61,3 +61,9 @@ def test_json_lines_are_compressed_unless_the_settings_say_otherwise(spark, tmp_
     index.append(spark.createDataFrame([('{"string_vid":7}',)], "doc string").coalesce(1))
     assert [unpack(file.read_bytes()) for file in Path(output).glob("part-*")] == [b'{"string_vid":7}\n']
     assert listed(index.read(spark), "string_vid") == [7]
+
+
+def test_the_exported_index_has_one_compressed_line_per_cut(spark, odd_archive, output):
+    exported = jobs.cut_to_search_index(spark, odd_archive, output)
+    lines = sum(gzip.decompress(file.read_bytes()).count(b"\n") for file in Path(output, "index/1").glob("part-*"))
+    assert lines == exported.count() == stated("cut_per_tag", odd_archive).num_rows
