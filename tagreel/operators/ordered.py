@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tagreel.functions.times import HOUR_MS
 from tagreel.operators.blocks import BLOCK, BLOCK_MS, SEAM, block_of, move_to_seam
+from tagreel.operators.partitions import deal
 
 # An aggregate's name, one of "sum", "min" and "max", and the column that it is taken of.
 Total = tuple[str, Column | str]
@@ -45,7 +46,7 @@ def with_adjacent(
     in_order = Window.partitionBy(*keys, BLOCK).orderBy(*order)
     adjacent, opposite = F.lead(value, step).over(in_order), F.lag(value, step).over(in_order)
     rows = blocked.withColumns({name: adjacent, "has_opposite": opposite.isNotNull()})
-    rows = move_to_seam(rows, F.isnull(name) | ~F.col("has_opposite"))
+    rows = deal(move_to_seam(rows, F.isnull(name) | ~F.col("has_opposite")), *keys, BLOCK)
     return rows.withColumn(name, F.coalesce(name, adjacent)).drop(BLOCK, "has_opposite")
 
 

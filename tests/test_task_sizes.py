@@ -6,9 +6,9 @@ from pathlib import Path
 
 import pytest
 
-from tagreel import slots
+from tagreel import slots, timelines
 from tagreel.session import session_settings
-from tests.support import OBJECTS, Detection, Request, Search, small_archive
+from tests.support import OBJECTS, Detection, Request, Search, bag, small_archive, stated
 
 TASKS = 12
 
@@ -51,3 +51,9 @@ def test_competing_searches_are_matched_in_more_tasks(spark, archive):
 
 def test_slots_to_allocate_are_matched_in_more_tasks(spark, archive):
     assert most_tasks(spark, lambda: slots.allocate_slots(spark, archive).collect()) >= TASKS
+
+
+def test_next_points_are_found_in_more_tasks(spark, archive):
+    rows = timelines.timeline_points(spark, archive)
+    assert rows.rdd.getNumPartitions() >= TASKS
+    assert bag(rows) == bag(stated("timeline_points", archive))
