@@ -57,3 +57,7 @@ def test_next_points_are_found_in_more_tasks(spark, archive):
     rows = timelines.timeline_points(spark, archive)
     assert rows.rdd.getNumPartitions() >= TASKS
     assert bag(rows) == bag(stated("timeline_points", archive))
+
+
+def test_coverage_is_swept_in_more_tasks(spark, archive):
+    assert most_tasks(spark, lambda: timelines.video_coverage(spark, archive).collect()) >= TASKS
