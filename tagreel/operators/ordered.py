@@ -85,7 +85,7 @@ def with_running_totals(
     carried = blocked.groupBy(*keys, BLOCK).agg(*summaries).withColumns(outside)
     # Most keys have a single block, and so nothing to carry.
     carried = carried.dropna(how="all", subset=list(outside))
-    return blocked.join(carried, [*keys, BLOCK], "left").withColumns(combined).drop(BLOCK)
+    return deal(blocked, *keys, BLOCK).join(carried, [*keys, BLOCK], "left").withColumns(combined).drop(BLOCK)
 
 
 def with_row_numbers(rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, name: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from tagreel import slots, timelines
+from tagreel import quality, slots, timelines
 from tagreel.session import session_settings
 from tests.support import OBJECTS, Detection, Request, Search, bag, small_archive, stated
 
@@ -61,3 +61,9 @@ def test_next_points_are_found_in_more_tasks(spark, archive):
 
 def test_coverage_is_swept_in_more_tasks(spark, archive):
     assert most_tasks(spark, lambda: timelines.video_coverage(spark, archive).collect()) >= TASKS
+
+
+def test_running_totals_are_taken_in_more_tasks(spark, archive):
+    rows = quality.request_freshness(spark, archive)
+    assert rows.rdd.getNumPartitions() >= TASKS
+    assert bag(rows) == bag(stated("request_freshness", archive))
