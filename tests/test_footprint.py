@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tagreel import jobs, open_tables
 from tagreel.jobs.cleaning import cleaned, placeholder_images
 from tagreel.operators.joins import fits_broadcast
+from tagreel.plans.cuts import tag_cuts
 from tagreel.session import session_settings
 from tagreel.sources.bucketed import BucketedTable
 from tagreel.sources.settings import target_from_file
@@ -67,3 +68,11 @@ def test_the_exported_index_has_one_compressed_line_per_cut(spark, odd_archive,
     exported = jobs.cut_to_search_index(spark, odd_archive, output)
     lines = sum(gzip.decompress(file.read_bytes()).count(b"\n") for file in Path(output, "index/1").glob("part-*"))
     assert lines == exported.count() == stated("cut_per_tag", odd_archive).num_rows
+
+
+def test_cuts_per_tag_repeat_neither_documents_nor_begins(spark, odd_archive, output, capsys):
+    cuts = jobs.cut_per_tag(spark, odd_archive, output)
+    assert "doc" not in stored_columns(cuts) and codecs(f"{output}/cuts") == {"ZSTD"}
+    assert bag(spark.read.parquet(f"{output}/cuts")) == bag(cuts, "cut_key", "doc")
+    tag_cuts(open_tables(spark, odd_archive)).explain()
+    assert "no_begin_ms" not in capsys.readouterr().out
