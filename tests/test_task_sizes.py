@@ -67,3 +67,9 @@ def test_running_totals_are_taken_in_more_tasks(spark, archive):
     rows = quality.request_freshness(spark, archive)
     assert rows.rdd.getNumPartitions() >= TASKS
     assert bag(rows) == bag(stated("request_freshness", archive))
+
+
+def test_slices_are_formed_in_more_tasks(spark, archive):
+    rows = timelines.slices_min_length(spark, archive)
+    assert rows.rdd.getNumPartitions() >= TASKS
+    assert bag(rows) == bag(stated("slices_min_length", archive))
