@@ -76,3 +76,9 @@ def test_cuts_per_tag_repeat_neither_documents_nor_begins(spark, odd_archive, ou
     assert bag(spark.read.parquet(f"{output}/cuts")) == bag(cuts, "cut_key", "doc")
     tag_cuts(open_tables(spark, odd_archive)).explain()
     assert "no_begin_ms" not in capsys.readouterr().out
+
+
+def test_a_backfill_packs_its_sightings_and_cuts_tightly(spark, tmp_path, output):
+    archive = small_archive(tmp_path, [Detection(video, 1, 0, 1) for video in (1, 2, 3)])
+    assert listed(jobs.cut_backfill_restart(spark, archive, output), "video_id") == [1, 2, 3]
+    assert codecs(f"{output}/sightings") == codecs(f"{output}/cuts") == {"ZSTD"}
