@@ -15,6 +15,8 @@ from tagreel.sources.tables import Source, open_tables
 
 # A timeline is read in sentences of this many tags, each of which also repeats a window of the one before.
 SENTENCE_TAGS, WINDOW = 500, 5
+# Training takes more than the fewest partitions only if each still has this many tags to learn from.
+MIN_PARTITIONS, MIN_PARTITION_TAGS = 4, 250_000
 
 
 def related_tag_embeddings(
@@ -24,16 +26,17 @@ def related_tag_embeddings(
     places: int = 10,
     dimensions: int = 32,
     epochs: int = 8,
-    partitions: int = 4,
+    partitions: int = 0,
     seed: int = 0,
 ) -> DataFrame:
     """List each tag's nearest tags by the cosine ``similarity`` of Word2Vec vectors, best ``place`` first.
 
     Tags get similar vectors if they appear among the same neighbours. The vectors are kept in
     ``<output>/tag_vectors``. A tag that never has a neighbour gets none. In each epoch a model is trained on each
-    of the ``partitions`` and the models are averaged, so a large archive wants more partitions and fewer epochs.
+    of the ``partitions`` and the models are averaged. With 0, their number grows with the archive up to one per core.
     """
     sentences = materialize(sentences_of(islands(open_tables(spark, source))))
+    partitions = partitions or training_partitions(sentences, spark.sparkContext.defaultParallelism)
     learner = Word2Vec(vectorSize=dimensions, maxIter=epochs, numPartitions=partitions, seed=seed)
     vectors = write_table(_learn_vectors(sentences, learner), f"{output_folder(spark, output)}/tag_vectors")
     return nearest_by_cosine(vectors.toDF("name", "vector"), places).toDF("tag", "place", "related_tag", "similarity")
@@ -49,6 +52,12 @@ def sentences_of(merged: DataFrame, length: int = SENTENCE_TAGS, block_ms: int =
     return sentences.where((F.col("sentence") == F.col("last")) & (F.array_size("tags") > 1)).select("tags")
 
 
+def training_partitions(sentences: DataFrame, cores: int) -> int:
+    """How many tasks should share the sentences in each epoch."""
+    tags = sentences.select(F.zeroifnull(F.sum(F.array_size("tags")))).first()[0]
+    return max(MIN_PARTITIONS, min(cores, tags // MIN_PARTITION_TAGS))
+
+
 def _learn_vectors(sentences: DataFrame, learner: Word2Vec) -> DataFrame:
     if sentences.isEmpty():
         return no_rows(sentences.sparkSession, "tag string, vector array<double>")

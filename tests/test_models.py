@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tagreel import models
-from tagreel.models.embeddings import sentences_of
+from tagreel.models.embeddings import sentences_of, training_partitions
 from tagreel.operators import clustering
 from tests.support import Detection, bag, grouped, listed, report, small_archive, stated
 from tests.themed_archive import (
@@ -149,3 +149,9 @@ def test_every_odd_finding_gets_one_finite_score(spark, odd_archive):
     scored = models.score_spurious_detections(spark, odd_archive).toArrow()
     assert bag(scored, *finding) == Counter(set(bag(stated("sightings", odd_archive), *finding)))
     assert np.isfinite(scored["score"].to_numpy()).all()
+
+
+@pytest.mark.parametrize(("sentences", "partitions"), [(0, 4), (10, 4), (3000, 6), (20_000, 12)])
+def test_training_takes_more_cores_as_the_archive_grows(spark, sentences, partitions):
+    rows = spark.range(sentences).selectExpr("array_repeat('car', 500) AS tags")
+    assert training_partitions(rows, cores=12) == partitions
