@@ -6,7 +6,9 @@ from pathlib import Path
 
 import pytest
 
-from tagreel import quality, slots, timelines
+from tagreel import open_tables, quality, slots, timelines
+from tagreel.operators.sweep import with_members
+from tagreel.plans.islands import islands
 from tagreel.session import session_settings
 from tests.support import OBJECTS, Detection, Request, Search, bag, small_archive, stated
 
@@ -73,3 +75,9 @@ def test_slices_are_formed_in_more_tasks(spark, archive):
     rows = timelines.slices_min_length(spark, archive)
     assert rows.rdd.getNumPartitions() >= TASKS
     assert bag(rows) == bag(stated("slices_min_length", archive))
+
+
+def test_members_are_listed_in_more_tasks(spark, archive):
+    merged = islands(open_tables(spark, archive))
+    listed = with_members(merged.drop("tag"), merged, ["video_id"], ["tag"])
+    assert most_tasks(spark, listed.collect) >= TASKS
