@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagreel.functions.rows import first_label
-from tagreel.operators.joins import join_lookup
+from tagreel.operators.joins import fits_broadcast, join_lookup
 from tagreel.plans.catalogue import only_videos
 from tagreel.plans.cuts import CUT_COLUMNS, CUT_TABLE, appearances, key_and_pad, tag_cuts, with_documents
 from tagreel.plans.islands import VIDEO_TAG, sightings
@@ -14,7 +14,7 @@ from tagreel.plans.rejects import quarantine_table, rejected_rows
 from tagreel.plans.rules import LAST_END, CutRules
 from tagreel.session import run_together
 from tagreel.sources.schemas import CUT_INPUTS
-from tagreel.sources.storage import materialize, output_folder, write_table
+from tagreel.sources.storage import TEXT_CODEC, materialize, output_folder, write_table
 from tagreel.sources.tables import Source, Tables, open_tables
 from tagreel.sources.versioned import VersionedTable
 
@@ -112,7 +112,7 @@ def cut_change_feed(
     tables = open_tables(spark, source).checked(*CUT_INPUTS).snapshot()
     seen, is_newer = sightings(tables, rules), F.col("detected_at") >= F.lit(earlier_run)
     changed = materialize(seen.where(is_newer).select(*VIDEO_TAG).distinct())
-    affected = join_lookup(seen, changed, VIDEO_TAG, "left_semi")
+    affected = materialize(_sightings_of(seen, changed), TEXT_CODEC)
     old, new = (key_and_pad(appearances(rows, rules), rules) for rows in (affected.where(~is_newer), affected))
 
     identity, content = ["cut_key", "video_id", "tag", "begin_ms"], F.struct("end_ms", "class1_name", "object_img")
@@ -130,4 +130,14 @@ def cut_change_feed(
         F.col("object_img").alias("new_img"),
         F.when(F.col("change_type") != "delete", F.col("doc")).alias("doc"),
     )
-    return write_table(feed, f"{output_folder(spark, output)}/changes").drop("doc")
+    return write_table(feed, f"{output_folder(spark, output)}/changes", TEXT_CODEC).drop("doc")
+
+
+def _sightings_of(seen: DataFrame, changed: DataFrame) -> DataFrame:
+    """The sightings of the changed videos' tags. If the videos are few enough to broadcast, no other's are shuffled."""
+    if not fits_broadcast(changed):
+        videos = materialize(changed.select("video_id").distinct())
+        if fits_broadcast(videos):
+            seen = join_lookup(seen, videos, "video_id", "left_semi")
+    affected = join_lookup(seen, changed, VIDEO_TAG, "left_semi")
+    return affected.select(*VIDEO_TAG, "begin_ms", "end_ms", "parent", "object_img", "detected_at")

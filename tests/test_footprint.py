@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagreel import jobs, open_tables
+from tagreel.jobs import incremental
 from tagreel.jobs.cleaning import cleaned, placeholder_images
 from tagreel.operators.joins import fits_broadcast
 from tagreel.plans.cuts import tag_cuts
@@ -82,3 +83,9 @@ def test_a_backfill_packs_its_sightings_and_cuts_tightly(spark, tmp_path, output
     archive = small_archive(tmp_path, [Detection(video, 1, 0, 1) for video in (1, 2, 3)])
     assert listed(jobs.cut_backfill_restart(spark, archive, output), "video_id") == [1, 2, 3]
     assert codecs(f"{output}/sightings") == codecs(f"{output}/cuts") == {"ZSTD"}
+
+
+def test_a_feed_of_many_tags_in_few_videos_is_narrowed_by_video_first(spark, odd_archive, output, monkeypatch):
+    monkeypatch.setattr(incremental, "fits_broadcast", lambda rows: rows.columns == ["video_id"])
+    assert bag(jobs.cut_change_feed(spark, odd_archive, output)) == bag(stated("cut_change_feed", odd_archive))
+    assert codecs(f"{output}/changes") == {"ZSTD"}
