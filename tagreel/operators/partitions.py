@@ -3,12 +3,33 @@
 Adaptive execution sizes a task by the compressed bytes that it reads, and never makes more tasks than the
 session has shuffle partitions. Rows of a few numbers take dozens of times that room once they are grouped
 and sorted, so the steps that do both choose their own number of tasks.
+
+``deal`` is one such shuffle. Those that Spark plans by itself, for a join or after a partial aggregate, can be sized
+only by the settings in force while they run, which is what ``sized_shuffles`` is for.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from threading import Lock
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tagreel.session import session_settings
 
 INPUT_BYTES_PER_TASK = "spark.tagreel.inputBytesPerTask"
 DEFAULT_INPUT_BYTES_PER_TASK = 4 * 2**20
+# About how many times more room a column takes in a shuffle than in Parquet.
+SHUFFLE_GROWTH = 4
+
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_PARTITION_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_IS_SIZED = "spark.tagreel.shufflesAreSized"
+_sizing = Lock()
+
+
+def is_large(rows: DataFrame) -> bool:
+    """Whether the tables that rows come from call for more tasks than the session has cores."""
+    return _task_count(rows) > rows.sparkSession.sparkContext.defaultParallelism
 
 
 def deal(rows: DataFrame, *keys: str) -> DataFrame:
@@ -16,9 +37,35 @@ def deal(rows: DataFrame, *keys: str) -> DataFrame:
 
     Small input, and input of unknown size, is left to the session's settings.
     """
-    spark = rows.sparkSession
-    tasks = _input_bytes(rows) // int(spark.conf.get(INPUT_BYTES_PER_TASK, str(DEFAULT_INPUT_BYTES_PER_TASK)))
-    return rows.repartition(tasks, *keys) if tasks > spark.sparkContext.defaultParallelism else rows.repartition(*keys)
+    return rows.repartition(_task_count(rows), *keys) if is_large(rows) else rows.repartition(*keys)
+
+
+@contextmanager
+def sized_shuffles(rows: DataFrame) -> Iterator[None]:
+    """Size every shuffle that runs inside the ``with`` block for the tables that rows come from, if those are large.
+
+    The settings are the whole session's. Of blocks that overlap, the first chooses them and restores the caller's.
+    """
+    spark, needed = rows.sparkSession, is_large(rows)
+    with ExitStack() as stack:
+        with _sizing:
+            if needed and not spark.conf.get(_IS_SIZED, None):
+                usual = int(spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+                settings = {
+                    _INITIAL_PARTITIONS: str(max(usual, _task_count(rows))),
+                    _PARTITION_BYTES: str(SHUFFLE_GROWTH * _bytes_per_task(spark)),
+                    _IS_SIZED: "true",
+                }
+                stack.enter_context(session_settings(spark, settings))
+        yield
+
+
+def _bytes_per_task(spark: SparkSession) -> int:
+    return int(spark.conf.get(INPUT_BYTES_PER_TASK, str(DEFAULT_INPUT_BYTES_PER_TASK)))
+
+
+def _task_count(rows: DataFrame) -> int:
+    return _input_bytes(rows) // _bytes_per_task(rows.sparkSession)
 
 
 def _input_bytes(rows: DataFrame) -> int:

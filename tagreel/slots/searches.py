@@ -7,7 +7,8 @@ from tagreel.functions.rows import first_label
 from tagreel.functions.times import length_ms
 from tagreel.operators.intervals import at_least, merge_in_blocks
 from tagreel.operators.joins import join_lookup, join_overlapping
-from tagreel.operators.sweep import stretches_where, sweep_points, time_where
+from tagreel.operators.partitions import sized_shuffles
+from tagreel.operators.sweep import active_before, stretches_where, sweep_points, time_where
 from tagreel.plans.catalogue import playable_entries
 from tagreel.plans.islands import VIDEO_TAG, sightings
 from tagreel.plans.searches import has_all_wanted, satisfies_search, search_terms, suits_search
@@ -58,7 +59,14 @@ def search_funnel(spark: SparkSession, source: Source) -> DataFrame:
     costliest: the condition that takes most away, the earlier one on ties; null if none takes anything.
     """
     tables = open_tables(spark, source)
-    points = materialize(sweep_points(_weighted_islands(tables), [*_TIMELINE, "listed"], F.col("weight")))
+    with sized_shuffles(tables.detections):
+        return materialize(_funnel(tables))
+
+
+def _funnel(tables: Tables) -> DataFrame:
+    points = sweep_points(_weighted_islands(tables), [*_TIMELINE, "listed"], F.col("weight"))
+    # Every condition needs all wanted tags, so none turns at a point that lacks one on both sides.
+    points = materialize(points.where(has_all_wanted(F.col("active")) | has_all_wanted(active_before())))
     times = points.groupBy("search_id").agg(
         time_where(has_all_wanted).alias("together_ms"),
         time_where(satisfies_search).alias("clear_ms"),

@@ -1,16 +1,19 @@
 """Steps that group and sort many small rows take more tasks as their input grows, so no task's memory does."""
 
+import re
 import uuid
 from collections.abc import Callable
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tagreel import open_tables, quality, slots, timelines
+from tagreel.operators.partitions import sized_shuffles
 from tagreel.operators.sweep import with_members
 from tagreel.plans.islands import islands
 from tagreel.session import session_settings
-from tests.support import OBJECTS, Detection, Request, Search, bag, small_archive, stated
+from tests.support import OBJECTS, Detection, Request, Search, bag, grouped, small_archive, stated
 
 TASKS = 12
 
@@ -26,6 +29,24 @@ def archive(spark, tmp_path):
         yield folder
 
 
+@pytest.fixture
+def written_shuffles(monkeypatch, capsys) -> Callable[[], dict[str, int]]:
+    """Gives the fewest partitions that were planned, in all writes so far, for each list of shuffle keys."""
+    write = DataFrameWriter.parquet
+
+    def explained(writer, *arguments, **options):
+        writer._df.explain()
+        write(writer, *arguments, **options)
+
+    def fewest() -> dict[str, int]:
+        plans = re.sub(r"#\d+L?", "", capsys.readouterr().out)
+        found = grouped(re.findall(r"hashpartitioning\(([\w, ]+), (\d+)\)", plans), lambda shuffle: shuffle[0])
+        return {keys: min(int(count) for _, count in shuffles) for keys, shuffles in found.items()}
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    return fewest
+
+
 def most_tasks(spark, action: Callable) -> int:
     """The number of tasks in the widest stage that the action runs."""
     context, group = spark.sparkContext, uuid.uuid4().hex
@@ -81,3 +102,20 @@ def test_members_are_listed_in_more_tasks(spark, archive):
     merged = islands(open_tables(spark, archive))
     listed = with_members(merged.drop("tag"), merged, ["video_id"], ["tag"])
     assert most_tasks(spark, listed.collect) >= TASKS
+
+
+def test_every_shuffle_of_the_funnel_follows_the_input(spark, archive, output, written_shuffles):
+    rows = slots.search_funnel(spark, archive)
+    rows.write.parquet(output)
+    assert min(written_shuffles().values()) >= TASKS
+    assert bag(rows) == bag(stated("search_funnel", archive))
+
+
+def test_sizing_restores_the_settings_in_whatever_order_jobs_end(spark, archive):
+    before = spark.conf.getAll
+    first, second = (sized_shuffles(open_tables(spark, archive).detections) for _ in range(2))
+    first.__enter__()
+    with second:
+        assert spark.conf.getAll != before
+        first.__exit__(None, None, None)
+    assert spark.conf.getAll == before
