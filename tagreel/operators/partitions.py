@@ -15,6 +15,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 
 from tagreel.session import session_settings
+from tagreel.sources.storage import materialize
 
 INPUT_BYTES_PER_TASK = "spark.tagreel.inputBytesPerTask"
 DEFAULT_INPUT_BYTES_PER_TASK = 4 * 2**20
@@ -60,6 +61,16 @@ def sized_shuffles(rows: DataFrame) -> Iterator[None]:
         yield
 
 
+def settle(rows: DataFrame) -> DataFrame:
+    """Compute rows of large tables now, with sized shuffles, into shared storage. Other rows stay a lazy plan."""
+    if not is_large(rows):
+        return rows
+    with sized_shuffles(rows):
+        stored = materialize(rows)
+    # The empty part is never run. It keeps the tables in the plan, so that later steps are still dealt by their size.
+    return stored.union(rows.limit(0))
+
+
 def _bytes_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(INPUT_BYTES_PER_TASK, str(DEFAULT_INPUT_BYTES_PER_TASK)))
 

@@ -7,7 +7,7 @@ from tagreel.functions.rows import first_label
 from tagreel.functions.times import length_ms
 from tagreel.operators.intervals import at_least, merge_in_blocks
 from tagreel.operators.joins import join_lookup, join_overlapping
-from tagreel.operators.partitions import sized_shuffles
+from tagreel.operators.partitions import settle, sized_shuffles
 from tagreel.operators.sweep import active_before, stretches_where, sweep_points, time_where
 from tagreel.plans.catalogue import playable_entries
 from tagreel.plans.islands import VIDEO_TAG, sightings
@@ -27,7 +27,7 @@ def match_saved_searches(spark: SparkSession, source: Source) -> DataFrame:
     All searches share one sweep, and only tags that some search names are merged.
     """
     islands = _weighted_islands(open_tables(spark, source)).where("listed")
-    return _slots(sweep_points(islands, _TIMELINE, F.col("weight")))
+    return settle(_slots(sweep_points(islands, _TIMELINE, F.col("weight"))))
 
 
 def search_competition(spark: SparkSession, source: Source) -> DataFrame:

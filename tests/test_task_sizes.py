@@ -119,3 +119,10 @@ def test_sizing_restores_the_settings_in_whatever_order_jobs_end(spark, archive)
         assert spark.conf.getAll != before
         first.__exit__(None, None, None)
     assert spark.conf.getAll == before
+
+
+def test_every_shuffle_of_the_matching_follows_the_input(spark, archive, output, written_shuffles):
+    rows = slots.match_saved_searches(spark, archive)
+    rows.write.parquet(output)
+    assert min(written_shuffles().values()) >= TASKS
+    assert bag(rows) == bag(stated("match_saved_searches", archive))
