@@ -35,7 +35,12 @@ def search_competition(spark: SparkSession, source: Source) -> DataFrame:
 
     Searches with large shares can't both be served in full, so sales should not promise that.
     """
-    slots = materialize(match_saved_searches(spark, source))
+    tables = open_tables(spark, source)
+    with sized_shuffles(tables.detections):
+        return materialize(_competition(materialize(match_saved_searches(spark, tables))))
+
+
+def _competition(slots: DataFrame) -> DataFrame:
     contested = (
         join_overlapping(slots, slots, ["video_id"])
         .where(F.col("left.search_id") < F.col("right.search_id"))

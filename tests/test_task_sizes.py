@@ -126,3 +126,11 @@ def test_every_shuffle_of_the_matching_follows_the_input(spark, archive, output,
     rows.write.parquet(output)
     assert min(written_shuffles().values()) >= TASKS
     assert bag(rows) == bag(stated("match_saved_searches", archive))
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_competing_slots_are_joined_in_more_tasks(spark, archive, output, written_shuffles):
+    rows = slots.search_competition(spark, archive)
+    rows.write.parquet(output)
+    assert written_shuffles()["video_id, block, meeting"] >= TASKS
+    assert bag(rows) == bag(stated("search_competition", archive))
