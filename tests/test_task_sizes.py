@@ -134,3 +134,11 @@ def test_competing_slots_are_joined_in_more_tasks(spark, archive, output, writte
     rows.write.parquet(output)
     assert written_shuffles()["video_id, block, meeting"] >= TASKS
     assert bag(rows) == bag(stated("search_competition", archive))
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_conflicts_are_found_and_settled_in_more_tasks(spark, archive, written_shuffles):
+    granted = slots.allocate_slots(spark, archive)
+    shuffles = written_shuffles()
+    assert min(shuffles["video_id, block, meeting"], shuffles["slot"]) >= TASKS
+    assert bag(granted, "search_id") == {(1,): 10, (2,): 10}
