@@ -8,8 +8,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tagreel import open_tables, quality, slots, timelines
-from tagreel.operators.partitions import sized_shuffles
+from tagreel import jobs, open_tables, quality, slots, timelines
+from tagreel.operators.partitions import INPUT_BYTES_PER_TASK, sized_shuffles
 from tagreel.operators.sweep import with_members
 from tagreel.plans.islands import islands
 from tagreel.session import session_settings
@@ -142,3 +142,14 @@ def test_conflicts_are_found_and_settled_in_more_tasks(spark, archive, written_s
     shuffles = written_shuffles()
     assert min(shuffles["video_id, block, meeting"], shuffles["slot"]) >= TASKS
     assert bag(granted, "search_id") == {(1,): 10, (2,): 10}
+
+
+@pytest.mark.parametrize("threshold", ["10MB", "-1"])
+def test_a_large_export_shuffles_only_edge_chains_again(spark, odd_archive, output, written_shuffles, threshold):
+    size = sum(file.stat().st_size for file in Path(odd_archive, f"{OBJECTS}.parquet").iterdir())
+    settings = {INPUT_BYTES_PER_TASK: str(size // TASKS), "spark.sql.autoBroadcastJoinThreshold": threshold}
+    with session_settings(spark, settings):
+        exported = jobs.cut_to_search_index(spark, odd_archive, output)
+    shuffles = written_shuffles()
+    assert min(shuffles["video_id, tag, block"], shuffles["video_id, tag"]) >= TASKS
+    assert bag(exported) == bag(jobs.cut_to_search_index(spark, odd_archive, output))
