@@ -14,6 +14,7 @@ from tagreel.operators.intervals import (
     widen,
 )
 from tagreel.operators.joins import join_overlapping
+from tagreel.operators.partitions import settle
 from tagreel.operators.sweep import sweep_points
 from tagreel.plans.detections import tagged_detections
 from tagreel.plans.rules import MAX_END, CutRules
@@ -45,7 +46,7 @@ def island_totals(tables: Tables, rules: CutRules = MAX_END) -> DataFrame:
 def island_points(tables: Tables, rules: CutRules = MAX_END) -> DataFrame:
     """The positions in each video at which an island begins or ends, as ``sweep_points`` gives them."""
     if rules.end_rule == "max":
-        return sweep_points(merge_in_blocks(sightings(tables, rules), VIDEO_TAG), ["video_id"])
+        return sweep_points(settle(merge_in_blocks(sightings(tables, rules), VIDEO_TAG)), ["video_id"])
     return sweep_points(spread_over_blocks(islands(tables, rules)), ["video_id"])
 
 

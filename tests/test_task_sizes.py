@@ -153,3 +153,10 @@ def test_a_large_export_shuffles_only_edge_chains_again(spark, odd_archive, outp
     shuffles = written_shuffles()
     assert min(shuffles["video_id, tag, block"], shuffles["video_id, tag"]) >= TASKS
     assert bag(exported) == bag(jobs.cut_to_search_index(spark, odd_archive, output))
+
+
+def test_sightings_are_merged_for_coverage_in_more_tasks(spark, archive, output, written_shuffles):
+    rows = timelines.video_coverage(spark, archive)
+    rows.write.parquet(output)
+    assert written_shuffles()["video_id, tag, block"] >= TASKS
+    assert bag(rows) == bag(stated("video_coverage", archive))
