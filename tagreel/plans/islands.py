@@ -47,7 +47,7 @@ def island_points(tables: Tables, rules: CutRules = MAX_END) -> DataFrame:
     """The positions in each video at which an island begins or ends, as ``sweep_points`` gives them."""
     if rules.end_rule == "max":
         return sweep_points(settle(merge_in_blocks(sightings(tables, rules), VIDEO_TAG)), ["video_id"])
-    return sweep_points(spread_over_blocks(islands(tables, rules)), ["video_id"])
+    return sweep_points(spread_over_blocks(settle(islands(tables, rules))), ["video_id"])
 
 
 def tag_meetings(tables: Tables) -> DataFrame:

@@ -160,3 +160,8 @@ def test_sightings_are_merged_for_coverage_in_more_tasks(spark, archive, output,
     rows.write.parquet(output)
     assert written_shuffles()["video_id, tag, block"] >= TASKS
     assert bag(rows) == bag(stated("video_coverage", archive))
+
+
+def test_sightings_are_chained_for_slices_in_more_tasks(spark, archive, output, written_shuffles):
+    timelines.slices_min_length(spark, archive).write.parquet(output)
+    assert written_shuffles()["video_id, tag, block"] >= TASKS
