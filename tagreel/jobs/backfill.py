@@ -5,6 +5,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagreel.operators.partitions import sized_shuffles
 from tagreel.plans.cuts import CUT_COLUMNS, CUT_TABLE, SIGHTING_TABLE, appearances, cut_each_appearance
 from tagreel.plans.islands import sightings
 from tagreel.plans.rejects import REJECT_TABLE, rejected_rows
@@ -63,9 +64,12 @@ class Backfill:
 
     def write(self, batch: int) -> Revision:
         """Cut one batch and write its cuts, as yet invisible."""
-        merged = appearances(self.dealt.read().where(F.col("batch") == batch), self.rules)
-        cuts = cut_each_appearance(merged, self.tables, self.rules).withColumn("run_no", F.lit(self.run_no))
-        return self.cuts.stage(cuts, label=f"batch-{batch}-run-{self.run_no}")
+        dealt = self.dealt.read().where(F.col("batch") == batch)
+        merged = appearances(dealt, self.rules)
+        cuts = cut_each_appearance(merged, self.tables, self.rules, by_video=True)
+        cuts = cuts.withColumn("run_no", F.lit(self.run_no))
+        with sized_shuffles(dealt):
+            return self.cuts.stage(cuts, label=f"batch-{batch}-run-{self.run_no}")
 
     def record(self, written: Revision) -> None:
         """Record a written batch as finished."""

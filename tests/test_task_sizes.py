@@ -11,6 +11,7 @@ from pyspark.sql import DataFrameWriter
 from tagreel import jobs, open_tables, quality, slots, timelines
 from tagreel.operators.partitions import INPUT_BYTES_PER_TASK, sized_shuffles
 from tagreel.operators.sweep import with_members
+from tagreel.plans.cuts import CUT_COLUMNS
 from tagreel.plans.islands import islands
 from tagreel.session import session_settings
 from tests.support import OBJECTS, Detection, Request, Search, bag, grouped, small_archive, stated
@@ -165,3 +166,11 @@ def test_sightings_are_merged_for_coverage_in_more_tasks(spark, archive, output,
 def test_sightings_are_chained_for_slices_in_more_tasks(spark, archive, output, written_shuffles):
     timelines.slices_min_length(spark, archive).write.parquet(output)
     assert written_shuffles()["video_id, tag, block"] >= TASKS
+
+
+def test_a_large_backfill_chains_each_batch_in_more_tasks(spark, archive, output, written_shuffles):
+    with session_settings(spark, {INPUT_BYTES_PER_TASK: "1000"}):
+        cuts = jobs.cut_backfill_restart(spark, archive, output)
+    shuffles = written_shuffles()
+    assert min(shuffles["video_id, tag, block"], shuffles["video_id, tag"]) >= TASKS
+    assert bag(cuts, *CUT_COLUMNS) == bag(stated("todays_cuts", archive))
