@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagreel.operators.graphs import ENDS, both_ways, communities, page_rank
+from tagreel.operators.graphs import both_ways, communities, page_rank
 from tagreel.operators.joins import join_lookup
+from tagreel.operators.partitions import sized_shuffles
 from tagreel.plans.detections import tagged_detections
 from tagreel.plans.islands import tag_meetings
 from tagreel.sources.storage import materialize, output_folder, write_report, write_table
@@ -38,7 +39,9 @@ def tag_communities(spark: SparkSession, source: Source, output: str | None = No
     output = output_folder(spark, output)
     tables = open_tables(spark, source)
     # Numbers are quicker to pass around than names. Two tags with one hash would merely share a theme.
-    links = materialize(tag_links(tables).withColumns({end: F.xxhash64(end) for end in ENDS}))
+    numbered = tables.classes.dropna(subset="class2_name").withColumn("class2_name", F.xxhash64("class2_name"))
+    with sized_shuffles(tables.detections):
+        links = materialize(tag_links(tables.with_classes(numbered)))
     times = _shared_times(links, materialize(communities(links)))
 
     tags = tagged_detections(tables).select("tag").distinct().withColumn("node", F.xxhash64("tag"))

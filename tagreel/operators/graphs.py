@@ -11,10 +11,11 @@ import math
 from itertools import count
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagreel.operators.joins import join_lookup
+from tagreel.operators.tiles import Tiles, best_moves, tiled
 from tagreel.sources.storage import materialize
 
 ENDS = ("src", "dst")
@@ -82,13 +83,12 @@ def communities(edges: DataFrame) -> DataFrame:
     nothing. Single nodes move last, so in the end none would gain by moving.
     """
     links = both_ways(edges)
-    single_nodes = nodes = materialize(_neighbour_lists(links))
-    total = nodes.select(F.sum("degree")).first()[0] or 1
-    labels = nodes.select("node", F.col("node").alias("label"))
-    while moved := _move_nodes(nodes.select("node", F.col("node").alias("label")), nodes, total):
+    single_nodes = graph = tiled(links)
+    total = graph.nodes.select(F.sum("mass")).first()[0] or 1
+    labels = graph.nodes.select("node", F.col("node").alias("label"))
+    while moved := _move_nodes(graph.nodes.select("node", F.col("node").alias("label")), graph, total):
         labels = materialize(_follow(labels, moved))
-        contracted = _relabel(links, labels).groupBy(*ENDS).agg(F.sum("weight").alias("weight"))
-        nodes = materialize(_neighbour_lists(contracted))
+        graph = tiled(materialize(_relabel(links, labels).groupBy(*ENDS).agg(F.sum("weight").alias("weight"))))
     return _move_nodes(labels, single_nodes, total) or labels
 
 
@@ -101,13 +101,13 @@ class _Partition(NamedTuple):
     best_node: object
 
 
-def _move_nodes(labels: DataFrame, nodes: DataFrame, total: float) -> DataFrame | None:
+def _move_nodes(labels: DataFrame, graph: Tiles, total: float) -> DataFrame | None:
     """Move nodes between neighbouring communities until none would raise modularity. None if none ever would.
 
     Moves that are made together can spoil one another. A step that doesn't raise modularity is taken back, and
     tried again with fewer nodes. The best move alone always raises it.
     """
-    first = latest = _assess(labels.join(nodes.select("node", F.col("degree").alias("mass")), "node"), nodes, total)
+    first = latest = _assess(labels.join(graph.nodes, "node"), graph, total)
     setbacks = 0
     for step in count():
         if latest.best_gain <= MIN_GAIN:
@@ -117,30 +117,13 @@ def _move_nodes(labels: DataFrame, nodes: DataFrame, total: float) -> DataFrame
         is_lucky = lot < F.when(F.col("to_larger"), 1).otherwise(0.75) / 4**setbacks
         is_best = F.col("node") == latest.best_node
         label = F.when((F.col("gain") > MIN_GAIN) & (is_lucky | is_best), F.col("best")).otherwise(F.col("label"))
-        tried = _assess(latest.nodes.select("node", label.alias("label"), "mass"), nodes, total)
+        tried = _assess(latest.nodes.select("node", label.alias("label"), "mass"), graph, total)
         latest, setbacks = (tried, 0) if tried.modularity > latest.modularity + MIN_GAIN / 2 else (latest, setbacks + 1)
 
 
-def _assess(state: DataFrame, nodes: DataFrame, total: float) -> _Partition:
+def _assess(state: DataFrame, graph: Tiles, total: float) -> _Partition:
     """Weigh all moves, given each ``node`` with its ``label`` and its degree as ``mass``."""
-    sized = state.withColumn("volume", F.sum("mass").over(Window.partitionBy("label")))
-    offers = _messages(sized, nodes).groupBy("dst", "label", "volume")
-    offers = offers.agg(F.sum("weight").alias("weight"), _own("mass").alias("mass"))
-    mass = F.max("mass").over(Window.partitionBy("dst"))
-    fit = (F.col("weight") - mass / total * (F.col("volume") - F.zeroifnull("mass"))) / total
-    option = F.struct("fit", "label", "volume")
-    best, current = F.max(option), F.max(F.when(F.isnotnull("mass"), option))
-    assessed = offers.withColumn("fit", fit).groupBy(F.col("dst").alias("node"))
-    assessed = materialize(
-        assessed.agg(
-            current["label"].alias("label"),
-            F.max("mass").alias("mass"),
-            current["fit"].alias("fit"),
-            best["label"].alias("best"),
-            (best["fit"] - current["fit"]).alias("gain"),
-            (best["volume"] > current["volume"]).alias("to_larger"),
-        )
-    )
+    assessed = materialize(best_moves(state, graph, total))
     figures = F.zeroifnull(F.sum("fit")), F.zeroifnull(F.max("gain")), F.max_by("node", F.struct("gain", "node"))
     return _Partition(assessed, *assessed.select(*figures).first())
 

@@ -5,7 +5,8 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from tagreel.operators.graphs import communities, connected_components, page_rank
+from tagreel.operators.graphs import both_ways, communities, connected_components, page_rank
+from tagreel.operators.tiles import best_moves, tiled
 from tests.loops import exact_page_rank, modularity
 from tests.support import grouped, listed
 
@@ -50,3 +51,20 @@ def test_no_node_would_gain_by_leaving_its_community(spark):
     labels = dict(listed(communities(spark.createDataFrame(edges, EDGE_TABLE))))
     moves = (labels | {node: label} for node in labels for label in set(labels.values()))
     assert max(modularity(edges, moved) for moved in moves) == pytest.approx(modularity(edges, labels))
+
+
+@pytest.mark.parametrize("links_per_tile", [25, 1000])
+def test_moves_are_weighed_from_one_row_per_tile(spark, links_per_tile):
+    dice = random.Random(4)
+    edges = [(a, b, dice.randint(1, 9)) for a, b in combinations(range(-20, 20), 2) if dice.random() < 0.1]
+    graph = tiled(both_ways(spark.createDataFrame(edges, EDGE_TABLE)), links_per_tile)
+    assert graph.links.count() <= 2 * len(edges) // links_per_tile + 1
+    state = graph.nodes.selectExpr("node", "pmod(node, 7) AS label", "mass")
+    moves = listed(best_moves(state, graph, 2 * sum(edge[2] for edge in edges)), "node", "best", "gain")
+
+    labels = {node: node % 7 for edge in edges for node in edge[:2]}
+    assert [node for node, _, _ in moves] == sorted(labels)
+    for node, best, gain in moves:
+        reached = {labels[end] for edge in edges if node in edge[:2] for end in edge[:2]}
+        gains = {label: modularity(edges, labels | {node: label}) - modularity(edges, labels) for label in reached}
+        assert [2 * gain, gains[best]] == pytest.approx([max(gains.values())] * 2)
